@@ -1,0 +1,122 @@
+"""The command line: ``python -m linkrank COMMAND ...``."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkrank.jobs.rank_run import describe_runs, run_rank_job, run_sweep
+from linkrank.jobs.run_summary import summarize_folder
+from linkrank.operators.rank import ITERATIONS
+from linkrank.operators.run_times import CONFIGURATION, MAX_WORKERS
+from linkrank.plans.scratch import scratch_scope
+from linkrank.queries import learning, links, ranking, runs, storage, structure
+from linkrank.session import build_session
+from linkrank.sources.run_store import BY_URL, DISTINCT_JOB, JOBS, MULTI_JOB, PARTITIONINGS, RunLocation
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (learning, links, ranking, runs, storage, structure)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
+    location = RunLocation(args.root, args.command, args.execution, args.partitioning, args.output, args.timer)
+    run = run_rank_job(
+        spark, args.input, location, args.workers, args.iterations, strict=args.strict, single_file=args.single_file
+    )
+    print(f"{run.elapsed_seconds} seconds; ranks are in {location.output}")
+
+
+def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
+    finished = run_sweep(
+        spark,
+        args.input,
+        args.root,
+        job=args.job,
+        worker_counts=args.workers,
+        executions=args.executions,
+        iterations=args.iterations,
+    )
+    describe_runs(spark, finished).orderBy("execution", "partitioning", "workers").show(len(finished), truncate=False)
+
+
+def _run_times(spark: SparkSession, args: argparse.Namespace) -> None:
+    summary = summarize_folder(spark, args.root, args.max_workers)
+    summary.means.orderBy(*CONFIGURATION).show(len(JOBS) * len(PARTITIONINGS) * args.max_workers, truncate=False)
+    if args.problems:
+        summary.problems.write.csv(args.problems, header=True)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = ready_made_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=80)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="linkrank", description="Rank and analyse link graphs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    for job, purpose in (
+        (MULTI_JOB, "rank link files, counting repeats; writes CSV and replaces an earlier run"),
+        (DISTINCT_JOB, "rank link files, each link once; writes tuple lines and never overwrites"),
+    ):
+        rank = commands.add_parser(job, help=purpose, description=purpose)
+        rank.add_argument("input", help="link file, folder or glob")
+        rank.add_argument("iterations", type=int)
+        rank.add_argument("root", help="root of the result store")
+        rank.add_argument("output", help="name of the rank folder, such as output-2workers")
+        rank.add_argument("timer", help="name of the timer folder, such as timer-2workers")
+        rank.add_argument("execution", help="name of the execution, such as execution-1")
+        rank.add_argument("workers", type=int)
+        rank.add_argument("partitioning", help=f"'{BY_URL}', in any case, keeps links partitioned by URL")
+        rank.add_argument("--strict", action="store_true", help="fail on a line that gives no link")
+        rank.add_argument("--single-file", action="store_true", help="write all ranks to one file")
+        rank.set_defaults(run=_rank)
+
+    sweep = commands.add_parser("sweep", help="time a rank job under every partitioning and worker count")
+    sweep.add_argument("input", help="link file, folder or glob")
+    sweep.add_argument("root", help="root of the result store")
+    sweep.add_argument("--job", choices=JOBS, default=DISTINCT_JOB)
+    sweep.add_argument("--workers", type=int, nargs="+", default=[1, 2, 4])
+    sweep.add_argument("--executions", type=int, default=1)
+    sweep.add_argument("--iterations", type=int, default=ITERATIONS)
+    sweep.set_defaults(run=_sweep)
+
+    run_times = commands.add_parser("run_times", help="average the times recorded in a result store")
+    run_times.add_argument("root", help="root of the result store")
+    run_times.add_argument("--max-workers", type=int, default=MAX_WORKERS)
+    run_times.add_argument("--problems", help="new folder for a CSV list of the timer folders without a time")
+    run_times.set_defaults(run=_run_times)
+
+    queries = ready_made_queries()
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query on a folder of Parquet tables",
+        epilog="\n".join(f"{name:<24}{function.__doc__}" for name, function in sorted(queries.items())),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=sorted(queries), metavar="name", help="one of the queries below")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="new folder for the result as Parquet; otherwise its first rows are shown")
+    query.set_defaults(run=_query)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("linkrank").setLevel(logging.INFO)
+    spark = build_session(f"linkrank {args.command}")
+    with scratch_scope():
+        args.run(spark, args)
