@@ -19,7 +19,7 @@ def _length(columns: list[str]) -> str:
     return f"greatest(sqrt({' + '.join(f'{name} * {name}' for name in columns)}), 1e-30D)"
 
 
-def embed_pages(links: DataFrame, dimensions: int = 32, iterations: int = 3, seed: int = 0) -> DataFrame:
+def embed_pages(links: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 0) -> DataFrame:
     """Each page's ``embedding``, a unit vector; compare two by their dot product."""
     if dimensions < 1:
         raise ValueError(f"at least one dimension is needed, got {dimensions}")

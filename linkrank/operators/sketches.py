@@ -39,6 +39,8 @@ def heavy_targets(links: DataFrame, share: float = 0.002) -> DataFrame:
     merged = (
         links.groupBy(F.spark_partition_id() % MERGE_FAN_IN)
         .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("n_links"))
+        # Without a key, a task that has no sketch would have to emit an empty merge, which Spark cannot.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_links").alias("total_edges"))
     )
     return (

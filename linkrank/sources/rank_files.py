@@ -12,9 +12,9 @@ _OUTPUT_FILE = r"\A[^/]*/[^/]*/[^/]*/output-([0-9]{1,4})workers/[^/]*\z"
 
 def write_csv(ranks: DataFrame, path: str, mode: str) -> None:
     """Write ``src,rank`` without a header. Names are quoted where needed and never trimmed."""
-    ranks.select("src", "rank").write.csv(
-        path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    # Readers drop a byte order mark at the start of a file, so names that begin with one go last.
+    rows = ranks.select("src", "rank").sortWithinPartitions(F.col("src").startswith("\N{BOM}"))
+    rows.write.csv(path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_tuples(ranks: DataFrame, path: str, mode: str) -> None:

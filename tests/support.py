@@ -2,7 +2,11 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -73,3 +77,19 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
+
+
+def shuffles(df: DataFrame) -> int:
+    """The number of different shuffles in the physical plan."""
+    with redirect_stdout(StringIO()) as plan:
+        df.explain()
+    return len(set(re.findall(r"Exchange \w+partitioning.*plan_id=(\d+)", plan.getvalue())))
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """The modification time of every file under a folder."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def failing_after_some_rows(spark: SparkSession) -> DataFrame:
+    return spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('broken')) AS id")
