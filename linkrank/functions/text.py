@@ -11,8 +11,12 @@ DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def split_tokens(line: Column, count: int) -> Column:
-    """The first ``count`` tokens of a line and then its rest. White space at an end gives an empty token."""
-    return F.split(line, f"{WHITE_SPACE}+", count + 1)
+    """An array that starts with the first ``count`` tokens of a line. White space at an end gives an empty one.
+
+    Most lines start with printable ASCII and single blanks, and are split without the slower pattern.
+    """
+    is_plain = line.rlike(r"\A" + "[!-~]+ " * count)
+    return F.when(is_plain, F.split(line, " ", count + 1)).otherwise(F.split(line, f"{WHITE_SPACE}+", count + 1))
 
 
 def is_finite(number: Column) -> Column:

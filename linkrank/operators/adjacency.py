@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys
-from linkrank.session import session_settings
+from linkrank.session import session_settings, shuffle_width
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,8 +32,7 @@ MAX_LINKS_PER_PARTITION = 4_000_000
 
 def partitions_for(spark: SparkSession, n_links: int) -> int:
     """The session's shuffle width, narrowed for small graphs and widened for those that outgrow it."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = min(width, math.ceil(n_links / MIN_LINKS_PER_PARTITION))
+    worthwhile = min(shuffle_width(spark), math.ceil(n_links / MIN_LINKS_PER_PARTITION))
     return max(2, worthwhile, math.ceil(n_links / MAX_LINKS_PER_PARTITION))
 
 
@@ -47,7 +46,7 @@ class Adjacency:
 
     def __init__(self, edges: DataFrame, hubs: HotKeys, partitions: int, by_node: bool = True):
         self._spark = edges.sparkSession
-        self._hubs = hubs
+        self.hubs = hubs
         self._key = ["node", "part"] if hubs else ["node"]
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
         self._settings = {
@@ -63,7 +62,7 @@ class Adjacency:
     @classmethod
     def measured(cls, edges: DataFrame, n_edges: int) -> Adjacency:
         """The adjacency of edges whose hubs are not known yet."""
-        hubs = HotKeys.measure(edges, ["src"], largest=n_edges)
+        hubs = HotKeys.measure(edges, ["src"], n_edges)
         return cls(edges, hubs, partitions_for(edges.sparkSession, n_edges))
 
     def __enter__(self) -> Adjacency:
@@ -85,7 +84,7 @@ class Adjacency:
 
     def sources(self) -> DataFrame:
         """One row (``node``, ``out_weight``) per node with out-links; without weights that is its degree."""
-        if self._hubs:
+        if self.hubs:
             return self._lists.groupBy("node").agg(F.max("out_weight").alias("out_weight"))
         return self._lists.select("node", "out_weight")
 
@@ -109,7 +108,7 @@ class Adjacency:
         Those copies have ``own`` set. Aggregating them with the others updates the state without a join.
         """
         sent = f"coalesce(if({only}, links, NULL), array())"
-        keeps = "part = 0" if self._hubs else "true"
+        keeps = "part = 0" if self.hubs else "true"
         links = f"if({keeps}, concat({sent}, array(NULL)), {sent})"
         return self._deliver(state, "left", links, "coalesce({target}, node) AS node", "link IS NULL AS own")
 
@@ -149,8 +148,8 @@ class Adjacency:
 
     def _deliver(self, state: DataFrame, how: str, links: str, receiver: str, *flags: str) -> DataFrame:
         carried = [name for name in state.columns if name != "node"]
-        if self._hubs:
-            state = self._hubs.replicate(state, ["node"])
+        if self.hubs:
+            state = self.hubs.replicate(state, ["node"])
         joined = state.hint("merge").join(self._lists, self._key, how)
         return joined.selectExpr("node", *carried, "out_weight", f"explode({links}) AS link").selectExpr(
             receiver.format(target="link.dst" if self._attributes else "link"),
@@ -162,14 +161,14 @@ class Adjacency:
         )
 
     def _collect_lists(self, edges: DataFrame) -> DataFrame:
-        if self._hubs:
-            edges = self._hubs.scatter(edges, ["node"], by=["dst"])
+        if self.hubs:
+            edges = self.hubs.scatter(edges, ["node"], by=["dst"])
         links = F.collect_list(F.struct("dst", *self._attributes)) if self._attributes else F.collect_set("dst")
         weight = F.sum("weight") if "weight" in self._attributes else F.size(links).cast("bigint")
         lists = edges.groupBy(*self._key).agg(links.alias("links"), weight.alias("out_weight"))
-        if not self._hubs:
+        if not self.hubs:
             return lists
-        hub_parts = self._hubs.with_parts(lists.select("node", "out_weight"), ["node"]).where("parts > 1")
+        hub_parts = self.hubs.with_parts(lists.select("node", "out_weight"), ["node"]).where("parts > 1")
         # One row per hot key, of which there are at most MAX_HOT_KEYS.
         hub_totals = F.broadcast(hub_parts.groupBy("node").agg(F.sum("out_weight").alias("hub_weight")))
         return lists.join(hub_totals, "node", "left").selectExpr(

@@ -1,9 +1,11 @@
 """How densely a page's surroundings are interlinked: core numbers and triangles."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.adjacency import Adjacency, partitions_for
+from linkrank.operators.adjacency import STEPS_PER_WRITE, Adjacency, Step, partitions_for
 from linkrank.operators.graph import Graph, attach, both_ways
 from linkrank.plans.scratch import store
 from linkrank.plans.skew import salted_join
@@ -17,30 +19,53 @@ def _neighbour_counts(graph: Graph) -> DataFrame:
     return store(ends.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("n_neighbours"))).df
 
 
+def _with_level(state: DataFrame, open_levels: range) -> DataFrame:
+    """Add the highest ``level`` that a node survives so far. It is ``active`` until it has announced that."""
+    level = " + ".join([str(open_levels.start - 1), *(f"int(slack_{n} >= 0)" for n in open_levels)])
+    return state.selectExpr("*", f"{level} AS level", f"{level} < announced AS active")
+
+
+def _peel_step(adjacency: Adjacency, open_levels: range) -> Step:
+    """Active nodes tell their neighbours which levels they have left; each loses one of its slack there."""
+    slacks = [
+        F.expr(f"sum(if(own, slack_{n}, -int(level < {n} AND {n} <= announced))) AS slack_{n}")
+        for n in range(open_levels.start - 1, open_levels.stop)
+    ]
+    announced = F.expr("max(if(own, level, NULL)) AS announced")
+
+    def step(state: DataFrame) -> DataFrame:
+        received = adjacency.send_and_keep(state, only="active").groupBy("node").agg(announced, *slacks)
+        # Finished nodes still get messages, but have no row of their own.
+        return _with_level(received.where("announced IS NOT NULL"), open_levels)
+
+    return step
+
+
 def _peel(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
     """Peel the graph for ``k = low + level * stride`` at all levels at once.
 
     A node's slack at a level is its surviving neighbours minus that k. When it turns negative the node
     leaves the level and tells its neighbours, once. Gives the last ``level`` each node survives, perhaps
-    0, and its ``slack`` there.
+    0, and its ``slack`` there. Most levels come to rest early; only the others and their nodes go on.
     """
-    levels = range(1, LEVELS + 1)
-    survived = " + ".join(f"int(slack_{level} >= 0)" for level in levels)
-    aggregates = [
-        F.expr(f"sum(if(own, slack_{level}, -int(level < {level} AND {level} <= announced))) AS slack_{level}")
-        for level in levels
-    ]
-
-    def with_level(state: DataFrame) -> DataFrame:
-        return state.selectExpr("*", f"{survived} AS level", f"{survived} < announced AS active")
-
-    def step(state: DataFrame) -> DataFrame:
-        received = adjacency.send_and_keep(state, only="active").groupBy("node")
-        return with_level(received.agg(F.expr("max(if(own, level, 0)) AS announced"), *aggregates))
-
-    slacks = (f"support - low - {level} * stride AS slack_{level}" for level in levels)
-    settled = adjacency.settle(with_level(bounds.selectExpr("node", f"{LEVELS} AS announced", *slacks)), step).df
-    return settled.select("node", "level", F.get(F.array(*(f"slack_{n}" for n in levels)), F.col("level") - 1).alias("slack"))
+    open_levels, finished = range(1, LEVELS + 1), []
+    slacks = (f"support - low - {n} * stride AS slack_{n}" for n in range(LEVELS + 1))
+    state = _with_level(bounds.selectExpr("node", f"{LEVELS} AS announced", *slacks), open_levels)
+    while open_levels:
+        table = adjacency.iterate(
+            state,
+            _peel_step(adjacency, open_levels),
+            STEPS_PER_WRITE,
+            fallen_to=F.expr("coalesce(min(if(active, level, NULL)), 0)"),
+            fallen_from=F.expr("coalesce(max(if(active, announced, NULL)), 0)"),
+        )
+        known = range(open_levels.start - 1, open_levels.stop)
+        slack = F.get(F.array(*(f"slack_{n}" for n in known)), F.col("level") - known.start)
+        open_levels = range(table.stats["fallen_to"] + 1, table.stats["fallen_from"] + 1)
+        goes_on = F.col("active") | F.col("level").between(open_levels.start, open_levels.stop - 1)
+        finished.append(table.df.where(~goes_on).select("node", "level", slack.alias("slack")))
+        state = table.df.where(goes_on)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def core_decomposition(links: DataFrame) -> DataFrame:
@@ -55,7 +80,8 @@ def core_decomposition(links: DataFrame) -> DataFrame:
     pairs = graph.neighbour_pairs
     bounds = _neighbour_counts(graph).selectExpr("*", "n_neighbours AS support", "0L AS low", "1L AS stride")
     while True:
-        with Adjacency(both_ways(pairs.df), graph.hot_ends, partitions_for(graph.spark, 2 * pairs.rows)) as adjacency:
+        partitions = partitions_for(graph.spark, 2 * pairs.rows)
+        with Adjacency(both_ways(pairs.df), graph.hot_ends, partitions) as adjacency:
             peeled = _peel(adjacency, bounds.where("stride > 0"))
         narrowed = bounds.join(peeled, "node", "left").selectExpr(
             "node",
@@ -97,4 +123,5 @@ def triangles(links: DataFrame) -> DataFrame:
     )
     counts = degrees.join(corners.groupBy("node").agg(F.count("*").alias("n_triangles")), "node", "left")
     clustering = F.expr("if(n_neighbours < 2, 0D, 2D * n_triangles / n_neighbours / (n_neighbours - 1))")
-    return graph.named(counts, all_nodes=True).fillna(0, ["n_neighbours", "n_triangles"]).withColumn("clustering", clustering)
+    pages = graph.named(counts, all_nodes=True).fillna(0, ["n_neighbours", "n_triangles"])
+    return pages.withColumn("clustering", clustering)

@@ -25,7 +25,7 @@ def _sweep(adjacency: Adjacency, members: Stored, total_volume: int, turn: int)
     If all nodes moved together, neighbours would swap groups for ever. Two turns in a row cover all nodes.
     """
     group_volumes = members.df.groupBy("label").agg(F.sum("volume").alias("group_volume"))
-    hot_groups = HotKeys.measure(members.df, ["label"], largest=members.rows)
+    hot_groups = HotKeys.of(members, ["label"])
     sent = adjacency.send_and_keep(salted_join(members.df, group_volumes, ["label"], hot=hot_groups))
     options = (
         sent.where(f"own OR pmod(xxhash64(node, {turn // 2}), 2) = {turn % 2}")
@@ -53,7 +53,7 @@ def find_communities(links: DataFrame) -> DataFrame:
         members = store(volumes.groupBy("label").agg(F.sum("volume").alias("volume")).withColumn("node", F.col("label")))
         if levels and members.rows > WORTHWHILE_SHRINKAGE * levels[-1].rows:
             break
-        hubs = HotKeys.measure(both_ways(pairs), ["src"], largest=members.rows)
+        hubs = HotKeys.measure(both_ways(pairs), ["src"], members.rows)
         edges = attach(both_ways(pairs), members.df.select("node", "volume"), hubs, ends=["dst"])
         with Adjacency(edges, hubs, partitions_for(graph.spark, 2 * n_pairs)) as adjacency:
             for sweep in range(SWEEPS_PER_LEVEL):
@@ -68,7 +68,7 @@ def find_communities(links: DataFrame) -> DataFrame:
         pairs, n_pairs, volumes = merged.df, merged.rows, members.df
     labels = graph.nodes.selectExpr("node", "node AS label").limit(0)
     for level in reversed(levels):
-        hot_groups = HotKeys.measure(level.df, ["label"], largest=level.rows)
+        hot_groups = HotKeys.of(level, ["label"])
         joined = salted_join(level.df, labels.toDF("label", "top"), ["label"], "left", hot_groups)
         labels = joined.selectExpr("node", "coalesce(top, label) AS label")
     return name_groups(graph, labels, "community")

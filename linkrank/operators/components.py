@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.adjacency import Adjacency, partitions_for
+from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.graph import Graph, attach, both_ways, unordered_pairs
-from linkrank.operators.paths import spread_minimum
+from linkrank.operators.paths import breadth_first, least_labels, spread_minimum
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys, salted_join
 
-STEPS_PER_CONTRACTION = 10
+STEPS_PER_CONTRACTION = 5
 
 # Below every node id, so it wins wherever it spreads.
 _REACHED = -1
@@ -23,14 +23,15 @@ def name_groups(graph: Graph, labels: DataFrame, column: str, facts: DataFrame |
     Gives every page as ``node``, the least name in its group as ``column``, the size as ``COLUMN_size``,
     and the other columns of ``facts``, which has at most one row per ``label``.
     """
+    size = f"{column}_size"
     members = store(graph.nodes.join(labels, "node", "left").selectExpr("name", "coalesce(label, node) AS label"))
     groups = store(
-        members.df.groupBy("label").agg(F.min("name").alias(column), F.count("*").alias(f"{column}_size")),
-        largest=F.max(f"{column}_size"),
+        members.df.groupBy("label").agg(F.min("name").alias(column), F.count("*").alias(size)), largest=F.max(size)
     )
-    hot_groups = HotKeys.from_counts(groups.df, ["label"], F.col(f"{column}_size"), groups.stats["largest"] or 0)
+    hot_groups = HotKeys.from_counts(groups.df, ["label"], F.col(size), members.rows, groups.stats["largest"] or 0)
     described = groups.df if facts is None else groups.df.join(facts, "label", "left")
-    return salted_join(members.df, described, ["label"], hot=hot_groups).drop("label").withColumnRenamed("name", "node")
+    pages = members.df.withColumnRenamed("name", "node")
+    return salted_join(pages, described, ["label"], hot=hot_groups).drop("label")
 
 
 def connected_labels(pairs: Stored) -> DataFrame:
@@ -39,20 +40,19 @@ def connected_labels(pairs: Stored) -> DataFrame:
     Labels spread for a few steps, nodes with the same label are merged, and the much smaller graph is
     solved the same way. Chains shrink by a factor each time, so the steps grow with their logarithm.
     """
-    edges = both_ways(pairs.df)
-    hubs = HotKeys.measure(edges, ["src"], largest=pairs.rows)
-    with Adjacency(edges, hubs, partitions_for(edges.sparkSession, 2 * pairs.rows)) as adjacency:
+    with Adjacency.measured(both_ways(pairs.df), 2 * pairs.rows) as adjacency:
         seeds = adjacency.sources().withColumn("label", F.col("node"))
         spread = spread_minimum(adjacency, seeds, patience=STEPS_PER_CONTRACTION)
     labels = spread.df.select("node", "label")
     if not spread.stats["n_active"]:
         return labels
-    merged = store(unordered_pairs(attach(pairs.df, labels, hubs).selectExpr("src_label AS src", "dst_label AS dst")))
+    between_labels = attach(pairs.df, labels, adjacency.hubs).selectExpr("src_label AS src", "dst_label AS dst")
+    merged = store(unordered_pairs(between_labels))
     if not merged.rows:
         return labels
     roots = connected_labels(merged).toDF("label", "root")
-    hot_labels = HotKeys.measure(labels, ["label"], largest=spread.rows)
-    return salted_join(labels, roots, ["label"], "left", hot_labels).selectExpr("node", "coalesce(root, label) AS label")
+    rooted = salted_join(labels, roots, ["label"], "left", HotKeys.of(spread, ["label"]))
+    return rooted.selectExpr("node", "coalesce(root, label) AS label")
 
 
 def weakly_connected(links: DataFrame) -> DataFrame:
@@ -61,18 +61,28 @@ def weakly_connected(links: DataFrame) -> DataFrame:
     return name_groups(graph, connected_labels(graph.neighbour_pairs), "component")
 
 
-def _search_both_ways(edges: Stored, seeds: DataFrame) -> DataFrame:
-    """Per ``node`` that is found: the least seed ``upstream`` of it and the least seed ``downstream``.
+def _mirrored(edges: DataFrame) -> DataFrame:
+    """The graph with its reverse beside it under complemented ids, so that one search runs both ways."""
+    return edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)")
 
-    The reversed graph is laid beside the graph under complemented ids, so one loop runs both searches.
-    """
-    mirrored = edges.df.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)")
-    with Adjacency.measured(mirrored, 2 * edges.rows) as adjacency:
-        labels = spread_minimum(adjacency, seeds.selectExpr("stack(2, node, node, ~node, node) AS (node, label)"))
-    return labels.df.groupBy(F.expr("greatest(node, ~node) AS id")).agg(
-        F.expr("max(if(node >= 0, label, NULL)) AS upstream"),
-        F.expr("max(if(node < 0, label, NULL)) AS downstream"),
-    ).withColumnRenamed("id", "node")
+
+def _mirrored_seeds(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("stack(2, node, node, ~node, node) AS (node, label)")
+
+
+def _unmirrored(labels: DataFrame) -> DataFrame:
+    """Per ``node`` that was found: the least seed ``upstream`` of it and the least seed ``downstream``."""
+    sides = labels.selectExpr("greatest(node, ~node) AS node", "node >= 0 AS forward", "label")
+    return sides.groupBy("node").agg(
+        F.expr("max(if(forward, label, NULL)) AS upstream"), F.expr("max(if(forward, NULL, label)) AS downstream")
+    )
+
+
+def _around(graph: Graph, centre: DataFrame) -> DataFrame:
+    """Every ``node``, with the one node of ``centre`` as ``upstream`` or ``downstream`` where it is that."""
+    edges = graph.distinct_edges
+    labels = breadth_first(_mirrored(edges.df), 2 * edges.rows, _mirrored_seeds(centre))
+    return graph.nodes.select("node").join(_unmirrored(labels), "node", "left")
 
 
 def _strong_labels(graph: Graph) -> DataFrame:
@@ -85,7 +95,7 @@ def _strong_labels(graph: Graph) -> DataFrame:
     """
     edges, hubs, found = graph.distinct_edges, graph.hot_ends, []
     pivot = graph.nodes.orderBy(F.least("in_rows", "out_rows").desc(), "node").limit(1)
-    searched = graph.nodes.select("node").join(_search_both_ways(edges, pivot), "node", "left")
+    searched = _around(graph, pivot)
     while True:
         pieces = store(searched).df
         found.append(pieces.where("upstream = downstream").selectExpr("node", "upstream AS label"))
@@ -102,7 +112,7 @@ def _strong_labels(graph: Graph) -> DataFrame:
             .agg(F.expr("bool_or(leaves) AND bool_or(NOT leaves) AS passable"))
             .where("passable")
         )
-        searched = _search_both_ways(edges, on_paths)
+        searched = _unmirrored(least_labels(store(_mirrored(edges.df)), _mirrored_seeds(on_paths)))
 
 
 def strongly_connected(links: DataFrame) -> DataFrame:
@@ -130,9 +140,7 @@ def bow_tie(links: DataFrame) -> DataFrame:
     in_degrees = edges.df.groupBy(F.col("dst").alias("node")).count()
     centre = store(in_degrees.join(graph.nodes, "node").orderBy(F.desc("count"), "name").limit(1)).df
     nodes = store(
-        graph.nodes.join(_search_both_ways(edges, centre), "node", "left").selectExpr(
-            "node", "upstream IS NOT NULL AS fed", "downstream IS NOT NULL AS feeds"
-        )
+        _around(graph, centre).selectExpr("node", "upstream IS NOT NULL AS fed", "downstream IS NOT NULL AS feeds")
     ).df
     # With everything found so far merged into one node, little of the graph is left to connect.
     merged = attach(edges.df, nodes.selectExpr("node", f"if(fed OR feeds, {_REACHED}, node) AS id"), graph.hot_ends)

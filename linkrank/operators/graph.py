@@ -134,7 +134,7 @@ class Graph:
         return ids.join(values, [*self._layer, name]).drop(*self._layer, name)
 
     def _hot_nodes(self, count: str, largest: int | None) -> HotKeys:
-        return HotKeys.from_counts(self.nodes, ["node"], F.expr(count), largest or 0)
+        return HotKeys.from_counts(self.nodes, ["node"], F.expr(count), self.n_rows, largest or 0)
 
     def _hash(self, name: str, attempt: int = 0) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(attempt), *self._layer, name), 64 - ID_BITS)

@@ -1,8 +1,16 @@
-"""Searches along paths of any length: the least label that reaches a node, and link distances."""
+"""Searches along paths of any length: the least label that reaches a node, and link distances.
+
+A search moves one link per step. A web graph has a shallow bulk and a few very long tails, such as
+calendars and paged lists, so the first steps run on the whole graph and the rest only on what is still
+unreached. Tails that go on and on get shortcuts, which bring the steps down to the logarithm of their length.
+"""
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import Adjacency
@@ -11,14 +19,23 @@ from linkrank.plans.ordering import SlicedOrder
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys, salted_join
 
+STEPS_PER_PHASE = 10
+
+# Each phase that leaves a search unfinished adds this many lengths of shortcut.
+SHORTCUT_LENGTHS_PER_PHASE = 5
 
-def spread_minimum(adjacency: Adjacency, seeds: DataFrame, cost: int = 0, patience: float = math.inf) -> Stored:
+
+def spread_minimum(
+    adjacency: Adjacency, seeds: DataFrame, cost: Column | int = 0, patience: float = math.inf
+) -> Stored:
     """Give every node that the ``seeds`` (``node``, ``label``) reach the least label that arrives.
 
-    A label grows by ``cost`` on every link. Only nodes whose label just improved send it on.
+    A label grows by ``cost`` on every link. Only nodes whose label just improved are ``active`` and send it on.
     """
-    best = F.min(F.when(F.col("own"), F.col("label")).otherwise(F.col("label") + cost))
-    aggregates = [best.alias("label"), (~best.eqNullSafe(F.expr("max(if(own, label, NULL))"))).alias("active")]
+    own, label = F.col("own"), F.col("label")
+    best = F.min(F.when(own, label).otherwise(label + cost))
+    improved = ~best.eqNullSafe(F.max(F.when(own, label)))
+    aggregates = [best.alias("label"), improved.alias("active")]
 
     def step(state: DataFrame) -> DataFrame:
         return adjacency.send_and_keep(state, only="active").groupBy("node").agg(*aggregates)
@@ -26,6 +43,71 @@ def spread_minimum(adjacency: Adjacency, seeds: DataFrame, cost: int = 0, patien
     return adjacency.settle(seeds.selectExpr("node", "label", "true AS active"), step, patience)
 
 
+def _shortcuts(edges: Stored) -> Iterator[Stored]:
+    """Tables of ever longer paths (``src``, ``dst``, ``hops``) along chains, until none is left.
+
+    A chain leads through nodes that have one way in, a link back from the next node aside. A path knows
+    its ``second`` and its ``last_but_one`` node, and two paths that overlap in a link make one of twice
+    the length. Each link ends one path at most, so no table is larger than ``edges``.
+    """
+    ways_in = (
+        edges.df.groupBy(F.col("dst").alias("src"))
+        .agg(F.min("src").alias("one"), F.max("src").alias("other"), F.count("*").alias("n_ways"))
+        .where("n_ways <= 2")
+    )
+    paths = (
+        salted_join(edges.df, ways_in, ["src"], hot=HotKeys.of(edges, ["src"]))
+        .where("(one = other AND one != dst) OR (one != other AND dst IN (one, other))")
+        .selectExpr("if(one = dst, other, one) AS src", "src AS second", "src AS last_but_one", "dst")
+    )
+    hops = 2
+    while hops <= edges.rows:
+        table = store(paths.where("src != dst").withColumn("hops", F.lit(hops).cast("bigint")))
+        if not table.rows:
+            return
+        yield table
+        heads = table.df.selectExpr("src", "second", "last_but_one AS via_src", "dst AS via_dst")
+        tails = table.df.selectExpr("src AS via_src", "second AS via_dst", "last_but_one", "dst")
+        joined = salted_join(tails, heads, ["via_src", "via_dst"], hot=HotKeys.of(table, ["src", "second"]))
+        paths, hops = joined.drop("via_src", "via_dst"), 2 * hops - 1
+
+
+def least_labels(edges: Stored, seeds: DataFrame, cost: int = 0) -> DataFrame:
+    """``spread_minimum`` over distinct ``edges`` until nothing changes. Gives ``node`` and ``label``.
+
+    A shortcut stands for a real path and costs as much, so shortcuts never change the result.
+    """
+    links, n_links = [edges.df.selectExpr("src", "dst", "1L AS hops")], edges.rows
+    shortcuts, patience = _shortcuts(edges), STEPS_PER_PHASE
+    while True:
+        with Adjacency.measured(reduce(DataFrame.unionByName, links), n_links) as adjacency:
+            spread = spread_minimum(adjacency, seeds, F.col("hops") * cost, patience)
+        seeds = spread.df.select("node", "label")
+        if not spread.stats["n_active"]:
+            return seeds
+        longer = list(islice(shortcuts, SHORTCUT_LENGTHS_PER_PHASE))
+        links += [table.df.select("src", "dst", "hops").distinct() for table in longer]
+        n_links += sum(table.rows for table in longer)
+        if len(longer) < SHORTCUT_LENGTHS_PER_PHASE:
+            patience = math.inf
+
+
+def breadth_first(edges: DataFrame, n_edges: int, seeds: DataFrame, cost: int = 0) -> DataFrame:
+    """Like ``least_labels``, for seeds whose labels differ by no more than ``cost``.
+
+    The first labels to reach a node are then its best, so the links into reached nodes can be left behind.
+    """
+    with Adjacency.measured(edges, n_edges) as adjacency:
+        bulk = spread_minimum(adjacency, seeds, cost, STEPS_PER_PHASE)
+    finished = bulk.df.where("NOT active").select("node", "label")
+    if not bulk.stats["n_active"]:
+        return finished
+    reached = bulk.df.selectExpr("node AS dst", "label")
+    marked = salted_join(edges, reached, ["dst"], "left", HotKeys.measure(edges, ["dst"], n_edges))
+    tails = store(marked.where("label IS NULL AND src != dst").select("src", "dst").distinct())
+    return finished.unionByName(least_labels(tails, bulk.df.where("active"), cost))
+
+
 def entry_distances(links: DataFrame, entry_pages: DataFrame) -> DataFrame:
     """Each page's ``distance`` from the nearest of the pages ``url``, and that ``entry_page``.
 
@@ -34,11 +116,10 @@ def entry_distances(links: DataFrame, entry_pages: DataFrame) -> DataFrame:
     graph = Graph(links.select("src", "dst"))
     known = graph.nodes.join(entry_pages.selectExpr("url AS name"), "name", "left_semi").select("node", "name")
     entries = store(SlicedOrder([], ["name"]).number(known, "entry_no"))
-    # One number holds both: label = distance * base + entry_no.
+    # One number holds both, in order of precedence: label = distance * base + entry_no.
     base = entries.rows + 1
-    with graph.out_links() as adjacency:
-        labels = spread_minimum(adjacency, entries.df.withColumnRenamed("entry_no", "label"), cost=base)
-    reached = labels.df.selectExpr("node", f"int(label div {base}) AS distance", f"label % {base} AS entry_no")
-    hot_entries = HotKeys.measure(reached, ["entry_no"], largest=labels.rows)
-    nearest = salted_join(reached, entries.df.selectExpr("entry_no", "name AS entry_page"), ["entry_no"], hot=hot_entries)
+    labels = breadth_first(graph.edges, graph.n_rows, entries.df.withColumnRenamed("entry_no", "label"), cost=base)
+    reached = labels.selectExpr("node", f"int(label div {base}) AS distance", f"label % {base} AS entry_no")
+    names = entries.df.selectExpr("entry_no", "name AS entry_page")
+    nearest = salted_join(reached, names, ["entry_no"], hot=HotKeys.measure(reached, ["entry_no"], graph.n_nodes))
     return graph.named(nearest.select("node", "distance", "entry_page"), all_nodes=True)

@@ -22,7 +22,7 @@ def resolve_redirects(redirects: DataFrame) -> DataFrame:
     while chains.stats["n_open"]:
         unfinished = chains.df.where("NOT ended").drop("ended")
         onward = chains.df.selectExpr("src AS page", "page AS next_page", "n_hops AS next_hops", "ended")
-        hot_pages = HotKeys.measure(unfinished, ["page"], largest=chains.stats["n_open"])
+        hot_pages = HotKeys.measure(unfinished, ["page"], chains.stats["n_open"])
         advanced = salted_join(unfinished, onward, ["page"], "left", hot_pages).selectExpr(
             "src",
             "coalesce(next_page, page) AS page",
@@ -45,6 +45,6 @@ def merge_aliases(links: DataFrame, redirects: DataFrame) -> DataFrame:
     original = store(distinct_links(links))
     resolved = original.df
     for end in ("src", "dst"):
-        hot_pages = HotKeys.measure(original.df, [end], largest=original.rows)
+        hot_pages = HotKeys.of(original, [end])
         resolved = salted_join(resolved, final_pages.toDF(end, f"final_{end}"), [end], "left", hot_pages)
     return resolved.selectExpr("coalesce(final_src, src) AS src", "coalesce(final_dst, dst) AS dst")

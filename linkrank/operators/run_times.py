@@ -178,7 +178,7 @@ def job_ratios(runs: DataFrame) -> DataFrame:
 def outlying_runs(runs: DataFrame, deviations: float = 5) -> DataFrame:
     """From ``timed_runs``: runs more than so many median deviations from their configuration's median."""
     stored = store(runs)
-    hot = HotKeys.measure(stored.df, CONFIGURATION, largest=stored.rows)
+    hot = HotKeys.of(stored, CONFIGURATION)
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         return salted_join(rows, store(exact_median(rows, CONFIGURATION, value, name)).df, CONFIGURATION, hot=hot)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import Adjacency, Step
@@ -17,16 +17,18 @@ ITERATIONS_PER_TEST = 10
 ITERATIONS_PER_RESCALE = 15
 
 
-def _restart_step(
-    adjacency: Adjacency, scores: Sequence[str], damping: Damping, group: Sequence[str] = ()
-) -> Step:
+def _received(adjacency: Adjacency, score: str) -> Column:
+    """Over the rows of ``send_and_keep``: what a node's in-links bring it of ``score``."""
+    return F.sum(F.when(F.col("own"), 0.0).otherwise(adjacency.share_of(score)))
+
+
+def _restart_step(adjacency: Adjacency, scores: Sequence[str], damping: Damping, group: Sequence[str] = ()) -> Step:
     """``score = teleport * base + factor * received`` for each score, whose base is in ``SCORE_base``."""
-    own = F.col("own")
     aggregates = []
     for name in scores:
-        base = F.sum(F.when(own, F.col(f"{name}_base")).otherwise(0.0))
-        received = F.sum(F.when(own, 0.0).otherwise(adjacency.share_of(name)))
-        aggregates += [base.alias(f"{name}_base"), (base * damping.teleport + received * damping.factor).alias(name)]
+        base = F.sum(F.when(F.col("own"), F.col(f"{name}_base")).otherwise(0.0))
+        score = base * damping.teleport + _received(adjacency, name) * damping.factor
+        aggregates += [base.alias(f"{name}_base"), score.alias(name)]
     return lambda state: adjacency.send_and_keep(state).groupBy("node", *group).agg(*aggregates)
 
 
@@ -34,29 +36,37 @@ def settled_ranks(links: DataFrame, tolerance: float = 1e-3, damping: Damping =
     """Iterate until every rank is provably within ``tolerance``, relatively, of its limit.
 
     Let ``first`` be the ranks after one block of iterations from zero. The limit is ``first`` plus what
-    ``first`` passes on over one, two and more blocks. If a block moves no rank by more than ``tolerance *
-    first``, all later blocks together therefore move it by at most ``tolerance`` times its limit.
+    ``first`` passes on over one, two and more blocks. A page's ``pending`` rank is what it has yet to pass
+    on. Once that is at most ``tolerance * first`` everywhere, all later blocks together add at most
+    ``tolerance`` times the limit. Pages with little pending hold it back, so the last blocks are cheap.
     """
     if tolerance <= 0 or not 0 <= damping.factor < 1 or damping.teleport <= 0:
         raise ValueError("ranks settle only with a positive tolerance and teleport and a factor below 1")
     graph = Graph(links.select("src", "dst"))
+    moves = F.expr("pending > allowed / 2")
     with graph.out_links() as adjacency:
-        rank = damping.apply(F.sum(F.when(F.col("own"), 0.0).otherwise(adjacency.share_of("rank")))).alias("rank")
-
-        def step(ranks: DataFrame) -> DataFrame:
-            return adjacency.send_and_keep(ranks).groupBy("node").agg(rank)
-
-        first = adjacency.iterate(graph.nodes.selectExpr("node", "0D AS rank"), step, ITERATIONS_PER_TEST)
-        allowed = first.df.select("node", (F.col("rank") * tolerance).alias("allowed"))
-        current, done, moving = first, ITERATIONS_PER_TEST, first.rows
-        while moving:
-            previous, current = current, adjacency.iterate(current.df, step, ITERATIONS_PER_TEST)
-            done += ITERATIONS_PER_TEST
-            compared = current.df.join(previous.df.withColumnRenamed("rank", "before"), "node").join(allowed, "node")
-            moving = compared.where("rank - before > allowed").count()
-            if previous is not first:
-                previous.discard()
-    return graph.named(current.df.withColumn("n_rounds", F.lit(done)))
+        rank = damping.apply(_received(adjacency, "rank")).alias("rank")
+        gain = (F.sum(adjacency.share_of("gain")) * damping.factor).alias("gain")
+        table = adjacency.iterate(
+            graph.nodes.select("node", F.lit(damping.teleport).alias("rank")),
+            lambda ranks: adjacency.send_and_keep(ranks).groupBy("node").agg(rank),
+            ITERATIONS_PER_TEST - 1,
+            n_unsettled=F.count("*"),
+        )
+        state = table.df.withColumns({"pending": F.col("rank"), "allowed": F.col("rank") * tolerance})
+        done = ITERATIONS_PER_TEST - 1
+        while table.stats["n_unsettled"]:
+            gains = state.where(moves).selectExpr("node", "pending AS gain")
+            for _ in range(ITERATIONS_PER_TEST):
+                gains = adjacency.send(gains).groupBy("node").agg(gain)
+            held = state.withColumn("pending", F.when(moves, 0.0).otherwise(F.col("pending")))
+            updated = held.join(gains, "node", "left").selectExpr(
+                "node", "rank + coalesce(gain, 0) AS rank", "pending + coalesce(gain, 0) AS pending", "allowed"
+            )
+            previous, table = table, adjacency.store(updated, n_unsettled=F.expr("count_if(pending > allowed)"))
+            previous.discard()
+            state, done = table.df, done + ITERATIONS_PER_TEST
+    return graph.named(state.select("node", "rank", F.lit(done).alias("n_rounds")))
 
 
 def normalized_ranks(links: DataFrame, iterations: int = ITERATIONS, damping: Damping = STANDARD_DAMPING) -> DataFrame:
@@ -65,7 +75,7 @@ def normalized_ranks(links: DataFrame, iterations: int = ITERATIONS, damping: Da
     n_nodes = max(graph.n_nodes, 1)
     ranks, total, table = graph.nodes.select("node", F.lit(1 / n_nodes).alias("rank")), 1.0, None
     with graph.out_links() as adjacency:
-        received = F.sum(F.when(F.col("own"), 0.0).otherwise(adjacency.share_of("rank"))).alias("received")
+        received = _received(adjacency, "rank").alias("received")
         for _ in range(iterations):
             previous = table
             step = adjacency.send_and_keep(ranks).groupBy("node").agg(received)
@@ -87,7 +97,7 @@ def topic_ranks(links: DataFrame, topic_pages: DataFrame, iterations: int = ITER
     graph = Graph(links.select("src", "dst"))
     entries = store(graph.numbered(topic_pages.where("topic IS NOT NULL").select("topic", "url").distinct(), "url"))
     bases = entries.df.groupBy("topic").agg(F.expr("1D / count(1) AS rank_base"))
-    hot_topics = HotKeys.measure(entries.df, ["topic"], largest=entries.rows)
+    hot_topics = HotKeys.of(entries, ["topic"])
     start = salted_join(entries.df, bases, ["topic"], hot=hot_topics).withColumn("rank", F.col("rank_base"))
     with graph.out_links() as adjacency:
         step = _restart_step(adjacency, ["rank"], STANDARD_DAMPING, group=["topic"])

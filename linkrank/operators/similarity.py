@@ -36,7 +36,7 @@ def _candidates(members: DataFrame, threshold: Fraction, min_shared: int) -> Sto
         entries.df.toDF("item", "large", "large_size", "large_remaining"),
         small.toDF("item", "small", "small_size", "small_remaining"),
         ["item"],
-        hot=HotKeys.measure(entries.df, ["item"], largest=entries.rows),
+        hot=HotKeys.of(entries, ["item"]),
     )
     needed = _overlap_needed(of_both_sizes, "small_size + large_size", min_shared)
     possible = met.where("small_size < large_size OR (small_size = large_size AND small < large)").where(
@@ -93,7 +93,7 @@ def _similar_pages(
         .where((n_shared >= min_shared) & (n_shared * threshold.denominator >= n_either * threshold.numerator))
         .select(F.col("small").alias("src"), F.col("large").alias("dst"), n_shared, (n_shared / n_either).alias("similarity"))
     )
-    hot_pages = HotKeys.measure(both_ways(pairs.df), ["src"], largest=pairs.rows)
+    hot_pages = HotKeys.measure(both_ways(pairs.df), ["src"], pairs.rows)
     return attach(pairs.df, graph.nodes.select("node", "name"), hot_pages).selectExpr(
         "least(src_name, dst_name) AS page_a", "greatest(src_name, dst_name) AS page_b", "n_shared", "similarity"
     )

@@ -5,22 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.scratch import store
+from linkrank.plans.scratch import Stored, store
+from linkrank.session import shuffle_width
 
 ROWS_PER_PART_SETTING = "spark.linkrank.rowsPerKeyPart"
-DEFAULT_ROWS_PER_PART = 50_000
+MIN_ROWS_PER_PART = 50_000
+MAX_ROWS_PER_PART = 1_000_000
 
 # Only this many of the heaviest keys are split, which bounds the broadcast at 12 bytes for each. A key
 # beyond them holds less than 1/250,000 of the rows and is joined whole, with the same result.
 MAX_HOT_KEYS = 250_000
 
+# Hot keys are spotted in a sample that holds about this many rows of a key that is just hot.
+SAMPLED_ROWS_PER_HOT_KEY = 200
 
-def rows_per_part(df: DataFrame) -> int:
-    """How many rows of one key a task is given before the key is split."""
-    return int(df.sparkSession.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
+
+def rows_per_part(spark: SparkSession, n_rows: int | None) -> int:
+    """How many rows of one key stay together: a quarter of a task's share of the table, within bounds."""
+    if configured := spark.conf.get(ROWS_PER_PART_SETTING, None):
+        return int(configured)
+    return min(max((n_rows or 0) // (4 * shuffle_width(spark)), MIN_ROWS_PER_PART), MAX_ROWS_PER_PART)
 
 
 @dataclass(frozen=True)
@@ -38,10 +45,13 @@ class HotKeys:
 
     @classmethod
     def from_counts(
-        cls, counts: DataFrame, key: Sequence[str], count: Column, largest: int | None = None
+        cls, counts: DataFrame, key: Sequence[str], count: Column, n_rows: int | None, largest: int | None
     ) -> HotKeys:
-        """Pick hot keys from one row per key. A known bound ``largest`` on the counts can save the job."""
-        limit = rows_per_part(counts)
+        """Pick the hot keys of a table of ``n_rows`` from one row per key.
+
+        No job runs if ``largest``, a bound on the counts, shows that there are none.
+        """
+        limit = rows_per_part(counts.sparkSession, n_rows)
         if largest is not None and largest <= limit:
             return cls()
         parts = F.pow(F.lit(2), F.ceil(F.log2(count / limit))).cast("int")
@@ -51,9 +61,19 @@ class HotKeys:
         return cls(heaviest.df if heaviest.rows else None)
 
     @classmethod
-    def measure(cls, df: DataFrame, key: Sequence[str], largest: int | None = None) -> HotKeys:
-        """Count the rows per key and pick the hot keys."""
-        return cls.from_counts(df.groupBy(*key).count(), key, F.col("count"), largest)
+    def measure(cls, df: DataFrame, key: Sequence[str], n_rows: int | None = None) -> HotKeys:
+        """Find the hot keys of a table that has ``n_rows`` at most, if that is known.
+
+        The counts are estimates. They only decide how rows are spread over tasks, never what is computed.
+        """
+        fraction = min(SAMPLED_ROWS_PER_HOT_KEY / rows_per_part(df.sparkSession, n_rows), 1.0)
+        counts = df.select(*key).sample(fraction=fraction, seed=0).groupBy(*key).count()
+        return cls.from_counts(counts, key, F.col("count") / fraction, n_rows, largest=n_rows)
+
+    @classmethod
+    def of(cls, table: Stored, key: Sequence[str]) -> HotKeys:
+        """Find the hot keys of a scratch table."""
+        return cls.measure(table.df, key, table.rows)
 
     def with_parts(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``parts``, the number of parts of each row's key."""

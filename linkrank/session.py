@@ -5,15 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Iterative jobs build many small plans: keep their generated code, and skip recording Python call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str) -> SparkSession:
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one whose master and resources come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the queries started inside the block, then put the old values back."""
+    """Apply SQL settings to the queries started inside the block, then put the old values back.
+
+    Settings belong to a session, so jobs that run in parallel threads each need ``spark.newSession()``.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
