@@ -6,18 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.changes import change_weeks, links_by_week
+from linkrank.operators.changes import change_weeks
 from linkrank.operators.graph import fingerprint
 from linkrank.operators.rank import continue_ranking, rank_links
-from linkrank.plans.scratch import store
+from linkrank.operators.rank_history import ranks_by_week
+from linkrank.plans.scratch import scratch_scope, store
 from linkrank.sources.folders import write_and_open
 from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.rank_files import split_saved_lines
 
 REFRESH_ITERATIONS = 3
 
-# A backfill ranks this many weeks side by side; its graph is that many times the size of one week's.
-WEEKS_PER_PASS = 6
+# A backfill ranks this many weeks side by side; each adds one number to every shuffled row.
+WEEKS_PER_PASS = 12
 
 
 def publish_ranks(links: DataFrame, folder: str) -> DataFrame:
@@ -70,13 +71,11 @@ def backfill_weeks(
         raise ValueError("weeks are named by their Monday")
     folders = {week: f"{folder}/week_start={week.isoformat()}" for week in weeks}
     for first in range(0, len(weeks), WEEKS_PER_PASS):
-        some_weeks = weeks[first : first + WEEKS_PER_PASS]
-        graphs = store(links_by_week(links, changes, some_weeks))
-        ranks = store(rank_links(graphs.df, layer=["week_start"]))
-        for week in some_weeks:
-            ranks.df.where(F.col("week_start") == week).drop("week_start").write.parquet(folders[week], "overwrite")
-        graphs.discard()
-        ranks.discard()
+        columns = {f"rank_{number}": week for number, week in enumerate(weeks[first : first + WEEKS_PER_PASS])}
+        with scratch_scope():
+            ranks = store(ranks_by_week(links, changes, columns)).df
+            for name, week in columns.items():
+                ranks.select("src", F.col(name).alias("rank")).dropna().write.parquet(folders[week], "overwrite")
     reader = links.sparkSession.read.schema("src string, rank double, week_start date")
     written = reader.option("basePath", folder).parquet(*folders.values()) if weeks else reader.parquet()
     return written.select("week_start", "src", "rank")

@@ -40,7 +40,10 @@ class Adjacency:
     """The out-links of every node, cached for the duration of a ``with`` block.
 
     ``edges`` has the node ids ``src`` and ``dst``. With no other column, repeated edges count once. Other
-    columns are link attributes and need one row per edge; one named ``weight`` sets the links' shares.
+    columns are link attributes and need one row per edge. Those whose name starts with ``weight`` set the
+    links' shares, and a node knows the sum of each as ``out_NAME``. Without a plain ``weight``,
+    ``out_weight`` is the node's number of links.
+
     With ``by_node=False`` the lists are cached without a layout and each join shuffles them.
     """
 
@@ -49,6 +52,8 @@ class Adjacency:
         self.hubs = hubs
         self._key = ["node", "part"] if hubs else ["node"]
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
+        self._weights = [name for name in self._attributes if name.startswith("weight")]
+        self._totals = [f"out_{name}" for name in sorted({"weight", *self._weights})]
         self._settings = {
             "spark.sql.shuffle.partitions": str(partitions),
             # The layout is fixed and hubs are split already: re-planning each step would only cost time.
@@ -57,7 +62,12 @@ class Adjacency:
             "spark.sql.codegen.useIdInClassName": "false",
         }
         lists = self._collect_lists(edges.withColumnRenamed("src", "node"))
-        self._lists = lists.sortWithinPartitions(*self._key) if by_node else lists.repartition(partitions)
+        if by_node:
+            self._lists = lists.sortWithinPartitions(*self._key)
+        else:
+            # A recomputed list may come in another order, which would send it elsewhere if dealt out in turn.
+            self._lists = lists.repartition(partitions, F.xxhash64(*self._key))
+        self._join_side = self._lists.hint("merge")
 
     @classmethod
     def measured(cls, edges: DataFrame, n_edges: int) -> Adjacency:
@@ -83,24 +93,24 @@ class Adjacency:
             self._lists.count()
 
     def sources(self) -> DataFrame:
-        """One row (``node``, ``out_weight``) per node with out-links; without weights that is its degree."""
+        """One row (``node``, ``out_weight``, ...) per node with out-links."""
         if self.hubs:
-            return self._lists.groupBy("node").agg(F.max("out_weight").alias("out_weight"))
-        return self._lists.select("node", "out_weight")
+            return self._lists.groupBy("node").agg(*(F.max(name).alias(name) for name in self._totals))
+        return self._lists.select("node", *self._totals)
 
-    def share_of(self, value: str) -> Column:
+    def share_of(self, value: str, weight: str = "weight") -> Column:
         """For rows of ``send``: the part of the sender's ``value`` that travels along this link."""
-        if "weight" in self._attributes:
-            return F.col(value) * F.expr("weight / out_weight")
-        return F.col(value) / F.col("out_weight")
+        if weight in self._weights:
+            return F.expr(f"{value} * ({weight} / out_{weight})")
+        return F.expr(f"{value} / out_{weight}")
 
     def send(self, state: DataFrame) -> DataFrame:
         """Deliver each row of ``state`` (``node``, ...) along all out-links of its node.
 
-        The result has the receiver as ``node``, the ``sender``, the sender's other columns and
-        ``out_weight``, and the link's attributes.
+        The result has the receiver as ``node``, the ``sender``, the sender's other columns and sums of
+        weights, and the link's attributes.
         """
-        return self._deliver(state, "inner", "links", "{target} AS node")
+        return self._deliver(state, "inner", "links", "link AS node")
 
     def send_and_keep(self, state: DataFrame, only: str = "true") -> DataFrame:
         """Like ``send`` for the rows that meet the SQL condition ``only``; all rows also go to their own node.
@@ -110,7 +120,7 @@ class Adjacency:
         sent = f"coalesce(if({only}, links, NULL), array())"
         keeps = "part = 0" if self.hubs else "true"
         links = f"if({keeps}, concat({sent}, array(NULL)), {sent})"
-        return self._deliver(state, "left", links, "coalesce({target}, node) AS node", "link IS NULL AS own")
+        return self._deliver(state, "left", links, "coalesce(link, node) AS node", "link IS NULL AS own")
 
     def store(self, state: DataFrame, **stats: Column) -> Stored:
         """Compute steps into a scratch table."""
@@ -150,27 +160,34 @@ class Adjacency:
         carried = [name for name in state.columns if name != "node"]
         if self.hubs:
             state = self.hubs.replicate(state, ["node"])
-        joined = state.hint("merge").join(self._lists, self._key, how)
-        return joined.selectExpr("node", *carried, "out_weight", f"explode({links}) AS link").selectExpr(
-            receiver.format(target="link.dst" if self._attributes else "link"),
+        joined = state.join(self._join_side, self._key, how)
+        return joined.selectExpr("*", f"posexplode({links}) AS (link_no, link)").selectExpr(
+            receiver,
             "node AS sender",
             *carried,
-            "out_weight",
-            *(f"link.{name}" for name in self._attributes),
+            *self._totals,
+            *(f"if(link IS NULL, NULL, {name}[link_no]) AS {name}" for name in self._attributes),
             *flags,
         )
 
     def _collect_lists(self, edges: DataFrame) -> DataFrame:
         if self.hubs:
             edges = self.hubs.scatter(edges, ["node"], by=["dst"])
-        links = F.collect_list(F.struct("dst", *self._attributes)) if self._attributes else F.collect_set("dst")
-        weight = F.sum("weight") if "weight" in self._attributes else F.size(links).cast("bigint")
-        lists = edges.groupBy(*self._key).agg(links.alias("links"), weight.alias("out_weight"))
-        if not self.hubs:
-            return lists
-        hub_parts = self.hubs.with_parts(lists.select("node", "out_weight"), ["node"]).where("parts > 1")
+        if self._attributes:
+            # One array for each field takes half the memory of an array of structs, or less.
+            links = F.collect_list(F.struct("dst", *self._attributes))
+            columns = {"links": links["dst"], **{name: links[name] for name in self._attributes}}
+        else:
+            columns = {"links": F.collect_set("dst")}
+        columns["out_weight"] = F.size(columns["links"]).cast("bigint")
+        columns.update({f"out_{name}": F.sum(name) for name in self._weights})
+        lists = edges.groupBy(*self._key).agg(*(column.alias(name) for name, column in columns.items()))
+        return self._with_hub_totals(lists) if self.hubs else lists
+
+    def _with_hub_totals(self, lists: DataFrame) -> DataFrame:
+        """Give each part of a hub the sums of weights of the whole hub."""
+        hub_parts = self.hubs.with_parts(lists.select("node", *self._totals), ["node"]).where("parts > 1")
+        hub_totals = hub_parts.groupBy("node").agg(*(F.sum(name).alias(f"hub_{name}") for name in self._totals))
+        whole = {name: F.coalesce(f"hub_{name}", name) for name in self._totals}
         # One row per hot key, of which there are at most MAX_HOT_KEYS.
-        hub_totals = F.broadcast(hub_parts.groupBy("node").agg(F.sum("out_weight").alias("hub_weight")))
-        return lists.join(hub_totals, "node", "left").selectExpr(
-            *self._key, "links", "coalesce(hub_weight, out_weight) AS out_weight"
-        )
+        return lists.join(F.broadcast(hub_totals), "node", "left").withColumns(whole).select(*lists.columns)

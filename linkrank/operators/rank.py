@@ -6,6 +6,7 @@ loses its rank, and a page without out-links passes nothing on. For ranks that k
 ``linkrank.operators.scores``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import is_finite
 from linkrank.operators.adjacency import Adjacency, Step
 from linkrank.operators.graph import Graph, attach
+from linkrank.plans.skew import salted_join
 
 ITERATIONS = 10
 
@@ -33,14 +35,22 @@ class Damping:
 STANDARD_DAMPING = Damping()
 
 
-def counted_edges(graph: Graph) -> DataFrame:
+@dataclass(frozen=True)
+class Variant:
+    """One way to rank a graph. ``weight`` names a link attribute; links where it is null do not exist."""
+
+    weight: str = "weight"
+    damping: Damping = STANDARD_DAMPING
+
+
+def counted_edges(graph: Graph, weight: str = "weight") -> DataFrame:
     """One row per edge, weighted by the number of times it occurs."""
-    return graph.edges.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    return graph.edges.groupBy("src", "dst").agg(F.count("*").alias(weight))
 
 
-def initial_ranks(adjacency: Adjacency, columns: Sequence[str] = ("rank",)) -> DataFrame:
+def initial_ranks(adjacency: Adjacency, name: str = "rank") -> DataFrame:
     """Every source at 1.0."""
-    return adjacency.sources().select("node", *(F.lit(1.0).alias(name) for name in columns))
+    return adjacency.sources().selectExpr("node", f"1D AS {name}")
 
 
 def rank_step(adjacency: Adjacency, damping: Damping = STANDARD_DAMPING) -> Step:
@@ -76,47 +86,80 @@ def rank_links(
         return graph.named(rank_nodes(adjacency, iterations, damping), "src")
 
 
+def rank_partners(pairs: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """Ranks (``src``, ``rank``) when each of the ``pairs`` (``src``, ``dst``) stands for a link both ways."""
+    graph = Graph(pairs.select("src", "dst"))
+    with graph.neighbours(graph.edges) as adjacency:
+        return graph.named(rank_nodes(adjacency, iterations), "src")
+
+
+def _scaled_by_source(graph: Graph) -> DataFrame:
+    """The edges with weights relative to the heaviest of their source, which can be added without overflow."""
+    heaviest = graph.edges.groupBy(F.col("src").alias("node")).agg(F.max("weight").alias("heaviest"))
+    copies = graph.edges.groupBy("src", "dst", "weight").count()
+    scaled = attach(copies, heaviest, graph.hot_sources, ends=["src"])
+    return scaled.selectExpr("src", "dst", "weight / src_heaviest * count AS weight")
+
+
 def rank_weighted_links(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Ranks (``src``, ``rank``) with each source's rank split in proportion to the links' ``weight``.
 
     Rows without a finite positive weight are dropped; the weights of repeated links add up.
     """
     weight = F.col("weight")
-    graph = Graph(links.where((weight > 0) & is_finite(weight)).select("src", "dst", "weight"))
-    # Relative to the heaviest link of their source, weights can be added without overflow.
-    heaviest = graph.edges.groupBy(F.col("src").alias("node")).agg(F.max(weight).alias("heaviest"))
-    copies = graph.edges.groupBy("src", "dst", "weight").count()
-    edges = (
-        attach(copies, heaviest, graph.hot_sources, ends=["src"])
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(weight / src_heaviest * count) AS weight"))
-    )
-    with graph.out_links(edges) as adjacency:
+    usable = links.where((weight > 0) & is_finite(weight)).select("src", "dst", "weight")
+    graph = Graph(usable)
+    # The factor leaves room for sums that are taken in another order.
+    sums_fit = math.isfinite(2 * (usable.select(F.sum(weight)).first()[0] or 0))
+    edges = graph.edges if sums_fit else _scaled_by_source(graph)
+    with graph.out_links(edges.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))) as adjacency:
         return graph.named(rank_nodes(adjacency, iterations), "src")
 
 
+def rank_variants(
+    graph: Graph, edges: DataFrame, variants: Mapping[str, Variant], iterations: int = ITERATIONS
+) -> DataFrame:
+    """``src`` and one rank column per variant, null where that variant leaves the page unranked.
+
+    All variants share one cached copy of the ``edges`` of the graph, and every shuffle.
+    """
+    with graph.out_links(edges) as adjacency:
+        starts, steps = [], {}
+        for name, variant in variants.items():
+            starts.append(f"if(out_{variant.weight} IS NULL, NULL, 1D) AS {name}")
+            steps[name] = variant.damping.apply(F.sum(adjacency.share_of(name, variant.weight)))
+        start = adjacency.sources().selectExpr("node", *starts)
+        ranks = adjacency.iterate(start, _aggregating_step(adjacency, steps), iterations).df
+    return graph.named(ranks.dropna(how="all", subset=list(variants)), "src")
+
+
 def rank_under_dampings(links: DataFrame, dampings: Mapping[str, Damping], iterations: int = ITERATIONS) -> DataFrame:
-    """``src`` and one rank column per entry of ``dampings``. All columns share the same shuffles."""
+    """``src`` and one rank column per entry of ``dampings``."""
     graph = Graph(links.select("src", "dst"))
-    with graph.out_links() as adjacency:
-        columns = {name: damping.apply(F.sum(adjacency.share_of(name))) for name, damping in dampings.items()}
-        start = initial_ranks(adjacency, list(columns))
-        return graph.named(adjacency.iterate(start, _aggregating_step(adjacency, columns), iterations).df, "src")
+    variants = {name: Variant(damping=damping) for name, damping in dampings.items()}
+    return rank_variants(graph, graph.edges, variants, iterations)
 
 
 def repeat_inflation(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each page's rank with and without counting repeated links, and the ratio of the two."""
     graph = Graph(links.select("src", "dst"))
-    edges = counted_edges(graph)
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("weight").alias("degree"))
-    with graph.out_links(attach(edges, degrees, graph.hot_sources, ends=["src"])) as adjacency:
-        columns = {
-            "multi_rank": STANDARD_DAMPING.apply(F.sum(adjacency.share_of("multi_rank"))),
-            "distinct_rank": STANDARD_DAMPING.apply(F.expr("sum(distinct_rank / src_degree)")),
-        }
-        start = initial_ranks(adjacency, list(columns))
-        ranks = adjacency.iterate(start, _aggregating_step(adjacency, columns), iterations).df
-    return graph.named(ranks.withColumn("inflation", F.expr("multi_rank / distinct_rank")), "src")
+    variants = {"multi_rank": Variant("weight_of_copies"), "distinct_rank": Variant()}
+    ranks = rank_variants(graph, counted_edges(graph, "weight_of_copies"), variants, iterations)
+    return ranks.withColumn("inflation", F.expr("multi_rank / distinct_rank"))
+
+
+def rank_without_sources(links: DataFrame, muted: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """Each page's ``rank``, and its ``clean_rank`` once the out-links of the pages ``url`` are ignored.
+
+    ``clean_rank`` is null for a page that is then unranked. ``lost_share`` is the part of its rank that a
+    page loses, 1 in that case.
+    """
+    graph = Graph(links.select("src", "dst"))
+    marks = graph.numbered(muted.selectExpr("url", "true AS muted").distinct(), "url").toDF("src", "muted")
+    marked = salted_join(graph.edges.distinct(), marks, ["src"], "left", graph.hot_sources)
+    edges = marked.selectExpr("src", "dst", "if(muted, NULL, 1) AS weight_if_clean")
+    ranks = rank_variants(graph, edges, {"rank": Variant(), "clean_rank": Variant("weight_if_clean")}, iterations)
+    return ranks.withColumn("lost_share", F.expr("1 - coalesce(clean_rank, 0) / rank"))
 
 
 def continue_ranking(links: DataFrame, earlier: DataFrame, iterations: int) -> DataFrame:

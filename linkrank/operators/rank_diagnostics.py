@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import site_of
 from linkrank.operators.graph import Graph
 from linkrank.operators.rank import ITERATIONS, initial_ranks, rank_nodes, rank_step
-from linkrank.plans.skew import salted_join
+from linkrank.plans.scratch import store
+from linkrank.plans.skew import HotKeys, salted_join
 
 
 def last_contributions(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -27,6 +29,24 @@ def last_contributions(links: DataFrame, iterations: int = ITERATIONS) -> DataFr
     )
 
 
+def site_flows(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """The rank that passes from ``src_site`` to ``dst_site`` in the last iteration.
+
+    ``n_edges`` counts the links that carry the ``flow``, and ``dst_share`` is its share of all that the
+    receiving site gets from sites, itself included. Links with an end that has no site are left out.
+    """
+    flows = store(
+        last_contributions(links, iterations)
+        .groupBy(*(site_of(F.col(end)).alias(f"{end}_site") for end in ("src", "dst")))
+        .agg(F.count("*").alias("n_edges"), F.sum("contribution").alias("flow"))
+        .dropna()
+    )
+    received = flows.df.groupBy("dst_site").agg(F.sum("flow").alias("received"))
+    return salted_join(flows.df, received, ["dst_site"], hot=HotKeys.of(flows, ["dst_site"])).selectExpr(
+        "src_site", "dst_site", "n_edges", "flow", "flow / received AS dst_share"
+    )
+
+
 def _rank_history(graph: Graph, iterations: int) -> DataFrame:
     """``iteration``, ``node`` and ``rank`` for the start, iteration 0, and after every iteration."""
     with graph.out_links() as adjacency:

@@ -141,7 +141,7 @@ def hubs_and_authorities(links: DataFrame, iterations: int = ITERATIONS) -> Data
         return scores.df.select("node", (F.col("score") / (scores.stats["total"] or 1.0)).alias(name))
 
     with graph.out_links() as forward, graph.in_links() as backward:
-        authorities = forward.store(gather(forward, initial_ranks(forward, ["score"])), total=total)
+        authorities = forward.store(gather(forward, initial_ranks(forward, "score")), total=total)
         for done in range(1, iterations, ITERATIONS_PER_RESCALE):
             authorities = forward.iterate(
                 scaled(authorities),

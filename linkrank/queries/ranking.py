@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import rank, rank_diagnostics, rank_reports, scores
-from linkrank.operators.graph import both_ways
 from linkrank.operators.profile import cross_site_links
 from linkrank.operators.redirects import merge_aliases
 from linkrank.plans.scratch import store
@@ -23,6 +22,10 @@ def _crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_edges")
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "page_labels")
+
+
 def _dump(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return store(extract_links(read_table(spark, data_dir, "link_lines")).select(*columns)).df
 
@@ -78,6 +81,11 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_diagnostics.last_contributions(_crawl(spark, data_dir))
 
 
+def site_rank_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rank each site passes to each other in the last iteration, to show what a site depends on."""
+    return rank_diagnostics.site_flows(_crawl(spark, data_dir))
+
+
 def rank_iteration_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages ranked, total rank, rank in dead ends and movement, iteration by iteration."""
     return rank_diagnostics.iteration_trace(_crawl(spark, data_dir))
@@ -103,9 +111,10 @@ def rank_trade_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of customers ('c:KEY') and suppliers ('s:KEY'), linked both ways where they have traded."""
     items = read_table(spark, data_dir, "lineitem").where("l_suppkey IS NOT NULL").toDF("o_orderkey", "l_suppkey")
     orders = read_table(spark, data_dir, "orders").where("o_custkey IS NOT NULL")
-    trades = salted_join(items.distinct(), orders, ["o_orderkey"], hot=HotKeys.measure(items, ["o_orderkey"]))
+    large_orders = HotKeys.measure(items, ["o_orderkey"])
+    trades = salted_join(items.distinct() if large_orders else items, orders, ["o_orderkey"], hot=large_orders)
     partners = store(trades.select("o_custkey", "l_suppkey").distinct()).df
-    return rank.rank_links(both_ways(partners.selectExpr("'c:' || o_custkey AS src", "'s:' || l_suppkey AS dst")))
+    return rank.rank_partners(partners.selectExpr("'c:' || o_custkey AS src", "'s:' || l_suppkey AS dst"))
 
 
 def rank_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +150,12 @@ def rank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_trusted_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each page's rank that stems from pages labelled honest."""
-    return scores.trusted_share(_crawl(spark, data_dir), read_table(spark, data_dir, "page_labels").where("NOT is_spam"))
+    return scores.trusted_share(_crawl(spark, data_dir), _labels(spark, data_dir).where("NOT is_spam"))
+
+
+def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page's rank would be if the links from pages labelled spam were ignored."""
+    return rank.rank_without_sources(_crawl(spark, data_dir), _labels(spark, data_dir).where("is_spam"))
 
 
 def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ RANK_CONTRIBUTIONS = f"""
            rank * share / sum(rank * share) OVER (PARTITION BY dst) AS dst_share
     FROM e JOIN r9 USING (src)"""
 
+SITE_RANK_FLOW = f"""
+    SELECT src_site, dst_site, count(*) AS n_edges, sum(contribution) AS flow,
+           sum(contribution) / sum(sum(contribution)) OVER (PARTITION BY dst_site) AS dst_share
+    FROM (SELECT {site("src")} AS src_site, {site("dst")} AS dst_site, contribution FROM ({RANK_CONTRIBUTIONS}))
+    WHERE src_site IS NOT NULL AND dst_site IS NOT NULL GROUP BY src_site, dst_site"""
+
 _HISTORY = " UNION ALL ".join(f"SELECT {n} AS round_no, src, rank FROM r{n}" for n in range(11))
 
 RANK_ITERATION_TRACE = f"""
@@ -147,6 +153,12 @@ RANK_TRUSTED_SHARE = f"""
            max(rank) FILTER (topic = 'trusted') AS trusted_rank, trusted_rank / total_rank AS trusted_share
     FROM s10 GROUP BY node"""
 
+_CLEAN_EDGES = f"FROM ({CRAWL_EDGES}) ANTI JOIN page_labels ON url = src AND is_spam"
+
+RANK_WITHOUT_SPAM = f"""
+    SELECT src, whole.rank, clean.rank AS clean_rank, 1 - coalesce(clean.rank, 0) / whole.rank AS lost_share
+    FROM ({CRAWL_RANKS}) whole LEFT JOIN ({ranks(_CLEAN_EDGES)}) clean USING (src)"""
+
 _HUB_STEP = """
     WITH a AS MATERIALIZED (
         SELECT dst AS node, sum(hub) / sum(sum(hub)) OVER () AS authority

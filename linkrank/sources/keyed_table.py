@@ -48,7 +48,8 @@ class KeyedTable:
         if len(live) > 1:
             values = F.struct(*(name for name in columns if name not in self.key))
             winner = F.max_by(values, F.struct(*self.newest, "_version")).alias("_row")
-            rows = rows.groupBy(*self.key).agg(winner).select(*self.key, "_row.*")
+            # A folder holds each key once, so combining before the shuffle would only cost a second sort.
+            rows = rows.repartition(*self.key).groupBy(*self.key).agg(winner).select(*self.key, "_row.*")
         return rows.select(*columns)
 
     def replace(self, rows: DataFrame) -> None:
