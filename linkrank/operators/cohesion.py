@@ -2,17 +2,21 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import STEPS_PER_WRITE, Adjacency, Step, partitions_for
+from linkrank.operators.components import connected_labels
 from linkrank.operators.graph import Graph, attach, both_ways
 from linkrank.plans.scratch import store
-from linkrank.plans.skew import salted_join
+from linkrank.plans.skew import HotKeys, salted_join
 
 # How many values of k one peeling tries side by side.
 LEVELS = 16
 
+# A peeling that still goes on after this many writes is probably crawling along a chain.
+WRITES_PER_TOPPLE = 8
+
 
 def _neighbour_counts(graph: Graph) -> DataFrame:
     ends = both_ways(graph.neighbour_pairs.df)
@@ -41,7 +45,26 @@ def _peel_step(adjacency: Adjacency, open_levels: range) -> Step:
     return step
 
 
-def _peel(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
+def _slack_at_level(levels: range) -> Column:
+    return F.get(F.array(*(f"slack_{n}" for n in levels)), F.col("level") - levels.start)
+
+
+def _topple(state: DataFrame, open_levels: range, pairs: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Let whole runs of nodes leave their level at once, which would otherwise take one step per node.
+
+    A node without slack falls with any one neighbour, so connected ones all fall if an active node joins them.
+    """
+    fragile = state.where(F.col("active") | (_slack_at_level(open_levels) == 0)).select("node", "announced")
+    in_runs = attach(pairs, fragile, hubs).where("src_announced = dst_announced").select("src", "dst")
+    runs = store(connected_labels(store(in_runs)))
+    struck = runs.df.join(state.where("active"), "node").selectExpr("label", "true AS falls").distinct()
+    falling = salted_join(runs.df, struck, ["label"], hot=HotKeys.of(runs, ["label"]))
+    slacks = {f"slack_{n}": F.expr(f"if(falls AND announced = {n}, -1, slack_{n})") for n in open_levels}
+    toppled = state.join(falling, "node", "left").withColumns(slacks).drop("level", "active", "label", "falls")
+    return _with_level(toppled, open_levels)
+
+
+def _peel(adjacency: Adjacency, pairs: DataFrame, bounds: DataFrame) -> DataFrame:
     """Peel the graph for ``k = low + level * stride`` at all levels at once.
 
     A node's slack at a level is its surviving neighbours minus that k. When it turns negative the node
@@ -59,12 +82,13 @@ def _peel(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
             fallen_to=F.expr("coalesce(min(if(active, level, NULL)), 0)"),
             fallen_from=F.expr("coalesce(max(if(active, announced, NULL)), 0)"),
         )
-        known = range(open_levels.start - 1, open_levels.stop)
-        slack = F.get(F.array(*(f"slack_{n}" for n in known)), F.col("level") - known.start)
+        slack = _slack_at_level(range(open_levels.start - 1, open_levels.stop))
         open_levels = range(table.stats["fallen_to"] + 1, table.stats["fallen_from"] + 1)
         goes_on = F.col("active") | F.col("level").between(open_levels.start, open_levels.stop - 1)
         finished.append(table.df.where(~goes_on).select("node", "level", slack.alias("slack")))
         state = table.df.where(goes_on)
+        if open_levels and len(finished) % WRITES_PER_TOPPLE == 0:
+            state = _topple(state, open_levels, pairs, adjacency.hubs)
     return reduce(DataFrame.unionByName, finished)
 
 
@@ -82,7 +106,7 @@ def core_decomposition(links: DataFrame) -> DataFrame:
     while True:
         partitions = partitions_for(graph.spark, 2 * pairs.rows)
         with Adjacency(both_ways(pairs.df), graph.hot_ends, partitions) as adjacency:
-            peeled = _peel(adjacency, bounds.where("stride > 0"))
+            peeled = _peel(adjacency, pairs.df, bounds.where("stride > 0"))
         narrowed = bounds.join(peeled, "node", "left").selectExpr(
             "node",
             "n_neighbours",

@@ -50,14 +50,18 @@ def find_communities(links: DataFrame) -> DataFrame:
     volumes = both_ways(pairs).selectExpr("src AS label", "weight AS volume")
     levels: list[Stored] = []
     while n_pairs:
-        members = store(volumes.groupBy("label").agg(F.sum("volume").alias("volume")).withColumn("node", F.col("label")))
+        groups = volumes.groupBy("label").agg(F.sum("volume").alias("volume"))
+        members = store(groups.withColumn("node", F.col("label")))
         if levels and members.rows > WORTHWHILE_SHRINKAGE * levels[-1].rows:
             break
         hubs = HotKeys.measure(both_ways(pairs), ["src"], members.rows)
         edges = attach(both_ways(pairs), members.df.select("node", "volume"), hubs, ends=["dst"])
         with Adjacency(edges, hubs, partitions_for(graph.spark, 2 * n_pairs)) as adjacency:
             for sweep in range(SWEEPS_PER_LEVEL):
-                members = _sweep(adjacency, members, total_volume, sweep)
+                previous, members = members, _sweep(adjacency, members, total_volume, sweep)
+                # The first table stays: lists lost with an executor are rebuilt from it.
+                if sweep:
+                    previous.discard()
         levels.append(members)
         merged = store(
             attach(pairs, members.df.select("node", "label"), hubs)

@@ -85,34 +85,55 @@ def _around(graph: Graph, centre: DataFrame) -> DataFrame:
     return graph.nodes.select("node").join(_unmirrored(labels), "node", "left")
 
 
+def _search_for_cycles(edges: Stored, hubs: HotKeys) -> DataFrame:
+    """``upstream`` and ``downstream`` of the nodes that may lie on a cycle, from a search seeded with all of them.
+
+    A seed reaches all nodes that have it upstream without leaving them. Unless one of them has a second
+    way in from the others, or the seed has one, they form a tree. Trees are left out, however deep.
+    """
+    passable = (
+        edges.df.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+        .groupBy("node")
+        .agg(F.expr("bool_or(leaves) AND bool_or(NOT leaves) AS passable"))
+        .where("passable")
+    )
+    searched = store(_unmirrored(least_labels(store(_mirrored(edges.df)), _mirrored_seeds(passable))))
+    tangled = (
+        attach(edges.df, searched.df.select("node", "upstream"), hubs)
+        .where("src_upstream = dst_upstream")
+        .groupBy("dst", F.col("dst_upstream").alias("upstream"))
+        .count()
+        .where("count > 1 OR dst = upstream")
+        .select("upstream")
+        .distinct()
+    )
+    return salted_join(searched.df, tangled, ["upstream"], hot=HotKeys.of(searched, ["upstream"]))
+
+
 def _strong_labels(graph: Graph) -> DataFrame:
     """A shared ``label`` for the nodes of each strong component; nodes that are alone may be missing.
 
     A node with the same seed upstream and downstream is in that seed's component. Nodes that differ in
     either seed share no component, so the edges between them are cut and the pieces are searched again,
-    all at once. The first search has one well-linked seed and removes the giant component cheaply; later
-    ones start from every node that could still lie on a cycle.
+    all at once. The first search has one well-linked seed and removes the giant component cheaply.
     """
     edges, hubs, found = graph.distinct_edges, graph.hot_ends, []
     pivot = graph.nodes.orderBy(F.least("in_rows", "out_rows").desc(), "node").limit(1)
     searched = _around(graph, pivot)
     while True:
-        pieces = store(searched).df
-        found.append(pieces.where("upstream = downstream").selectExpr("node", "upstream AS label"))
-        unsolved = pieces.where("(upstream = downstream) IS NOT TRUE")
+        pieces = store(searched, n_solved=F.expr("count_if(upstream = downstream)"))
+        found.append(pieces.df.where("upstream = downstream").selectExpr("node", "upstream AS label"))
+        if pieces.stats["n_solved"] == pieces.rows:
+            break
+        unsolved = pieces.df.where("(upstream = downstream) IS NOT TRUE")
         inside = attach(edges.df.where("src != dst"), unsolved, hubs).where(
             "src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream"
         )
         edges = store(inside.select("src", "dst"))
         if not edges.rows:
-            return reduce(DataFrame.unionByName, found)
-        on_paths = (
-            edges.df.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
-            .groupBy("node")
-            .agg(F.expr("bool_or(leaves) AND bool_or(NOT leaves) AS passable"))
-            .where("passable")
-        )
-        searched = _unmirrored(least_labels(store(_mirrored(edges.df)), _mirrored_seeds(on_paths)))
+            break
+        searched = _search_for_cycles(edges, hubs)
+    return reduce(DataFrame.unionByName, found)
 
 
 def strongly_connected(links: DataFrame) -> DataFrame:
