@@ -10,6 +10,7 @@ _EPOCH_DAYS_AFTER_MONDAY = 3
 
 
 def micros(span: timedelta) -> int:
+    """A span in microseconds."""
     return span // timedelta(microseconds=1)
 
 

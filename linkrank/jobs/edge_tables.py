@@ -22,6 +22,8 @@ from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.link_files import read_dump
 from linkrank.sources.tables import SCHEMAS
 
+SHARDS = 4
+
 
 @dataclass(frozen=True)
 class LoadedDump:
@@ -31,6 +33,10 @@ class LoadedDump:
     quarantined: DataFrame
 
 
+def _loaded_edges(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/edges", "src string, dst string, n_lines bigint", ["src", "dst"])
+
+
 def load_dump(spark: SparkSession, link_files: str, folder: str) -> LoadedDump:
     """Store the distinct links of a dump with their counts, and the lines that give none.
 
@@ -39,7 +45,7 @@ def load_dump(spark: SparkSession, link_files: str, folder: str) -> LoadedDump:
     dump = read_dump(spark, link_files)
     quarantine = KeyedTable(spark, f"{folder}/quarantine", "line_text string")
     quarantine.replace(dump.rejected)
-    edges = KeyedTable(spark, f"{folder}/edges", "src string, dst string, n_lines bigint")
+    edges = _loaded_edges(spark, folder)
     edges.replace(dump.links.groupBy("src", "dst").agg(F.count("*").alias("n_lines")))
     return LoadedDump(edges.read(), quarantine.read())
 
@@ -77,12 +83,22 @@ class LiveEdges:
         return self.states.read().where("present").selectExpr("src", "dst", "change_id AS last_change_id")
 
 
+def open_links(spark: SparkSession, path: str) -> DataFrame:
+    """The links (``src``, ``dst``) in a folder of ``LiveEdges`` or of ``load_dump``, or in a Parquet table."""
+    live, loaded = LiveEdges(spark, path), _loaded_edges(spark, path)
+    if live.states.version() is not None:
+        # Jobs read their links more than once, and each read of this table would merge its updates again.
+        return store(live.current().select("src", "dst")).df
+    links = spark.read.parquet(path) if loaded.version() is None else loaded.read()
+    return links.select("src", "dst")
+
+
 def shard_of(name: Column, shards: int) -> Column:
     """The shard, from 0, that holds a page's out-links. Filter on it to read a single folder."""
     return F.pmod(F.xxhash64(name), F.lit(shards)).cast("int")
 
 
-def write_shards(links: DataFrame, folder: str, shards: int = 4) -> DataFrame:
+def write_shards(links: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
     """Store all links in one new folder per ``shard`` of their source, sorted by source, and open them.
 
     Many tasks write each shard, and the links of a hub may span several files of its shard.
@@ -102,9 +118,16 @@ def write_numbered_graph(links: DataFrame, folder: str) -> tuple[DataFrame, Data
     numbered = SlicedOrder([], ["name"]).number(graph.nodes.select("node", "name"), "position")
     ids = store(numbered.selectExpr("node", "name", "position - 1 AS id")).df
     edges = attach(graph.distinct_edges.df, ids.select("node", "id"), graph.hot_ends)
+    ids.selectExpr("name AS node", "id AS node_id").write.parquet(f"{folder}/dictionary")
+    edges.select("src_id", "dst_id").write.parquet(f"{folder}/edges")
+    return read_numbered_graph(links.sparkSession, folder)
+
+
+def read_numbered_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The dictionary and the edges that ``write_numbered_graph`` stored."""
     return (
-        write_and_open(ids.selectExpr("name AS node", "id AS node_id"), f"{folder}/dictionary"),
-        write_and_open(edges.select("src_id", "dst_id"), f"{folder}/edges"),
+        spark.read.schema("node string, node_id bigint").parquet(f"{folder}/dictionary"),
+        spark.read.schema("src_id bigint, dst_id bigint").parquet(f"{folder}/edges"),
     )
 
 

@@ -19,7 +19,6 @@ from linkrank.sources.rank_files import read_ranks, write_csv, write_tuples
 from linkrank.sources.run_store import (
     BY_URL,
     DISTINCT_JOB,
-    EXECUTION_MARK,
     JOBS,
     MULTI_JOB,
     PARTITIONINGS,
@@ -123,10 +122,10 @@ def run_sweep(
     once; each run builds its own layout and computes all iterations, and runs never overlap in time.
     """
     planned = [
-        (RunLocation(root, job, f"{EXECUTION_MARK}{number}", partitioning, f"output-{n}workers", f"timer-{n}workers"), n)
+        (RunLocation.standard(root, job, number, partitioning, workers), workers)
         for number in range(1, executions + 1)
         for partitioning in PARTITIONINGS
-        for n in worker_counts
+        for workers in worker_counts
     ]
     if not planned:
         raise ValueError("a sweep needs at least one execution and one worker count")

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.jobs.edge_tables import read_numbered_graph
+from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.changes import change_weeks
 from linkrank.operators.graph import fingerprint
-from linkrank.operators.rank import continue_ranking, rank_links
+from linkrank.operators.rank import ITERATIONS, continue_ranking, rank_links, rank_nodes
 from linkrank.operators.rank_history import ranks_by_week
 from linkrank.plans.scratch import scratch_scope, store
 from linkrank.sources.folders import write_and_open
@@ -58,6 +60,14 @@ def refresh_ranks(table: KeyedTable, links: DataFrame, iterations: int = REFRESH
     return refreshed
 
 
+def rank_numbered_graph(spark: SparkSession, folder: str, iterations: int = ITERATIONS) -> DataFrame:
+    """Ranks (``src``, ``rank``) of a graph stored by ``write_numbered_graph``. Names are read only at the end."""
+    dictionary, edges = read_numbered_graph(spark, folder)
+    with Adjacency.measured(edges.toDF("src", "dst"), edges.count()) as adjacency:
+        ranks = rank_nodes(adjacency, iterations)
+    return dictionary.toDF("src", "node").join(ranks, "node").select("src", "rank")
+
+
 def backfill_weeks(
     links: DataFrame, changes: DataFrame, folder: str, weeks: Sequence[date] | None = None
 ) -> DataFrame:

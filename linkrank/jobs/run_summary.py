@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.run_times import MAX_WORKERS, mean_times, timer_status
+from linkrank.operators.run_times import STANDARD_GRID, Grid, mean_times, timer_status
 from linkrank.plans.scratch import store
 from linkrank.sources.run_store import scan_store
 
@@ -28,16 +28,16 @@ class RunSummary:
     problems: DataFrame
 
 
-def summarize_files(files: DataFrame, max_workers: int = MAX_WORKERS) -> RunSummary:
+def summarize_files(files: DataFrame, grid: Grid = STANDARD_GRID) -> RunSummary:
     """Average the times in a store that is given as a table. Bad folders are reported and passed over."""
     counts = {problem: F.count_if(F.col("status") == problem) for problem in PROBLEMS}
-    status = store(timer_status(files, max_workers), **counts)
+    status = store(timer_status(files, grid), **counts)
     for problem, wording in PROBLEMS.items():
         if status.stats[problem]:
             log.warning("%d of %d timer folders %s", status.stats[problem], status.rows, wording)
-    return RunSummary(mean_times(status.df, max_workers), status.df.where("status != 'ok'"))
+    return RunSummary(mean_times(status.df, grid), status.df.where("status != 'ok'"))
 
 
-def summarize_folder(spark: SparkSession, root: str, max_workers: int = MAX_WORKERS) -> RunSummary:
+def summarize_folder(spark: SparkSession, root: str, grid: Grid = STANDARD_GRID) -> RunSummary:
     """Like ``summarize_files``, for the folder tree under ``root``."""
-    return summarize_files(store(scan_store(spark, root)).df, max_workers)
+    return summarize_files(store(scan_store(spark, root)).df, grid)

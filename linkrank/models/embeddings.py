@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
 
-# The weight of a page's own vector beside the unit vector of its neighbours' sum.
-OWN_WEIGHT = 0.5
-
 
 def _length(columns: list[str]) -> str:
     return f"greatest(sqrt({' + '.join(f'{name} * {name}' for name in columns)}), 1e-30D)"

@@ -16,14 +16,15 @@ def fit_run_times(runs: DataFrame) -> DataFrame:
     series = Window.partitionBy(*_SERIES)
 
     def coefficient(value: str, term: str) -> Column:
-        return F.expr(f"sum(n_runs * {value} * {term})").over(series) / F.expr(f"sum(n_runs * {term} * {term})").over(series)
+        weighted = F.col("n_runs") * F.col(term)
+        return F.sum(weighted * F.col(value)).over(series) / F.sum(weighted * F.col(term)).over(series)
 
     points = (
         runs.groupBy(*_SERIES, "workers")
         .agg(F.count("*").alias("n_runs"), F.avg("elapsed_seconds").alias("seconds"))
         .withColumn("n_points", F.count("*").over(series))
         .where("n_points >= 3")
-        .selectExpr(*_SERIES, "n_runs", "seconds", "1D AS constant", "double(workers) AS linear", "1D / workers AS inverse")
+        .selectExpr("*", "1D AS constant", "double(workers) AS linear", "1D / workers AS inverse")
     )
     columns = ["constant", "linear", "inverse", "seconds"]
     for index, term in enumerate(columns[:-1]):
@@ -32,7 +33,8 @@ def fit_run_times(runs: DataFrame) -> DataFrame:
         points = points.withColumns({name: F.expr(f"{name} - {name}_on_{term} * {term}") for name in later})
     parallel = F.col("seconds_on_inverse")
     per_worker = F.col("seconds_on_linear") - parallel * F.col("inverse_on_linear")
-    fixed = F.col("seconds_on_constant") - parallel * F.col("inverse_on_constant") - per_worker * F.col("linear_on_constant")
+    variable = parallel * F.col("inverse_on_constant") + per_worker * F.col("linear_on_constant")
+    fixed = F.col("seconds_on_constant") - variable
     return points.groupBy(*_SERIES).agg(
         F.sum("n_runs").alias("n_runs"),
         F.max(fixed).alias("fixed_seconds"),

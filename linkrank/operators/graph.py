@@ -91,10 +91,12 @@ class Graph:
 
     @cached_property
     def hot_sources(self) -> HotKeys:
+        """The nodes with too many out-links for one task."""
         return self._hot_nodes("out_rows", self._dictionary.stats["max_out"])
 
     @cached_property
     def hot_targets(self) -> HotKeys:
+        """The nodes with too many in-links for one task."""
         return self._hot_nodes("in_rows", self._dictionary.stats["max_in"])
 
     @cached_property

@@ -21,6 +21,9 @@ from linkrank.plans.skew import HotKeys, salted_join
 
 STEPS_PER_PHASE = 10
 
+# Building shortcuts costs about as much as this many plain steps, so those are tried first.
+STEPS_BEFORE_SHORTCUTS = 20
+
 # Each phase that leaves a search unfinished adds this many lengths of shortcut.
 SHORTCUT_LENGTHS_PER_PHASE = 5
 
@@ -78,7 +81,7 @@ def least_labels(edges: Stored, seeds: DataFrame, cost: int = 0) -> DataFrame:
     A shortcut stands for a real path and costs as much, so shortcuts never change the result.
     """
     links, n_links = [edges.df.selectExpr("src", "dst", "1L AS hops")], edges.rows
-    shortcuts, patience = _shortcuts(edges), STEPS_PER_PHASE
+    shortcuts, patience = _shortcuts(edges), STEPS_BEFORE_SHORTCUTS
     while True:
         with Adjacency.measured(reduce(DataFrame.unionByName, links), n_links) as adjacency:
             spread = spread_minimum(adjacency, seeds, F.col("hops") * cost, patience)
@@ -88,8 +91,7 @@ def least_labels(edges: Stored, seeds: DataFrame, cost: int = 0) -> DataFrame:
         longer = list(islice(shortcuts, SHORTCUT_LENGTHS_PER_PHASE))
         links += [table.df.select("src", "dst", "hops").distinct() for table in longer]
         n_links += sum(table.rows for table in longer)
-        if len(longer) < SHORTCUT_LENGTHS_PER_PHASE:
-            patience = math.inf
+        patience = STEPS_PER_PHASE if len(longer) == SHORTCUT_LENGTHS_PER_PHASE else math.inf
 
 
 def breadth_first(edges: DataFrame, n_edges: int, seeds: DataFrame, cost: int = 0) -> DataFrame:

@@ -23,7 +23,8 @@ def _cut_by_site(graph: Graph, workers: int, total_load: int) -> Stored:
     line = SlicedOrder([], ["site", "node"])
     lined_up = line.with_running_sum(line.slice(pages), F.col("load"), "upto")
     # A page goes where the middle of its load falls.
-    return store(lined_up.selectExpr("node", "load", f"int((2 * upto - load) * {workers} div {2 * total_load}) AS worker"))
+    worker = f"int((2 * upto - load) * {workers} div {2 * total_load})"
+    return store(lined_up.selectExpr("node", "load", f"{worker} AS worker"))
 
 
 def _improve(adjacency: Adjacency, placed: DataFrame, capacity: float, turn: int) -> Stored:

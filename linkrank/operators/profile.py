@@ -161,9 +161,8 @@ def hash_partition_cuts(links: DataFrame, worker_counts: Sequence[int] = (2, 4))
         distinct_links(links)
         .select(F.inline(F.array(*(hashed(scheme, key) for scheme, key in keys.items()))))
         .select("*", workers)
-        .selectExpr(
-            "scheme", "workers", "int(src_hash % workers) AS shard", "src_hash % workers != dst_hash % workers AS is_cut"
-        )
+        .withColumn("shard", F.expr("int(src_hash % workers)"))
+        .selectExpr("scheme", "workers", "shard", "dst_hash % workers != shard AS is_cut")
     )
     every_shard = (
         links.sparkSession.range(1, numPartitions=1)

@@ -29,6 +29,7 @@ class Damping:
     teleport: float = 0.15
 
     def apply(self, received: Column) -> Column:
+        """The rank of a page whose in-links bring it ``received``."""
         return received * self.factor + self.teleport
 
 

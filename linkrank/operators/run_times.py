@@ -4,9 +4,13 @@
 inventory export or the result of ``linkrank.sources.run_store.scan_store``.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.clock import utc_week_start
 from linkrank.functions.text import parse_number
 from linkrank.plans.ordering import SlicedOrder, exact_median
 from linkrank.plans.scratch import store
@@ -26,30 +30,48 @@ from linkrank.sources.run_store import (
 )
 
 CONFIGURATION = ("job", "partitioning", "workers")
-MAX_WORKERS = 4
 
 
-def _execution_files(files: DataFrame) -> DataFrame:
-    """The files of the two rank jobs that belong to an execution, with ``job`` and ``execution``."""
+@dataclass(frozen=True)
+class Grid:
+    """The configurations that a store should hold: these jobs, both partitionings, 1 to ``max_workers``."""
+
+    jobs: Sequence[str] = JOBS
+    max_workers: int = 4
+
+    def __post_init__(self) -> None:
+        if not self.jobs or self.max_workers < 1:
+            raise ValueError("a grid needs at least one job and one worker")
+
+    @property
+    def size(self) -> int:
+        return len(self.jobs) * len(PARTITIONINGS) * self.max_workers
+
+
+STANDARD_GRID = Grid()
+
+
+def _execution_files(files: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """The files of the ``jobs`` that belong to an execution, with ``job`` and ``execution``."""
     segments = F.split("file_path", "/", 3)
     return (
         files.where(F.col("file_path").contains(EXECUTION_MARK))
         .withColumns({"job": F.get(segments, 0), "execution": F.get(segments, 1)})
-        .where(F.col("job").isin(*JOBS))
+        .where(F.col("job").isin(*jobs))
     )
 
 
-def _under_every_setting(df: DataFrame, max_workers: int) -> DataFrame:
+def _under_every_setting(df: DataFrame, grid: Grid) -> DataFrame:
     """Repeat each row for every ``partitioning`` and number of ``workers``."""
     return df.withColumn("partitioning", F.explode(F.lit(list(PARTITIONINGS)))).withColumn(
-        "workers", F.explode(F.sequence(F.lit(1), F.lit(max_workers)))
+        "workers", F.explode(F.sequence(F.lit(1), F.lit(grid.max_workers)))
     )
 
 
-def list_executions(files: DataFrame) -> DataFrame:
+def list_executions(files: DataFrame, jobs: Sequence[str] = JOBS) -> DataFrame:
     """Each job's executions, numbered in name order, with their file count and last write."""
     executions = (
-        _execution_files(files)
+        _execution_files(files, jobs)
         .groupBy("job", "execution")
         .agg(F.count("*").alias("n_files"), F.max("modified_at").alias("last_modified"))
     )
@@ -58,12 +80,13 @@ def list_executions(files: DataFrame) -> DataFrame:
 
 
 def timer_readings(files: DataFrame) -> DataFrame:
-    """Per timer folder, its last data file by name: ``chosen_path``, ``readable`` and ``elapsed_seconds``.
+    """Per timer folder, its last data file: ``chosen_path``, ``modified_at``, ``readable``, ``elapsed_seconds``.
 
-    A run writes its time into its last part file. If that file holds no number, no other stands in.
+    A run writes its time into its last part file by name. If that file holds no number, no other stands in.
     """
     reading = F.struct(
         F.col("file_path").alias("chosen_path"),
+        "modified_at",
         F.col("file_text").isNotNull().alias("readable"),
         parse_number(F.col("file_text")).alias("elapsed_seconds"),
     )
@@ -74,18 +97,17 @@ def timer_readings(files: DataFrame) -> DataFrame:
 
 def with_a_time(readings: DataFrame) -> DataFrame:
     """The timer readings that belong to an execution and hold a number."""
-    timed = readings.where(F.col("execution").contains(EXECUTION_MARK) & F.col("elapsed_seconds").isNotNull())
-    return timed.select(*RUN_KEY, "elapsed_seconds")
+    return readings.where(F.col("execution").contains(EXECUTION_MARK) & F.col("elapsed_seconds").isNotNull())
 
 
 def timed_runs(files: DataFrame) -> DataFrame:
     """One row per run with a recorded time: the columns of ``RUN_KEY`` and ``elapsed_seconds``."""
-    return with_a_time(timer_readings(files))
+    return with_a_time(timer_readings(files)).select(*RUN_KEY, "elapsed_seconds")
 
 
-def timer_status(files: DataFrame, max_workers: int = MAX_WORKERS) -> DataFrame:
+def timer_status(files: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """Every timer folder that an execution should have, with its time or the reason why it has none."""
-    expected = _under_every_setting(_execution_files(files).select("job", "execution").distinct(), max_workers)
+    expected = _under_every_setting(_execution_files(files, grid.jobs).select("job", "execution").distinct(), grid)
     status = (
         F.when(F.col("found").isNull(), "no_folder")
         .when(F.col("chosen_path").isNull(), "no_data_file")
@@ -99,12 +121,12 @@ def timer_status(files: DataFrame, max_workers: int = MAX_WORKERS) -> DataFrame:
     )
 
 
-def mean_times(status: DataFrame, max_workers: int = MAX_WORKERS) -> DataFrame:
+def mean_times(status: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """From ``timer_status``, the mean time of every configuration, including those without a sample."""
-    jobs = status.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(JOBS))).alias("job"))
+    jobs = status.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(grid.jobs))).alias("job"))
     return (
         status.select(*CONFIGURATION, "elapsed_seconds")
-        .unionByName(_under_every_setting(jobs, max_workers), allowMissingColumns=True)
+        .unionByName(_under_every_setting(jobs, grid), allowMissingColumns=True)
         .groupBy(*CONFIGURATION)
         .agg(F.count("elapsed_seconds").alias("n_samples"), F.avg("elapsed_seconds").alias("mean_seconds"))
     )
@@ -144,6 +166,19 @@ def speedups(runs: DataFrame) -> DataFrame:
     )
 
 
+def weekly_trend(files: DataFrame) -> DataFrame:
+    """The median time of each configuration in each UTC week, to catch runs that grow slower.
+
+    ``change`` is relative to the last earlier week with runs; it is null without one or if that median is 0.
+    """
+    week = utc_week_start(F.col("modified_at")).alias("week_start")
+    runs = with_a_time(timer_readings(files)).select(*CONFIGURATION, week, "elapsed_seconds")
+    weeks = exact_median(store(runs).df, [*CONFIGURATION, "week_start"], "elapsed_seconds", "median_seconds", "n_runs")
+    # A configuration's window holds one row per week.
+    previous = F.lag("median_seconds").over(Window.partitionBy(*CONFIGURATION).orderBy("week_start"))
+    return weeks.withColumn("change", F.try_divide("median_seconds", previous) - 1)
+
+
 def _time_where(column: str, value: str) -> Column:
     return F.max(F.when(F.col(column) == value, F.col("elapsed_seconds")))
 

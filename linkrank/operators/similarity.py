@@ -91,7 +91,8 @@ def _similar_pages(
     pairs = store(
         _count_shared(candidates, members, big_sets)
         .where((n_shared >= min_shared) & (n_shared * threshold.denominator >= n_either * threshold.numerator))
-        .select(F.col("small").alias("src"), F.col("large").alias("dst"), n_shared, (n_shared / n_either).alias("similarity"))
+        .withColumn("similarity", n_shared / n_either)
+        .selectExpr("small AS src", "large AS dst", "n_shared", "similarity")
     )
     hot_pages = HotKeys.measure(both_ways(pairs.df), ["src"], pairs.rows)
     return attach(pairs.df, graph.nodes.select("node", "name"), hot_pages).selectExpr(

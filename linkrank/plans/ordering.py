@@ -73,10 +73,14 @@ class SlicedOrder:
         return sliced.join(F.broadcast(carries), ["slice", *self.group], "left")
 
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of a non-null column per group; an even count takes the mean of the middle two."""
+def exact_median(df: DataFrame, group: Sequence[str], value: str, name: str, total: str | None = None) -> DataFrame:
+    """The median of a non-null column per group, and optionally the size of the group.
+
+    An even count takes the mean of the middle two.
+    """
     ordering = SlicedOrder(group, [value])
     sliced = ordering.slice(df.groupBy(*group, value).agg(F.count("*").alias("_ties")))
     counted = ordering.with_running_sum(sliced, F.col("_ties"), "_upto", total="_total")
     middle = counted.where("2 * _upto >= _total AND 2 * (_upto - _ties) <= _total")
-    return middle.groupBy(*group).agg(F.avg(value).alias(name))
+    size = [F.max("_total").alias(total)] if total else []
+    return middle.groupBy(*group).agg(*size, F.avg(value).alias(name))

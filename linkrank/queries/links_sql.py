@@ -1,6 +1,15 @@
 """The exact results of ``links`` in DuckDB's SQL."""
 
-from linkrank.queries.shared_sql import CRAWL_EDGES, CRAWL_NODES, CRAWL_ROWS, DUMP_EDGES, DUMP_ROWS, DUMP_TOKENS, SPACE, site
+from linkrank.queries.shared_sql import (
+    CRAWL_EDGES,
+    CRAWL_NODES,
+    CRAWL_ROWS,
+    DUMP_EDGES,
+    DUMP_ROWS,
+    DUMP_TOKENS,
+    SPACE,
+    site,
+)
 
 EDGE_EXTRACT = DUMP_ROWS
 

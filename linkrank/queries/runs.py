@@ -48,6 +48,11 @@ def run_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_times.speedups(_timed_runs(spark, data_dir))
 
 
+def run_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median run time of each configuration week by week, and its change on the week before."""
+    return run_times.weekly_trend(read_table(spark, data_dir, "run_files"))
+
+
 def partitioning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much time partitioning by URL saves."""
     return run_times.partitioning_savings(_timed_runs(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``runs`` in DuckDB's SQL."""
 
-from linkrank.queries.shared_sql import TIMED_RUNS, seconds
+from linkrank.queries.shared_sql import DATED_RUNS, TIMED_RUNS, seconds, week_start
 from linkrank.queries.storage_sql import SAVED_RANK_LOAD
 
 _SETTINGS = """
@@ -60,6 +60,13 @@ RUN_SPEEDUP = f"""
     SELECT cells.*, one.mean_seconds / nullif(cells.mean_seconds, 0) AS speedup, speedup / cells.workers AS efficiency
     FROM cells LEFT JOIN (FROM cells WHERE workers = 1) one USING (job, partitioning)"""
 
+RUN_TIME_TREND = f"""
+    SELECT *, median_seconds / nullif(lag(median_seconds) OVER earlier, 0) - 1 AS change
+    FROM (SELECT job, partitioning, workers, {week_start("modified_at")} AS week_start,
+                 count(*) AS n_runs, median(elapsed_seconds) AS median_seconds
+          FROM ({DATED_RUNS}) GROUP BY ALL)
+    WINDOW earlier AS (PARTITION BY job, partitioning, workers ORDER BY week_start)"""
+
 PARTITIONING_EFFECT = f"""
     SELECT job, workers, count(*) AS n_pairs, count(*) FILTER (saving > 0) AS n_faster,
            avg(saving) AS mean_saving, stddev_samp(saving) / sqrt(count(*)) AS std_error

@@ -25,17 +25,24 @@ CHANGED_EDGES = f"""
 
 
 def site(name: str) -> str:
+    """The site of a page name, or null."""
     return f"CASE WHEN contains({name}, '://') THEN regexp_extract({name}, '://([^/>]*)', 1) END"
 
 
+def week_start(moment: str) -> str:
+    """The Monday of a moment's UTC week."""
+    return f"date_trunc('week', make_timestamp(epoch_us({moment})))::DATE"
+
+
 def seconds(text: str) -> str:
+    """The one finite number in the text of a timer file, or null."""
     number = f"try_cast(regexp_extract({text}, '^[{SPACE}]*({NUMBER})[{SPACE}]*$', 1) AS DOUBLE)"
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
-TIMED_RUNS = f"""
+DATED_RUNS = f"""
     SELECT * FROM (
-        SELECT s[1] AS job, s[2] AS execution, s[3] AS partitioning,
+        SELECT s[1] AS job, s[2] AS execution, s[3] AS partitioning, modified_at,
                regexp_extract(s[5], '[0-9]+')::INT AS workers, {seconds("file_text")} AS elapsed_seconds
         FROM (SELECT *, string_split(file_path, '/') AS s FROM run_files)
         WHERE len(s) >= 6 AND contains(s[2], 'execution-') AND s[4] = 'timer'
@@ -43,6 +50,8 @@ TIMED_RUNS = f"""
         QUALIFY row_number() OVER (PARTITION BY s[1:5] ORDER BY file_path DESC) = 1
     ) WHERE elapsed_seconds IS NOT NULL"""
 
+TIMED_RUNS = f"SELECT * EXCLUDE (modified_at) FROM ({DATED_RUNS})"
+
 
 def rank_steps(
     edges: str,

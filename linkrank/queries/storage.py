@@ -73,6 +73,13 @@ def node_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.join(degrees, "node_id", "left").selectExpr("node", "node_id", "coalesce(count, 0) AS out_degree")
 
 
+def rank_stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl's ranks from its stored table of numbered edges, as later runs compute them without any URL."""
+    folder = scratch_path(spark, "numbered-graph")
+    edge_tables.write_numbered_graph(read_table(spark, data_dir, "link_edges"), folder)
+    return rank_tables.rank_numbered_graph(spark, folder)
+
+
 def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each link existed."""
     links, changes = read_table(spark, data_dir, "link_edges"), read_table(spark, data_dir, "link_changes")

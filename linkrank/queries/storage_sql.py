@@ -10,6 +10,7 @@ from linkrank.queries.shared_sql import (
     VALID_CHANGES,
     rank_steps,
     ranks,
+    week_start,
 )
 
 RANK_RESUME_AFTER_STOP = f"SELECT *, 5 AS resumed_after FROM ({CRAWL_RANKS})"
@@ -39,19 +40,23 @@ RANK_WARM_START = f"""
     SELECT * FROM ({ranks("FROM changed", 3, start="coalesce(previous_rank, 1)")}) LEFT JOIN saved USING (src)"""
 
 _WEEKLY_EDGES = f"""
-    WITH dated AS (SELECT *, date_trunc('week', make_timestamp(epoch_us(changed_at)))::DATE AS week FROM ({VALID_CHANGES}))
+    WITH dated AS (SELECT *, {week_start("changed_at")} AS week FROM ({VALID_CHANGES}))
     SELECT week_start, src, dst
     FROM (SELECT DISTINCT week AS week_start FROM dated)
     JOIN (FROM dated UNION ALL BY NAME SELECT *, 'add' AS op FROM ({CRAWL_EDGES})) ON week IS NULL OR week <= week_start
     QUALIFY op = 'add' AND row_number() OVER (
         PARTITION BY week_start, src, dst ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1"""
 
-RANK_WEEKLY_SNAPSHOTS = f"{rank_steps(_WEEKLY_EDGES, layer='week_start')} SELECT layer AS week_start, src, rank FROM r10"
+RANK_WEEKLY_SNAPSHOTS = f"""
+    {rank_steps(_WEEKLY_EDGES, layer="week_start")}
+    SELECT layer AS week_start, src, rank FROM r10"""
 
 NODE_ID_DICTIONARY = f"""
     SELECT node, row_number() OVER (ORDER BY node) - 1 AS node_id, count(src) AS out_degree
     FROM ({CRAWL_NODES}) LEFT JOIN ({CRAWL_EDGES}) ON src = node GROUP BY node"""
 
+RANK_STORED_GRAPH = CRAWL_RANKS
+
 LINK_HISTORY = f"""
     WITH flips AS (
         SELECT * FROM (({VALID_CHANGES}) UNION ALL BY NAME SELECT *, 'add' AS op FROM ({CRAWL_EDGES}))

@@ -20,6 +20,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

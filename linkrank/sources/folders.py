@@ -15,6 +15,7 @@ def resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
@@ -39,4 +40,5 @@ def write_and_open(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote a folder finished."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

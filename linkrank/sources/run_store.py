@@ -38,7 +38,7 @@ _FAN_OUT_LEVELS = 2
 
 @dataclass(frozen=True)
 class RunLocation:
-    """Where one run writes."""
+    """Where one run writes its ranks (``output``), its time (``timer``) and bad lines (``quarantine``)."""
 
     root: str
     job: str
@@ -47,6 +47,12 @@ class RunLocation:
     output_name: str
     timer_name: str
 
+    @classmethod
+    def standard(cls, root: str, job: str, execution_no: int, partitioning: str, workers: int) -> "RunLocation":
+        """The location under the names that the run-time reports look for."""
+        execution = f"{EXECUTION_MARK}{execution_no}"
+        return cls(root, job, execution, partitioning, f"output-{workers}workers", f"timer-{workers}workers")
+
     @property
     def folder(self) -> str:
         return f"{self.root}/{self.job}/{self.execution}/{self.partitioning.lower()}"

@@ -45,6 +45,7 @@ def start_site_hours(changes: DataFrame, folder: str, every: timedelta | None =
 
 
 def read_site_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts so far, including those of hours that may still grow."""
     return _site_hours_table(spark, folder).read()
 
 
@@ -67,6 +68,7 @@ def start_burst_alerts(
 
 
 def read_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of all closed windows."""
     return spark.read.schema("dst string, window_start timestamp, n_sources bigint").parquet(f"{folder}/alerts")
 
 
@@ -83,6 +85,7 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions that are over."""
     schema = "src string, first_change timestamp, last_change timestamp, n_adds bigint, n_removes bigint"
     return spark.read.schema(schema).parquet(f"{folder}/sessions")
 
@@ -112,5 +115,6 @@ def start_reverts(
 
 
 def read_reverts(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches of an add and a remove found so far."""
     schema = "add_id bigint, remove_id bigint, src string, dst string, added_at timestamp, removed_at timestamp"
     return spark.read.schema(schema).parquet(f"{folder}/reverts")

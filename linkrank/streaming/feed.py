@@ -21,6 +21,7 @@ _END_OF_TIME_MICROS = 2**62
 
 
 def read_changes(spark: SparkSession, feed: str, max_files: int | None = None) -> DataFrame:
+    """The changes in a feed folder, in batches of at most ``max_files`` files if that is given."""
     return watch(spark, max_files).schema(SCHEMAS["link_changes"]).parquet(feed)
 
 
@@ -28,7 +29,12 @@ def close_feed(spark: SparkSession, feed: str) -> None:
     """Declare that no change will follow, so that jobs also emit the windows and sessions still open."""
     end = f"timestamp_micros({_END_OF_TIME_MICROS})"
     marker = spark.range(1, numPartitions=1).selectExpr(
-        "-1L AS change_id", "'' AS src", "'' AS dst", f"'{_END_OF_FEED}' AS op", f"{end} AS changed_at", f"{end} AS received_at"
+        "-1L AS change_id",
+        "'' AS src",
+        "'' AS dst",
+        f"'{_END_OF_FEED}' AS op",
+        f"{end} AS changed_at",
+        f"{end} AS received_at",
     )
     marker.write.parquet(feed, mode="append")
 

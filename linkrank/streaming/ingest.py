@@ -43,4 +43,5 @@ def start_ingest(lines: DataFrame, folder: str, every: timedelta | None = None)
 
 
 def read_ingested_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct links (``src``, ``dst``) of all files taken in so far."""
     return _edge_table(spark, folder).read()

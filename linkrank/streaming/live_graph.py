@@ -85,4 +85,5 @@ def start_rank_refresh(
 
 
 def read_published_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranks (``src``, ``rank``) after the last finished batch."""
     return rank_table(spark, f"{folder}/ranks").read()

@@ -50,4 +50,5 @@ def start_run_summary(files: DataFrame, folder: str, every: timedelta | None = N
 
 
 def read_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary after the last finished batch."""
     return KeyedTable(spark, f"{folder}/summary", _SUMMARY).read()

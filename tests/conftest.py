@@ -1,10 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
 from linkrank.plans.scratch import scratch_scope
 from linkrank.plans.skew import ROWS_PER_PART_SETTING
-from linkrank.session import session_settings
+from linkrank.session import build_session, session_settings
 from linkrank.sources.tables import SCHEMAS
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table
@@ -12,18 +11,16 @@ from tests.support import arrow_table
 
 @pytest.fixture(scope="session")
 def session():
-    spark = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+    settings = {
+        # A task may fail once, as on a cluster.
+        "spark.master": "local[*, 2]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not by whole hours, to expose results that depend on the session's zone.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    spark = build_session("linkrank tests", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -70,10 +70,8 @@ def _link_lines() -> list[tuple]:
 def _link_changes() -> list[tuple]:
     rng = random.Random(3)
     pairs = web(1)[:12] + [(rng.choice(PAGES), rng.choice(PAGES)) for _ in range(12)] + [(PAGES[0], HUB)] * 12
-    edits = [
-        (*rng.choice(pairs), rng.choice(["add", "remove"]), at(days=rng.choice([0, 6, 21]), minutes=rng.randrange(9) * 30))
-        for _ in range(90)
-    ]
+    moments = (at(days=rng.choice([0, 6, 21]), minutes=rng.randrange(9) * 30) for _ in range(90))
+    edits = [(*rng.choice(pairs), rng.choice(["add", "remove"]), next(moments)) for _ in range(90)]
     edits += [(page, "burst", "add", at(days=2, minutes=3 * number)) for number, page in enumerate(PAGES[:14] * 2)]
     edits += [("edge", HUB, "add", at(days=7)), (HUB, "edge", "add", at(days=7, microseconds=-1))]
     edits += [(None, HUB, "add", at()), (HUB, None, "add", at()), (HUB, INDEX, None, at())]

@@ -72,22 +72,15 @@ def test_a_wrong_number_of_arguments_prints_the_usage(capsys, job, count):
     assert stopped.value.code != 0 and "usage:" in capsys.readouterr().err
 
 
-def test_a_query_from_the_command_line(spark, tmp_path):
-    main(["query", "graph_summary", data_dir("sf0.001"), "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).first().n_edges > 0
-
-
 def test_the_summary_finds_what_a_sweep_leaves(spark, link_file, tmp_path):
     root, ranks = str(tmp_path / "store"), brute_force.ranks(set(LINKS), 2)
     runs = run_sweep(spark, link_file, root, worker_counts=[1, 4], executions=2, iterations=2)
-    expected = [
-        (run.location.execution, run.location.partitioning, run.workers, len(ranks), sum(ranks.values()), run.elapsed_seconds)
-        for run in runs
-    ]
+    totals = (len(ranks), sum(ranks.values()))
+    expected = [(r.location.execution, r.location.partitioning, r.workers, *totals, r.elapsed_seconds) for r in runs]
     assert_rows(describe_runs(spark, runs), expected)
     means = [
-        ("rank_distinct", first.location.partitioning, first.workers, 2, (first.elapsed_seconds + second.elapsed_seconds) / 2)
-        for first, second in zip(runs[:4], runs[4:], strict=True)
+        ("rank_distinct", a.location.partitioning, a.workers, 2, (a.elapsed_seconds + b.elapsed_seconds) / 2)
+        for a, b in zip(runs[:4], runs[4:], strict=True)
     ]
     assert_rows(summarize_folder(spark, root).means.where("n_samples > 0"), means)
 

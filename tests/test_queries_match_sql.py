@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkrank.cli import ready_made_queries
+from linkrank.cli.queries import ready_made_queries
 from linkrank.queries import links_sql, ranking_sql, runs_sql, storage_sql, structure_sql
 from tests.support import assert_matches_sql, data_dir
 

@@ -53,7 +53,12 @@ def table(spark, tmp_path) -> KeyedTable:
 def test_upserts_keep_the_newest_row_across_compaction(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
     assert table.version() is None and table.read().isEmpty()
-    for rows in ([(1, None, "a"), (2, 5, "b")], [(1, 1, "c"), (2, 4, "old")], [(3, 1, "d")], [(3, 1, "e"), (1, 0, "old")]):
+    for rows in (
+        [(1, None, "a"), (2, 5, "b")],
+        [(1, 1, "c"), (2, 4, "old")],
+        [(3, 1, "d")],
+        [(3, 1, "e"), (1, 0, "old")],
+    ):
         table.upsert(frame(spark, table.schema, rows))
     assert_rows(table.read(), [(1, 1, "c"), (2, 5, "b"), (3, 1, "e")])
     assert_rows(table.read(matching=spark.range(2, 3)), [(2, 5, "b")])

@@ -62,7 +62,8 @@ def test_bursts_count_distinct_sources_and_are_written_once(spark, deliver, out)
         return activity.start_burst_alerts(changes, folder, min_sources=3)
 
     deliver(start, [change(1, "a", "t", "add", 0), change(2, "a", "t", "add", 1), FROM_THE_FUTURE])
-    second = [change(3, "b", "t", "add", 30), change(4, "c", "t", "add", 44, 900), change(5, "d", "t", "remove", 9, 900)]
+    second = [change(3, "b", "t", "add", 30), change(4, "c", "t", "add", 44, 900)]
+    second.append(change(5, "d", "t", "remove", 9, 900))
     last_burst = [change(10 + n, f"p{n}", "u", "add", 6000 + 25 * n) for n in range(3)]
     deliver(start, second + last_burst)
     closed = [("t", local(-15), 3), ("t", local(0), 3)]
@@ -81,8 +82,9 @@ def test_a_delayed_change_joins_two_open_sessions(spark, deliver, out):
 
 
 def test_reverts_match_across_batches_in_either_order(spark, deliver, out):
-    removes = [(4, 50), (6, 50), (7, 110), (8, 110.001), (9, 49)]
-    deliver(activity.start_reverts, [change(n, "a", "b", "remove", minute) for n, minute in removes] + [FROM_THE_FUTURE])
+    minutes = {4: 50, 6: 50, 7: 110, 8: 110.001, 9: 49}
+    removes = [change(change_id, "a", "b", "remove", minute) for change_id, minute in minutes.items()]
+    deliver(activity.start_reverts, [*removes, FROM_THE_FUTURE])
     add = change(5, "a", "b", "add", 50, received=1400)
     deliver(activity.start_reverts, [add, add, change(10, "a", "c", "remove", 55, received=1400)])
     expected = [(5, 6, "a", "b", local(50), local(50)), (5, 7, "a", "b", local(50), local(110))]

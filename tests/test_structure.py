@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
+from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.cohesion import core_decomposition
 from linkrank.operators.communities import find_communities
 from linkrank.operators.components import strongly_connected, weakly_connected
@@ -42,6 +44,21 @@ def test_strong_components_of_linked_rings(spark, as_if_large):
     assert_rows(strongly_connected(links_frame(spark, links)), PlainGraph(links).strong_components())
 
 
+def test_strong_components_keep_rings_that_hang_from_trees(spark):
+    trees = chain("stem", 25) + [("stem5", "twig0"), *chain("twig", 4)] + chain("bare", 25)
+    cycles = [("twig4", "loop0"), *ring("loop", 9), ("loop3", "pair0"), *ring("pair", 2)]
+    links = clique("core", 5) + [("core4", "core0")] + trees + cycles + [("bare3", "bare9")]
+    assert_rows(strongly_connected(links_frame(spark, links)), PlainGraph(links).strong_components())
+
+
+def test_entry_distances_along_long_chains(spark):
+    paged = chain("page", 90)
+    links = chain("day", 120) + paged + [(dst, src) for src, dst in paged] + [("day40", "page70")]
+    entries = ["day0", "page0"]
+    result = entry_distances(links_frame(spark, links), frame(spark, "url string", zip(entries)))
+    assert_rows(result, PlainGraph(links).entry_distances(entries))
+
+
 def test_entry_distances_break_ties_by_name(spark, as_if_large):
     links = web(3) + [("\U0001f332", "tail0"), ("\uff5e", "tail0")] + INCOMPLETE
     entries = ["\U0001f332", "\uff5e", "\uff5e", PAGES[9], PAGES[20], "unknown", None]
@@ -56,6 +73,16 @@ def test_core_numbers_of_nested_farms(spark, as_if_large):
     assert_rows(core_decomposition(links_frame(spark, links)), PlainGraph(links).core_numbers())
 
 
+def test_core_numbers_of_long_chains_take_few_steps(spark, monkeypatch):
+    ladder = chain("left", 150) + chain("right", 150) + [(f"left{n}", f"right{n}") for n in range(151)]
+    bridge = [("a0", "span0"), *chain("span", 60), ("span60", "b0")]
+    links = clique("a", 5) + clique("b", 4) + bridge + [("span30", "tail0"), *chain("tail", 2000)] + ladder
+    blocks = Mock(wraps=Adjacency.iterate)
+    monkeypatch.setattr(Adjacency, "iterate", lambda *arguments, **stats: blocks(*arguments, **stats))
+    assert_rows(core_decomposition(links_frame(spark, links)), PlainGraph(links).core_numbers())
+    assert blocks.call_count < 12
+
+
 def test_long_redirect_chains_and_loops(spark):
     result = resolve_redirects(links_frame(spark, chain("hop", 300) + ring("loop", 64)))
     ended = [(f"hop{number}", "hop300", 300 - number, False) for number in range(300)]
@@ -125,7 +152,7 @@ def test_supporter_estimates(spark, sample):
 
 
 def test_site_referrer_estimates(spark):
-    many = spark.range(120_000).selectExpr("concat('<http://b.example/', id % 40000) AS src", "'<http://a.example>' AS dst")
+    many = spark.range(120_000).selectExpr("'<http://b.example/' || (id % 40000) AS src", "'<http://a.example>' AS dst")
     inside = [("<http://a.example/1>", "<http://a.example/2>"), ("<http://d.example/1>", "<http://d.example/2>")]
     few = [("", "<http://c.example/1>"), ("", "<http://c.example/2>"), (HUB, "no site"), *INCOMPLETE]
     rows = {row.site: row[1:] for row in site_referrers(many.unionByName(links_frame(spark, inside + few))).collect()}
@@ -133,8 +160,8 @@ def test_site_referrer_estimates(spark):
 
 
 def test_heavy_targets_among_more_targets_than_the_sketch_holds(spark):
-    target = "CASE WHEN id % 500 = 0 THEN 'barely' WHEN id % 1001 = 1 THEN 'light' WHEN id % 4 = 2 THEN '' ELSE string(id) END"
-    links = spark.range(400_000).selectExpr(f"{target} AS dst")
+    repeated = "WHEN id % 500 = 0 THEN 'barely' WHEN id % 1001 = 1 THEN 'light' WHEN id % 4 = 2 THEN ''"
+    links = spark.range(400_000).selectExpr(f"CASE {repeated} ELSE string(id) END AS dst")
     true = dict(links.where("dst IN ('barely', '')").groupBy("dst").count().collect())
     rows = heavy_targets(links).collect()
     assert {row.dst: row.est_edges for row in rows} == pytest.approx(true, abs=400)
