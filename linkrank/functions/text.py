@@ -1,5 +1,7 @@
 """Tokens, numbers and sites in text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,26 +15,34 @@ DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 def split_tokens(line: Column, count: int) -> Column:
     """An array that starts with the first ``count`` tokens of a line. White space at an end gives an empty one.
 
-    Most lines start with printable ASCII and single blanks, and are split without the slower pattern.
+    ``split`` compiles its pattern anew for every row unless it is a single character, so other white space
+    is turned into blanks first. Most lines start with printable ASCII and single blanks, and skip that too.
     """
     is_plain = line.rlike(r"\A" + "[!-~]+ " * count)
-    return F.when(is_plain, F.split(line, " ", count + 1)).otherwise(F.split(line, f"{WHITE_SPACE}+", count + 1))
+    with_blanks = F.when(is_plain, line).otherwise(F.regexp_replace(line, f"{WHITE_SPACE}+", " "))
+    return F.split(with_blanks, " ", count + 1)
+
+
+def matched(text: Column | str, pattern: str) -> Column:
+    """What the first group of ``pattern`` matches, or null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def is_finite(number: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above them."""
-    return F.abs(number) < float("inf")
+    return F.abs(number) < math.inf
 
 
-def to_finite(decimal: Column) -> Column:
-    """Text that matches ``DECIMAL`` as a double; null if it is empty or overflows."""
-    number = decimal.try_cast("double")
-    return F.when(is_finite(number), number)
+def finite_number(text: Column | str, pattern: str) -> Column:
+    """The ``DECIMAL`` in the first group of ``pattern`` as a double; null without a match or if it overflows."""
+    # Unlike a condition on the number, this evaluates the pattern once, and never casts text that is no number.
+    numbers = F.regexp_extract_all(text, F.lit(pattern), 1).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
 
 
 def parse_number(text: Column) -> Column:
     """The one finite decimal number that a text holds, white space around it aside; else null."""
-    return to_finite(F.regexp_extract(text, rf"\A{WHITE_SPACE}*+({DECIMAL}){WHITE_SPACE}*+\z", 1))
+    return finite_number(text, rf"\A{WHITE_SPACE}*+({DECIMAL}){WHITE_SPACE}*+\z")
 
 
 def site_of(name: Column) -> Column:

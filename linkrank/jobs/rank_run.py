@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import MAX_LINKS_PER_PARTITION
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import ITERATIONS, counted_edges, rank_nodes
+from linkrank.operators.rank import ITERATIONS, rank_nodes
 from linkrank.sources.folders import exists
 from linkrank.sources.link_files import LinkDump, read_dump
 from linkrank.sources.rank_files import read_ranks, write_csv, write_tuples
@@ -60,8 +60,8 @@ def _rank_and_save(
     dump: LinkDump, graph: Graph, location: RunLocation, iterations: int, partitions: int, single_file: bool = False
 ) -> float:
     counts_repeats = location.job == MULTI_JOB
-    edges = counted_edges(graph) if counts_repeats else None
-    with graph.out_links(edges, partitions, by_node=location.partitioning.lower() == BY_URL) as adjacency:
+    out_links = graph.repeated_out_links if counts_repeats else graph.out_links
+    with out_links(partitions=partitions, by_node=location.partitioning.lower() == BY_URL) as adjacency:
         adjacency.load()
         started = time.perf_counter()
         ranks = graph.named(rank_nodes(adjacency, iterations), "src")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys
-from linkrank.session import session_settings, shuffle_width
+from linkrank.session import SMALL_HASH_MAP, session_settings, shuffle_width
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,15 +39,17 @@ def partitions_for(spark: SparkSession, n_links: int) -> int:
 class Adjacency:
     """The out-links of every node, cached for the duration of a ``with`` block.
 
-    ``edges`` has the node ids ``src`` and ``dst``. With no other column, repeated edges count once. Other
-    columns are link attributes and need one row per edge. Those whose name starts with ``weight`` set the
-    links' shares, and a node knows the sum of each as ``out_NAME``. Without a plain ``weight``,
-    ``out_weight`` is the node's number of links.
+    ``edges`` has the node ids ``src`` and ``dst``. With no other column, repeated edges count once, or
+    each time with ``keep_repeats``. Other columns are link attributes and need one row per edge. Those whose
+    name starts with ``weight`` set the links' shares, and a node knows the sum of each as ``out_NAME``.
+    Without a plain ``weight``, ``out_weight`` is the node's number of links.
 
     With ``by_node=False`` the lists are cached without a layout and each join shuffles them.
     """
 
-    def __init__(self, edges: DataFrame, hubs: HotKeys, partitions: int, by_node: bool = True):
+    def __init__(
+        self, edges: DataFrame, hubs: HotKeys, partitions: int, *, by_node: bool = True, keep_repeats: bool = False
+    ):
         self._spark = edges.sparkSession
         self.hubs = hubs
         self._key = ["node", "part"] if hubs else ["node"]
@@ -60,8 +62,9 @@ class Adjacency:
             "spark.sql.adaptive.enabled": "false",
             # All steps then share one compiled class.
             "spark.sql.codegen.useIdInClassName": "false",
+            SMALL_HASH_MAP: "true",
         }
-        lists = self._collect_lists(edges.withColumnRenamed("src", "node"))
+        lists = self._collect_lists(edges.withColumnRenamed("src", "node"), keep_repeats)
         if by_node:
             self._lists = lists.sortWithinPartitions(*self._key)
         else:
@@ -170,7 +173,7 @@ class Adjacency:
             *flags,
         )
 
-    def _collect_lists(self, edges: DataFrame) -> DataFrame:
+    def _collect_lists(self, edges: DataFrame, keep_repeats: bool) -> DataFrame:
         if self.hubs:
             edges = self.hubs.scatter(edges, ["node"], by=["dst"])
         if self._attributes:
@@ -178,7 +181,7 @@ class Adjacency:
             links = F.collect_list(F.struct("dst", *self._attributes))
             columns = {"links": links["dst"], **{name: links[name] for name in self._attributes}}
         else:
-            columns = {"links": F.collect_set("dst")}
+            columns = {"links": F.collect_list("dst") if keep_repeats else F.collect_set("dst")}
         columns["out_weight"] = F.size(columns["links"]).cast("bigint")
         columns.update({f"out_{name}": F.sum(name) for name in self._weights})
         lists = edges.groupBy(*self._key).agg(*(column.alias(name) for name, column in columns.items()))

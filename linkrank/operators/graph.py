@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.adjacency import Adjacency, partitions_for
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys, salted_join
+from linkrank.session import SMALL_HASH_MAP, session_settings
 
 # Ids are not negative, which leaves their complements free for a mirror image of the graph.
 ID_BITS = 63
@@ -73,7 +74,8 @@ class Graph:
         self.spark = links.sparkSession
         self._layer = list(layer)
         links = complete_links(links)
-        self._dictionary = self._number_names(links)
+        with session_settings(self.spark, {SMALL_HASH_MAP: "false"}):
+            self._dictionary = self._number_names(links)
         self.nodes = self._dictionary.df.select("node", *layer, "name", "out_rows", "in_rows")
         self.n_nodes = self._dictionary.rows
         self.n_rows = self._dictionary.stats["n_rows"] or 0
@@ -104,12 +106,26 @@ class Graph:
         """The nodes with many links in both directions together."""
         return self._hot_nodes("out_rows + in_rows", self._dictionary.stats["max_both"])
 
+    def counted_edges(self, weight: str = "weight") -> DataFrame:
+        """One row per edge, weighted by the number of times it occurs."""
+        return self.edges.groupBy("src", "dst").agg(F.count("*").alias(weight))
+
     def out_links(
-        self, edges: DataFrame | None = None, partitions: int | None = None, by_node: bool = True
+        self, edges: DataFrame | None = None, *, partitions: int | None = None, by_node: bool = True
     ) -> Adjacency:
         """The adjacency of the distinct edges, or of ``edges``: some of them, perhaps with attributes."""
         edges = self.edges.select("src", "dst") if edges is None else edges
-        return Adjacency(edges, self.hot_sources, partitions or partitions_for(self.spark, self.n_rows), by_node)
+        partitions = partitions or partitions_for(self.spark, self.n_rows)
+        return Adjacency(edges, self.hot_sources, partitions, by_node=by_node)
+
+    def repeated_out_links(self, *, partitions: int | None = None, by_node: bool = True) -> Adjacency:
+        """Like ``out_links``, but a repeated edge counts each time.
+
+        Copies are simply listed, unless some source is a hub: then one edge alone may have too many.
+        """
+        edges = self.counted_edges() if self.hot_sources else self.edges.select("src", "dst")
+        partitions = partitions or partitions_for(self.spark, self.n_rows)
+        return Adjacency(edges, self.hot_sources, partitions, by_node=by_node, keep_repeats=True)
 
     def in_links(self, edges: DataFrame | None = None) -> Adjacency:
         """Like ``out_links``, but values travel against the direction of the edges."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import site_of
 from linkrank.operators.graph import complete_links, distinct_links
+from linkrank.plans.tuning import aggregate_by_names
 
 
 def out_link_lists(links: DataFrame) -> DataFrame:
@@ -19,22 +20,16 @@ def out_link_lists(links: DataFrame) -> DataFrame:
     This is an export format: a page's whole list is one value and has to fit in one. Repeats are counted
     first and expanded last. Computations use ``Adjacency``, which cuts long lists into parts.
     """
-    return (
-        complete_links(links)
-        .groupBy("src", "dst")
-        .count()
-        .groupBy("src")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("dst", "count"))).alias("counted"),
-            F.sum("count").alias("out_degree"),
-            F.count("*").alias("distinct_degree"),
-        )
-        .selectExpr(
-            "src",
-            "flatten(transform(counted, link -> array_repeat(link.dst, int(link.count)))) AS links",
-            "out_degree",
-            "distinct_degree",
-        )
+    lists = aggregate_by_names(
+        complete_links(links).groupBy("src", "dst").count(),
+        ["src"],
+        F.sort_array(F.collect_list(F.struct("dst", "count"))).alias("counted"),
+        F.sum("count").alias("out_degree"),
+        F.count("*").alias("distinct_degree"),
+    )
+    expanded = "flatten(transform(counted, link -> array_repeat(link.dst, int(link.count))))"
+    return lists.selectExpr(
+        "src", f"if(out_degree = distinct_degree, counted.dst, {expanded}) AS links", "out_degree", "distinct_degree"
     )
 
 

@@ -44,11 +44,6 @@ class Variant:
     damping: Damping = STANDARD_DAMPING
 
 
-def counted_edges(graph: Graph, weight: str = "weight") -> DataFrame:
-    """One row per edge, weighted by the number of times it occurs."""
-    return graph.edges.groupBy("src", "dst").agg(F.count("*").alias(weight))
-
-
 def initial_ranks(adjacency: Adjacency, name: str = "rank") -> DataFrame:
     """Every source at 1.0."""
     return adjacency.sources().selectExpr("node", f"1D AS {name}")
@@ -83,7 +78,7 @@ def rank_links(
     columns form graphs of their own, which are all ranked in the same pass.
     """
     graph = Graph(links.select(*layer, "src", "dst"), layer)
-    with graph.out_links(counted_edges(graph) if count_repeats else None) as adjacency:
+    with graph.repeated_out_links() if count_repeats else graph.out_links() as adjacency:
         return graph.named(rank_nodes(adjacency, iterations, damping), "src")
 
 
@@ -145,7 +140,7 @@ def repeat_inflation(links: DataFrame, iterations: int = ITERATIONS) -> DataFram
     """Each page's rank with and without counting repeated links, and the ratio of the two."""
     graph = Graph(links.select("src", "dst"))
     variants = {"multi_rank": Variant("weight_of_copies"), "distinct_rank": Variant()}
-    ranks = rank_variants(graph, counted_edges(graph, "weight_of_copies"), variants, iterations)
+    ranks = rank_variants(graph, graph.counted_edges("weight_of_copies"), variants, iterations)
     return ranks.withColumn("inflation", F.expr("multi_rank / distinct_rank"))
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import complete_links, distinct_links
+from linkrank.operators.graph import complete_links
 from linkrank.plans.scratch import store
 from linkrank.plans.skew import HotKeys, salted_join
 
@@ -42,9 +42,11 @@ def resolve_redirects(redirects: DataFrame) -> DataFrame:
 def merge_aliases(links: DataFrame, redirects: DataFrame) -> DataFrame:
     """Links (``src``, ``dst``) with both ends replaced by their final pages; pages in loops stay."""
     final_pages = resolve_redirects(redirects).where("NOT in_loop").select("src", "final_page")
-    original = store(distinct_links(links))
-    resolved = original.df
-    for end in ("src", "dst"):
-        hot_pages = HotKeys.of(original, [end])
-        resolved = salted_join(resolved, final_pages.toDF(end, f"final_{end}"), [end], "left", hot_pages)
+    resolved, n_rows = complete_links(links).select("src", "dst"), links.count()
+    hot_pages = {end: HotKeys.measure(resolved, [end], n_rows) for end in ("src", "dst")}
+    # Salting cannot spread the copies of one link, and there can be many only if both of its ends are hot.
+    if all(hot_pages.values()):
+        resolved = resolved.distinct()
+    for end, hot in hot_pages.items():
+        resolved = salted_join(resolved, final_pages.toDF(end, f"final_{end}"), [end], "left", hot)
     return resolved.selectExpr("coalesce(final_src, src) AS src", "coalesce(final_dst, dst) AS dst")

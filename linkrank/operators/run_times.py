@@ -15,6 +15,7 @@ from linkrank.functions.text import parse_number
 from linkrank.plans.ordering import SlicedOrder, exact_median
 from linkrank.plans.scratch import store
 from linkrank.plans.skew import HotKeys, salted_join
+from linkrank.plans.tuning import aggregate_by_names, computed_once
 from linkrank.sources.folders import SUCCESS_MARKER
 from linkrank.sources.run_store import (
     BY_URL,
@@ -79,6 +80,10 @@ def list_executions(files: DataFrame, jobs: Sequence[str] = JOBS) -> DataFrame:
     return numbered.select("job", "execution", "sort_no", "n_files", "last_modified")
 
 
+def _is_data_file() -> Column:
+    return F.col("file_path").contains(DATA_FILE_MARK)
+
+
 def timer_readings(files: DataFrame) -> DataFrame:
     """Per timer folder, its last data file: ``chosen_path``, ``modified_at``, ``readable``, ``elapsed_seconds``.
 
@@ -90,9 +95,8 @@ def timer_readings(files: DataFrame) -> DataFrame:
         F.col("file_text").isNotNull().alias("readable"),
         parse_number(F.col("file_text")).alias("elapsed_seconds"),
     )
-    last = F.max(F.when(F.col("file_path").contains(DATA_FILE_MARK), reading))
-    timers = run_folder_files(files).where("is_timer")
-    return timers.groupBy(*RUN_KEY).agg(last.alias("last")).select(*RUN_KEY, "last.*")
+    timers = computed_once(run_folder_files(files).where("is_timer"), reading=F.when(_is_data_file(), reading))
+    return aggregate_by_names(timers, RUN_KEY, F.max("reading").alias("last")).select(*RUN_KEY, "last.*")
 
 
 def with_a_time(readings: DataFrame) -> DataFrame:
@@ -101,8 +105,8 @@ def with_a_time(readings: DataFrame) -> DataFrame:
 
 
 def timed_runs(files: DataFrame) -> DataFrame:
-    """One row per run with a recorded time: the columns of ``RUN_KEY`` and ``elapsed_seconds``."""
-    return with_a_time(timer_readings(files)).select(*RUN_KEY, "elapsed_seconds")
+    """One row per run with a recorded time: the columns of ``RUN_KEY``, ``modified_at`` and ``elapsed_seconds``."""
+    return with_a_time(timer_readings(files.where(_is_data_file()))).select(*RUN_KEY, "modified_at", "elapsed_seconds")
 
 
 def timer_status(files: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -153,11 +157,11 @@ def unfinished_runs(files: DataFrame) -> DataFrame:
 
 def speedups(runs: DataFrame) -> DataFrame:
     """From ``timed_runs``: mean and median time per configuration, and the gain over one worker."""
-    runs = store(runs).df
-    means = runs.groupBy(*CONFIGURATION).agg(
+    stored = store(runs)
+    means = stored.df.groupBy(*CONFIGURATION).agg(
         F.count("*").alias("n_runs"), F.avg("elapsed_seconds").alias("mean_seconds")
     )
-    medians = exact_median(runs, CONFIGURATION, "elapsed_seconds", "median_seconds")
+    medians = exact_median(stored.df, CONFIGURATION, "elapsed_seconds", "median_seconds", n_rows=stored.rows)
     one_worker = F.expr("max(if(workers = 1, mean_seconds, NULL))").over(Window.partitionBy("job", "partitioning"))
     return (
         means.join(medians, list(CONFIGURATION))
@@ -166,14 +170,14 @@ def speedups(runs: DataFrame) -> DataFrame:
     )
 
 
-def weekly_trend(files: DataFrame) -> DataFrame:
-    """The median time of each configuration in each UTC week, to catch runs that grow slower.
+def weekly_trend(runs: DataFrame) -> DataFrame:
+    """From ``timed_runs``: the median time of each configuration in each UTC week, to catch runs that grow slower.
 
     ``change`` is relative to the last earlier week with runs; it is null without one or if that median is 0.
     """
     week = utc_week_start(F.col("modified_at")).alias("week_start")
-    runs = with_a_time(timer_readings(files)).select(*CONFIGURATION, week, "elapsed_seconds")
-    weeks = exact_median(store(runs).df, [*CONFIGURATION, "week_start"], "elapsed_seconds", "median_seconds", "n_runs")
+    dated, group = store(runs.select(*CONFIGURATION, week, "elapsed_seconds")), [*CONFIGURATION, "week_start"]
+    weeks = exact_median(dated.df, group, "elapsed_seconds", "median_seconds", total="n_runs", n_rows=dated.rows)
     # A configuration's window holds one row per week.
     previous = F.lag("median_seconds").over(Window.partitionBy(*CONFIGURATION).orderBy("week_start"))
     return weeks.withColumn("change", F.try_divide("median_seconds", previous) - 1)
@@ -203,11 +207,11 @@ def job_ratios(runs: DataFrame) -> DataFrame:
         .agg(_time_where("job", MULTI_JOB).alias("multi"), _time_where("job", DISTINCT_JOB).alias("once"))
         .where("multi > 0 AND once > 0")
         .selectExpr(*setting, "multi < once AS multi_faster", "multi / once AS ratio")
-    ).df
-    counts = pairs.groupBy(*setting).agg(
+    )
+    counts = pairs.df.groupBy(*setting).agg(
         F.count("*").alias("n_pairs"), F.count_if("multi_faster").alias("n_multi_faster")
     )
-    return counts.join(exact_median(pairs, setting, "ratio", "median_ratio"), setting)
+    return counts.join(exact_median(pairs.df, setting, "ratio", "median_ratio", n_rows=pairs.rows), setting)
 
 
 def outlying_runs(runs: DataFrame, deviations: float = 5) -> DataFrame:
@@ -216,7 +220,8 @@ def outlying_runs(runs: DataFrame, deviations: float = 5) -> DataFrame:
     hot = HotKeys.of(stored, CONFIGURATION)
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        return salted_join(rows, store(exact_median(rows, CONFIGURATION, value, name)).df, CONFIGURATION, hot=hot)
+        medians = store(exact_median(rows, CONFIGURATION, value, name, n_rows=stored.rows))
+        return salted_join(rows, medians.df, CONFIGURATION, hot=hot)
 
     centred = with_median(stored.df, "elapsed_seconds", "median_seconds").withColumn(
         "distance", F.expr("abs(elapsed_seconds - median_seconds)")

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import matched
 from linkrank.sources.run_store import EXECUTION_MARK
 
 
 def run_agreement(saved: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per execution, count the pages that some run lacks, repeats, or ranks differently from another."""
     execution = ["job", "execution"]
-    in_one_run = saved.groupBy(*execution, "src", "partitioning", "workers").agg(
+    # Every run also gets a page without a name, whose number of runs is therefore the execution's.
+    lines = saved.withColumn("src", F.explode(F.array("src", F.lit(None))))
+    in_one_run = lines.groupBy(*execution, "src", "partitioning", "workers").agg(
         F.count("*").alias("n_lines"), F.min("rank").alias("low"), F.max("rank").alias("high")
     )
     pages = in_one_run.groupBy(*execution, "src").agg(
@@ -19,28 +22,24 @@ def run_agreement(saved: DataFrame, tolerance: float = 1e-9) -> DataFrame:
         F.max("high").alias("high"),
     )
     differs = F.expr("high - low") > F.expr("greatest(abs(low), abs(high))") * tolerance
-    # Pages are counted before the join, which leaves an execution at most one row per run.
+    is_page = F.col("src").isNotNull()
     by_coverage = pages.groupBy(*execution, "in_runs").agg(
-        F.count("*").alias("n_nodes"),
-        F.expr("count_if(n_lines > 1) AS n_repeated"),
-        F.count_if(differs).alias("n_differing"),
+        F.count_if(is_page).alias("n_nodes"),
+        F.count_if(is_page & (F.col("n_lines") > 1)).alias("n_repeated"),
+        F.count_if(is_page & differs).alias("n_differing"),
     )
-    runs = saved.groupBy(*execution).agg(F.count_distinct("partitioning", "workers").alias("n_runs"))
-    return (
-        by_coverage.join(runs, execution)
-        .groupBy(*execution, "n_runs")
-        .agg(
-            F.expr("sum(n_nodes) AS n_nodes"),
-            F.expr("sum(if(in_runs < n_runs, n_nodes, 0)) AS n_missing"),
-            F.expr("sum(n_repeated) AS n_repeated"),
-            F.expr("sum(n_differing) AS n_differing"),
-        )
+    return by_coverage.groupBy(*execution).agg(
+        F.expr("max(in_runs) AS n_runs"),
+        F.expr("sum(n_nodes) AS n_nodes"),
+        F.expr("sum(n_nodes) - max_by(n_nodes, in_runs) AS n_missing"),
+        F.expr("sum(n_repeated) AS n_repeated"),
+        F.expr("sum(n_differing) AS n_differing"),
     )
 
 
 def rank_movers(saved: DataFrame, factor: float = 2.0) -> DataFrame:
     """Pages whose rank grew or shrank by ``factor`` since the last numbered execution that ranked them."""
-    number = F.nullif(F.regexp_extract("execution", rf"\A{EXECUTION_MARK}([0-9]{{1,9}})\z", 1), F.lit(""))
+    number = matched("execution", rf"\A{EXECUTION_MARK}([0-9]{{1,9}})\z")
     ranks = (
         saved.where("rank > 0")
         .groupBy("job", "src", number.cast("bigint").alias("execution_no"))

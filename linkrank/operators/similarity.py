@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, attach, both_ways
-from linkrank.plans.ordering import SlicedOrder
+from linkrank.plans.ordering import order_within
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys, salted_join
 
@@ -83,7 +83,7 @@ def _similar_pages(
         item, frequency, big_sets, common_items = "src", "out_rows", graph.hot_targets, graph.hot_sources
     members = graph.distinct_edges.df.selectExpr(f"{owner} AS owner", f"{item} AS item")
     frequencies = graph.nodes.selectExpr("node AS item", f"{frequency} AS frequency")
-    ordered = SlicedOrder(["owner"], ["frequency", "item"]).number(
+    ordered = order_within(["owner"], ["frequency", "item"], large_groups=bool(big_sets)).number(
         salted_join(members, frequencies, ["item"], hot=common_items), "position", total="size"
     )
     candidates = _candidates(ordered.where(F.col("size") >= min_size), threshold, min_shared)

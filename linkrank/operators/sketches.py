@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import site_of
 from linkrank.operators.graph import Graph, complete_links
+from linkrank.plans.tuning import computed_once
 
 # HyperLogLog sketches have 2^bits registers and a standard error of 1.04 / sqrt(2^bits).
 SITE_SKETCH_BITS = 13
@@ -19,11 +20,11 @@ _FREQUENCY_ERROR = 3.5
 
 def site_referrers(links: DataFrame) -> DataFrame:
     """Per site: the exact ``n_links`` from pages outside it and the estimated number of those pages."""
-    incoming = complete_links(links).select("src", site_of(F.col("dst")).alias("site"))
+    incoming = computed_once(complete_links(links), src_site=site_of(F.col("src")), site=site_of(F.col("dst")))
     # Names are hashed first because the sketch would skip an empty one.
     referrers = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("src"), SITE_SKETCH_BITS))
     return (
-        incoming.where(F.col("site").isNotNull() & ~site_of(F.col("src")).eqNullSafe(F.col("site")))
+        incoming.where("site IS NOT NULL AND src_site IS DISTINCT FROM site")
         .groupBy("site")
         .agg(F.count("*").alias("n_links"), referrers.alias("est_referrers"))
     )

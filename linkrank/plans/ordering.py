@@ -1,8 +1,8 @@
-"""Running sums, previous values and medians over groups that are too large for one task.
+"""Running sums, previous values and medians over groups of any size.
 
-A window function sorts a whole group in one task. Here the rows are range-partitioned into slices, the
-window runs inside each slice, and the few groups that cross a slice border are corrected from a small
-table of carries.
+A window function sorts a whole group in one task. Where groups may be too large for that, the rows are
+range-partitioned into slices, the window runs inside each slice, and the few groups that cross a slice
+border are corrected from a small table of carries.
 """
 
 from collections.abc import Sequence
@@ -12,17 +12,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.plans.scratch import store
+from linkrank.plans.skew import rows_per_part
 
 
 @dataclass(frozen=True)
-class SlicedOrder:
-    """An ordering of rows within groups. ``group`` holds no nulls and ``order`` has no ties in a group."""
+class GroupOrder:
+    """An ordering of rows within groups that are known to fit a task.
+
+    ``group`` holds no nulls and ``order`` has no ties in a group.
+    """
 
     group: Sequence[str]
     order: Sequence[str]
 
     def slice(self, df: DataFrame) -> DataFrame:
-        """Add ``slice``, which grows along the ordering. The other methods take the result, or part of it.
+        """Prepare rows for the other methods, which take the result or part of it."""
+        return df
+
+    def with_running_sum(self, sliced: DataFrame, value: Column, name: str, total: str | None = None) -> DataFrame:
+        """Add the sum of an integer ``value`` up to and including each row, and optionally the group's."""
+        whole = Window.partitionBy(*self.group)
+        so_far = whole.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {name: so_far, total: whole} if total else {name: so_far}
+        return sliced.withColumns({column: F.sum(value).over(rows) for column, rows in sums.items()})
+
+    def with_previous(self, sliced: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the non-null ``value`` of the row before; the first row of a group gets null."""
+        return sliced.withColumn(name, F.lag(value).over(Window.partitionBy(*self.group).orderBy(*self.order)))
+
+    def number(self, df: DataFrame, name: str, total: str | None = None) -> DataFrame:
+        """Number the rows of each group from 1, and optionally add the size of the group."""
+        return self.with_running_sum(self.slice(df), F.lit(1), name, total).drop("slice")
+
+
+class SlicedOrder(GroupOrder):
+    """The same ordering for groups of any size, including the one group that an empty ``group`` makes."""
+
+    def slice(self, df: DataFrame) -> DataFrame:
+        """Add ``slice``, which grows along the ordering.
 
         Range borders come from a sample, so the rows are stored to keep all readers on the same borders.
         """
@@ -30,7 +57,7 @@ class SlicedOrder:
         return store(ranged.withColumn("slice", F.spark_partition_id())).df
 
     def with_running_sum(self, sliced: DataFrame, value: Column, name: str, total: str | None = None) -> DataFrame:
-        """Add the sum of an integer ``value`` up to and including each row, and optionally the group's."""
+        """Sum within each slice, and add what the group holds in other slices."""
         across = Window.partitionBy(*self.group)
         earlier = across.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
         carries = (
@@ -45,40 +72,44 @@ class SlicedOrder:
             )
             .where("_slices > 1")
         )
-        inside = Window.partitionBy("slice", *self.group)
-        so_far = inside.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = [(F.sum(value).over(so_far) + F.expr("coalesce(_before, 0)")).alias(name)]
-        if total:
-            added.append((F.sum(value).over(inside) + F.expr("coalesce(_elsewhere, 0)")).alias(total))
-        return self._with_carries(sliced, carries).select(*sliced.columns, *added)
+        summed = self._in_slices().with_running_sum(self._with_carries(sliced, carries), value, name, total)
+        carried = {name: "_before", total: "_elsewhere"} if total else {name: "_before"}
+        corrected = (F.expr(f"{column} + coalesce({carry}, 0) AS {column}") for column, carry in carried.items())
+        return summed.select(*sliced.columns, *corrected)
 
     def with_previous(self, sliced: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the non-null ``value`` of the row before; the first row of a group gets null."""
+        """Look back within each slice; a group's first row there takes the last value of the slice before."""
         carries = (
             sliced.groupBy("slice", *self.group)
             .agg(F.max_by(value, F.struct(*self.order)).alias("_last"))
             .withColumn("_last", F.lag("_last").over(Window.partitionBy(*self.group).orderBy("slice")))
             .where("_last IS NOT NULL")
         )
-        inside = Window.partitionBy("slice", *self.group).orderBy(*self.order)
-        previous = F.coalesce(F.lag(value).over(inside), F.col("_last"))
-        return self._with_carries(sliced, carries).select(*sliced.columns, previous.alias(name))
+        lagged = self._in_slices().with_previous(self._with_carries(sliced, carries), value, name)
+        return lagged.select(*sliced.columns, F.coalesce(name, "_last").alias(name))
 
-    def number(self, df: DataFrame, name: str, total: str | None = None) -> DataFrame:
-        """Number the rows of each group from 1, and optionally add the size of the group."""
-        return self.with_running_sum(self.slice(df), F.lit(1), name, total).drop("slice")
+    def _in_slices(self) -> GroupOrder:
+        return GroupOrder([*self.group, "slice"], self.order)
 
     def _with_carries(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
         # Only the first and the last group of a slice can cross a border: two rows per slice at most.
         return sliced.join(F.broadcast(carries), ["slice", *self.group], "left")
 
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, name: str, total: str | None = None) -> DataFrame:
-    """The median of a non-null column per group, and optionally the size of the group.
+def order_within(group: Sequence[str], order: Sequence[str], *, large_groups: bool) -> GroupOrder:
+    """The ordering that suits the size of the groups. Plain windows save a sample, a write and a join."""
+    return SlicedOrder(group, order) if large_groups else GroupOrder(group, order)
+
+
+def exact_median(
+    df: DataFrame, group: Sequence[str], value: str, name: str, *, total: str | None = None, n_rows: int | None = None
+) -> DataFrame:
+    """The median of a non-null column per group, and optionally the size of the group as ``total``.
 
-    An even count takes the mean of the middle two.
+    An even count takes the mean of the middle two. ``n_rows`` is the size of ``df``, if that is known.
     """
-    ordering = SlicedOrder(group, [value])
+    large_groups = n_rows is None or n_rows > rows_per_part(df.sparkSession, n_rows)
+    ordering = order_within(group, [value], large_groups=large_groups)
     sliced = ordering.slice(df.groupBy(*group, value).agg(F.count("*").alias("_ties")))
     counted = ordering.with_running_sum(sliced, F.col("_ties"), "_upto", total="_total")
     middle = counted.where("2 * _upto >= _total AND 2 * (_upto - _ties) <= _total")

@@ -50,7 +50,7 @@ def run_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median run time of each configuration week by week, and its change on the week before."""
-    return run_times.weekly_trend(read_table(spark, data_dir, "run_files"))
+    return run_times.weekly_trend(_timed_runs(spark, data_dir))
 
 
 def partitioning_effect(spark: SparkSession, data_dir: str) -> DataFrame:

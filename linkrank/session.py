@@ -5,8 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark tries a small hash map before the main one of an aggregate. It pays for ids, but hashes text byte by byte.
+SMALL_HASH_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    SMALL_HASH_MAP: "false",
     # Iterative jobs build many small plans: keep their generated code, and skip recording Python call sites.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

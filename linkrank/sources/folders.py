@@ -28,6 +28,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def write_marked(df: DataFrame, folder: str) -> None:
     """Write a new Parquet folder that ``is_complete`` accepts only once all its files are in place."""
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

@@ -3,6 +3,8 @@
 Every write goes to a new numbered folder and counts only once its success marker exists, so a job that
 stops halfway leaves the previous contents readable. Nothing is renamed or deleted. A table has one
 writer at a time.
+
+A folder is a ``full`` copy, one ``update``, or all updates since the last full copy ``folded`` into one.
 """
 
 import re
@@ -14,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.sources.folders import child_names, is_complete, write_marked
+from linkrank.plans.tuning import aggregate_by_names, join_on_names
+from linkrank.sources.folders import child_names, is_complete, size_in_bytes, write_marked
 
-# After this many updates they are folded into a full copy, so that reads do not slow down.
+# After this many updates they are merged, so that reads do not slow down.
 COMPACT_AFTER = 16
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|update)-[0-9a-f]+")
+# The full copy is rewritten only once the updates have grown to this share of its size.
+REWRITE_SHARE = 0.25
+
+_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|folded|update)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -39,18 +45,7 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, whose columns are part of the key, only those it names."""
-        live = self._live_folders()
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        rows = reader.parquet(*(f"{self.path}/{folder.string}" for folder in live))
-        columns = rows.columns[:-1]
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            values = F.struct(*(name for name in columns if name not in self.key))
-            winner = F.max_by(values, F.struct(*self.newest, "_version")).alias("_row")
-            # A folder holds each key once, so combining before the shuffle would only cost a second sort.
-            rows = rows.repartition(*self.key).groupBy(*self.key).agg(winner).select(*self.key, "_row.*")
-        return rows.select(*columns)
+        return self._merged(self._live_folders(), matching)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole contents of the table."""
@@ -61,14 +56,34 @@ class KeyedTable:
         if not self.key:
             raise ValueError(f"{self.path} has no key and can only be replaced")
         self._write(rows, "update")
-        if len(self._live_folders()) > COMPACT_AFTER:
-            self.replace(self.read())
+        if len(live := self._live_folders()) > COMPACT_AFTER:
+            self._compact(live)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to remove."""
-        live = self._live_folders()
+        live = [folder.string for folder in self._live_folders()]
         names = filter(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
-        return [f"{self.path}/{name}" for name in names if live and name < live[-1].string]
+        return [f"{self.path}/{name}" for name in names if live and name < live[0] and name not in live]
+
+    def _merged(self, folders: Sequence[re.Match], matching: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
+        rows = reader.parquet(*(f"{self.path}/{folder.string}" for folder in folders))
+        columns = rows.columns[:-1]
+        if matching is not None:
+            rows = join_on_names(rows, matching, matching.columns, "left_semi")
+        if len(folders) > 1:
+            values = F.struct(*(name for name in columns if name not in self.key))
+            winner = F.max_by(values, F.struct(*self.newest, "_version")).alias("_row")
+            # A folder holds each key once, so combining before the shuffle would only cost a second sort.
+            rows = aggregate_by_names(rows.repartition(*self.key), self.key, winner).select(*self.key, "_row.*")
+        return rows.select(*columns)
+
+    def _compact(self, live: Sequence[re.Match]) -> None:
+        *updates, oldest = (size_in_bytes(self.spark, f"{self.path}/{folder.string}") for folder in live)
+        if live[-1]["kind"] == "full" and sum(updates) < REWRITE_SHARE * oldest:
+            self._write(self._merged(live[:-1]), "folded")
+        else:
+            self.replace(self._merged(live))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         current = self.version()
@@ -78,11 +93,13 @@ class KeyedTable:
         write_marked(typed.withColumn("_version", F.lit(version).cast("bigint")), folder)
 
     def _live_folders(self) -> list[re.Match]:
-        """The finished writes from the last one back to the last full copy."""
+        """The finished writes that make up the table, newest first."""
         live = []
         for name in reversed(child_names(self.spark, self.path)):
             folder = _FOLDER_NAME.fullmatch(name)
-            if folder and is_complete(self.spark, f"{self.path}/{name}"):
+            if not folder or (live and live[-1]["kind"] == "folded" and folder["kind"] != "full"):
+                continue
+            if is_complete(self.spark, f"{self.path}/{name}"):
                 live.append(folder)
                 if folder["kind"] == "full":
                     break

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import split_tokens
 from linkrank.plans.scratch import store
+from linkrank.plans.tuning import computed_once
 
 
 class MalformedLinesError(ValueError):
@@ -27,10 +28,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Tokens stay exactly as written, even if empty. ``dst`` is null where a line is too short for a link.
     """
-    # The generator keeps later filters from being pushed into the split, which would repeat it.
-    tokens = F.explode(F.array(split_tokens(F.col("line_text"), 3))).alias("_tokens")
     fields = [F.get("_tokens", index).alias(name) for index, name in enumerate(["src", "predicate", "dst"])]
-    return lines.select("*", tokens).select(*lines.columns, *fields)
+    return computed_once(lines, _tokens=split_tokens(F.col("line_text"), 3)).select(*lines.columns, *fields)
 
 
 def extract_links(lines: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import DECIMAL, to_finite
+from linkrank.functions.text import DECIMAL, finite_number, matched
+from linkrank.plans.tuning import computed_once
 
-_CSV_LINE = rf"(?s)\A(.*),({DECIMAL})\z"
-_TUPLE_LINE = rf"(?s)\A\((.*), ({DECIMAL})\)\z"
-_OUTPUT_FILE = r"\A[^/]*/[^/]*/[^/]*/output-([0-9]{1,4})workers/[^/]*\z"
+# What follows the last comma of a line.
+_CSV_END = rf"\A({DECIMAL})\z"
+_TUPLE_END = rf"\A ({DECIMAL})\)\z"
+
+_OUTPUT_FOLDER = r"\Aoutput-([0-9]{1,4})workers\z"
 
 
 def write_csv(ranks: DataFrame, path: str, mode: str) -> None:
@@ -35,18 +38,17 @@ def _unquote(name: Column, is_csv: Column) -> Column:
 
 def parse_rank_lines(lines: DataFrame) -> DataFrame:
     """Add ``src`` and ``rank`` to rows of ``file_path`` and ``line_text``; a bad line has a null rank."""
-    is_csv = F.col("file_path").endswith(".csv")
-
-    def field(index: int) -> Column:
-        return F.when(is_csv, F.regexp_extract("line_text", _CSV_LINE, index)).otherwise(
-            F.regexp_extract("line_text", _TUPLE_LINE, index)
-        )
-
-    # The generator keeps later filters from being pushed into the patterns, which would repeat them.
-    fields = F.inline(F.array(F.struct(field(1).alias("_name"), field(2).alias("_rank"))))
-    return lines.select("*", fields).select(
-        *lines.columns, _unquote(F.col("_name"), is_csv).alias("src"), to_finite(F.col("_rank")).alias("rank")
+    line, is_csv = F.col("line_text"), F.col("file_path").endswith(".csv")
+    end = F.substring_index(line, ",", -1)
+    rank = (
+        F.when(~line.contains(","), None)
+        .when(is_csv, finite_number("_end", _CSV_END))
+        .when(line.startswith("("), finite_number("_end", _TUPLE_END))
     )
+    start = F.when(is_csv, 1).otherwise(2)
+    name = F.substr(line, start, F.length(line) - F.length("_end") - start)
+    fields = computed_once(lines.withColumn("_end", end), _name=name, rank=rank)
+    return fields.select(*lines.columns, _unquote(F.col("_name"), is_csv).alias("src"), "rank")
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
@@ -61,11 +63,11 @@ def split_saved_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``file_path`` must read ``JOB/EXECUTION/PARTITIONING/output-Wworkers/FILE``. Typed rows have
     ``job``, ``execution``, ``partitioning``, ``workers``, ``src`` and ``rank``; rejected rows are unchanged.
     """
-    workers = F.nullif(F.regexp_extract("file_path", _OUTPUT_FILE, 1), F.lit("")).cast("int")
-    parsed = parse_rank_lines(lines).withColumn("workers", workers)
+    located, segments = lines.withColumn("_segments", F.split("file_path", "/")), F.col("_segments")
+    workers = F.when(F.size(segments) == 5, matched(F.get(segments, 3), _OUTPUT_FOLDER).cast("int"))
+    run = {name: F.get(segments, index) for index, name in enumerate(["job", "execution", "partitioning"])}
+    parsed = parse_rank_lines(computed_once(located, **run, workers=workers))
     accepted = F.expr("workers IS NOT NULL AND rank IS NOT NULL")
-    segments = F.split("file_path", "/")
-    run = [F.get(segments, index).alias(name) for index, name in enumerate(["job", "execution", "partitioning"])]
     return (
         parsed.where(accepted).select(*run, "workers", "src", "rank"),
         parsed.where(~accepted).select(*lines.columns),

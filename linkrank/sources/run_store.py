@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import parse_number
+from linkrank.plans.tuning import computed_once
 
 MULTI_JOB = "rank_multi"
 DISTINCT_JOB = "rank_distinct"
@@ -30,7 +31,7 @@ DATA_FILE_MARK = "part-"
 
 RUN_KEY = ("job", "execution", "partitioning", "workers")
 
-_RUN_FOLDER = r"(?s)\A(?:[^/]*/){3}(?:timer/timer|output)-([1-9][0-9]{0,3})workers/(.*)"
+_RUN_FOLDER = r"\A[^/]*/[^/]*/[^/]*/(?:timer/timer|output)-([1-9][0-9]{0,3})workers/"
 
 # Folders above this depth (jobs, executions) are listed one level at a time to spread the work.
 _FAN_OUT_LEVELS = 2
@@ -86,15 +87,18 @@ def read_timer(spark: SparkSession, folder: str) -> DataFrame:
 def run_folder_files(files: DataFrame) -> DataFrame:
     """The files that lie in an output or timer folder.
 
-    Adds the columns of ``RUN_KEY``, ``is_timer``, and ``file_name``, the rest of the path after the folder.
+    Adds the columns of ``RUN_KEY``, ``is_timer``, and ``file_name``, which is null for files in subfolders.
     """
-    segments = F.split("file_path", "/")
-    return files.where(F.col("file_path").rlike(_RUN_FOLDER)).select(
-        "*",
+    workers = F.explode(F.regexp_extract_all("file_path", F.lit(_RUN_FOLDER), 1).cast("array<int>"))
+    segments = F.col("_segments")
+    is_timer = F.get(segments, 3) == "timer"
+    depth = F.when(is_timer, 6).otherwise(5)
+    return computed_once(files.withColumn("workers", workers), _segments=F.split("file_path", "/")).select(
+        *files.columns,
         *(F.get(segments, index).alias(name) for index, name in enumerate(RUN_KEY[:3])),
-        F.regexp_extract("file_path", _RUN_FOLDER, 1).try_cast("int").alias("workers"),
-        (F.get(segments, 3) == "timer").alias("is_timer"),
-        F.regexp_extract("file_path", _RUN_FOLDER, 2).alias("file_name"),
+        "workers",
+        is_timer.alias("is_timer"),
+        F.when(F.size(segments) == depth, F.get(segments, depth - 1)).alias("file_name"),
     )
 
 

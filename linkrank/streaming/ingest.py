@@ -1,14 +1,14 @@
 """Ingesting link files as they arrive."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.link_files import extract_links, rejected_lines
-from linkrank.streaming.runtime import append_to, apply_batches, watch
+from linkrank.streaming.runtime import append_to, watch
 
 
 def read_arriving_lines(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -16,32 +16,29 @@ def read_arriving_lines(spark: SparkSession, inbox: str, max_files: int | None =
     return watch(spark, max_files).text(inbox).withColumnRenamed("value", "line_text")
 
 
-def _edge_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/edges", "src string, dst string", ["src", "dst"])
+def _thinned(links: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's ``dropDuplicates`` would shuffle them all to one task."""
 
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-def start_ingest(lines: DataFrame, folder: str, every: timedelta | None = None) -> list[StreamingQuery]:
-    """Add each link to the edge table in the batch that first shows it; ``folder/quarantine`` gets bad lines.
+    return links.mapInArrow(distinct_rows, links.schema)
 
-    The state remembers every link, without a watermark, since a repeat may come at any distance. It is kept
-    by an aggregate, which unlike ``dropDuplicates`` merges the copies of a line before they are shuffled.
-    """
-    seen = (
-        extract_links(lines)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("src", "dst")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
 
-    def add_new(batch: DataFrame) -> None:
-        _edge_table(batch.sparkSession, folder).upsert(batch.where("is_new"))
+def start_ingest(lines: DataFrame, folder: str, every: timedelta | None = None) -> list[StreamingQuery]:
+    """Append each link to the edge table in the batch that first shows it; ``folder/quarantine`` gets bad lines.
 
+    The state remembers every link, without a watermark, since a repeat may come at any distance. A batch
+    therefore costs in proportion to its own size, and never reads the table.
+    """
+    new_links = _thinned(extract_links(lines).select("src", "dst")).dropDuplicates()
     return [
-        apply_batches(seen, add_new, folder, "edges", every),
+        append_to(new_links, folder, "edges", every),
         append_to(rejected_lines(lines), folder, "quarantine", every),
     ]
 
 
 def read_ingested_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct links (``src``, ``dst``) of all files taken in so far."""
-    return _edge_table(spark, folder).read()
+    return spark.read.schema("src string, dst string").parquet(f"{folder}/edges")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import counted_edges, initial_ranks, rank_step
+from linkrank.operators.rank import initial_ranks, rank_step
 from linkrank.plans.scratch import store
 from tests import brute_force
 from tests.odd_tables import web
@@ -45,7 +45,7 @@ def test_statistics_do_not_count_failed_attempts(spark):
 def test_ranking_goes_on_after_all_executor_state_is_lost(spark, as_if_large, by_node):
     links = web(9)
     graph = Graph(links_frame(spark, links))
-    with graph.out_links(counted_edges(graph), by_node=by_node) as adjacency:
+    with graph.repeated_out_links(by_node=by_node) as adjacency:
         step = rank_step(adjacency)
         halfway = adjacency.iterate(initial_ranks(adjacency), step, 2)
         lose_executor_state(spark)

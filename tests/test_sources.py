@@ -1,6 +1,7 @@
 import ast
 import re
 import sys
+from pathlib import Path
 
 import pytest
 
@@ -65,6 +66,18 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, table, monkeypatch
     assert len(table.superseded_folders()) == 3
 
 
+def test_small_updates_are_folded_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    table.replace(spark.range(20_000).selectExpr("id", "5 AS age", "sha1(string(id)) AS text"))
+    for row in [(1, 6, "new"), (2, 4, "stale"), (1, 6, "newer"), (-1, 0, "added")]:
+        table.upsert(frame(spark, table.schema, [row]))
+    assert_rows(table.read().where("text != sha1(string(id))"), [(1, 6, "newer"), (-1, 0, "added")])
+    assert table.read().count() == 20_001
+    kept = {str(path) for path in Path(table.path).iterdir()} - set(table.superseded_folders())
+    assert sorted(path.split("-")[-2] for path in kept) == ["folded", "full"]
+    assert len(list(Path(table.path).glob("*-full-*"))) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, table.schema, [(1, 1, "a")]))
     with pytest.raises(Exception, match="broken"):

@@ -130,7 +130,7 @@ def test_ingest_writes_each_link_only_the_first_time(spark, tmp_path, out):
         await_all(ingest.start_ingest(ingest.read_arriving_lines(spark, str(inbox), max_files=1), out))
     links = [("a", "b"), ("c", "c"), ("b", "a")]
     assert_rows(ingest.read_ingested_edges(spark, out), links)
-    assert_rows(spark.read.parquet(f"{out}/edges/*").select("src", "dst"), links)
+    assert_rows(spark.read.parquet(f"{out}/edges/*.parquet"), links)
     assert_rows(spark.read.parquet(f"{out}/quarantine"), [("cut",), ("cut",)])
 
 
