@@ -19,7 +19,7 @@ AWKWARD_NAMES = [
     "<http://a.example>",
     "<file:///no/host>",
     "<http://b.example/caf\xe9>",
-    "<http://b.example/caf\xe9>",
+    "<http://b.example/cafe\N{COMBINING ACUTE ACCENT}>",
     "<http://b.example/\U0001f332>",
     "<http://b.example/\uff5e>",
     "<http://b.example/zero\u200bwidth>",
