@@ -63,6 +63,8 @@ class Adjacency:
             # All steps then share one compiled class.
             "spark.sql.codegen.useIdInClassName": "false",
             SMALL_HASH_MAP: "true",
+            # Once steps are written their shuffle files are useless, and a long run would fill the disks with them.
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         }
         lists = self._collect_lists(edges.withColumnRenamed("src", "node"), keep_repeats)
         if by_node:

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import site_of
 from linkrank.operators.graph import complete_links, distinct_links
-from linkrank.plans.tuning import aggregate_by_names
+from linkrank.plans.ordering import SlicedOrder
+from linkrank.plans.scratch import store
+from linkrank.plans.tuning import aggregate_by_names, with_sort_hash
 
 
 def out_link_lists(links: DataFrame) -> DataFrame:
     """Each source's sorted ``links``, repeats kept, with its ``out_degree`` and ``distinct_degree``.
 
     This is an export format: a page's whole list is one value and has to fit in one. Repeats are counted
-    first and expanded last. Computations use ``Adjacency``, which cuts long lists into parts.
+    first and expanded last. For graphs with larger hubs use ``out_link_parts``.
     """
     lists = aggregate_by_names(
         complete_links(links).groupBy("src", "dst").count(),
@@ -33,6 +35,21 @@ def out_link_lists(links: DataFrame) -> DataFrame:
     )
 
 
+def out_link_parts(links: DataFrame, length: int) -> DataFrame:
+    """Each source's different targets in name order, cut into parts of ``length``, so that no row grows with a hub.
+
+    Gives ``src``, ``part_no`` from 1, the ``links`` of that part, and the number of ``copies`` of each.
+    """
+    counted = store(complete_links(links).groupBy("src", "dst").count()).df
+    numbered = SlicedOrder(["sort_hash", "src"], ["dst"]).number(with_sort_hash(counted, ["src"]), "position")
+    parts = aggregate_by_names(
+        numbered.withColumn("part_no", F.expr(f"(position - 1) div {length} + 1")),
+        ["src", "part_no"],
+        F.sort_array(F.collect_list(F.struct("dst", "count"))).alias("counted"),
+    )
+    return parts.selectExpr("src", "part_no", "counted.dst AS links", "counted.count AS copies")
+
+
 def page_degrees(links: DataFrame) -> DataFrame:
     """Per page: its different in-links, out-links and mutual links, and whether it lacks either kind."""
     pairs = (

@@ -30,6 +30,14 @@ def rows_per_part(spark: SparkSession, n_rows: int | None) -> int:
     return min(max((n_rows or 0) // (4 * shuffle_width(spark)), MIN_ROWS_PER_PART), MAX_ROWS_PER_PART)
 
 
+def _quoted(columns: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in columns]
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(_quoted(columns))})"
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The heavy keys of a table and the number of parts, a power of two, that each is cut into.
@@ -55,9 +63,9 @@ class HotKeys:
         if largest is not None and largest <= limit:
             return cls()
         parts = F.pow(F.lit(2), F.ceil(F.log2(count / limit))).cast("int")
-        hot = counts.where(count > limit).select(F.xxhash64(*key).alias("_key"), parts.alias("parts"))
-        unique = hot.groupBy("_key").agg(F.max("parts").alias("parts"))
-        heaviest = store(unique.orderBy(F.desc("parts"), "_key").limit(MAX_HOT_KEYS))
+        hot = counts.where(count > limit).select(F.xxhash64(*key).alias("_key"), parts.alias("_parts"))
+        unique = hot.groupBy("_key").agg(F.max("_parts").alias("_parts"))
+        heaviest = store(unique.orderBy(F.desc("_parts"), "_key").limit(MAX_HOT_KEYS))
         return cls(heaviest.df if heaviest.rows else None)
 
     @classmethod
@@ -77,20 +85,22 @@ class HotKeys:
 
     def with_parts(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``parts``, the number of parts of each row's key."""
-        if not self:
-            return df.withColumn("parts", F.lit(1))
-        marked = df.withColumn("_key", F.xxhash64(*key)).join(F.broadcast(self.table), "_key", "left")
-        return marked.select(*df.columns, F.expr("coalesce(parts, 1) AS parts"))
+        return self._add(df, key, "{parts} AS parts")
 
     def scatter(self, df: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
         """Add ``part``, which deals the rows of a hot key out by a hash of the ``by`` columns."""
-        part = F.pmod(F.xxhash64(*by), F.col("parts")).cast("int")
-        return self.with_parts(df, key).select(*df.columns, part.alias("part"))
+        return self._add(df, key, f"int(pmod({_hash_of(by)}, {{parts}})) AS part")
 
     def replicate(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``part`` and repeat each row of a hot key once for every part."""
-        every_part = F.expr("explode(sequence(0, parts - 1)) AS part")
-        return self.with_parts(df, key).select(*df.columns, every_part)
+        return self._add(df, key, "explode(sequence(0, {parts} - 1)) AS part")
+
+    def _add(self, df: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+        """Add a column, given as SQL in which ``{parts}`` stands for the number of parts of the row's key."""
+        if not self:
+            return df.selectExpr("*", column.format(parts=1))
+        marked = df.join(F.broadcast(self.table), F.expr(f"_key = {_hash_of(key)}"), "left")
+        return marked.selectExpr(*_quoted(df.columns), column.format(parts="coalesce(_parts, 1)"))
 
 
 def salted_join(

@@ -27,6 +27,11 @@ def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.out_link_lists(read_table(spark, data_dir, "link_edges"))
 
 
+def adjacency_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All out-links of every page in rows of at most fifty, for readers that page through the links of a hub."""
+    return profile.out_link_parts(read_table(spark, data_dir, "link_edges"), length=50)
+
+
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-links, out-links and mutual links of every page."""
     return profile.page_degrees(read_table(spark, data_dir, "link_edges"))

@@ -30,6 +30,12 @@ ADJACENCY_LISTS = f"""
     SELECT src, list(dst ORDER BY dst) AS links, count(*) AS out_degree, count(DISTINCT dst) AS distinct_degree
     FROM ({CRAWL_ROWS}) GROUP BY src"""
 
+ADJACENCY_PARTS = f"""
+    SELECT src, part_no, list(dst ORDER BY dst) AS links, list(n ORDER BY dst) AS copies
+    FROM (SELECT src, dst, count(*) AS n, (row_number() OVER (PARTITION BY src ORDER BY dst) - 1) // 50 + 1 AS part_no
+          FROM ({CRAWL_ROWS}) GROUP BY src, dst)
+    GROUP BY src, part_no"""
+
 NODE_DEGREES = f"""
     WITH e AS MATERIALIZED ({CRAWL_EDGES})
     SELECT *, CASE WHEN out_degree = 0 THEN 'dangling' WHEN in_degree = 0 THEN 'unlinked' ELSE 'inner' END AS node_kind

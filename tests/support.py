@@ -21,6 +21,7 @@ _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR[]": "array<string>",
     "INTEGER[]": "array<int>",
+    "BIGINT[]": "array<bigint>",
     "DOUBLE[]": "array<double>",
 }
 
