@@ -105,7 +105,8 @@ def breadth_first(edges: DataFrame, n_edges: int, seeds: DataFrame, cost: int =
     if not bulk.stats["n_active"]:
         return finished
     reached = bulk.df.selectExpr("node AS dst", "label")
-    marked = salted_join(edges, reached, ["dst"], "left", HotKeys.measure(edges, ["dst"], n_edges))
+    popular = HotKeys.measure(edges, ["dst"], n_edges)
+    marked = salted_join(edges.distinct() if popular else edges, reached, ["dst"], "left", popular)
     tails = store(marked.where("label IS NULL AND src != dst").select("src", "dst").distinct())
     return finished.unionByName(least_labels(tails, bulk.df.where("active"), cost))
 

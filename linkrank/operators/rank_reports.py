@@ -26,8 +26,8 @@ def top_pages(ranks: DataFrame, links: DataFrame, count: int = 100) -> DataFrame
     """The highest-ranked pages, with their ``place`` and the number of pages in ``links`` that link to them."""
     best = ranks.orderBy(*_best_first()).limit(count)
     top = store(best.withColumn("place", F.row_number().over(Window.orderBy(*_best_first())))).df
-    # Stored, the few names show their true size, and the links are filtered where they lie.
-    referrers = links.join(top.selectExpr("src AS dst"), "dst", "left_semi")
+    # No more than ``count`` names are broadcast, and the links are filtered where they lie.
+    referrers = links.join(F.broadcast(top.selectExpr("src AS dst")), "dst", "left_semi")
     in_degrees = referrers.groupBy("dst").agg(F.count_distinct("src").alias("in_degree"))
     return top.join(in_degrees.withColumnRenamed("dst", "src"), "src", "left").selectExpr(
         "src", "place", "rank", "coalesce(in_degree, 0) AS in_degree"

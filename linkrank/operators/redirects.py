@@ -1,7 +1,5 @@
 """Following redirect chains to their end."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -20,34 +20,36 @@ def _edges(spark: SparkSession, folder: str) -> LiveEdges:
 
 
 def _degrees(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "dst string, start_in_degree bigint, in_degree bigint, changed boolean"
+    schema = "dst string, start_in_degree bigint, in_degree bigint, edges_version bigint"
     return KeyedTable(spark, f"{folder}/in_degrees", schema, ["dst"])
 
 
+def _degree_gains(edges: LiveEdges, changes: DataFrame) -> DataFrame:
+    """Per ``dst`` of a valid change, the ``gain`` in in-links that merging the changes would bring."""
+    incoming = store(last_states(as_link_states(changes))).df
+    before = store(edges.states.read(matching=incoming.select("src", "dst"))).df
+    after = last_states(before.unionByName(incoming))
+    signed = after.selectExpr("dst", "int(present) AS gain").union(before.selectExpr("dst", "-int(present) AS gain"))
+    return store(signed.groupBy("dst").agg(F.sum("gain").alias("gain"))).df
+
+
 def update_in_degrees(changes: DataFrame, folder: str) -> None:
     """Apply one batch, counting only the links whose presence it really changes.
 
-    The two tables advance in step, degrees first. If a stop comes between the writes, the repeated batch
-    finds the degrees a version ahead and only merges the edges; if it comes after both, no link changes.
+    Degrees are written first, each with the version of the edge table that its gain was counted against. If
+    a stop comes before the edges are merged, the repeated batch finds that version again and skips those
+    degrees; if it comes after, no link changes.
     """
     edges, degrees = _edges(changes.sparkSession, folder), _degrees(changes.sparkSession, folder)
-    if degrees.version() == edges.states.version():
-        with scratch_scope():
-            incoming = store(last_states(as_link_states(changes))).df
-            before = store(edges.states.read(matching=incoming.select("src", "dst"))).df
-            after = last_states(before.unionByName(incoming))
-            signed = after.selectExpr("dst", "int(present) AS gain").unionByName(
-                before.selectExpr("dst", "-int(present) AS gain")
-            )
-            gains = store(signed.groupBy("dst").agg(F.sum("gain").alias("gain"))).df
-            degrees.upsert(
-                gains.join(degrees.read(matching=gains.select("dst")), "dst", "left").selectExpr(
-                    "dst",
-                    "coalesce(start_in_degree, 0) AS start_in_degree",
-                    "coalesce(in_degree, 0) + gain AS in_degree",
-                    "true AS changed",
-                )
-            )
+    version = F.lit(edges.states.version())
+    with scratch_scope():
+        gains = _degree_gains(edges, changes)
+        stored = gains.join(degrees.read(matching=gains.select("dst")), "dst", "left")
+        degrees.upsert(
+            stored.where(~F.col("edges_version").eqNullSafe(version))
+            .fillna(0, ["start_in_degree", "in_degree"])
+            .withColumns({"in_degree": F.col("in_degree") + F.col("gain"), "edges_version": version})
+        )
     edges.merge(changes)
 
 
@@ -58,14 +60,15 @@ def start_in_degrees(
     edges, degrees = _edges(links.sparkSession, folder), _degrees(links.sparkSession, folder)
     edges.start_from(links)
     if degrees.version() is None:
-        counts = edges.current().groupBy("dst").count()
-        degrees.replace(counts.selectExpr("dst", "count AS start_in_degree", "count AS in_degree", "false AS changed"))
+        counts = edges.current().groupBy("dst").agg(F.count("*").alias("in_degree"))
+        degrees.replace(counts.selectExpr("*", "in_degree AS start_in_degree", "NULL AS edges_version"))
     return [apply_batches(changes, lambda batch: update_in_degrees(batch, folder), folder, "in_degrees", every)]
 
 
 def read_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """``dst``, ``start_in_degree``, ``in_degree``, and whether a valid change has named the page."""
-    return _degrees(spark, folder).read()
+    degrees = _degrees(spark, folder).read()
+    return degrees.selectExpr("dst", "start_in_degree", "in_degree", "edges_version IS NOT NULL AS changed")
 
 
 def start_rank_refresh(

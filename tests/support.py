@@ -80,11 +80,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
-def shuffles(df: DataFrame) -> int:
-    """The number of different shuffles in the physical plan."""
+def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as plan:
         df.explain()
-    return len(set(re.findall(r"Exchange \w+partitioning.*plan_id=(\d+)", plan.getvalue())))
+    return plan.getvalue()
+
+
+def shuffles(df: DataFrame) -> int:
+    """The number of different shuffles in the physical plan."""
+    return len(set(re.findall(r"Exchange \w+partitioning.*plan_id=(\d+)", physical_plan(df))))
 
 
 def snapshot(folder: Path) -> dict[Path, int]:

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.plans import skew
-from linkrank.plans.ordering import SlicedOrder, exact_median
+from linkrank.plans.ordering import exact_median, order_within
 from linkrank.plans.scratch import CHECKPOINT_SETTING, scratch_scope, store
 from linkrank.plans.skew import HotKeys, salted_join
+from linkrank.queries import links
 from linkrank.session import session_settings
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_dir, frame, physical_plan
 
 GROUPS = {"few": [5, 1], "one": [3], "tied": [2] * 40, "wide": random.Random(1).choices(range(50), k=200)}
 
@@ -48,11 +49,13 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert max(row["count"] for row in loads) < 350
 
 
-def test_running_sums_and_previous_values_cross_slices(spark, as_if_large):
+@pytest.mark.parametrize("large_groups", [True, False])
+def test_running_sums_and_previous_values_with_and_without_slices(spark, as_if_large, large_groups):
     rows = [(group, step, value) for group, values in GROUPS.items() for step, value in enumerate(values)]
-    order = SlicedOrder(["name"], ["step"])
+    order = order_within(["name"], ["step"], large_groups=large_groups)
     sliced = order.slice(frame(spark, "name string, step int, value int", rows))
-    assert sliced.where("name = 'wide'").select("slice").distinct().count() > 2
+    if large_groups:
+        assert sliced.where("name = 'wide'").select("slice").distinct().count() > 2
     result = order.with_previous(order.with_running_sum(sliced, F.col("value"), "upto", "all"), F.col("value"), "last")
     expected = [
         (group, step, values[step], upto, sum(values), values[step - 1] if step else None)
@@ -66,3 +69,14 @@ def test_exact_medians(spark, as_if_large):
     rows = frame(spark, "name string, value double", [(group, v) for group, values in GROUPS.items() for v in values])
     expected = [(group, statistics.median(values) * 1.0) for group, values in GROUPS.items()]
     assert_rows(exact_median(rows, ["name"], "value", "median"), expected)
+
+
+def test_filters_and_column_choices_reach_the_scan(spark):
+    plan = physical_plan(links.node_degrees(spark, data_dir("sf0.001")))
+    assert "PushedFilters: [IsNotNull(src), IsNotNull(dst)]" in plan
+    assert "ReadSchema: struct<src:string,dst:string>" in plan
+
+
+def test_a_line_is_split_once_however_its_tokens_are_filtered(spark):
+    plan = physical_plan(links.edge_extract(spark, data_dir("sf0.001")).where("src != dst"))
+    assert plan.count("split(") == 1

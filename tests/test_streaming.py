@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from linkrank.jobs.edge_tables import LiveEdges
+from linkrank.sources import keyed_table
 from linkrank.sources.tables import SCHEMAS
 from linkrank.streaming import activity, ingest, live_graph, run_times
 from linkrank.streaming.feed import close_feed, read_changes
@@ -109,6 +110,17 @@ def test_in_degrees_survive_a_stop_between_their_two_writes(spark, deliver, out,
     assert_rows(live_graph.read_in_degrees(spark, out), expected)
 
 
+def test_in_degrees_stay_current_when_their_tables_are_compacted_at_different_times(spark, deliver, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    # Many links to one page: the edge table is large and gets folded, the degree table is small and rewritten.
+    links = spark.range(20_000).selectExpr("sha1(string(id)) AS src", "'t' AS dst")
+    deliver(lambda feed, folder: live_graph.start_in_degrees(feed, links, folder), [change(0, "0", "t", "add", 0)])
+    for number in range(1, 4):
+        batch = frame(spark, SCHEMAS["link_changes"], [change(number, str(number), "t", "add", number)])
+        live_graph.update_in_degrees(batch, out)
+    assert_rows(live_graph.read_in_degrees(spark, out), [("t", 20_000, 20_004, True)])
+
+
 def test_ranks_are_published_after_each_batch(spark, deliver, out):
     edges = [("a", "b"), ("b", "a"), ("b", "c")]
 
