@@ -1,10 +1,11 @@
-"""Salting for keys that hold too many rows for one task."""
+"""Salting and thinning for keys that hold too many rows for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,3 +120,16 @@ def salted_join(
         return facts.join(lookup, list(on), how)
     scattered = hot.scatter(facts, on, by=[name for name in facts.columns if name not in on])
     return scattered.join(hot.replicate(lookup, on), [*on, "part"], how).drop("part")
+
+
+def thin_copies(df: DataFrame) -> DataFrame:
+    """Drop the exact copies that lie in the same Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` combines nothing beforehand and would send all copies of a row to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct_rows, df.schema)

@@ -144,9 +144,9 @@ _TOPIC_BASES = """
 RANK_BY_TOPIC = f"{_unrolled(_TOPIC_BASES, _RESTART_STEP)} SELECT topic, node, rank FROM s10 WHERE rank > 0"
 
 _TRUST_BASES = """
-    SELECT topic, node, (topic = 'total' OR node IN (SELECT url FROM page_labels WHERE NOT is_spam))::DOUBLE AS base,
-           base AS rank
-    FROM (SELECT node, unnest(['total', 'trusted']) AS topic FROM nodes)"""
+    SELECT topic, node, (topic = 'total' OR url IS NOT NULL)::DOUBLE AS base, base AS rank
+    FROM (SELECT node, unnest(['total', 'trusted']) AS topic FROM nodes)
+    LEFT JOIN (SELECT DISTINCT url FROM page_labels WHERE NOT is_spam) ON url = node"""
 
 RANK_TRUSTED_SHARE = f"""
     {_unrolled(_TRUST_BASES, _RESTART_STEP)}

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkrank.functions.clock import interval_text, micros
 from linkrank.functions.text import site_of
 from linkrank.sources.keyed_table import KeyedTable
-from linkrank.streaming.feed import set_aside, timely, without_copies
+from linkrank.streaming.feed import set_aside, timely
 from linkrank.streaming.runtime import append_to, apply_batches
 
 
@@ -29,7 +29,7 @@ def _site_hours_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_site_hours(changes: DataFrame, folder: str, every: timedelta | None = None) -> list[StreamingQuery]:
     """Keep counts of adds and removes per site and hour current; ``folder/set_aside`` gets the rest."""
     counts = (
-        without_copies(timely(changes))
+        timely(changes)
         .groupBy(site_of(F.col("src")).alias("site"), F.window("changed_at", "1 hour"))
         .agg(*_counts_by_op())
         .withColumn("window_start", F.col("window.start"))
@@ -57,7 +57,8 @@ def start_burst_alerts(
     An alert is written when its window can get no more changes, so its count is final. Sources are made
     distinct under their own key first, so the state of a popular target is spread over all tasks.
     """
-    sources = timely(changes, "add").groupBy(F.window("changed_at", "1 hour", "15 minutes"), "dst", "src").count()
+    adds = timely(changes, "add", keep_copies=True)
+    sources = adds.groupBy(F.window("changed_at", "1 hour", "15 minutes"), "dst", "src").count()
     alerts = (
         sources.groupBy("window", "dst")
         .agg(F.count("*").alias("n_sources"))
@@ -77,7 +78,7 @@ def start_sessions(
 ) -> list[StreamingQuery]:
     """Append each page's editing sessions once they are over; a pause of more than ``gap`` ends one."""
     sessions = (
-        without_copies(timely(changes))
+        timely(changes)
         .groupBy("src", F.session_window("changed_at", interval_text(gap)))
         .agg(F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change"), *_counts_by_op())
     )
@@ -99,10 +100,10 @@ def start_reverts(
     and each change is compared only with those near it in time.
     """
     slot = f"unix_micros(changed_at) div {micros(within)}"
-    adds = without_copies(timely(changes, "add")).selectExpr(
+    adds = timely(changes, "add").selectExpr(
         "change_id AS add_id", "src", "dst", "changed_at AS added_at", f"explode(array({slot}, {slot} + 1)) AS slot"
     )
-    removes = without_copies(timely(changes, "remove")).selectExpr(
+    removes = timely(changes, "remove").selectExpr(
         "change_id AS remove_id", "src AS of_src", "dst AS of_dst", "changed_at AS removed_at", f"{slot} AS in_slot"
     )
     follows = F.expr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.clock import interval_text, micros
 from linkrank.operators.changes import is_valid
+from linkrank.plans.skew import thin_copies
 from linkrank.sources.tables import SCHEMAS
 from linkrank.streaming.runtime import watch
 
@@ -53,23 +54,22 @@ def set_aside(changes: DataFrame) -> DataFrame:
     return changes.where(~_is_timely() & ~_is_marker()).withColumn("reason", reason)
 
 
-def timely(changes: DataFrame, op: str | None = None) -> DataFrame:
+def timely(changes: DataFrame, op: str | None = None, *, keep_copies: bool = False) -> DataFrame:
     """The valid changes that are not late, optionally of one ``op``, with a watermark on ``changed_at``.
 
+    Each change comes once, unless ``keep_copies`` is set. The watermark bounds how many ids are remembered.
+
     ``changed_at`` comes from the editor's clock. One value far in the future would push a plain watermark
     past all good changes, which Spark would then drop. So a second branch, which yields no rows, keeps a
     watermark on the feed's own clock, and the query follows the earlier of the two.
     """
     delay = interval_text(LATE_AFTER + FEED_DISORDER)
     wanted = _is_timely() if op is None else _is_timely() & (F.col("op") == op)
-    edits = changes.where(wanted | _is_marker()).withWatermark("changed_at", delay)
+    chosen = changes.where(wanted | _is_marker())
+    edits = (chosen if keep_copies else thin_copies(chosen)).withWatermark("changed_at", delay)
     feed_clock = changes.withColumn("changed_at", F.col("received_at")).withWatermark("changed_at", delay)
     # Filters on the event time are the only ones that stay behind a watermark.
     moment = F.unix_micros("changed_at")
     both = edits.where(moment < _END_OF_TIME_MICROS).unionByName(feed_clock.where(moment > _END_OF_TIME_MICROS))
-    return both.drop("received_at")
-
-
-def without_copies(changes: DataFrame) -> DataFrame:
-    """Each of the ``timely`` changes once. The watermark bounds how many ids are remembered."""
-    return changes.dropDuplicates(["change_id", "changed_at"])
+    rows = both.drop("received_at")
+    return rows if keep_copies else rows.dropDuplicates(["change_id", "changed_at"])

@@ -1,12 +1,11 @@
 """Ingesting link files as they arrive."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.plans.skew import thin_copies
 from linkrank.sources.link_files import extract_links, rejected_lines
 from linkrank.streaming.runtime import append_to, watch
 
@@ -16,23 +15,13 @@ def read_arriving_lines(spark: SparkSession, inbox: str, max_files: int | None =
     return watch(spark, max_files).text(inbox).withColumnRenamed("value", "line_text")
 
 
-def _thinned(links: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch. A stream's ``dropDuplicates`` would shuffle them all to one task."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return links.mapInArrow(distinct_rows, links.schema)
-
-
 def start_ingest(lines: DataFrame, folder: str, every: timedelta | None = None) -> list[StreamingQuery]:
     """Append each link to the edge table in the batch that first shows it; ``folder/quarantine`` gets bad lines.
 
     The state remembers every link, without a watermark, since a repeat may come at any distance. A batch
     therefore costs in proportion to its own size, and never reads the table.
     """
-    new_links = _thinned(extract_links(lines).select("src", "dst")).dropDuplicates()
+    new_links = thin_copies(extract_links(lines).select("src", "dst")).dropDuplicates()
     return [
         append_to(new_links, folder, "edges", every),
         append_to(rejected_lines(lines), folder, "quarantine", every),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.plans import skew
 from linkrank.plans.ordering import exact_median, order_within
 from linkrank.plans.scratch import CHECKPOINT_SETTING, scratch_scope, store
-from linkrank.plans.skew import HotKeys, salted_join
+from linkrank.plans.skew import HotKeys, salted_join, thin_copies
 from linkrank.queries import links
 from linkrank.session import session_settings
 from tests.support import assert_rows, data_dir, frame, physical_plan
@@ -49,6 +49,13 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert max(row["count"] for row in loads) < 350
 
 
+def test_thinning_keeps_every_different_row_and_few_copies(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id < 50, string(id), NULL) AS name", "id % 2 AS side")
+    thinned = thin_copies(rows).collect()
+    assert set(thinned) == set(rows.distinct().collect())
+    assert len(thinned) < 70
+
+
 @pytest.mark.parametrize("large_groups", [True, False])
 def test_running_sums_and_previous_values_with_and_without_slices(spark, as_if_large, large_groups):
     rows = [(group, step, value) for group, values in GROUPS.items() for step, value in enumerate(values)]
