@@ -30,12 +30,13 @@ class RunSummary:
 
 def summarize_files(files: DataFrame, grid: Grid = STANDARD_GRID) -> RunSummary:
     """Average the times in a store that is given as a table. Bad folders are reported and passed over."""
+    status = timer_status(files, grid)
     counts = {problem: F.count_if(F.col("status") == problem) for problem in PROBLEMS}
-    status = store(timer_status(files, grid), **counts)
+    cells = store(mean_times(status, grid, **counts), **{name: F.sum(name) for name in ["n_samples", *PROBLEMS]})
     for problem, wording in PROBLEMS.items():
-        if status.stats[problem]:
-            log.warning("%d of %d timer folders %s", status.stats[problem], status.rows, wording)
-    return RunSummary(mean_times(status.df, grid), status.df.where("status != 'ok'"))
+        if cells.stats[problem]:
+            log.warning("%d of %d timer folders %s", cells.stats[problem], sum(cells.stats.values()), wording)
+    return RunSummary(cells.df.drop(*PROBLEMS), status.where("status != 'ok'"))
 
 
 def summarize_folder(spark: SparkSession, root: str, grid: Grid = STANDARD_GRID) -> RunSummary:

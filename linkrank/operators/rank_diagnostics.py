@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import site_of
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import ITERATIONS, initial_ranks, rank_nodes, rank_step
+from linkrank.operators.rank import ITERATIONS, STANDARD_DAMPING, initial_ranks, rank_nodes, rank_step
 from linkrank.plans.scratch import store
 from linkrank.plans.skew import HotKeys, salted_join
 
@@ -86,9 +86,16 @@ def iteration_trace(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame
 def dropouts(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The pages that lose their rank on the way, with their last rank and the iteration that gave it."""
     graph = Graph(links.select("src", "dst"))
-    last = (
-        _rank_history(graph, iterations)
-        .groupBy("node")
-        .agg(F.max("iteration").alias("last_round"), F.max_by("rank", "iteration").alias("last_rank"))
-    )
-    return graph.named(last.where(F.col("last_round") < iterations))
+    with graph.out_links() as adjacency:
+        rank = STANDARD_DAMPING.apply(F.sum(F.when(~F.col("own"), adjacency.share_of("last_rank"))))
+        # A page that receives nothing keeps its row, and counts the iterations since it last had a rank.
+        aggregates = [
+            F.coalesce(rank, F.expr("max(if(own, last_rank, NULL))")).alias("last_rank"),
+            F.when(rank.isNull(), F.max("idle") + 1).otherwise(0).alias("idle"),
+        ]
+        last = adjacency.iterate(
+            initial_ranks(adjacency, "last_rank").withColumn("idle", F.lit(0)),
+            lambda state: adjacency.send_and_keep(state, only="idle = 0").groupBy("node").agg(*aggregates),
+            iterations,
+        )
+    return graph.named(last.df.where("idle > 0").selectExpr("node", f"{iterations} - idle AS last_round", "last_rank"))

@@ -125,14 +125,17 @@ def timer_status(files: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     )
 
 
-def mean_times(status: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
-    """From ``timer_status``, the mean time of every configuration, including those without a sample."""
+def mean_times(status: DataFrame, grid: Grid = STANDARD_GRID, **extra: Column) -> DataFrame:
+    """From ``timer_status``, the mean time of every configuration, including those without a sample.
+
+    ``extra`` are further aggregates over the timer folders of a configuration.
+    """
+    figures = {"n_samples": F.count("elapsed_seconds"), "mean_seconds": F.avg("elapsed_seconds"), **extra}
     jobs = status.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(grid.jobs))).alias("job"))
     return (
-        status.select(*CONFIGURATION, "elapsed_seconds")
-        .unionByName(_under_every_setting(jobs, grid), allowMissingColumns=True)
+        status.unionByName(_under_every_setting(jobs, grid), allowMissingColumns=True)
         .groupBy(*CONFIGURATION)
-        .agg(F.count("elapsed_seconds").alias("n_samples"), F.avg("elapsed_seconds").alias("mean_seconds"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
 
 
