@@ -51,14 +51,19 @@ def _nominate(examples: Stored, max_stems: int) -> list[str]:
 
 
 class _StemSelection:
-    """Sparse logistic regression with weights from ``STEM_WEIGHTS``, by greedy steps and exchanges."""
+    """Sparse logistic regression with weights from ``STEM_WEIGHTS``, by greedy steps and exchanges.
+
+    The grammar counts a word once. So words of the base lexicon are left out here, and no stem is taken together
+    with a longer or shorter form of itself.
+    """
 
     def __init__(self, examples: DataFrame, stems: list[str], base: ToxicityModel):
-        matcher = WordMatcher(stems)
+        nominated, listed = WordMatcher(stems), WordMatcher(list(base.insults))
 
         def count_stems(texts: list[str]) -> Iterator[tuple]:
-            for text in texts:
-                counts, discount = Counter(number for _, number in matcher.find(lower_case(text))), length_discount(text)
+            for text in map(lower_case, texts):
+                known, discount = dict(listed.find(text)), length_discount(text)
+                counts = Counter(number for start, number in nominated.find(text) if start not in known)
                 yield list(counts), [count * discount for count in counts.values()]
 
         found = chunk_udf(count_stems, "stems array<int>, intensities array<double>")(F.col("text"))
@@ -66,6 +71,8 @@ class _StemSelection:
         table = described.select("doc_id", "toxic", "known", "found.*").toArrow().sort_by("doc_id")
         occurrences = table["stems"].combine_chunks()
         self._n_stems = len(stems)
+        extends = np.strings.startswith(np.array(stems)[:, None], np.strings.rstrip(stems, "*"))
+        self._related = extends | extends.T
         self._rows, self._stems = occurrences.value_parent_indices().to_numpy(), occurrences.flatten().to_numpy()
         # Margins are logits with the sign that makes larger ones better.
         signs = np.where(table["toxic"].to_numpy(), 1.0, -1.0)
@@ -92,7 +99,7 @@ class _StemSelection:
             before, margins = np.logaddexp(0, -margins)[self._rows], margins[self._rows]
             savings = (before - np.logaddexp(0, -margins - weight * self._effects) for weight in STEM_WEIGHTS)
             gains = np.array([np.bincount(self._stems, saved, self._n_stems) for saved in savings])
-            gains[:, (weights > 0) | (np.arange(self._n_stems) == barred)] = 0
+            gains[:, self._related[weights > 0].any(axis=0) | (np.arange(self._n_stems) == barred)] = 0
             choice, stem = np.unravel_index(gains.argmax(), gains.shape)
             if gains[choice, stem] <= STEM_COST:
                 return weights
