@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +28,8 @@ _SPARK_TYPES = {
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """A folder of sample tables. Tests that need one are skipped where TEST_DATA_DIR does not name their place."""
+    return os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), scale)
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
@@ -43,10 +45,10 @@ def links_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, "src string, dst string", rows)
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
+def connect(folder: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
     return connection
 
@@ -71,9 +73,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, tables: Iterable[str] = SCHEMAS) -> None:
     """The same columns, types and rows as DuckDB gives for ``sql``."""
-    with connect(folder) as connection:
+    with connect(folder, tables) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
