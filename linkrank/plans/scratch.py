@@ -7,7 +7,7 @@ and can be removed as soon as an iteration has moved past it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -50,11 +50,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch paths made inside the block when it ends. Consume or save results within it."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_scope.reset, _scope.set(cleanup))
+def _owned_by(cleanup: ExitStack | None) -> Iterator[None]:
+    token = _scope.set(cleanup)
+    try:
         yield
+    finally:
+        _scope.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[..., "Stored"]]:
+    """Remove the scratch paths made inside the block when it ends.
+
+    Consume or save results within it. The block gets a version of ``store`` whose tables outlast it.
+    """
+    enclosing = _scope.get()
+
+    def keep(df: DataFrame, **stats: Column) -> Stored:
+        with _owned_by(enclosing):
+            return store(df, **stats)
+
+    with ExitStack() as cleanup, _owned_by(cleanup):
+        yield keep
 
 
 @dataclass(frozen=True)
