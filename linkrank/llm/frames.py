@@ -1,5 +1,7 @@
 """Adding computed or looked-up columns to documents, whatever other columns they carry."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,9 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return _unpacked(computed_once(df, **{name: struct}), name)
 
 
-def store_lookup(table: DataFrame, **stats: Column) -> Stored:
+def store_lookup(table: DataFrame, write: Callable[..., Stored] = store) -> Stored:
     """Store a table with one row per ``key`` for ``look_up``, measuring its size."""
-    return store(table, n_bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))), **stats)
+    return write(table, n_bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
 
 
 def look_up_as(rows: DataFrame, key: Column, table: Stored, name: str) -> DataFrame:

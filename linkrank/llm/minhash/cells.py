@@ -4,6 +4,8 @@ Both plans return ``node``, its ``label`` so far and the array of its ``cells``.
 node takes in a cell.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +25,40 @@ def join_groups(members: DataFrame, groups: Stored, key: str) -> DataFrame:
     return salted_join(members, groups.df.drop("n_members"), [key], hot=hot)
 
 
-def neighbourhood_cells(nodes: DataFrame, cell_load: int) -> tuple[DataFrame, bool]:
-    """One cell for each ``neighbourhood`` that fits, and whether all do.
+def size_neighbourhoods(nodes: DataFrame, cell_load: int) -> Stored:
+    """Add the ``n_cells`` that each node's ``neighbourhood`` fills. ``n_crowded`` nodes have more than one."""
+    stored = store(nodes)
+    sizes = stored.df.groupBy("neighbourhood").agg(
+        F.count("*").alias("n_members"), F.ceil(F.sum("load") / cell_load).alias("n_cells")
+    )
+    sized = join_groups(stored.df, store_groups(sizes), "neighbourhood")
+    return store(sized, n_crowded=F.expr("count_if(n_cells > 1)"))
+
+
+def rare_shingle_links(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that connect at least all similar sets among ``entries`` (``node``, ``n_shingles``, ``shingle``).
+
+    Order every set from rare to common. Sets that must share n shingles have one in common that is not among the
+    last n - 1 of either. A set is linked to one fixed holder of each of its other shingles, so texts that have
+    nothing in common but boilerplate stay apart.
+    """
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("n_members"), F.min("node").alias("pivot"))
+    shared = store_groups(holders.where("n_members > 1").withColumn("frequency", F.col("n_members")))
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "pivot")))["pivot"]
+    sets = join_groups(entries, shared, "shingle").groupBy("node", "n_shingles").agg(in_order.alias("pivots"))
+    needed = f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
+    rarest = f"array_distinct(slice(pivots, 1, int(greatest(size(pivots) - {needed} + 1, 0))))"
+    return sets.selectExpr(f"explode({rarest}) AS src", "node AS dst").where("src != dst")
+
+
+def neighbourhood_cells(sized: DataFrame) -> DataFrame:
+    """One cell for each neighbourhood that fits.
 
     A larger one is dealt out twice, independently. The two deals overlap, which ties a crowd of close copies
     into one component with work in proportion to its size.
     """
-    sizes = nodes.groupBy("neighbourhood").agg(
-        F.count("*").alias("n_members"), F.ceil(F.sum("load") / cell_load).alias("n_cells")
-    )
-    neighbourhoods = store_groups(sizes, n_cut=F.expr("count_if(n_cells > 1)"))
     cell = "xxhash64(neighbourhood, deal, pmod(xxhash64(deal, node), n_cells))"
-    placed = join_groups(nodes, neighbourhoods, "neighbourhood").selectExpr(
-        "node", "node AS label", f"transform(sequence(1, least(n_cells, 2)), deal -> {cell}) AS cells"
-    )
-    return placed, not neighbourhoods.stats["n_cut"]
+    return sized.selectExpr("node", "node AS label", f"transform(sequence(1, least(n_cells, 2)), deal -> {cell}) AS cells")
 
 
 def bucket_cells(members: DataFrame, cell_load: int) -> DataFrame:

@@ -3,8 +3,9 @@
 1. One pass turns each text into a digest of its shingle set and its band buckets. Equal sets become one node.
 2. Nodes that are chained by shared buckets form a neighbourhood. Only their texts are fetched, and a task
    verifies a neighbourhood on the full sets and returns a spanning forest. No pair of candidates is ever a row.
-3. Neighbourhoods too large for a task are verified in pieces. Whatever shares a bucket and is still apart
-   afterwards is compared block by block, so no candidate is lost to the cut.
+3. A neighbourhood too large for a task is first split along its rare shingles, which undoes the false candidates
+   that boilerplate makes. What is still too large is verified in pieces, and whatever shares a bucket but is apart
+   afterwards is compared block by block. No link is lost to either cut.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,18 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.batches import chunk_udf, text_bytes
 from linkrank.llm.frames import look_up, look_up_as, row_key, store_lookup, unused_name
-from linkrank.llm.minhash.cells import bucket_cells, join_groups, neighbourhood_cells, store_groups
+from linkrank.llm.minhash.cells import (
+    bucket_cells,
+    join_groups,
+    neighbourhood_cells,
+    rare_shingle_links,
+    size_neighbourhoods,
+    store_groups,
+)
 from linkrank.llm.minhash.signatures import CirculantMinHash, bands_needed, draw_permutations, shingle_set
 from linkrank.llm.minhash.verification import merge_similar
 from linkrank.operators.components import connected_labels
-from linkrank.plans.scratch import Stored, store
+from linkrank.plans.scratch import Stored, scratch_scope, store
 
 # A member of a cell counts as its text and this much more, which also bounds the number of members.
 _BYTES_PER_MEMBER = 2048
@@ -52,6 +60,11 @@ class MinHashSettings:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, got {self.threshold}")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def _sketch(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     permutations = docs.sparkSession.sparkContext.broadcast(draw_permutations(settings.seed))
@@ -91,9 +104,9 @@ class NearDuplicates:
             F.max("load").alias("load"),
             F.first("buckets").alias("buckets"),
         )
-        nodes = store(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
-        self._groups = self._describe(nodes.df, self._labels(nodes.df))
-        nodes.discard()
+        with scratch_scope() as keep:
+            nodes = store(distinct_sets.withColumn("node", F.monotonically_increasing_id())).df
+            self._groups = store_lookup(self._describe(nodes, self._labels(nodes)), keep)
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``component_size``.
@@ -129,27 +142,48 @@ class NearDuplicates:
         """A ``label`` for each ``node`` that is not the least of its component: that least node."""
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-        shared = store_groups(buckets.where("n_members > 1"))
-        members = store(join_groups(entries, shared, "bucket"))
-        stars = store(members.df.where("node != pivot").selectExpr("pivot AS src", "node AS dst").distinct())
-        neighbourhoods = connected_labels(stars).toDF("node", "neighbourhood")
-        candidates = store(neighbourhoods.join(nodes.select("node", "load"), "node"))
-        placed, all_fit = neighbourhood_cells(candidates.df, self._settings.cell_bytes)
-        links = self._verify(placed, nodes)
-        if all_fit:
-            labels = links.df.selectExpr("dst AS node", "src AS label")
-        else:
-            so_far = candidates.df.join(connected_labels(links), "node", "left")
-            labelled = members.df.join(so_far.selectExpr("node", "load", "coalesce(label, node) AS label"), "node")
-            across_cuts = self._verify(bucket_cells(store(labelled).df, self._settings.cell_bytes), nodes)
-            labels = connected_labels(store(links.df.union(across_cuts.df)))
-        for table in (shared, members, stars, candidates):
-            table.discard()
-        return labels
+        members = store(join_groups(entries, store_groups(buckets.where("n_members > 1")), "bucket")).df
+        stars = members.where("node != pivot").selectExpr("pivot AS src", "node AS dst").distinct()
+        sized = self._neighbourhoods(stars, nodes)
+        candidates = sized.df
+        if sized.stats["n_crowded"]:
+            sized = self._neighbourhoods(self._links_by_rare_shingles(candidates.where("n_cells > 1"), nodes), nodes)
+            candidates = candidates.where("n_cells = 1").unionByName(sized.df)
+        links = self._verify(neighbourhood_cells(candidates), nodes)
+        if not sized.stats["n_crowded"]:
+            return links.df.selectExpr("dst AS node", "src AS label")
+        crowded = sized.df.where("n_cells > 1").join(connected_labels(links), "node", "left")
+        labelled = members.join(crowded, "node").selectExpr(
+            "xxhash64(bucket, neighbourhood) AS bucket", "node", "coalesce(label, node) AS label", "load"
+        )
+        across_cuts = self._verify(bucket_cells(store(labelled).df, self._settings.cell_bytes), nodes)
+        return connected_labels(store(links.df.union(across_cuts.df)))
+
+    def _neighbourhoods(self, links: DataFrame, nodes: DataFrame) -> Stored:
+        linked = connected_labels(store(links)).toDF("node", "neighbourhood")
+        return size_neighbourhoods(linked.join(nodes.select("node", "load"), "node"), self._settings.cell_bytes)
+
+    def _with_texts(self, chosen: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Add the ``text`` of one document of each chosen ``node``."""
+        wanted = store_lookup(chosen.join(nodes.selectExpr("node", "row_key AS key"), "node"))
+        texts = look_up(self._docs.select("doc_id", "text"), row_key(), wanted).where("node IS NOT NULL")
+        return texts.dropDuplicates(["node"]) if self._rows_repeat else texts
+
+    def _links_by_rare_shingles(self, crowded: DataFrame, nodes: DataFrame) -> DataFrame:
+        n_words = self._settings.n_words
+
+        def shingle_texts(texts: list[bytes]) -> list[np.ndarray]:
+            return [shingle_set(text, n_words).view(np.int64) for text in texts]
+
+        shingles = chunk_udf(shingle_texts, "array<bigint>")(text_bytes())
+        sets = store(self._with_texts(crowded.select("node"), nodes).select("node", shingles.alias("shingles"))).df
+        entries = sets.selectExpr("node", "bigint(size(shingles)) AS n_shingles", "shingles")
+        exploded = entries.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        return rare_shingle_links(exploded, self._settings.exact_threshold)
 
     def _verify(self, placed: DataFrame, nodes: DataFrame) -> Stored:
-        """Bring one text of each placed node to its cells, and link the labels that prove similar there."""
-        n_words, threshold = self._settings.n_words, Fraction(self._settings.threshold).limit_denominator(10**6)
+        """Bring the placed nodes to their cells, and link the labels that prove similar there."""
+        n_words, threshold = self._settings.n_words, self._settings.exact_threshold
 
         def verify_cell(cell: pa.Table) -> pa.Table:
             before = cell["label"].to_numpy()
@@ -158,15 +192,12 @@ class NearDuplicates:
             merged = each_label[before[each_label] != after[each_label]]
             return pa.table({"src": after[merged], "dst": before[merged]})
 
-        wanted = store_lookup(placed.join(nodes.selectExpr("node", "row_key AS key"), "node"))
-        texts = look_up(self._docs.select("doc_id", "text"), row_key(), wanted).where("node IS NOT NULL")
-        if self._rows_repeat:
-            texts = texts.dropDuplicates(["node"])
+        texts = self._with_texts(placed, nodes)
         cells = texts.select(F.explode("cells").alias("cell"), "label", text_bytes().alias("text"))
         return store(cells.groupBy("cell").applyInArrow(verify_cell, "src bigint, dst bigint"))
 
     @staticmethod
-    def _describe(nodes: DataFrame, labels: DataFrame) -> Stored:
+    def _describe(nodes: DataFrame, labels: DataFrame) -> DataFrame:
         """The group of each set digest (``key``) whose documents are not alone."""
         labelled = nodes.drop("buckets").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         members = store(labelled)
@@ -177,7 +208,4 @@ class NearDuplicates:
             F.sum("n_rows").alias("component_size"),
         )
         digests = members.df.selectExpr("digest AS key", "label")
-        described = join_groups(digests, store_groups(groups.where("component_size > 1")), "label")
-        stored = store_lookup(described.drop("label"))
-        members.discard()
-        return stored
+        return join_groups(digests, store_groups(groups.where("component_size > 1")), "label").drop("label")
