@@ -16,8 +16,8 @@ ROWS_PER_PART_SETTING = "spark.linkrank.rowsPerKeyPart"
 MIN_ROWS_PER_PART = 50_000
 MAX_ROWS_PER_PART = 1_000_000
 
-# Only this many of the heaviest keys are split, which bounds the broadcast at 12 bytes for each. A key
-# beyond them holds less than 1/250,000 of the rows and is joined whole, with the same result.
+# A key is hot only if it holds more than one in this many of the rows. No more keys than that can, which
+# bounds their broadcast at 12 bytes for each.
 MAX_HOT_KEYS = 250_000
 
 # Hot keys are spotted in a sample that holds about this many rows of a key that is just hot.
@@ -63,11 +63,12 @@ class HotKeys:
         limit = rows_per_part(counts.sparkSession, n_rows)
         if largest is not None and largest <= limit:
             return cls()
-        parts = F.pow(F.lit(2), F.ceil(F.log2(count / limit))).cast("int")
-        hot = counts.where(count > limit).select(F.xxhash64(*key).alias("_key"), parts.alias("_parts"))
-        unique = hot.groupBy("_key").agg(F.max("_parts").alias("_parts"))
-        heaviest = store(unique.orderBy(F.desc("_parts"), "_key").limit(MAX_HOT_KEYS))
-        return cls(heaviest.df if heaviest.rows else None)
+        heavy = counts.where(count > limit).groupBy(F.xxhash64(*key).alias("_key")).agg(F.max(count).alias("_count"))
+        hot = store(heavy, total=F.sum("_count"))
+        if hot.rows > MAX_HOT_KEYS:
+            hot = store(hot.df.where(F.col("_count") > hot.stats["total"] / MAX_HOT_KEYS))
+        parts = F.pow(F.lit(2), F.ceil(F.log2(F.col("_count") / limit))).cast("int")
+        return cls(hot.df.select("_key", parts.alias("_parts")) if hot.rows else None)
 
     @classmethod
     def measure(cls, df: DataFrame, key: Sequence[str], n_rows: int | None = None) -> HotKeys:
@@ -84,6 +85,11 @@ class HotKeys:
         """Find the hot keys of a scratch table."""
         return cls.measure(table.df, key, table.rows)
 
+    def separate(self, df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others. There must be hot keys."""
+        is_hot = F.expr(f"_key = {_hash_of(key)}")
+        return tuple(df.join(F.broadcast(self.table), is_hot, how) for how in ("left_semi", "left_anti"))
+
     def with_parts(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``parts``, the number of parts of each row's key."""
         return self._add(df, key, "{parts} AS parts")

@@ -3,7 +3,7 @@
 import math
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -93,6 +93,23 @@ def shuffles(df: DataFrame) -> int:
     return len(set(re.findall(r"Exchange \w+partitioning.*plan_id=(\d+)", physical_plan(df))))
 
 
+def _nodes(plan, into_caches: bool) -> Iterator:
+    yield plan
+    below = [plan.children().apply(index) for index in range(plan.children().size())]
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        below = [plan.executedPlan()]
+    elif plan.nodeName() == "InMemoryTableScan" and into_caches:
+        below = [plan.relation().cachedPlan()]
+    for child in below:
+        yield from _nodes(child, into_caches)
+
+
+def beneath(df: DataFrame, operator: str, into_caches: bool = False) -> list[str]:
+    """For each ``operator`` in the physical plan, the operators that feed it, one per line."""
+    found = (node for node in _nodes(df._jdf.queryExecution().executedPlan(), into_caches) if node.nodeName() == operator)
+    return ["\n".join(each.simpleString(20) for each in _nodes(node.child(), into_caches)) for node in found]
+
+
 def snapshot(folder: Path) -> dict[Path, int]:
     """The modification time of every file under a folder."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

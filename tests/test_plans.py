@@ -11,6 +11,7 @@ from linkrank.plans.scratch import CHECKPOINT_SETTING, scratch_scope, store
 from linkrank.plans.skew import HotKeys, salted_join, thin_copies
 from linkrank.queries import links
 from linkrank.session import session_settings
+from linkrank.sources.folders import exists
 from tests.support import assert_rows, data_dir, frame, physical_plan
 
 GROUPS = {"few": [5, 1], "one": [3], "tied": [2] * 40, "wide": random.Random(1).choices(range(50), k=200)}
@@ -26,6 +27,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["foreign"]
 
 
+def test_a_kept_table_outlasts_its_scope_but_not_the_enclosing_one(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            passing = store(spark.range(3))
+            files = [table.df.inputFiles()[0] for table in (passing, keep(passing.df))]
+        assert [exists(spark, path) for path in files] == [False, True]
+    assert not exists(spark, files[1])
+
+
 def test_settings_are_restored_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
     before = spark.conf.getAll
@@ -35,14 +45,21 @@ def test_settings_are_restored_after_a_failure(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_even_beyond_the_hot_key_limit(spark, as_if_large, monkeypatch, how):
+def test_a_salted_join_equals_a_plain_one_whichever_keys_are_split(spark, as_if_large, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     facts = spark.range(600).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 550 THEN id % 20 END AS key", "id")
     lookup = spark.range(30).selectExpr("id % 15 AS key", "id AS value")
-    assert HotKeys.measure(facts, ["key"]).table.count() == 2
+    assert HotKeys.measure(facts, ["key"]).table.count() == 1
     assert_rows(salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how).collect())
 
 
+def test_every_key_above_the_bounding_share_is_split(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
+    counts = spark.range(100).selectExpr("id AS key", "if(id < 6, 1000, 5) AS n")
+    hot = HotKeys.from_counts(counts, ["key"], F.col("n"), n_rows=None, largest=None)
+    assert_rows(hot.with_parts(counts, ["key"]).where("parts > 1"), [(key, 1000, 256) for key in range(6)])
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     joined = salted_join(spark.range(1000).selectExpr("0L AS key", "id"), spark.range(3).toDF("key"), ["key"])
     loads = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
