@@ -3,8 +3,8 @@
 The lists are partitioned and sorted by node once. A step joins them with the per-node state, explodes
 them, and aggregates by receiver. That aggregate combines on the map side, so popular targets are
 harmless, and leaves the next state partitioned like the lists, so a step is one shuffle and the links
-never move. The list of a hub is cut into parts that lie in different partitions; only then is the
-state, one row per node, shuffled a second time to reach them.
+never move. The lists of hubs are kept apart, cut into parts that lie in different partitions. Only the
+hubs' own rows of the state travel there.
 """
 
 from __future__ import annotations
@@ -52,7 +52,6 @@ class Adjacency:
     ):
         self._spark = edges.sparkSession
         self.hubs = hubs
-        self._key = ["node", "part"] if hubs else ["node"]
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
         self._weights = [name for name in self._attributes if name.startswith("weight")]
         self._totals = [f"out_{name}" for name in sorted({"weight", *self._weights})]
@@ -66,12 +65,19 @@ class Adjacency:
             # Once steps are written their shuffle files are useless, and a long run would fill the disks with them.
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         }
-        lists = self._collect_lists(edges.withColumnRenamed("src", "node"), keep_repeats)
+        self._held_states: list[DataFrame] = []
+        ordinary = edges.withColumnRenamed("src", "node")
+        if hubs:
+            of_hubs, ordinary = hubs.separate(ordinary, ["node"])
+            parts = self._collect_lists(hubs.scatter(of_hubs, ["node"], by=["dst"]), ["node", "part"], keep_repeats)
+            self._hub_parts = parts.sortWithinPartitions("node", "part")
+        lists = self._collect_lists(ordinary, ["node"], keep_repeats)
         if by_node:
-            self._lists = lists.sortWithinPartitions(*self._key)
+            self._lists = lists.sortWithinPartitions("node")
         else:
             # A recomputed list may come in another order, which would send it elsewhere if dealt out in turn.
-            self._lists = lists.repartition(partitions, F.xxhash64(*self._key))
+            self._lists = lists.repartition(partitions, F.xxhash64("node"))
+        self._cached = [self._lists, self._hub_parts] if hubs else [self._lists]
         self._join_side = self._lists.hint("merge")
 
     @classmethod
@@ -82,11 +88,23 @@ class Adjacency:
 
     def __enter__(self) -> Adjacency:
         with self.planning():
-            self._lists.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            for lists in self._cached:
+                lists.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            if self.hubs:
+                # Stored, so that their broadcast never waits for a shuffle.
+                totals = *(F.sum(name).alias(name) for name in self._totals), F.expr("max(part) + 1 AS n_parts")
+                self._hub_totals = store(self._hub_parts.groupBy("node").agg(*totals)).df
         return self
 
     def __exit__(self, *exception) -> None:
-        self._lists.unpersist()
+        self.release_states()
+        for lists in self._cached:
+            lists.unpersist()
+
+    def release_states(self) -> None:
+        """Free the states that were cached on their way to the hubs. ``store`` does so by itself."""
+        while self._held_states:
+            self._held_states.pop().unpersist()
 
     def planning(self) -> AbstractContextManager:
         """The settings under which steps are computed: their shuffles are as wide as the cached lists."""
@@ -99,9 +117,8 @@ class Adjacency:
 
     def sources(self) -> DataFrame:
         """One row (``node``, ``out_weight``, ...) per node with out-links."""
-        if self.hubs:
-            return self._lists.groupBy("node").agg(*(F.max(name).alias(name) for name in self._totals))
-        return self._lists.select("node", *self._totals)
+        ordinary = self._lists.select("node", *self._totals)
+        return ordinary.union(self._hub_totals.drop("n_parts")) if self.hubs else ordinary
 
     def share_of(self, value: str, weight: str = "weight") -> Column:
         """For rows of ``send``: the part of the sender's ``value`` that travels along this link."""
@@ -115,7 +132,7 @@ class Adjacency:
         The result has the receiver as ``node``, the ``sender``, the sender's other columns and sums of
         weights, and the link's attributes.
         """
-        return self._deliver(state, "inner", "links", "link AS node")
+        return self._deliver(state, "inner", "links", "links", "link AS node")
 
     def send_and_keep(self, state: DataFrame, only: str = "true") -> DataFrame:
         """Like ``send`` for the rows that meet the SQL condition ``only``; all rows also go to their own node.
@@ -123,14 +140,15 @@ class Adjacency:
         Those copies have ``own`` set. Aggregating them with the others updates the state without a join.
         """
         sent = f"coalesce(if({only}, links, NULL), array())"
-        keeps = "part = 0" if self.hubs else "true"
-        links = f"if({keeps}, concat({sent}, array(NULL)), {sent})"
-        return self._deliver(state, "left", links, "coalesce(link, node) AS node", "link IS NULL AS own")
+        with_own = f"concat({sent}, array(NULL))"
+        return self._deliver(state, "left", with_own, sent, "coalesce(link, node) AS node", "link IS NULL AS own")
 
     def store(self, state: DataFrame, **stats: Column) -> Stored:
         """Compute steps into a scratch table."""
         with self.planning():
-            return store(state, **stats)
+            table = store(state, **stats)
+        self.release_states()
+        return table
 
     def iterate(self, state: DataFrame, step: Step, times: int, **stats: Column) -> Stored:
         """Apply ``step`` a fixed number of times."""
@@ -161,23 +179,32 @@ class Adjacency:
             state = step(state)
         return self.store(state, **stats)
 
-    def _deliver(self, state: DataFrame, how: str, links: str, receiver: str, *flags: str) -> DataFrame:
-        carried = [name for name in state.columns if name != "node"]
-        if self.hubs:
-            state = self.hubs.replicate(state, ["node"])
-        joined = state.join(self._join_side, self._key, how)
-        return joined.selectExpr("*", f"posexplode({links}) AS (link_no, link)").selectExpr(
-            receiver,
-            "node AS sender",
-            *carried,
-            *self._totals,
-            *(f"if(link IS NULL, NULL, {name}[link_no]) AS {name}" for name in self._attributes),
-            *flags,
-        )
-
-    def _collect_lists(self, edges: DataFrame, keep_repeats: bool) -> DataFrame:
-        if self.hubs:
-            edges = self.hubs.scatter(edges, ["node"], by=["dst"])
+    def _deliver(self, state: DataFrame, how: str, links: str, hub_links: str, receiver: str, *flags: str) -> DataFrame:
+        def along(joined: DataFrame, targets: str) -> DataFrame:
+            return joined.selectExpr("*", f"posexplode({targets}) AS (link_no, link)").selectExpr(
+                receiver,
+                "node AS sender",
+                *(name for name in state.columns if name != "node"),
+                *self._totals,
+                *(f"if(link IS NULL, NULL, {name}[link_no]) AS {name}" for name in self._attributes),
+                *flags,
+            )
+
+        if not self.hubs:
+            return along(state.join(self._join_side, "node", how), links)
+        # Both kinds of list read the state. Caching keeps its partitioning and spares a second aggregation.
+        with self.planning():
+            self._held_states.append(state.persist())
+        # One row per hot key, of which there are at most MAX_HOT_KEYS.
+        totals = F.broadcast(self._hub_totals.withColumnsRenamed({name: f"hub_{name}" for name in self._totals}))
+        marked = state.join(totals, "node", "left")
+        to_lists = marked.join(self._join_side, "node", how)
+        at_parts = marked.where("n_parts > 0").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+        to_parts = at_parts.join(self._hub_parts.hint("merge"), ["node", "part"])
+        whole = {name: F.coalesce(f"hub_{name}", name) for name in self._totals}
+        return along(to_lists.withColumns(whole), links).union(along(to_parts.withColumns(whole), hub_links))
+
+    def _collect_lists(self, edges: DataFrame, key: list[str], keep_repeats: bool) -> DataFrame:
         if self._attributes:
             # One array for each field takes half the memory of an array of structs, or less.
             links = F.collect_list(F.struct("dst", *self._attributes))
@@ -186,13 +213,4 @@ class Adjacency:
             columns = {"links": F.collect_list("dst") if keep_repeats else F.collect_set("dst")}
         columns["out_weight"] = F.size(columns["links"]).cast("bigint")
         columns.update({f"out_{name}": F.sum(name) for name in self._weights})
-        lists = edges.groupBy(*self._key).agg(*(column.alias(name) for name, column in columns.items()))
-        return self._with_hub_totals(lists) if self.hubs else lists
-
-    def _with_hub_totals(self, lists: DataFrame) -> DataFrame:
-        """Give each part of a hub the sums of weights of the whole hub."""
-        hub_parts = self.hubs.with_parts(lists.select("node", *self._totals), ["node"]).where("parts > 1")
-        hub_totals = hub_parts.groupBy("node").agg(*(F.sum(name).alias(f"hub_{name}") for name in self._totals))
-        whole = {name: F.coalesce(f"hub_{name}", name) for name in self._totals}
-        # One row per hot key, of which there are at most MAX_HOT_KEYS.
-        return lists.join(F.broadcast(hub_totals), "node", "left").withColumns(whole).select(*lists.columns)
+        return edges.groupBy(*key).agg(*(column.alias(name) for name, column in columns.items()))

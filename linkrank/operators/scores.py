@@ -141,14 +141,18 @@ def hubs_and_authorities(links: DataFrame, iterations: int = ITERATIONS) -> Data
         return scores.df.select("node", (F.col("score") / (scores.stats["total"] or 1.0)).alias(name))
 
     with graph.out_links() as forward, graph.in_links() as backward:
+        # With split lists a plan doubles in size at each gathering.
+        stride = 2 if forward.hubs or backward.hubs else ITERATIONS_PER_RESCALE
         authorities = forward.store(gather(forward, initial_ranks(forward, "score")), total=total)
-        for done in range(1, iterations, ITERATIONS_PER_RESCALE):
-            authorities = forward.iterate(
+        for done in range(1, iterations, stride):
+            previous, authorities = authorities, forward.iterate(
                 scaled(authorities),
                 lambda scores: gather(forward, gather(backward, scores)),
-                min(iterations - done, ITERATIONS_PER_RESCALE),
+                min(iterations - done, stride),
                 total=total,
             )
+            backward.release_states()
+            previous.discard()
         hubs = backward.store(gather(backward, authorities.df), total=total)
     scores = scaled(hubs, "hub").join(scaled(authorities, "authority"), "node", "full")
     return graph.named(scores.fillna(0.0, ["hub", "authority"]))

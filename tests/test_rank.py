@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from linkrank.operators.rank_reports import site_quantiles
 from linkrank.operators.scores import hubs_and_authorities, settled_ranks
 from tests import brute_force
 from tests.odd_tables import HUB, chain, ring, web
-from tests.support import assert_rows, frame, links_frame, shuffles
+from tests.support import assert_rows, beneath, frame, links_frame, shuffles
 
 # A repeated link, a page without in-links (d), a dead end (e) and a lone self-link (f).
 MINI = [tuple(link) for link in "ab ab ac bc ca ce da ff".split()]
@@ -73,6 +75,20 @@ def test_the_links_of_a_hub_are_spread_over_tasks(spark, as_if_large):
     assert sum(loads) == 407 and max(loads) < 160
 
 
+def test_with_hubs_no_broadcast_waits_for_edges_and_only_hubs_are_shuffled_again(spark, as_if_large):
+    links = [(HUB, f"page{number}") for number in range(40)] + [("a", HUB), ("page1", "a")] + MINI
+    graph = Graph(links_frame(spark, links))
+    with graph.out_links(partitions=4) as adjacency, adjacency.planning():
+        step = rank_step(adjacency)
+        twice = step(step(initial_ranks(adjacency)))
+        broadcast = beneath(twice, "BroadcastExchange", into_caches=True)
+        assert broadcast and not any(re.search("Exchange|InMemoryTableScan|dst", inputs) for inputs in broadcast)
+        contributions, to_hub_parts = beneath(twice, "Exchange")
+        assert "partial_sum" in contributions and re.search(r"explode\(sequence\(0, \(n_parts", to_hub_parts)
+        assert_rows(graph.named(adjacency.store(twice).df), brute_force.ranks(set(links), 2).items())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_settled_ranks_are_within_the_tolerance(spark):
     links = web(6) + [(f"fan{number}", "sink0") for number in range(200)] + ring("sink", 7)
     rows = settled_ranks(links_frame(spark, links)).collect()
