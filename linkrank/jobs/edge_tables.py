@@ -34,7 +34,7 @@ class LoadedDump:
 
 
 def _loaded_edges(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/edges", "src string, dst string, n_lines bigint", ["src", "dst"])
+    return KeyedTable(spark, f"{folder}/edges", "src string, dst string, n_lines bigint")
 
 
 def load_dump(spark: SparkSession, link_files: str, folder: str) -> LoadedDump:

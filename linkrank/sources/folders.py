@@ -1,11 +1,15 @@
 """Folder look-ups through the Hadoop file systems that the session is configured with."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a URI."""
@@ -36,7 +40,38 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def write_marked(df: DataFrame, folder: str) -> None:
     """Write a new Parquet folder that ``is_complete`` accepts only once all its files are in place."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    df.write.options(**_MARK_SUCCESS).parquet(folder)
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through the catalog. The entry is external, so dropping it leaves the files alone."""
+    name = f"linkrank_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def write_bucketed(df: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
+    """Like ``write_marked``, with one file for each hash bucket of ``key``, sorted by it."""
+    writer = df.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key).options(**_MARK_SUCCESS)
+    with _passing_table_name(df.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", path=_qualified(df.sparkSession, folder))
+
+
+def read_bucketed(spark: SparkSession, folder: str, schema: str, key: Sequence[str], buckets: int) -> DataFrame:
+    """Open what ``write_bucketed`` wrote, so that joins on ``key`` do not shuffle it."""
+    layout = f"USING parquet CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS"
+    location = _qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION '{location}'")
+        return spark.table(name)
 
 
 def write_and_open(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

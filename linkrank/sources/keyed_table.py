@@ -5,6 +5,7 @@ stops halfway leaves the previous contents readable. Nothing is renamed or delet
 writer at a time.
 
 A folder is a ``full`` copy, one ``update``, or all updates since the last full copy ``folded`` into one.
+A full copy is bucketed by key. Reads bring the merged updates to its buckets, so it is never shuffled.
 """
 
 import re
@@ -16,8 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.plans.tuning import aggregate_by_names, join_on_names
-from linkrank.sources.folders import child_names, is_complete, size_in_bytes, write_marked
+from linkrank.plans.tuning import with_sort_hash
+from linkrank.session import shuffle_width
+from linkrank.sources.folders import (
+    child_names,
+    is_complete,
+    read_bucketed,
+    size_in_bytes,
+    write_bucketed,
+    write_marked,
+)
 
 # After this many updates they are merged, so that reads do not slow down.
 COMPACT_AFTER = 16
@@ -25,12 +34,12 @@ COMPACT_AFTER = 16
 # The full copy is rewritten only once the updates have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|folded|update)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|folded|update)-[0-9a-f]+(_(?P<buckets>\d+)buckets)?")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``. Of rows with the same key the greatest by ``newest`` wins, then the last written."""
+    """One row per ``key``, which holds no nulls. Of rivals the greatest by ``newest`` wins, then the last written."""
 
     spark: SparkSession
     path: str
@@ -44,7 +53,7 @@ class KeyedTable:
         return int(live[0]["version"]) if live else None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, whose columns are part of the key, only those it names."""
+        """The current rows; with ``matching``, a table of keys, only those it names."""
         return self._merged(self._live_folders(), matching)
 
     def replace(self, rows: DataFrame) -> None:
@@ -55,7 +64,7 @@ class KeyedTable:
         """Merge ``rows``, one per key, into the table, writing only them."""
         if not self.key:
             raise ValueError(f"{self.path} has no key and can only be replaced")
-        self._write(rows, "update")
+        self._write(rows, "full" if self.version() is None else "update")
         if len(live := self._live_folders()) > COMPACT_AFTER:
             self._compact(live)
 
@@ -65,18 +74,35 @@ class KeyedTable:
         names = filter(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
         return [f"{self.path}/{name}" for name in names if live and name < live[0] and name not in live]
 
+    @property
+    def _hashed_key(self) -> list[str]:
+        return ["sort_hash", *self.key]
+
+    def _open(self, folders: Sequence[re.Match], matching: DataFrame | None) -> DataFrame:
+        schema, paths = f"{self.schema}, _version bigint", [f"{self.path}/{folder.string}" for folder in folders]
+        if len(folders) == 1 and (buckets := folders[0]["buckets"]):
+            rows = read_bucketed(self.spark, paths[0], f"{schema}, sort_hash bigint", self._hashed_key, int(buckets))
+        else:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            rows = with_sort_hash(rows, self.key) if self.key else rows
+        if matching is None:
+            return rows
+        return rows.join(with_sort_hash(matching, self.key), self._hashed_key, "left_semi")
+
     def _merged(self, folders: Sequence[re.Match], matching: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        rows = reader.parquet(*(f"{self.path}/{folder.string}" for folder in folders))
-        columns = rows.columns[:-1]
-        if matching is not None:
-            rows = join_on_names(rows, matching, matching.columns, "left_semi")
-        if len(folders) > 1:
-            values = F.struct(*(name for name in columns if name not in self.key))
-            winner = F.max_by(values, F.struct(*self.newest, "_version")).alias("_row")
-            # A folder holds each key once, so combining before the shuffle would only cost a second sort.
-            rows = aggregate_by_names(rows.repartition(*self.key), self.key, winner).select(*self.key, "_row.*")
-        return rows.select(*columns)
+        columns = StructType.fromDDL(self.schema).names
+        base = self._open(folders[-1:], matching)
+        if len(folders) <= 1:
+            return base.select(*columns)
+        # Structs compare field by field, so the greatest of them is the winning row.
+        others = [name for name in columns if name not in (*self.key, *self.newest)]
+        ranked = F.struct(*self.newest, "_version", *others)
+        buckets = int(folders[-1]["buckets"] or shuffle_width(self.spark))
+        updates = self._open(folders[:-1], matching).repartition(buckets, *self._hashed_key)
+        latest = updates.groupBy(*self._hashed_key).agg(F.max(ranked).alias("_new"))
+        both = base.select(*self._hashed_key, ranked.alias("_old")).join(latest, self._hashed_key, "full")
+        winners = both.select(*self.key, F.greatest("_old", "_new").alias("_row"))
+        return winners.select(*self.key, "_row.*").select(*columns)
 
     def _compact(self, live: Sequence[re.Match]) -> None:
         *updates, oldest = (size_in_bytes(self.spark, f"{self.path}/{folder.string}") for folder in live)
@@ -90,7 +116,12 @@ class KeyedTable:
         version = 0 if current is None else current + 1
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        write_marked(typed.withColumn("_version", F.lit(version).cast("bigint")), folder)
+        versioned = typed.withColumn("_version", F.lit(version).cast("bigint"))
+        if kind == "full" and self.key:
+            buckets = shuffle_width(self.spark)
+            write_bucketed(with_sort_hash(versioned, self.key), f"{folder}_{buckets}buckets", self._hashed_key, buckets)
+        else:
+            write_marked(versioned, folder)
 
     def _live_folders(self) -> list[re.Match]:
         """The finished writes that make up the table, newest first."""

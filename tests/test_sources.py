@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from linkrank.session import session_settings
 from linkrank.sources import keyed_table
 from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.link_files import parse_lines
 from linkrank.sources.rank_files import read_ranks, write_csv, write_tuples
 from linkrank.sources.run_store import RunLocation
 from tests.odd_tables import AWKWARD_NAMES
-from tests.support import assert_rows, failing_after_some_rows, frame
+from tests.support import assert_rows, beneath, failing_after_some_rows, frame, physical_plan
 
 # Made up to break quoting and trimming.
 HOSTILE_NAMES = ['"', '""', "'", "'a'", '"a"', "\\", 'a,\\', '\\"', "\\\\,", "#x", "\x01a\x02", "a, 1.0)", ",", "(a"]
@@ -78,6 +79,17 @@ def test_small_updates_are_folded_without_rewriting_a_large_table(spark, table,
     assert len(list(Path(table.path).glob("*-full-*"))) == 1
 
 
+def test_the_full_copy_is_not_shuffled_after_an_update(spark, as_if_large, table):
+    table.replace(spark.range(1000).selectExpr("id", "1 AS age", "'old' AS text"))
+    table.upsert(frame(spark, table.schema, [(1, 2, "new")]))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        for rows in (table.read(), table.read(matching=spark.range(2))):
+            shuffled = beneath(rows, "Exchange")
+            assert "Bucketed: true" in physical_plan(rows) and not any("Bucketed" in inputs for inputs in shuffled)
+            assert_rows(rows.where("id < 2"), [(0, 1, "old"), (1, 2, "new")])
+    assert not spark.catalog.listTables()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, table.schema, [(1, 1, "a")]))
     with pytest.raises(Exception, match="broken"):
