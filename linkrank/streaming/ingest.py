@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.plans.skew import thin_copies
+from linkrank.plans.scratch import scratch_scope, store
+from linkrank.plans.tuning import join_on_names
+from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.link_files import extract_links, rejected_lines
-from linkrank.streaming.runtime import append_to, watch
+from linkrank.streaming.runtime import append_to, apply_batches, watch
 
 
 def read_arriving_lines(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -15,19 +17,29 @@ def read_arriving_lines(spark: SparkSession, inbox: str, max_files: int | None =
     return watch(spark, max_files).text(inbox).withColumnRenamed("value", "line_text")
 
 
+def _edges(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/edges", "src string, dst string", ["src", "dst"])
+
+
 def start_ingest(lines: DataFrame, folder: str, every: timedelta | None = None) -> list[StreamingQuery]:
     """Append each link to the edge table in the batch that first shows it; ``folder/quarantine`` gets bad lines.
 
-    The state remembers every link, without a watermark, since a repeat may come at any distance. A batch
-    therefore costs in proportion to its own size, and never reads the table.
+    The table itself tells which links are known, so the job keeps no state, and a batch that is repeated after
+    a failure finds nothing new. The table is scanned for that but not shuffled.
     """
-    new_links = thin_copies(extract_links(lines).select("src", "dst")).dropDuplicates()
+
+    def append_new(batch: DataFrame) -> None:
+        edges = _edges(batch.sparkSession, folder)
+        with scratch_scope():
+            links = store(batch.distinct()).df
+            edges.upsert(join_on_names(links, edges.read(matching=links), edges.key, "left_anti"))
+
     return [
-        append_to(new_links, folder, "edges", every),
+        apply_batches(extract_links(lines).select("src", "dst"), append_new, folder, "edges", every),
         append_to(rejected_lines(lines), folder, "quarantine", every),
     ]
 
 
 def read_ingested_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct links (``src``, ``dst``) of all files taken in so far."""
-    return spark.read.schema("src string, dst string").parquet(f"{folder}/edges")
+    return _edges(spark, folder).read()
