@@ -11,21 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 from linkrank.cli.arguments import add_command
 from linkrank.jobs.edge_tables import open_links
 from linkrank.streaming import activity, ingest, live_graph, run_times
-from linkrank.streaming.feed import close_feed, read_changes
+from linkrank.streaming.feed import close_feed, read_changes, read_changes_in_any_order
 from linkrank.streaming.runtime import await_all
 
 
 class _Job(NamedTuple):
     purpose: str
     start: Callable[..., list[StreamingQuery]]
-    read: Callable[[SparkSession, str, int | None], DataFrame] = read_changes
+    # Event-time jobs have no such reader: a limit on their batches would let the watermark pass unread files.
+    read_bounded: Callable[[SparkSession, str, int | None], DataFrame] | None = None
     starts_from_links: bool = False
 
 
 _JOBS = {
     "ingest": _Job("add the new links of arriving link files", ingest.start_ingest, ingest.read_arriving_lines),
-    "in_degrees": _Job("keep in-degrees current", live_graph.start_in_degrees, starts_from_links=True),
-    "ranks": _Job("publish fresh ranks after each batch", live_graph.start_rank_refresh, starts_from_links=True),
+    "in_degrees": _Job(
+        "keep in-degrees current", live_graph.start_in_degrees, read_changes_in_any_order, starts_from_links=True
+    ),
+    "ranks": _Job(
+        "publish fresh ranks after each batch",
+        live_graph.start_rank_refresh,
+        read_changes_in_any_order,
+        starts_from_links=True,
+    ),
     "site_hours": _Job("count added and removed links per site and hour", activity.start_site_hours),
     "bursts": _Job("alert when many pages start linking to one target", activity.start_burst_alerts),
     "sessions": _Job("group each page's changes into editing sessions", activity.start_sessions),
@@ -36,7 +44,10 @@ _JOBS = {
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     job = _JOBS[args.job]
-    inputs = [job.read(spark, args.feed, args.max_files)]
+    if job.read_bounded:
+        inputs = [job.read_bounded(spark, args.feed, args.max_files)]
+    else:
+        inputs = [read_changes(spark, args.feed)]
     if job.starts_from_links:
         inputs.append(open_links(spark, args.links))
     await_all(job.start(*inputs, args.folder, None if args.every is None else timedelta(seconds=args.every)))
@@ -54,7 +65,8 @@ def add_commands(commands) -> None:
         paths = ["feed", "links", "folder"] if job.starts_from_links else ["feed", "folder"]
         command = add_command(jobs, name, job.purpose, _stream, *paths)
         command.add_argument("--every", type=float, help="seconds between batches; without it, catch up and end")
-        command.add_argument("--max-files", type=int, help="the most files to take in one batch")
+        if job.read_bounded:
+            command.add_argument("--max-files", type=int, help="the most files to take in one batch")
 
     purpose = "end a change feed for good, so that jobs emit their open windows and sessions"
     add_command(commands, "close_feed", purpose, _close_feed, "feed")

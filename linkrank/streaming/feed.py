@@ -21,8 +21,13 @@ _END_OF_FEED = "end-of-feed"
 _END_OF_TIME_MICROS = 2**62
 
 
-def read_changes(spark: SparkSession, feed: str, max_files: int | None = None) -> DataFrame:
-    """The changes in a feed folder, in batches of at most ``max_files`` files if that is given."""
+def read_changes(spark: SparkSession, feed: str) -> DataFrame:
+    """The changes in a feed folder. A batch takes every file that has arrived, so no watermark passes unread ones."""
+    return spark.readStream.schema(SCHEMAS["link_changes"]).parquet(feed)
+
+
+def read_changes_in_any_order(spark: SparkSession, feed: str, max_files: int | None = None) -> DataFrame:
+    """The changes in a feed folder in batches of bounded size, for jobs without a watermark."""
     return watch(spark, max_files).schema(SCHEMAS["link_changes"]).parquet(feed)
 
 

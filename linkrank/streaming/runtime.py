@@ -30,8 +30,16 @@ _DEFAULTS = {
 _POLL_SECONDS = 1
 
 
+class DroppedRowsError(RuntimeError):
+    """A query passed over rows because they arrived behind its watermark."""
+
+
 def watch(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader of arriving files whose batches are bounded, by size or by ``max_files``."""
+    """A reader of arriving files whose batches are bounded, by size or by ``max_files``.
+
+    Spark cuts a backlog by the files' modification times, which say nothing about the rows inside. So this is
+    only for jobs whose result does not depend on the order of arrival, never for those with a watermark.
+    """
     if max_files is None:
         return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return spark.readStream.option("maxFilesPerTrigger", max_files)
@@ -68,12 +76,23 @@ def apply_batches(
     return _start(rows, writer, f"{folder}/progress/{name}", every, on_watermark=False)
 
 
+def _check_nothing_dropped(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise DroppedRowsError(
+                f"batch {batch.batchId} passed over {dropped} rows that arrived out of order, so the output is"
+                " incomplete; run the job again into a new folder"
+            )
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries of a job have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries of a job have ended. If one fails or loses rows, stop them all and raise an error."""
     try:
         waiting = list(queries)
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+            for query in queries:
+                _check_nothing_dropped(query)
     finally:
         for query in queries:
             query.stop()

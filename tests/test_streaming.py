@@ -1,18 +1,21 @@
 """Each job is started anew after every delivery, so each test also covers restarts."""
 
+import os
+import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkrank.jobs.edge_tables import LiveEdges
 from linkrank.sources import keyed_table
 from linkrank.sources.tables import SCHEMAS
-from linkrank.streaming import activity, ingest, live_graph, run_times
+from linkrank.streaming import activity, ingest, live_graph, run_times, runtime
 from linkrank.streaming.feed import close_feed, read_changes
-from linkrank.streaming.runtime import await_all
+from linkrank.streaming.runtime import DroppedRowsError, await_all
 from tests import brute_force
 from tests.odd_tables import at
-from tests.support import assert_rows, frame, links_frame
+from tests.support import arrow_table, assert_rows, frame, links_frame
 
 PAGE = "<http://a.example/1>"
 
@@ -92,6 +95,35 @@ def test_reverts_match_across_batches_in_either_order(spark, deliver, out):
     assert_rows(activity.read_reverts(spark, out), expected)
 
 
+@pytest.mark.parametrize("job", ["site_hours", "burst_alerts", "sessions", "reverts"])
+def test_a_backlog_whose_files_are_dated_backwards_loses_nothing(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runtime, "MAX_BYTES_PER_BATCH", 1)
+    weeks = [
+        [change(100 * week + n, f"{PAGE}{n % 10}", "t", "add" if n < 10 else "remove", 10_080 * week + n) for n in range(12)]
+        for week in range(4)
+    ]
+
+    def result(name, files):
+        feed, folder = tmp_path / name, str(tmp_path / f"{name}-out")
+        feed.mkdir()
+        for number, rows in enumerate(files):
+            pq.write_table(arrow_table(SCHEMAS["link_changes"], rows), path := feed / f"{number}.parquet")
+            os.utime(path, 2 * (path.stat().st_mtime - 60 * (number + 1),))
+        close_feed(spark, str(feed))
+        await_all(getattr(activity, f"start_{job}")(read_changes(spark, str(feed)), folder))
+        return getattr(activity, f"read_{job}")(spark, folder)
+
+    at_once = result("whole", [sum(weeks, [])]).collect()
+    assert len(at_once) == 4 * {"site_hours": 1, "burst_alerts": 4, "sessions": 10, "reverts": 2}[job]
+    assert_rows(result("backlog", weeks), at_once)
+
+
+def test_a_delivery_far_behind_the_feed_fails_loudly(deliver):
+    deliver(activity.start_sessions, [change(1, "a", "x", "add", 10_000)])
+    with pytest.raises(DroppedRowsError, match="1 rows"):
+        deliver(activity.start_sessions, [change(2, "a", "x", "add", 0)])
+
+
 def test_in_degrees_survive_a_stop_between_their_two_writes(spark, deliver, out, monkeypatch):
     links = links_frame(spark, [("a", "t"), ("a", "t"), ("b", "t"), ("a", "quiet"), (None, "t")])
 
@@ -139,10 +171,11 @@ def test_ingest_writes_each_link_only_the_first_time(spark, tmp_path, out):
     for delivery in ({"1.nt": "a p b .\na q b .\ncut\n", "2.nt": "c p c\na p b\n"}, {"3.nt": "a p b\ncut\nb p a\n"}):
         for name, text in delivery.items():
             (inbox / name).write_text(text)
-        await_all(ingest.start_ingest(ingest.read_arriving_lines(spark, str(inbox), max_files=1), out))
+        await_all(queries := ingest.start_ingest(ingest.read_arriving_lines(spark, str(inbox), max_files=1), out))
+    assert not any(re.search("Arrow|Python|State|Dedup", query._jsq.explainInternal(False)) for query in queries)
     links = [("a", "b"), ("c", "c"), ("b", "a")]
     assert_rows(ingest.read_ingested_edges(spark, out), links)
-    assert_rows(spark.read.parquet(f"{out}/edges/*.parquet"), links)
+    assert_rows(spark.read.parquet(f"{out}/edges/*").select("src", "dst"), links)
     assert_rows(spark.read.parquet(f"{out}/quarantine"), [("cut",), ("cut",)])
 
 
