@@ -60,6 +60,7 @@ def _check_suggestions(spark, folder):
         baseline |= {(src, dst) for dst in permitted[:10]}
     hits = sum(dst in suggested[src] for src, dst in future)
     assert (result.n_future, result.n_hits, result.n_baseline_hits) == (len(future), hits, len(future & baseline))
+    assert result.n_learnt == len(past)
     return result
 
 
