@@ -8,71 +8,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import Adjacency, partitions_for
-from linkrank.operators.components import name_groups
+from linkrank.operators.components import connected_labels, name_groups
 from linkrank.operators.graph import Graph, attach, both_ways
-from linkrank.plans.scratch import Stored, store
+from linkrank.plans.scratch import Stored, scratch_scope, store
 from linkrank.plans.skew import HotKeys, salted_join
 
-SWEEPS_PER_LEVEL = 4
-
-# A further level is built only if the last one left at most this share of its nodes.
-WORTHWHILE_SHRINKAGE = 0.7
+# Modularity lies between -1/2 and 1.
+MIN_GAIN = 0.005
 
 
 def _sweep(adjacency: Adjacency, members: Stored, total_volume: int, turn: int) -> Stored:
     """Move half of the nodes to the neighbouring group that adds most modularity.
 
     If all nodes moved together, neighbours would swap groups for ever. Two turns in a row cover all nodes.
+    The statistics are the ``modularity`` before the moves, and the ``prospect``: what each node's best move
+    would add to it, summed over all nodes.
     """
-    group_volumes = members.df.groupBy("label").agg(F.sum("volume").alias("group_volume"))
-    hot_groups = HotKeys.of(members, ["label"])
-    sent = adjacency.send_and_keep(salted_join(members.df, group_volumes, ["label"], hot=hot_groups))
-    options = (
-        sent.where(f"own OR pmod(xxhash64(node, {turn // 2}), 2) = {turn % 2}")
-        .groupBy("node", "label")
-        .agg(
-            F.expr("bool_or(own) AS stays"),
-            F.expr("sum(if(own, 0, weight)) AS ties"),
-            F.expr("max(if(own, volume, dst_volume)) AS volume"),
-            F.expr("min(group_volume - if(own, volume, 0)) AS others_volume"),
-        )
+    grouped = members.df.select("node", "volume", "label")
+    group_volumes = grouped.groupBy("label").agg(F.sum("volume").alias("group_volume"))
+    sent = adjacency.send_and_keep(salted_join(grouped, group_volumes, ["label"], hot=HotKeys.of(members, ["label"])))
+    options = sent.groupBy("node", "label").agg(
+        F.expr("bool_or(own) AS stays"),
+        F.expr("sum(if(own, 0, weight)) AS ties"),
+        F.expr("max(if(own, volume, dst_volume)) AS volume"),
+        F.expr("min(group_volume - if(own, volume, 0)) AS others_volume"),
+    )
+    gain = F.expr(f"ties - volume / {total_volume} * others_volume")
+    choices = options.groupBy("node").agg(
+        F.max("volume").alias("volume"),
+        F.max(F.struct(gain.alias("gain"), "stays", "label")).alias("best"),
+        F.max(F.when(F.col("stays"), F.struct(gain.alias("gain"), "others_volume", "label"))).alias("now"),
+        F.expr("sum(if(stays, 0, ties)) AS outward"),
+    )
+    moved = choices.selectExpr(
+        "node",
+        "volume",
+        f"if(pmod(xxhash64(node, {turn // 2}), 2) = {turn % 2}, best.label, now.label) AS label",
+        f"volume - outward - volume / {total_volume} * (volume + now.others_volume) AS modularity",
+        "best.gain - now.gain AS prospect",
     )
-    gain = F.col("ties") - F.col("volume") / total_volume * F.col("others_volume")
-    best = F.max(F.struct(gain, "stays", "label"))
-    return adjacency.store(options.groupBy("node").agg(F.max("volume").alias("volume"), best.label.alias("label")))
+    return adjacency.store(moved, **{name: F.sum(name) / total_volume for name in ("modularity", "prospect")})
 
 
-def find_communities(links: DataFrame) -> DataFrame:
-    """Each page's ``community``, named after its least member, and ``community_size``."""
-    graph = Graph(links.select("src", "dst"))
-    pairs, n_pairs = graph.neighbour_pairs.df.withColumn("weight", F.expr("1L")), graph.neighbour_pairs.rows
-    total_volume = 2 * n_pairs
-    volumes = both_ways(pairs).selectExpr("src AS label", "weight AS volume")
+def _settle(adjacency: Adjacency, alone: Stored, total_volume: int, min_gain: float) -> tuple[Stored, float]:
+    """Sweep until less than ``min_gain`` is in prospect or came of the last two sweeps. Also gives the whole gain."""
+    members, history = alone, []
+    while True:
+        previous, members = members, _sweep(adjacency, members, total_volume, len(history))
+        # The first table stays: lists lost with an executor are rebuilt from it.
+        if previous is not alone:
+            previous.discard()
+        history.append(members.stats["modularity"])
+        stalled = len(history) > 2 and len(history) % 2 == 1 and history[-1] - history[-3] < min_gain
+        if stalled or members.stats["prospect"] < min_gain:
+            return members, history[-1] - history[0]
+
+
+def _levels(graph: Graph, min_gain: float) -> list[Stored]:
+    """For each level, the ``label`` of the group that a ``node`` joins. The labels are the next level's nodes."""
+    pairs, total_volume = graph.neighbour_pairs, 2 * graph.neighbour_pairs.rows
+    weighted = pairs.df.withColumn("weight", F.expr("1L"))
+    volumes = both_ways(weighted).selectExpr("src AS label", "weight AS volume")
     levels: list[Stored] = []
-    while n_pairs:
-        groups = volumes.groupBy("label").agg(F.sum("volume").alias("volume"))
-        members = store(groups.withColumn("node", F.col("label")))
-        if levels and members.rows > WORTHWHILE_SHRINKAGE * levels[-1].rows:
-            break
-        hubs = HotKeys.measure(both_ways(pairs), ["src"], members.rows)
-        edges = attach(both_ways(pairs), members.df.select("node", "volume"), hubs, ends=["dst"])
-        with Adjacency(edges, hubs, partitions_for(graph.spark, 2 * n_pairs)) as adjacency:
-            for sweep in range(SWEEPS_PER_LEVEL):
-                previous, members = members, _sweep(adjacency, members, total_volume, sweep)
-                # The first table stays: lists lost with an executor are rebuilt from it.
-                if sweep:
-                    previous.discard()
-        levels.append(members)
-        merged = store(
-            attach(pairs, members.df.select("node", "label"), hubs)
-            .where("src_label != dst_label")
-            .groupBy(F.least("src_label", "dst_label").alias("src"), F.greatest("src_label", "dst_label").alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-        pairs, n_pairs, volumes = merged.df, merged.rows, members.df
+    while pairs.rows:
+        with scratch_scope() as keep:
+            groups = volumes.groupBy("label").agg(F.sum("volume").alias("volume"))
+            alone = store(groups.withColumn("node", F.col("label")))
+            hubs = HotKeys.measure(both_ways(weighted), ["src"], alone.rows)
+            edges = attach(both_ways(weighted), alone.df.select("node", "volume"), hubs, ends=["dst"])
+            with Adjacency(edges, hubs, partitions_for(graph.spark, 2 * pairs.rows)) as adjacency:
+                members, gain = _settle(adjacency, alone, total_volume, min_gain)
+            levels.append(keep(members.df.select("node", "volume", "label")))
+            if gain < min_gain:
+                break
+            between = attach(weighted, members.df.select("node", "label"), hubs).where("src_label != dst_label")
+            ends = F.least("src_label", "dst_label").alias("src"), F.greatest("src_label", "dst_label").alias("dst")
+            previous, pairs = pairs, keep(between.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        if previous is not graph.neighbour_pairs:
+            previous.discard()
+        weighted, volumes = pairs.df, levels[-1].df
+    return levels
+
+
+def find_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Each page's ``community``, named after its least member, and ``community_size``.
+
+    Sweeps and levels go on for as long as they raise the measured modularity by ``min_gain``. A group that is
+    not connected through its own members is then split, which can only raise it further.
+    """
+    if min_gain <= 0:
+        raise ValueError(f"the least gain must be positive, got {min_gain}")
+    graph = Graph(links.select("src", "dst"))
     labels = graph.nodes.selectExpr("node", "node AS label").limit(0)
-    for level in reversed(levels):
+    for level in reversed(_levels(graph, min_gain)):
         hot_groups = HotKeys.of(level, ["label"])
         joined = salted_join(level.df, labels.toDF("label", "top"), ["label"], "left", hot_groups)
         labels = joined.selectExpr("node", "coalesce(top, label) AS label")
-    return name_groups(graph, labels, "community")
+    labelled = attach(graph.neighbour_pairs.df, store(labels).df, graph.hot_ends)
+    inner = store(labelled.where("src_label = dst_label").select("src", "dst"))
+    connected = connected_labels(inner)
+    inner.discard()
+    return name_groups(graph, connected, "community")

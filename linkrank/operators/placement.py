@@ -13,7 +13,7 @@ from linkrank.functions.text import site_of
 from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.graph import Graph, attach
 from linkrank.plans.ordering import SlicedOrder
-from linkrank.plans.scratch import Stored, store
+from linkrank.plans.scratch import Stored, scratch_scope, store
 
 
 def _cut_by_site(graph: Graph, workers: int, total_load: int) -> Stored:
@@ -27,37 +27,56 @@ def _cut_by_site(graph: Graph, workers: int, total_load: int) -> Stored:
     return store(lined_up.selectExpr("node", "load", f"{worker} AS worker"))
 
 
-def _improve(adjacency: Adjacency, placed: DataFrame, capacity: float, turn: int) -> Stored:
-    """Let half of the pages move, so that neighbours seldom swap places. Two turns in a row cover all."""
+def _wishes(adjacency: Adjacency, placed: DataFrame) -> Stored:
+    """The worker that each page is most tied to, and what going there alone would change in the number of cut edges.
+
+    The statistics are the ``n_cut`` edges as they are, and the ``prospect`` of all those changes together.
+    """
     ties = (
         adjacency.send_and_keep(placed)
-        .where(f"pmod(xxhash64(node, {turn // 2}), 2) = {turn % 2}")
         .groupBy("node", "worker")
         .agg(F.expr("sum(if(own, 0, weight)) AS ties"), F.expr("max(if(own, load, NULL)) AS load"))
     )
-    wishes = adjacency.store(
-        ties.groupBy("node")
-        .agg(
-            F.expr("max(struct(ties, worker)).worker AS wanted"),
-            F.expr("max(if(load IS NULL, 0, ties)) - max(ties) AS cut_change"),
-            F.max("load").alias("load"),
-        )
-        .where("cut_change < 0")
+    wishes = ties.groupBy("node").agg(
+        F.expr("max(struct(ties, worker)).worker AS wanted"),
+        F.expr("max(if(load IS NULL, 0, ties)) - max(ties) AS cut_change"),
+        F.expr("sum(if(load IS NULL, ties, 0)) AS cut_ends"),
+        F.max("load").alias("load"),
     )
+    return adjacency.store(wishes, n_cut=F.expr("sum(cut_ends) div 2"), prospect=F.expr("-coalesce(sum(cut_change), 0)"))
+
+
+def _grant(wishes: DataFrame, placed: DataFrame, capacity: float, turn: int) -> DataFrame:
+    """Let half of the pages move, so that neighbours seldom swap places. Two turns in a row cover all."""
+    movers = wishes.where(f"cut_change < 0 AND pmod(xxhash64(node, {turn // 2}), 2) = {turn % 2}")
     queue = SlicedOrder(["wanted"], ["per_load", "node"])
-    queued = queue.slice(wishes.df.withColumn("per_load", F.expr("cut_change / load")))
+    queued = queue.slice(movers.withColumn("per_load", F.expr("cut_change / load")))
     # One row per worker.
-    rooms = F.broadcast(placed.groupBy(F.col("worker").alias("wanted")).agg((capacity - F.sum("load")).alias("room")))
-    moves = queue.with_running_sum(queued, F.col("load"), "upto").join(rooms, "wanted").where("upto <= room")
-    moved = placed.join(moves.select("node", "wanted"), "node", "left")
-    return store(moved.selectExpr("node", "load", "coalesce(wanted, worker) AS worker"))
+    rooms = store(placed.groupBy(F.col("worker").alias("wanted")).agg((capacity - F.sum("load")).alias("room"))).df
+    moves = queue.with_running_sum(queued, F.col("load"), "upto").join(F.broadcast(rooms), "wanted")
+    moved = placed.join(moves.where("upto <= room").select("node", "wanted"), "node", "left")
+    return moved.selectExpr("node", "load", "coalesce(wanted, worker) AS worker")
+
+
+def _improve(adjacency: Adjacency, placed: Stored, capacity: float, min_saving: float) -> Stored:
+    """Take turns until no more than ``min_saving`` cut edges are in prospect or were saved by the last two."""
+    history = []
+    while True:
+        with scratch_scope() as keep:
+            wishes, turn = _wishes(adjacency, placed.df), len(history)
+            history.append(wishes.stats["n_cut"])
+            stalled = turn > 0 and turn % 2 == 0 and history[-3] - history[-1] <= min_saving
+            if stalled or wishes.stats["prospect"] <= min_saving:
+                return placed
+            previous, placed = placed, keep(_grant(wishes.df, placed.df, capacity, turn))
+        previous.discard()
 
 
-def place_pages(links: DataFrame, workers: int = 4, slack: float = 0.05, turns: int = 4) -> DataFrame:
+def place_pages(links: DataFrame, workers: int = 4, slack: float = 0.05, min_gain: float = 0.002) -> DataFrame:
     """Each page's ``worker``, from 0, with its ``out_degree`` and the ``n_cut_edges`` among its out-links.
 
     No move takes a worker above ``1 + slack`` times the mean load. The first cut can exceed the mean by
-    the load of a single page.
+    the load of a single page. Pages move for as long as that saves more than ``min_gain`` of all edges from the cut.
     """
     if workers < 1:
         raise ValueError(f"at least one worker is needed, got {workers}")
@@ -71,9 +90,7 @@ def place_pages(links: DataFrame, workers: int = 4, slack: float = 0.05, turns:
         .agg(F.count("*").alias("weight"))
     )
     with graph.neighbours(pairs) as adjacency:
-        for turn in range(turns):
-            previous, placed = placed, _improve(adjacency, placed.df, (1 + slack) * total_load / workers, turn)
-            previous.discard()
+        placed = _improve(adjacency, placed, (1 + slack) * total_load / workers, max(min_gain, 0) * edges.rows)
     cuts = (
         attach(edges.df, placed.df.select("node", "worker"), graph.hot_ends)
         .groupBy(F.col("src").alias("node"))

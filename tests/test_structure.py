@@ -7,7 +7,7 @@ import pytest
 
 from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.cohesion import core_decomposition
-from linkrank.operators.communities import find_communities
+from linkrank.operators.communities import MIN_GAIN, find_communities
 from linkrank.operators.components import strongly_connected, weakly_connected
 from linkrank.operators.paths import entry_distances
 from linkrank.operators.placement import place_pages
@@ -110,11 +110,28 @@ def test_communities_recover_planted_groups(spark, as_if_large):
     assert_rows(find_communities(links_frame(spark, links + INCOMPLETE)), expected + [("z", "z", 1)])
 
 
-def test_communities_of_the_sample_are_modular(spark, sample):
+def test_communities_of_the_sample_are_modular_and_connected_within(spark, sample):
     community = {row.node: row.community for row in structure.link_communities(spark, data_dir("sf0.001")).collect()}
-    component = {node: least for node, least, _ in sample.weak_components()}
+    inner = PlainGraph(edge for edge in sample.edges if community[edge[0]] == community[edge[1]])
+    connected = {node: least for node, least, _ in inner.weak_components()}
     assert sample.modularity(community) > 0.45
-    assert all(component[node] == component[least] and least <= node for node, least in community.items())
+    assert all(connected.get(node, node) == least for node, least in community.items())
+
+
+def test_communities_grow_for_as_long_as_modularity_does(spark):
+    links = ring("page", 300)
+
+    def modularity(min_gain):
+        rows = find_communities(links_frame(spark, links), min_gain).collect()
+        return PlainGraph(links).modularity({row.node: row.community for row in rows})
+
+    assert modularity(min_gain=5) < 0.5 < 0.85 < modularity(MIN_GAIN)
+
+
+def test_placement_goes_on_for_as_long_as_the_cut_shrinks(spark):
+    links = links_frame(spark, [link for group in range(12) for link in clique(f"g{group}-", 7)])
+    n_cut = [sum(row.n_cut_edges for row in place_pages(links, 2, 1, gain).collect()) for gain in (1, 0)]
+    assert n_cut[0] > 100 and n_cut[1] == 0
 
 
 def test_placement_is_balanced_and_cuts_few_links(spark, sample):
