@@ -3,7 +3,8 @@
 The method is that of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008).
 Order the items of every set from rare to common. Two sets that must share n items cannot have their first
 shared item among the last n - 1 of either, so sets meet only on their rare items, and popular pages, which
-nearly every set holds, pair up nothing. Candidates are then compared on their whole sets.
+nearly every set holds, pair up nothing. Candidates are then compared on their whole sets. Pages with equal
+sets, as in a link farm, take part through one representative and are spelt out only in the result.
 """
 
 from fractions import Fraction
@@ -71,6 +72,29 @@ def _count_shared(candidates: Stored, members: DataFrame, big_sets: HotKeys) ->
     return pairs.groupBy(*candidates.df.columns).agg(shared.alias("n_shared"))
 
 
+def _equal_sets(members: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """The classes of owners with equal sets (``class``, ``size``, ``n_pages``), and each ``page`` with its ``class``.
+
+    A class is named after its least owner. Sets are told apart by their size and 128 bits of hash.
+    """
+    content = ["size", "hash_0", "hash_1"]
+    hashes = (F.expr(f"bit_xor(xxhash64({seed}, item)) AS hash_{seed}") for seed in (0, 1))
+    owners = store(members.groupBy("owner").agg(F.count("*").alias("size"), *hashes).where(F.col("size") >= min_size))
+    classes = store(owners.df.groupBy(*content).agg(F.min("owner").alias("class"), F.count("*").alias("n_pages"))).df
+    pages = salted_join(owners.df, classes, content, hot=HotKeys.of(owners, content))
+    return classes.select("class", "size", "n_pages"), store(pages.selectExpr("class", "owner AS page")).df
+
+
+def _spell_out(pairs: DataFrame, classes: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add each page ``src`` of the class ``small`` with each page ``dst`` of the class ``large``."""
+    for side, end in (("small", "src"), ("large", "dst")):
+        pairs = store(pairs).df
+        rows_made = pairs.groupBy(side).count().join(classes.withColumnRenamed("class", side), side)
+        busy = HotKeys.from_counts(rows_made, [side], F.expr("count * n_pages"), n_rows=None, largest=None)
+        pairs = salted_join(pairs, pages.toDF(side, end), [side], hot=busy)
+    return pairs.where("small != large OR src < dst")
+
+
 def _similar_pages(
     graph: Graph, owner: str, threshold: Fraction, min_shared: int = 1, min_size: int = 1
 ) -> DataFrame:
@@ -81,19 +105,22 @@ def _similar_pages(
         item, frequency, big_sets, common_items = "dst", "in_rows", graph.hot_sources, graph.hot_targets
     else:
         item, frequency, big_sets, common_items = "src", "out_rows", graph.hot_targets, graph.hot_sources
-    members = graph.distinct_edges.df.selectExpr(f"{owner} AS owner", f"{item} AS item")
+    all_members = graph.distinct_edges.df.selectExpr(f"{owner} AS owner", f"{item} AS item")
+    classes, pages = _equal_sets(all_members, max(min_size, min_shared))
+    members = store(salted_join(all_members, classes.selectExpr("class AS owner"), ["owner"], hot=big_sets)).df
     frequencies = graph.nodes.selectExpr("node AS item", f"{frequency} AS frequency")
     ordered = order_within(["owner"], ["frequency", "item"], large_groups=bool(big_sets)).number(
         salted_join(members, frequencies, ["item"], hot=common_items), "position", total="size"
     )
-    candidates = _candidates(ordered.where(F.col("size") >= min_size), threshold, min_shared)
+    candidates = _candidates(ordered, threshold, min_shared)
     n_shared, n_either = F.col("n_shared"), F.expr("small_size + large_size - n_shared")
-    pairs = store(
+    between_classes = (
         _count_shared(candidates, members, big_sets)
         .where((n_shared >= min_shared) & (n_shared * threshold.denominator >= n_either * threshold.numerator))
-        .withColumn("similarity", n_shared / n_either)
-        .selectExpr("small AS src", "large AS dst", "n_shared", "similarity")
+        .select("small", "large", "n_shared", (n_shared / n_either).alias("similarity"))
     )
+    within_classes = classes.where("n_pages > 1").selectExpr("class", "class", "size", "1D")
+    pairs = store(_spell_out(between_classes.union(within_classes), classes, pages).drop("small", "large"))
     hot_pages = HotKeys.measure(both_ways(pairs.df), ["src"], pairs.rows)
     return attach(pairs.df, graph.nodes.select("node", "name"), hot_pages).selectExpr(
         "least(src_name, dst_name) AS page_a", "greatest(src_name, dst_name) AS page_b", "n_shared", "similarity"
