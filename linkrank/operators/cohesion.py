@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.adjacency import STEPS_PER_WRITE, Adjacency, Step, partitions_for
 from linkrank.operators.components import connected_labels
 from linkrank.operators.graph import Graph, attach, both_ways
-from linkrank.plans.scratch import store
+from linkrank.plans.scratch import scratch_scope, store
 from linkrank.plans.skew import HotKeys, salted_join
 
 # How many values of k one peeling tries side by side.
@@ -101,25 +101,28 @@ def core_decomposition(links: DataFrame) -> DataFrame:
     those known to lie deeper never leave, so only edges between nodes with equal bounds are kept.
     """
     graph = Graph(links.select("src", "dst"))
-    pairs = graph.neighbour_pairs
+    pairs, hubs, spent, n_open = graph.neighbour_pairs, graph.hot_ends, [], graph.n_nodes
     bounds = _neighbour_counts(graph).selectExpr("*", "n_neighbours AS support", "0L AS low", "1L AS stride")
-    while True:
-        partitions = partitions_for(graph.spark, 2 * pairs.rows)
-        with Adjacency(both_ways(pairs.df), graph.hot_ends, partitions) as adjacency:
-            peeled = _peel(adjacency, pairs.df, bounds.where("stride > 0"))
-        narrowed = bounds.join(peeled, "node", "left").selectExpr(
-            "node",
-            "n_neighbours",
-            "coalesce(slack + low + level * stride, support) AS support",
-            "low + coalesce(level * stride, 0) AS low",
-            f"if(level = {LEVELS}, stride * {LEVELS}, stride div {LEVELS}) AS stride",
-        )
-        table = store(narrowed, n_open=F.expr("count_if(stride > 0)"))
-        bounds = table.df
-        if not table.stats["n_open"]:
-            break
-        open_nodes = bounds.where("stride > 0").select("node", "low")
-        pairs = store(attach(pairs.df, open_nodes, graph.hot_ends).where("src_low = dst_low").select("src", "dst"))
+    while n_open:
+        with scratch_scope() as keep:
+            with Adjacency(both_ways(pairs.df), hubs, partitions_for(graph.spark, 2 * pairs.rows)) as adjacency:
+                peeled = _peel(adjacency, pairs.df, bounds.where("stride > 0"))
+            narrowed = bounds.join(peeled, "node", "left").selectExpr(
+                "node",
+                "n_neighbours",
+                "coalesce(slack + low + level * stride, support) AS support",
+                "low + coalesce(level * stride, 0) AS low",
+                f"if(level = {LEVELS}, stride * {LEVELS}, stride div {LEVELS}) AS stride",
+            )
+            table = keep(narrowed, n_open=F.expr("count_if(stride > 0)"))
+        bounds, needed = table.df, [table]
+        if table.stats["n_open"]:
+            open_nodes = bounds.where("stride > 0").select("node", "low")
+            pairs = store(attach(pairs.df, open_nodes, hubs).where("src_low = dst_low").select("src", "dst"))
+            needed.append(pairs)
+        for earlier in spent:
+            earlier.discard()
+        spent, n_open = needed, table.stats["n_open"]
     cores = bounds.selectExpr("node", "n_neighbours", "low AS core_number")
     return graph.named(cores, all_nodes=True).fillna(0, ["n_neighbours", "core_number"])
 

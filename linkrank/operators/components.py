@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.graph import Graph, attach, both_ways, unordered_pairs
 from linkrank.operators.paths import breadth_first, least_labels, spread_minimum
-from linkrank.plans.scratch import Stored, store
+from linkrank.plans.scratch import Stored, scratch_scope, store
 from linkrank.plans.skew import HotKeys, salted_join
 
 STEPS_PER_CONTRACTION = 5
@@ -48,9 +48,10 @@ def connected_labels(pairs: Stored) -> DataFrame:
         return labels
     between_labels = attach(pairs.df, labels, adjacency.hubs).selectExpr("src_label AS src", "dst_label AS dst")
     merged = store(unordered_pairs(between_labels))
-    if not merged.rows:
+    roots = connected_labels(merged).toDF("label", "root") if merged.rows else None
+    merged.discard()
+    if roots is None:
         return labels
-    roots = connected_labels(merged).toDF("label", "root")
     rooted = salted_join(labels, roots, ["label"], "left", HotKeys.of(spread, ["label"]))
     return rooted.selectExpr("node", "coalesce(root, label) AS label")
 
@@ -119,9 +120,10 @@ def _strong_labels(graph: Graph) -> DataFrame:
     """
     edges, hubs, found = graph.distinct_edges, graph.hot_ends, []
     pivot = graph.nodes.orderBy(F.least("in_rows", "out_rows").desc(), "node").limit(1)
-    searched = _around(graph, pivot)
-    while True:
-        pieces = store(searched, n_solved=F.expr("count_if(upstream = downstream)"))
+    while edges.rows or not found:
+        with scratch_scope() as keep:
+            searched = _search_for_cycles(edges, hubs) if found else _around(graph, pivot)
+            pieces = keep(searched, n_solved=F.expr("count_if(upstream = downstream)"))
         found.append(pieces.df.where("upstream = downstream").selectExpr("node", "upstream AS label"))
         if pieces.stats["n_solved"] == pieces.rows:
             break
@@ -129,10 +131,11 @@ def _strong_labels(graph: Graph) -> DataFrame:
         inside = attach(edges.df.where("src != dst"), unsolved, hubs).where(
             "src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream"
         )
-        edges = store(inside.select("src", "dst"))
-        if not edges.rows:
-            break
-        searched = _search_for_cycles(edges, hubs)
+        previous, edges = edges, store(inside.select("src", "dst"))
+        if previous is not graph.distinct_edges:
+            previous.discard()
+    if edges is not graph.distinct_edges:
+        edges.discard()
     return reduce(DataFrame.unionByName, found)
 
 
