@@ -148,7 +148,7 @@ def time_series(means: DataFrame) -> DataFrame:
 
 def unfinished_runs(files: DataFrame) -> DataFrame:
     """The runs whose output folder or timer folder lacks its success marker."""
-    marker, is_timer = F.col("file_name") == SUCCESS_MARKER, F.col("is_timer")
+    marker, is_timer = F.col("file_name").eqNullSafe(SUCCESS_MARKER), F.col("is_timer")
     return (
         run_folder_files(files)
         .where(F.col("execution").contains(EXECUTION_MARK))
