@@ -62,7 +62,8 @@ def _rank_resumable(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish_ranks(spark: SparkSession, args: Namespace) -> None:
-    rank_tables.publish_ranks(open_links(spark, args.links), args.folder).groupBy("merge_action").count().show()
+    published = rank_tables.publish_ranks(open_links(spark, args.links), args.folder, args.name)
+    published.groupBy("merge_action").count().show()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -99,7 +100,8 @@ def _add_rank_commands(commands) -> None:
         command.add_argument("--iterations", type=int, default=ITERATIONS)
 
     purpose = "rank links and merge the result into a rank table"
-    add_command(commands, "publish_ranks", purpose, _publish_ranks, "links", "folder")
+    publish = add_command(commands, "publish_ranks", purpose, _publish_ranks, "links", "folder")
+    publish.add_argument("--name", default="", help="tells this publication from an earlier one of the same links")
 
     purpose = "store the ranks at the end of each week"
     backfill = add_command(commands, "backfill", purpose, _backfill, "links", "changes", "folder")

@@ -23,15 +23,16 @@ REFRESH_ITERATIONS = 3
 WEEKS_PER_PASS = 12
 
 
-def publish_ranks(links: DataFrame, folder: str) -> DataFrame:
+def publish_ranks(links: DataFrame, folder: str, name: str = "") -> DataFrame:
     """Rank a dump, merge the ranks into the table in ``folder``, and return the table.
 
     Rows have ``src``, ``previous_rank``, ``rank`` and ``merge_action``. A page that loses its rank stays,
-    'retired', with its last rank as ``previous_rank``. Publishing the current dump again changes nothing.
+    'retired', with its last rank as ``previous_rank``. Publishing the current dump again changes nothing;
+    the same links under another ``name`` are a new publication.
     """
     schema = "src string, previous_rank double, rank double, merge_action string, dump string"
     table = KeyedTable(links.sparkSession, folder, schema)
-    dump, published = fingerprint(links), table.read()
+    dump, published = f"{name} {fingerprint(links)}".lstrip(), table.read()
     if published.where(F.col("dump") == dump).isEmpty():
         old = published.selectExpr("src", "rank AS old_rank", "coalesce(rank, previous_rank) AS last_rank")
         merged = old.join(rank_links(links), "src", "full").selectExpr(

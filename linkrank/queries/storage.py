@@ -39,9 +39,9 @@ def edge_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank table after publishing first the crawl and then the newer dump."""
     folder = scratch_path(spark, "published-ranks")
-    rank_tables.publish_ranks(read_table(spark, data_dir, "link_edges"), folder)
+    rank_tables.publish_ranks(read_table(spark, data_dir, "link_edges"), folder, name="crawl")
     dump = store(extract_links(read_table(spark, data_dir, "link_lines")).select("src", "dst")).df
-    return rank_tables.publish_ranks(dump, folder)
+    return rank_tables.publish_ranks(dump, folder, name="dump")
 
 
 def rank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
