@@ -52,16 +52,18 @@ def _check(spark: SparkSession, location: RunLocation, iterations: int, workers:
                 raise FileExistsError(f"{folder} exists, and {DISTINCT_JOB} never overwrites")
 
 
-def _partitions_per_worker(graph: Graph, workers: int) -> int:
-    return max(MIN_PARTITIONS_PER_WORKER, math.ceil(graph.n_rows / workers / MAX_LINKS_PER_PARTITION))
+def _partitions(graph: Graph, workers: int) -> int:
+    """In proportion to the workers at every size: each gets as many partitions as one alone would need."""
+    return workers * max(MIN_PARTITIONS_PER_WORKER, math.ceil(graph.n_rows / MAX_LINKS_PER_PARTITION))
 
 
 def _rank_and_save(
-    dump: LinkDump, graph: Graph, location: RunLocation, iterations: int, partitions: int, single_file: bool = False
+    dump: LinkDump, graph: Graph, location: RunLocation, iterations: int, workers: int, single_file: bool = False
 ) -> float:
     counts_repeats = location.job == MULTI_JOB
     out_links = graph.repeated_out_links if counts_repeats else graph.out_links
-    with out_links(partitions=partitions, by_node=location.partitioning.lower() == BY_URL) as adjacency:
+    by_url = location.partitioning.lower() == BY_URL
+    with out_links(partitions=_partitions(graph, workers), by_node=by_url) as adjacency:
         adjacency.load()
         started = time.perf_counter()
         ranks = graph.named(rank_nodes(adjacency, iterations), "src")
@@ -102,8 +104,7 @@ def run_rank_job(
     _check(spark, location, iterations, workers)
     dump = read_dump(spark, link_files, strict)
     graph = Graph(dump.links)
-    partitions = workers * _partitions_per_worker(graph, workers)
-    return FinishedRun(location, workers, _rank_and_save(dump, graph, location, iterations, partitions, single_file))
+    return FinishedRun(location, workers, _rank_and_save(dump, graph, location, iterations, workers, single_file))
 
 
 def run_sweep(
@@ -133,9 +134,8 @@ def run_sweep(
         _check(spark, location, iterations, workers)
     dump = read_dump(spark, link_files)
     graph = Graph(dump.links)
-    per_worker = _partitions_per_worker(graph, min(worker_counts))
     return [
-        FinishedRun(location, workers, _rank_and_save(dump, graph, location, iterations, workers * per_worker))
+        FinishedRun(location, workers, _rank_and_save(dump, graph, location, iterations, workers))
         for location, workers in planned
     ]
 

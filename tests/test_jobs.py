@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.cli import main
+from linkrank.jobs import rank_run
 from linkrank.jobs.edge_tables import LiveEdges, load_dump, write_numbered_graph, write_shards
 from linkrank.jobs.rank_run import describe_runs, run_rank_job, run_sweep
 from linkrank.jobs.rank_tables import backfill_weeks, import_saved_ranks, publish_ranks, rank_table, refresh_ranks
 from linkrank.jobs.resume import ForeignProgressError, resumable_rank
 from linkrank.jobs.run_summary import summarize_folder
+from linkrank.operators.graph import Graph
 from linkrank.operators.rank import Damping
+from linkrank.queries.storage import rank_table_upsert
 from linkrank.queries.storage_sql import EDGE_CHANGES_MERGE
 from linkrank.sources.link_files import MalformedLinesError
 from linkrank.sources.rank_files import read_ranks
@@ -85,6 +88,22 @@ def test_the_summary_finds_what_a_sweep_leaves(spark, link_file, tmp_path):
     assert_rows(summarize_folder(spark, root).means.where("n_samples > 0"), means)
 
 
+def test_workers_set_the_parallelism_of_large_runs(spark, link_file, tmp_path, monkeypatch):
+    monkeypatch.setattr(rank_run, "MAX_LINKS_PER_PARTITION", len(LINKS) // 5 + 1)
+    out_links, widths = Graph.out_links, []
+
+    def recording(graph, partitions, **layout):
+        widths.append(partitions)
+        return out_links(graph, partitions=partitions, **layout)
+
+    monkeypatch.setattr(Graph, "out_links", recording)
+    for workers in (1, 2, 4):
+        location = RunLocation.standard(str(tmp_path / "single"), "rank_distinct", 1, "url-partionner", workers)
+        run_rank_job(spark, link_file, location, workers, iterations=0)
+    run_sweep(spark, link_file, str(tmp_path / "sweep"), iterations=0)
+    assert widths == [5, 10, 20] * 3
+
+
 def test_the_summary_of_a_folder_tree_reports_problems_and_carries_on(spark, tmp_path, caplog):
     # Made-up timer files, most of them damaged.
     files = {
@@ -164,6 +183,12 @@ def test_publishing_retires_revives_and_repeats_without_effect(spark, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def test_a_dump_equal_to_the_crawl_updates_every_page(spark, tmp_path):
+    frame(spark, SCHEMAS["link_edges"], [("a", "b", 1.0), ("b", "a", 1.0)]).write.parquet(f"{tmp_path}/link_edges.parquet")
+    frame(spark, SCHEMAS["link_lines"], [("f", "a p b"), ("f", "b p a")]).write.parquet(f"{tmp_path}/link_lines.parquet")
+    assert_rows(rank_table_upsert(spark, str(tmp_path)), [(page, 1.0, 1.0, "updated") for page in "ab"])
+
+
 def test_a_refresh_starts_from_the_saved_ranks_and_saves_its_own(spark, tmp_path):
     table = rank_table(spark, str(tmp_path))
     table.replace(frame(spark, table.schema, [("p0", 3.0), ("gone", 1.0)]))
