@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from linkrank.cli.arguments import add_command, add_paths
 from linkrank.jobs.rank_run import describe_runs, run_rank_job, run_sweep
-from linkrank.jobs.run_summary import summarize_folder
+from linkrank.jobs.run_summary import save_summary, summarize_folder
 from linkrank.operators.rank import ITERATIONS
 from linkrank.operators.run_times import CONFIGURATION, STANDARD_GRID, Grid
 from linkrank.sources.run_store import BY_URL, DISTINCT_JOB, JOBS, MULTI_JOB, RunLocation
@@ -40,10 +40,16 @@ def _sweep(spark: SparkSession, args: Namespace) -> None:
 
 def _run_times(spark: SparkSession, args: Namespace) -> None:
     grid = Grid(args.jobs, args.max_workers)
-    summary = summarize_folder(spark, args.root, grid)
+    if args.output:
+        summary = save_summary(spark, args.root, args.output, grid, args.timers_only)
+    else:
+        summary = summarize_folder(spark, args.root, grid)
     summary.means.orderBy(*CONFIGURATION).show(grid.size, truncate=False)
     if args.problems:
         summary.problems.write.csv(args.problems, header=True)
+    else:
+        for problem in summary.problems.select("folder", "status").orderBy("folder").toLocalIterator():
+            print(f"{problem.folder}: {problem.status.replace('_', ' ')}")
 
 
 def add_commands(commands) -> None:
@@ -70,4 +76,6 @@ def add_commands(commands) -> None:
     run_times = add_command(commands, "run_times", "average the times in a result store", _run_times, "root")
     run_times.add_argument("--jobs", nargs="+", default=STANDARD_GRID.jobs, help="names of the job folders")
     run_times.add_argument("--max-workers", type=int, default=STANDARD_GRID.max_workers)
-    run_times.add_argument("--problems", help="new folder for a CSV list of the timer folders without a time")
+    run_times.add_argument("--problems", help="list timer folders without a time as CSV in this new folder, not here")
+    run_times.add_argument("--output", help="new folder for the inventory, means, series and problems, as Parquet")
+    run_times.add_argument("--timers-only", action="store_true", help="leave other files' text out of the inventory")

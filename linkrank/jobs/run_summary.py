@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.run_times import STANDARD_GRID, Grid, mean_times, timer_status
+from linkrank.operators.run_times import STANDARD_GRID, Grid, mean_times, time_series, timer_status
 from linkrank.plans.scratch import store
+from linkrank.sources.folders import write_and_open
 from linkrank.sources.run_store import scan_store
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ PROBLEMS = {
 
 @dataclass(frozen=True)
 class RunSummary:
-    """``means`` per configuration, and the rows of ``timer_status`` for folders that gave no sample."""
+    """``means`` per configuration, and the rows of ``timer_status``, with the ``folder``, that gave no sample."""
 
     means: DataFrame
     problems: DataFrame
@@ -36,9 +37,28 @@ def summarize_files(files: DataFrame, grid: Grid = STANDARD_GRID) -> RunSummary:
     for problem, wording in PROBLEMS.items():
         if cells.stats[problem]:
             log.warning("%d of %d timer folders %s", cells.stats[problem], sum(cells.stats.values()), wording)
-    return RunSummary(cells.df.drop(*PROBLEMS), status.where("status != 'ok'"))
+    folder = F.format_string("%s/%s/%s/timer/timer-%dworkers", "job", "execution", "partitioning", "workers")
+    return RunSummary(cells.df.drop(*PROBLEMS), status.where("status != 'ok'").withColumn("folder", folder))
 
 
 def summarize_folder(spark: SparkSession, root: str, grid: Grid = STANDARD_GRID) -> RunSummary:
     """Like ``summarize_files``, for the folder tree under ``root``."""
-    return summarize_files(store(scan_store(spark, root)).df, grid)
+    return summarize_files(store(scan_store(spark, root, timers_only=True)).df, grid)
+
+
+def save_summary(
+    spark: SparkSession, root: str, output: str, grid: Grid = STANDARD_GRID, timers_only: bool = False
+) -> RunSummary:
+    """Scan the folder tree under ``root`` once and save what it tells as Parquet tables in the new folder ``output``.
+
+    ``run_files.parquet`` lists every file, so ``output`` serves as the data folder of all run reports.
+    ``run_time_means.parquet``, ``run_time_series.parquet`` and ``timer_problems.parquet`` are the summary.
+    """
+    entries = store(scan_store(spark, root, timers_only))
+    entries.df.where(~F.col("file_path").endswith("/")).write.parquet(f"{output}/run_files.parquet")
+    summary = summarize_files(entries.df, grid)
+    means = write_and_open(summary.means, f"{output}/run_time_means.parquet")
+    time_series(means).write.parquet(f"{output}/run_time_series.parquet")
+    problems = write_and_open(summary.problems, f"{output}/timer_problems.parquet")
+    entries.discard()
+    return RunSummary(means, problems)

@@ -36,6 +36,11 @@ _RUN_FOLDER = r"\A[^/]*/[^/]*/[^/]*/(?:timer/timer|output)-([1-9][0-9]{0,3})work
 # Folders above this depth (jobs, executions) are listed one level at a time to spread the work.
 _FAN_OUT_LEVELS = 2
 
+# A larger file does not fit one value of a table, and counts as unreadable.
+MAX_TEXT_BYTES = 1 << 30
+
+_TEXT_BYTES_PER_BATCH = 32 << 20
+
 
 @dataclass(frozen=True)
 class RunLocation:
@@ -102,12 +107,12 @@ def run_folder_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_store(spark: SparkSession, root: str) -> DataFrame:
-    """A real folder tree as rows of ``file_path`` (relative), ``file_text`` and ``modified_at``.
+def scan_store(spark: SparkSession, root: str, timers_only: bool = False) -> DataFrame:
+    """A real folder tree as rows of ``file_path`` (relative), ``file_text``, ``modified_at`` and ``n_bytes``.
 
     Spark's file sources skip empty and hidden files, both of which decide a run's status, so tasks list
-    the tree themselves. Folders appear with a last slash. Only files in timer folders are opened; the
-    text of the others, which may be huge, and of those that cannot be read is null.
+    the tree themselves. Folders appear with a last slash. The text of a file that cannot be read is null. With
+    ``timers_only`` so is that of all files outside timer folders, which may be huge and which no report needs.
     """
     uri = root if urlparse(root).scheme else os.path.abspath(root)
 
@@ -122,32 +127,33 @@ def scan_store(spark: SparkSession, root: str) -> DataFrame:
                     for info in file_system.get_file_info(fs.FileSelector(prefix + folder, recursive=recursive)):
                         is_folder = info.type == fs.FileType.Directory
                         path = info.path.removeprefix(prefix) + ("/" if is_folder else "")
-                        rows.append((path, (info.mtime_ns or 0) // 1000, is_folder and not recursive))
+                        rows.append((path, (info.mtime_ns or 0) // 1000, info.size or 0, is_folder and not recursive))
                     if rows:
                         yield pd.DataFrame(rows, columns=batch.columns)
 
         return in_task
 
-    def read_timer_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = fs.FileSystem.from_uri(uri)
 
-        def text_of(path: str) -> str | None:
-            if path.split("/")[3:4] != ["timer"] or path.endswith("/"):
+        def text_of(path: str, n_bytes: int) -> str | None:
+            if path.endswith("/") or n_bytes > MAX_TEXT_BYTES or (timers_only and path.split("/")[3:4] != ["timer"]):
                 return None
             try:
-                with file_system.open_input_stream(f"{base.rstrip('/')}/{path}") as stream:
+                with file_system.open_input_stream(f"{base.rstrip('/')}/{path}", compression=None) as stream:
                     return stream.read().decode("utf-8")
             except (OSError, UnicodeDecodeError):
                 return None
 
         for batch in batches:
-            yield batch.assign(file_text=batch.file_path.map(text_of))
+            for _, files in batch.groupby(batch.n_bytes.cumsum() // _TEXT_BYTES_PER_BATCH):
+                yield files.assign(file_text=list(map(text_of, files.file_path, files.n_bytes)))
 
     tasks = spark.sparkContext.defaultParallelism
-    listing_schema = "file_path string, micros bigint, unlisted boolean"
-    entries = spark.sql("SELECT '' AS file_path, 0L AS micros, true AS unlisted")
+    listing_schema = "file_path string, micros bigint, n_bytes bigint, unlisted boolean"
+    entries = spark.sql("SELECT '' AS file_path, 0L AS micros, 0L AS n_bytes, true AS unlisted")
     for level in range(_FAN_OUT_LEVELS + 1):
         listed = entries.mapInPandas(list_folders(recursive=level == _FAN_OUT_LEVELS), listing_schema)
         entries = listed.repartition(tasks, "file_path")
-    files = entries.where("file_path != ''").mapInPandas(read_timer_files, f"{listing_schema}, file_text string")
-    return files.select("file_path", "file_text", F.timestamp_micros("micros").alias("modified_at"))
+    files = entries.where("file_path != ''").mapInPandas(read_files, f"{listing_schema}, file_text string")
+    return files.select("file_path", "file_text", F.timestamp_micros("micros").alias("modified_at"), "n_bytes")

@@ -87,6 +87,26 @@ def test_run_times_of_jobs_with_other_names(spark, run, tmp_path, capsys):
     assert_rows(problems.select("partitioning", "status"), [("no-url-partionner", "no_folder")])
 
 
+def test_a_sweep_is_summarised_into_tables_that_the_run_reports_read(run, table, tmp_path, capsys):
+    (tmp_path / "dump.nt").write_text("".join(f"{src} p {dst} .\n" for src, dst in LINKS))
+    run("sweep ./dump.nt ./store --workers 2 1 --iterations 1")
+    run("run_times ./store --output ./saved")
+    assert "rank_distinct/execution-1/url-partionner/timer/timer-3workers: no folder" in capsys.readouterr().out
+    run("query run_time_series ./saved --output ./series")
+    expected = []
+    for mode in ("url-partionner", "no-url-partionner"):
+        timers = sorted(tmp_path.glob(f"store/rank_distinct/execution-1/{mode}/timer/*/part-*"))
+        expected += [("rank_distinct", mode, [1, 2], [float(path.read_text()) for path in timers]), ("rank_multi", mode, [], [])]
+    assert_rows(table("series"), expected)
+    assert_rows(table("saved/run_time_series.parquet"), expected)
+    assert table("saved/run_time_means.parquet").where("n_samples = 1").count() == 4
+
+
+def test_event_time_jobs_offer_no_limit_on_their_batches(run):
+    with pytest.raises(SystemExit):
+        run("stream sessions ./changes ./sessions --max-files 1")
+
+
 def test_a_ready_made_query(spark, table, tmp_path):
     main(["query", "graph_summary", data_dir("sf0.001"), "--output", str(tmp_path / "out")])
     assert table("out").first().n_edges > 0
