@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.jobs.run_summary import summarize_files
 from linkrank.models.run_time import fit_run_times
 from linkrank.operators import run_times, saved_ranks
+from linkrank.operators.rank_correlation import job_correlation
 from linkrank.sources.rank_files import split_saved_lines
 from linkrank.sources.tables import read_table
 
@@ -81,3 +82,8 @@ def saved_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose saved rank doubled or halved between executions."""
     return saved_ranks.rank_movers(_saved_ranks(spark, data_dir))
+
+
+def saved_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the two rank jobs put pages in the same order, and so whether one can stand in for the other."""
+    return job_correlation(_saved_ranks(spark, data_dir))

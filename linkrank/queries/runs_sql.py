@@ -118,3 +118,15 @@ SAVED_RANK_MOVERS = f"""
           GROUP BY job, src, execution_no)
     WINDOW history AS (PARTITION BY job, src ORDER BY execution_no)
     QUALIFY rank >= 2 * previous_rank OR 2 * rank <= previous_rank"""
+
+SAVED_RANK_CORRELATION = f"""
+    WITH pages AS MATERIALIZED (
+        SELECT execution, max(rank) FILTER (job = 'rank_multi') AS x, max(rank) FILTER (job = 'rank_distinct') AS y,
+               row_number() OVER () AS page
+        FROM ({SAVED_RANK_LOAD}) GROUP BY execution, src HAVING x IS NOT NULL AND y IS NOT NULL)
+    SELECT execution, count(*) FILTER (a.page = b.page) AS n_pages,
+           count(*) FILTER (a.x < b.x AND a.y < b.y) AS n_concordant,
+           count(*) FILTER (a.x < b.x AND a.y > b.y) AS n_discordant,
+           (n_concordant - n_discordant)
+               / nullif(sqrt(count(*) FILTER (a.x < b.x)::DOUBLE * count(*) FILTER (a.y < b.y)), 0) AS kendall_tau
+    FROM pages a JOIN pages b USING (execution) GROUP BY execution"""
