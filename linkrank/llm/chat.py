@@ -132,7 +132,8 @@ def format_conversations(
     def format_one(rows: list[dict]) -> tuple:
         messages = [(escaping.escape(row["role"]), escaping.escape(row["text"])) for row in rows]
         output, first_rewrite, spans = locate_turns(template, messages)
-        return output, first_rewrite, [(row["role"], *span, row["role"] in loss_roles) for row, span in zip(rows, spans)]
+        located = [(row["role"], *span, row["role"] in loss_roles) for row, span in zip(rows, spans)]
+        return output, first_rewrite, located
 
     def render_prefixes(conversations: pa.Array) -> pa.Array:
         return pa.array([format_one(conversation.as_py()) for conversation in conversations], arrow_type)

@@ -15,12 +15,14 @@ def constant(value: object, data_type: str) -> Column:
 def labelled_texts(spark: SparkSession, rows: Iterable[tuple[str, str]]) -> DataFrame:
     """A small table of ``text`` and ``family`` that is part of the plan."""
     listed = [{"text": text, "family": family} for text, family in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(listed, "array<struct<text: string, family: string>>")))
+    table = constant(listed, "array<struct<text: string, family: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
 def tokens(paragraph: Column) -> Column:
     """The runs of letters and digits in lower case, with both spellings of 'licence' made one."""
-    return F.regexp_extract_all(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    folded = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def ngrams(words: Column) -> Column:

@@ -58,7 +58,8 @@ def neighbourhood_cells(sized: DataFrame) -> DataFrame:
     into one component with work in proportion to its size.
     """
     cell = "xxhash64(neighbourhood, deal, pmod(xxhash64(deal, node), n_cells))"
-    return sized.selectExpr("node", "node AS label", f"transform(sequence(1, least(n_cells, 2)), deal -> {cell}) AS cells")
+    cells = f"transform(sequence(1, least(n_cells, 2)), deal -> {cell})"
+    return sized.selectExpr("node", "node AS label", f"{cells} AS cells")
 
 
 def bucket_cells(members: DataFrame, cell_load: int) -> DataFrame:

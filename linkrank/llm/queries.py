@@ -41,7 +41,8 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, beside its source's size and target."""
     allocation = training_mix(read_table(spark, data_dir, "documents")).allocation()
-    return allocation.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
+    taken = F.expr("size * copies AS taken")
+    return allocation.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document, and whether it and its source, as its host, pass the rules."""
-    judged = judge_documents(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), F.col("source"))
+    judged = judge_documents(read_table(spark, data_dir, "documents"), host=F.col("source"))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *measures, "base_failed", "kept", "host", "host_failure_rate", "host_rejected")
 

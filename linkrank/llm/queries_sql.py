@@ -34,7 +34,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, count(run) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT src, dst
-    FROM (SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n FROM shingles a JOIN shingles b USING (run) GROUP BY ALL)
+    FROM (SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n
+          FROM shingles a JOIN shingles b USING (run) GROUP BY ALL)
     JOIN sizes s ON s.doc_id = src JOIN sizes d ON d.doc_id = dst
     WHERE 100 * n >= 85 * (s.n_shingles + d.n_shingles - n)
 ), reach(doc_id, other) AS (
@@ -64,7 +65,8 @@ WITH split AS (
         coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
     FROM split LEFT JOIN covered USING (doc_id)
 ), hosts AS (
-    SELECT host, count(*) AS n_docs, avg(base_failed::INTEGER) AS rate FROM measured WHERE host IS NOT NULL GROUP BY host
+    SELECT host, count(*) AS n_docs, avg(base_failed::INTEGER) AS rate
+    FROM measured WHERE host IS NOT NULL GROUP BY host
 ), prior AS (
     SELECT avg(rate) AS mean, avg(1 / n_docs) AS noise,
         (var_samp(rate) / nullif(mean * (1 - mean), 0) - noise) / nullif(1 - noise, 0) AS correlation,

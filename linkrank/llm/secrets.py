@@ -121,7 +121,8 @@ def find_secrets(
     kinds = _pattern_matches(text) | {f"entropy_{each.name}": _random_runs(text, each, allow_list) for each in classes}
 
     def sortable(matches: Column, rank: int) -> Column:
-        return F.transform(matches, lambda m: F.struct(m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")))
+        ranked = F.transform(matches, lambda match: F.struct(match.start, F.lit(rank), match.end))
+        return ranked.cast("array<struct<start: int, rank: int, end: int>>")
 
     def named(span: Column) -> Column:
         return F.struct(F.lit(list(kinds))[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end"))

@@ -113,9 +113,11 @@ def _allocate(tokens: Spans, sections: list[Section], rule: str) -> tuple:
         if rule == "proportional":
             shares[contested] = overlap / np.bincount(token, overlap)[token]
         else:
-            order = np.lexsort((section, {"first": section, "last": -section, "largest_overlap": -overlap}[rule], token))
+            precedence = {"first": section, "last": -section, "largest_overlap": -overlap}[rule]
+            order = np.lexsort((section, precedence, token))
             shares[contested[order]] = np.diff(token[order], prepend=-1) > 0
-    counted = [(*section, count) for section, count in zip(sections, np.bincount(owners, shares, len(sections)).tolist())]
+    counts = np.bincount(owners, shares, len(sections)).tolist()
+    counted = [(*section, count) for section, count in zip(sections, counts)]
     return len(starts), np.count_nonzero(claims > 1), np.count_nonzero(claims == 0), counted
 
 

@@ -10,9 +10,21 @@ import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
 
-from linkrank.llm.toxicity import lexicon
-from linkrank.llm.toxicity.lexicon import INSULT, INTENT, LINK, NEGATION, QUOTE, REPORT, TARGET, VIOLENCE, WORD
-from linkrank.llm.toxicity.lexicon import WordMatcher, lower_case
+from linkrank.llm.toxicity.lexicon import (
+    FUNCTION_WORDS,
+    INSULT,
+    INTENT,
+    LINK,
+    NEGATION,
+    QUOTE,
+    REPORT,
+    TARGET,
+    VIOLENCE,
+    VIOLENT_VERBS,
+    WORD,
+    WordMatcher,
+    lower_case,
+)
 from linkrank.llm.toxicity.transducer import Arc, Transducer
 
 INTENT_WEIGHT = 2.0
@@ -25,8 +37,8 @@ ALPHABET = (WORD, LINK, QUOTE, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPOR
 
 _CLAUSE = re.compile(r"""[^\s.!?;][^.!?;\n]*(?:[.!?;]+["”»]*)?""")
 _TOKEN = re.compile(r"""\w+(?:'(?:t|s|re|ll)\b)?|["“”„«»]""")
-_CLASS_OF = {word: symbol for symbol, listed in lexicon.FUNCTION_WORDS.items() for word in listed.split()}
-_VIOLENT_VERBS = [(verb, VIOLENCE, 1.0) for verb in lexicon.VIOLENT_VERBS]
+_CLASS_OF = {word: symbol for symbol, listed in FUNCTION_WORDS.items() for word in listed.split()}
+_THREAT_TRIGGERS = [(verb, VIOLENCE, 1.0) for verb in VIOLENT_VERBS]
 
 
 def _insult(picked: bool, symbol: str) -> Iterator[Arc]:
@@ -95,7 +107,7 @@ class ClauseScorer:
 
     def __init__(self, insults: Mapping[str, float]):
         self._grammar = reduce(Transducer.compose, cascade())
-        self._triggers = [(entry, INSULT, weight) for entry, weight in insults.items()] + _VIOLENT_VERBS
+        self._triggers = [(entry, INSULT, weight) for entry, weight in insults.items()] + _THREAT_TRIGGERS
         self._matcher = WordMatcher([entry for entry, _, _ in self._triggers])
 
     def clauses(self, text: str) -> list[tuple[int, int, float]]:

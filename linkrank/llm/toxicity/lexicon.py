@@ -29,8 +29,8 @@ FUNCTION_WORDS = {
     TARGET: "you you're your yourself yourselves he he's she she's him her they they're them dich dir euch toi tu vous"
     " tú usted",
     INTENT: "will shall gonna going i'll we'll werde vais voy",
-    NEGATION: "not no never nor neither hardly cannot ain't aren't can't didn't doesn't don't isn't wasn't weren't won't"
-    " wouldn't nicht kein keine nie pas jamais nunca",
+    NEGATION: "not no never nor neither hardly cannot ain't aren't can't didn't doesn't don't isn't wasn't weren't"
+    " won't wouldn't nicht kein keine nie pas jamais nunca",
     REPORT: "said says called calls wrote writes claimed claims shouted told quoted reported accused sagte nannte"
     " schrieb dit écrit traité dijo llamó escribió",
     LINK: "a an the am is are was were be all of to so such just really very complete total utter bist ein eine es"

@@ -53,7 +53,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     Only the text is looked at, all of it, and each row by itself. A null or empty text has no clauses and the
     model's lowest score.
     """
-    return with_fields(with_fields(docs, evidence(model)), F.struct(_probability(F.col("intensity"), model).alias("score")))
+    score = _probability(F.col("intensity"), model).alias("score")
+    return with_fields(with_fields(docs, evidence(model)), F.struct(score))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_rows, frame, shuffles
 
 # All turns in this file are made up for the tests.
-MESSAGES = [("system", "Be brief."), ("user", "a"), ("assistant", "Hm.|assistant"), ("user", ""), ("assistant", "So.|b")]
+MESSAGES = [("system", "Hi."), ("user", "a"), ("assistant", "Hm.|assistant"), ("user", ""), ("assistant", "So.|b")]
 FRAGMENTS = ["\\", "\\0;", "0;", "<turn>", "<text>", "</turn>", "</", "turn>", "\n", "### Assistant: ", "\U0001f332"]
 
 

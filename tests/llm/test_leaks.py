@@ -91,6 +91,7 @@ def test_the_sample_leaks_are_the_texts_that_quote_an_item(spark):
 
     items = {row["item_id"]: plain(row["text"]) for row in sample_rows("benchmark")}
     texts = {row["doc_id"]: plain(row["text"]) for row in sample_rows("documents")}
-    found = {(row.doc_id, leak.item_id) for row in benchmark_leaks(spark, data_dir("sf0.01")).collect() for leak in row.leaks}
-    assert found >= {(doc_id, n) for doc_id, text in texts.items() for n, item in items.items() if item in text} != set()
+    found = set(benchmark_leaks(spark, data_dir("sf0.01")).selectExpr("doc_id", "explode(leaks.item_id)").collect())
+    quotes = {(doc_id, n) for doc_id, text in texts.items() for n, item in items.items() if item in text}
+    assert quotes and quotes <= found
     assert all(any(items[n][at : at + 40] in texts[doc_id] for at in range(len(items[n]) - 39)) for doc_id, n in found)

@@ -57,8 +57,8 @@ def test_a_prediction_that_no_template_backs_is_not_confirmed(spark, model):
 
 def test_held_out_paragraphs_are_scored_as_by_a_dense_model_and_with_honest_confidence(spark, model):
     held_out = sorted(set(example_paragraphs(seed=1)) - set(example_paragraphs()))
-    docs = frame(spark, "text string, family string", held_out)
-    rows = scan_licenses(docs, model, min_probability=0).withColumn("grams", let(tokens(F.col("text")), ngrams)).collect()
+    docs = frame(spark, "text string, family string", held_out).withColumn("grams", let(tokens(F.col("text")), ngrams))
+    rows = scan_licenses(docs, model, min_probability=0).collect()
     right, confidence = [], []
     for row in rows:
         odds = np.exp(np.sum([model.intercepts, *(model.weights[g] for g in row.grams if g in model.weights)], axis=0))
@@ -71,7 +71,8 @@ def test_held_out_paragraphs_are_scored_as_by_a_dense_model_and_with_honest_conf
 
 
 def test_odd_rows_are_scanned_whole_in_built_in_functions(spark, model):
-    rows = [*ODD_ROWS, (100, f"All rights reserved.\n{LONG_TEXT}\nReleased under the MIT License.\nAll rights reserved.")]
+    lines = ["All rights reserved.", LONG_TEXT, "Released under the MIT License.", "All rights reserved."]
+    rows = [*ODD_ROWS, (100, "\n".join(lines))]
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows)), model)
     assert [row.licenses for row in scanned.collect()] == [[]] * len(ODD_ROWS) + [["mit", "proprietary"]]
     assert not runs_python(scanned) and shuffles(scanned) == 0

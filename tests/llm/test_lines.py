@@ -51,8 +51,8 @@ def test_odd_rows_and_a_line_in_most_documents_equal_brute_force(spark, either_s
     variants = [FOOTER, f" \t{FOOTER.upper()}\r", f" {FOOTER}", "é" * 19, "é" * 20, "É" * 20, "short", ""]
     pool = variants + [prose(n, 6) for n in range(150)]
     rows = [(n, "\n".join([FOOTER] * (n % 3) + chance.choices(pool, k=5))) for n in range(-20, 80)]
-    rows += [*ODD_ROWS, (200, LONG_TEXT), (201, LONG_TEXT), (None, FOOTER), *[(None, "only rows without an id have this")] * 3]
-    rows += [(300, FOOTER), (300, FOOTER)]
+    rows += [*ODD_ROWS, (200, LONG_TEXT), (201, LONG_TEXT), (None, FOOTER), (300, FOOTER), (300, FOOTER)]
+    rows += [(None, "only rows without an id have this")] * 3
     result = drop_repeated_lines(with_clashing_columns(documents(spark, rows)))
     expected = [(*row, "mine") for row in without_shared_lines(rows)]
     assert_rows(result.select("doc_id", "text", "n_lines", "dropped_lines", "key"), expected)

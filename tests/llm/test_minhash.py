@@ -22,7 +22,8 @@ def shingles(text):
 
 def components_of_all_pairs(rows, threshold):
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets.items(), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other) > 0]
     groups = PlainGraph(links + [(doc_id, doc_id) for doc_id in sets]).weak_components()
     return [(doc_id, len(sets[doc_id]), least, doc_id == least, size) for doc_id, least, size in groups]
 
@@ -78,9 +79,9 @@ def test_texts_that_share_only_boilerplate_stay_apart(spark):
 
 
 def test_a_crowd_that_is_connected_already_meets_only_the_strays(spark):
-    members = [(1, node, 0 if node < 1000 else node, 10) for node in range(1003)]
-    placed = bucket_cells(frame(spark, "bucket long, node long, label long, load long", members), cell_load=1000).collect()
-    cells = {row.node: set(row.cells) for row in placed}
+    rows = [(1, node, 0 if node < 1000 else node, 10) for node in range(1003)]
+    placed = bucket_cells(frame(spark, "bucket long, node long, label long, load long", rows), cell_load=1000)
+    cells = {row.node: set(row.cells) for row in placed.collect()}
     assert all(cells[stray] & own for stray in range(1000, 1003) for own in cells.values())
     assert {len(cells[node]) for node in range(1000)} == {1}
     assert max(Counter(cell for own in cells.values() for cell in own).values()) <= 100

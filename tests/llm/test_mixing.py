@@ -33,7 +33,8 @@ def check_sources(rows, targets):
     assert {source: own[0].target for source, own in by_source.items()} == pytest.approx(targets)
     for source, own in by_source.items():
         assert own[0].source_size == sum(row.size for row in own)
-        assert abs(sum(row.size * row.copies for row in own) - targets[source]) <= max(row.size for row in own) / 2 + 1e-6
+        taken = sum(row.size * row.copies for row in own)
+        assert abs(taken - targets[source]) <= max(row.size for row in own) / 2 + 1e-6
         assert max(row.copies for row in own) <= min(min(row.copies for row in own) + 1, 2)
 
 
@@ -42,7 +43,8 @@ def test_nested_budgets_meet_their_targets_through_many_refinements(spark, eithe
     chance, weights = random.Random(2), {"hot": 1.0, "small": 30.0, "even": 2.0, None: 1.0}
     rows = [(n, "w " * chance.randrange(30), chance.choices(list(weights), [9, 1, 3, 3])[0]) for n in range(900)]
     sizes = {source: sum(len(words(text)) for _, text, own in rows if own == source) for source in weights}
-    mix, smaller = SourceMix(frame(spark, SCHEMA, rows), frame(spark, WEIGHTS, weights.items()), [0.3, 1.2, 5]), Counter()
+    mix = SourceMix(frame(spark, SCHEMA, rows), frame(spark, WEIGHTS, weights.items()), [0.3, 1.2, 5])
+    smaller = Counter()
     for budget in (0.3, 1.2, 5):
         allocation = mix.allocation(budget).collect()
         check_sources(allocation, reshared_targets(sizes, weights, budget))

@@ -41,7 +41,8 @@ def test_the_prior_is_recovered_from_hosts_of_very_different_sizes(spark):
 
 
 @pytest.mark.parametrize(
-    ("hosts", "mean"), [([], 0), ([(4, 1)], 0.25), ([(1, 0), (1, 1)], 0.5), ([(3, 3), (9, 9)], 1), ([(5, 2), (5, 3)], 0.5)]
+    ("hosts", "mean"),
+    [([], 0), ([(4, 1)], 0.25), ([(1, 0), (1, 1)], 0.5), ([(3, 3), (9, 9)], 1), ([(5, 2), (5, 3)], 0.5)],
 )
 def test_hosts_that_show_no_spread_give_the_heaviest_prior(spark, hosts, mean):
     assert beta_prior(frame(spark, COUNTS, hosts)) == (mean, MAX_PRIOR_DOCS)

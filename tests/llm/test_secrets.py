@@ -39,7 +39,8 @@ def entropy(text):
 
 def test_pattern_matches_equal_brute_force_in_built_in_functions(spark):
     chance = random.Random(8)
-    pieces = ["Token", "API_KEY", "ſecret", "secret", "=", ": ", "'", " ", "\n", "AKIA", "Q7Q7Q7", "0a1b2c3d" * 2, "\U0001f332"]
+    pieces = ["Token", "API_KEY", "ſecret", "secret", "=", ": ", "'", " ", "\n"]
+    pieces += ["AKIA", "Q7Q7Q7", "0a1b2c3d" * 2, "\U0001f332"]
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(200)]
     rows = [*ODD_ROWS, *enumerate([*texts, "token=secret: abcdefghij", LONG_TEXT + " passwd = 'abcdefgh' é" * 20_000])]
     found = find_secrets(with_clashing_columns(documents(spark, rows)))
@@ -64,10 +65,12 @@ def test_a_random_stretch_is_found_inside_a_dull_string(spark):
 
 
 def test_the_allow_list_silences_entropy_but_not_the_patterns(spark):
-    harmless = [f"sha384-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE", "QuickBrownFxJmpsVertheLazyDg", "abcdefghijklmnopqrstuvwx12"]
+    harmless = [f"sha384-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE"]
+    harmless += ["QuickBrownFxJmpsVertheLazyDg", "abcdefghijklmnopqrstuvwx12"]
     docs = documents(spark, enumerate([*harmless, f"token={RANDOM_KEY}EXAMPLE"]))
     assert [row.kind for row in find_secrets(docs).select("secrets.kind").collect()] == [[], [], [], [], ["assign"]]
-    assert all("entropy_base64" in row.kind for row in find_secrets(docs, allow_list=()).select("secrets.kind").collect())
+    unfiltered = find_secrets(docs, allow_list=()).select("secrets.kind")
+    assert all("entropy_base64" in row.kind for row in unfiltered.collect())
 
 
 def test_the_sample_scan(spark):
@@ -75,5 +78,6 @@ def test_the_sample_scan(spark):
     for row in sample_rows("documents"):
         spans = pattern_spans(row["text"])
         counts, listed = Counter(kind for kind, _, _ in spans), ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((row["doc_id"], *(counts[kind] for kind in PLAIN_PATTERNS), hashlib.sha256(listed.encode()).hexdigest()))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *(counts[kind] for kind in PLAIN_PATTERNS), digest))
     assert_rows(secret_scan(spark, data_dir("sf0.01")).drop("spans"), expected)

@@ -65,7 +65,8 @@ def test_odd_rows_are_counted_whole_without_a_shuffle(spark, second_opinion):
     found = counted.collect()
     assert [row.n_tokens for row in found] == [len(second_opinion.encode(text or "")) for _, text in rows]
     assert all(row.n_tokens == sum(section.n_tokens for section in row.sections) for row in found)
-    assert [section[:3] for section in found[-1].sections] == [("lead", 0, 5), ("paragraph", 5, 11), ("paragraph", 11, 16)]
+    expected = [("lead", 0, 5), ("paragraph", 5, 11), ("paragraph", 11, 16)]
+    assert [section[:3] for section in found[-1].sections] == expected
     assert {row.key for row in found} == {"mine"} and shuffles(counted) == 0
 
 
