@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before kept. All but the last return the columns they were given.
 Null ids, null and empty texts and empty tables pass through as the operators in ``linkrank.llm`` describe.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from linkrank.llm.minhash.dedup import NearDuplicates
 from linkrank.llm.queries import trained_toxicity_model, training_mix
 from linkrank.llm.tables import read_table
 from linkrank.llm.toxicity.scoring import drop_toxic
-from linkrank.plans.scratch import store
+from linkrank.plans.scratch import scratch_scope, store
+from linkrank.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.df, written
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark, each as NAME.parquet")
+    parser.add_argument("output", help="new folder for the training mix, as Parquet")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
