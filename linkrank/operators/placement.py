@@ -43,7 +43,8 @@ def _wishes(adjacency: Adjacency, placed: DataFrame) -> Stored:
         F.expr("sum(if(load IS NULL, ties, 0)) AS cut_ends"),
         F.max("load").alias("load"),
     )
-    return adjacency.store(wishes, n_cut=F.expr("sum(cut_ends) div 2"), prospect=F.expr("-coalesce(sum(cut_change), 0)"))
+    prospect = F.expr("-coalesce(sum(cut_change), 0)")
+    return adjacency.store(wishes, n_cut=F.expr("sum(cut_ends) div 2"), prospect=prospect)
 
 
 def _grant(wishes: DataFrame, placed: DataFrame, capacity: float, turn: int) -> DataFrame:

@@ -106,7 +106,8 @@ def _nodes(plan, into_caches: bool) -> Iterator:
 
 def beneath(df: DataFrame, operator: str, into_caches: bool = False) -> list[str]:
     """For each ``operator`` in the physical plan, the operators that feed it, one per line."""
-    found = (node for node in _nodes(df._jdf.queryExecution().executedPlan(), into_caches) if node.nodeName() == operator)
+    plan = df._jdf.queryExecution().executedPlan()
+    found = (node for node in _nodes(plan, into_caches) if node.nodeName() == operator)
     return ["\n".join(each.simpleString(20) for each in _nodes(node.child(), into_caches)) for node in found]
 
 

@@ -96,7 +96,8 @@ def test_a_sweep_is_summarised_into_tables_that_the_run_reports_read(run, table,
     expected = []
     for mode in ("url-partionner", "no-url-partionner"):
         timers = sorted(tmp_path.glob(f"store/rank_distinct/execution-1/{mode}/timer/*/part-*"))
-        expected += [("rank_distinct", mode, [1, 2], [float(path.read_text()) for path in timers]), ("rank_multi", mode, [], [])]
+        seconds = [float(path.read_text()) for path in timers]
+        expected += [("rank_distinct", mode, [1, 2], seconds), ("rank_multi", mode, [], [])]
     assert_rows(table("series"), expected)
     assert_rows(table("saved/run_time_series.parquet"), expected)
     assert table("saved/run_time_means.parquet").where("n_samples = 1").count() == 4

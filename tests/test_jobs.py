@@ -184,8 +184,9 @@ def test_publishing_retires_revives_and_repeats_without_effect(spark, tmp_path):
 
 
 def test_a_dump_equal_to_the_crawl_updates_every_page(spark, tmp_path):
-    frame(spark, SCHEMAS["link_edges"], [("a", "b", 1.0), ("b", "a", 1.0)]).write.parquet(f"{tmp_path}/link_edges.parquet")
-    frame(spark, SCHEMAS["link_lines"], [("f", "a p b"), ("f", "b p a")]).write.parquet(f"{tmp_path}/link_lines.parquet")
+    tables = {"link_edges": [("a", "b", 1.0), ("b", "a", 1.0)], "link_lines": [("f", "a p b"), ("f", "b p a")]}
+    for name, rows in tables.items():
+        frame(spark, SCHEMAS[name], rows).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_rows(rank_table_upsert(spark, str(tmp_path)), [(page, 1.0, 1.0, "updated") for page in "ab"])
 
 

@@ -7,12 +7,11 @@ from itertools import combinations
 from linkrank.jobs.run_summary import save_summary
 from linkrank.operators import run_times
 from linkrank.operators.rank_correlation import job_correlation
+from linkrank.sources.run_store import BY_URL, JOBS, NOT_BY_URL
 from linkrank.sources.tables import SCHEMAS
 from tests.odd_tables import at
 from tests.support import assert_rows, frame
 
-BY_URL, NOT_BY_URL = "url-partionner", "no-url-partionner"
-
 
 def store_of(spark, texts: dict[str, str | None]):
     return frame(spark, SCHEMAS["run_files"], [(path, text, at()) for path, text in texts.items()])
@@ -67,7 +66,7 @@ def test_rank_correlation_equals_a_count_over_all_pairs(spark, as_if_large):
     rows, expected = [("rank_multi", "unshared", "p", 1.0), ("rank_multi", "opposed", "0", -5.0)], []
     for execution, pages in executions.items():
         for page, ranks in enumerate(pages):
-            rows += [(job, execution, str(page), rank * 1.0) for job, rank in zip(("rank_multi", "rank_distinct"), ranks)]
+            rows += [(job, execution, str(page), rank * 1.0) for job, rank in zip(JOBS, ranks)]
         steps = [(b[0] - a[0], b[1] - a[1]) for a, b in combinations(pages, 2)]
         alike, opposite = sum(x * y > 0 for x, y in steps), sum(x * y < 0 for x, y in steps)
         untied = math.sqrt(sum(x != 0 for x, _ in steps) * sum(y != 0 for _, y in steps))
@@ -83,4 +82,5 @@ def test_the_inventory_holds_every_file_as_it_is(spark, tmp_path):
         (tmp_path / "store" / name).write_bytes(content)
     save_summary(spark, str(tmp_path / "store"), str(tmp_path / "saved"))
     inventory = spark.read.parquet(str(tmp_path / "saved/run_files.parquet")).drop("modified_at")
-    assert_rows(inventory, [(name, None if name == "binary" else raw.decode(), len(raw)) for name, raw in files.items()])
+    expected = [(name, None if name == "binary" else raw.decode(), len(raw)) for name, raw in files.items()]
+    assert_rows(inventory, expected)

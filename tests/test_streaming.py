@@ -98,10 +98,8 @@ def test_reverts_match_across_batches_in_either_order(spark, deliver, out):
 @pytest.mark.parametrize("job", ["site_hours", "burst_alerts", "sessions", "reverts"])
 def test_a_backlog_whose_files_are_dated_backwards_loses_nothing(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(runtime, "MAX_BYTES_PER_BATCH", 1)
-    weeks = [
-        [change(100 * week + n, f"{PAGE}{n % 10}", "t", "add" if n < 10 else "remove", 10_080 * week + n) for n in range(12)]
-        for week in range(4)
-    ]
+    ops = list(enumerate(["add"] * 10 + ["remove"] * 2))
+    weeks = [[change(100 * w + n, f"{PAGE}{n % 10}", "t", op, 10_080 * w + n) for n, op in ops] for w in range(4)]
 
     def result(name, files):
         feed, folder = tmp_path / name, str(tmp_path / f"{name}-out")
