@@ -61,13 +61,14 @@ def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n\
     return with_fields(records, F.struct(F.concat_ws(separator, *values).alias("text"), F.array(*spans).alias("spans")))
 
 
-def _byte_token_spans(tokenizer: tuple[tiktoken.Encoding, np.ndarray], text: str) -> Spans:
+def _byte_token_spans(tokenizer: tuple[tiktoken.Encoding, dict[bytes, int], np.ndarray], text: str) -> Spans:
     """A token that holds only some bytes of a character spans that whole character."""
-    encoding, token_bytes = tokenizer
+    encoding, ranks, token_bytes = tokenizer
     if len(text) <= _SAFE_CHARS:
         lengths = token_bytes[encoding.encode_to_numpy(text, disallowed_special=())]
     else:
-        pieces = (encoding._encode_single_piece(piece[0]) for piece in regex.finditer(SPLIT_PATTERN, text))
+        unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        pieces = (unsplit.encode_ordinary(piece[0]) for piece in regex.finditer(SPLIT_PATTERN, text))
         lengths = token_bytes[np.fromiter((token for piece in pieces for token in piece), np.int32)]
     ends = np.cumsum(lengths)
     if text.isascii():
@@ -96,7 +97,7 @@ def _load(path: Path) -> tuple[object, Callable[..., Spans]]:
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
     token_bytes[list(ranks.values())] = [len(token) for token in ranks]
     encoding = tiktoken.Encoding(path.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return (encoding, token_bytes), _byte_token_spans
+    return (encoding, ranks, token_bytes), _byte_token_spans
 
 
 def _allocate(tokens: Spans, sections: list[Section], rule: str) -> tuple:
