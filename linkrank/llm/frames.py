@@ -54,30 +54,35 @@ def store_lookup(table: DataFrame, write: Callable[..., Stored] = store) -> Stor
     return write(table, n_bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
 
 
-def look_up_as(rows: DataFrame, key: Column, table: Stored, name: str) -> DataFrame:
+def look_up_as(rows: DataFrame, table: Stored, name: str, key: Column | None = None) -> DataFrame:
     """Add the row of ``table`` that has each document's ``key`` as the struct ``name``, or null if none has.
 
     A table that measured small is broadcast. Otherwise the documents are shuffled, those of a hot key in parts.
+    The default key is the ``row_key``, which only exact repeats share. No salt tells those apart, so they are left
+    to Spark, which splits a skewed join by position.
     """
     values = table.df.select("key", F.struct(*table.df.drop("key").columns).alias("found"))
-    packed = rows.select(F.struct("*").alias("row"), key.alias("key"), "doc_id")
+    packed = rows.select(F.struct("*").alias("row"), (row_key() if key is None else key).alias("key"), "doc_id")
     if fits_broadcast(rows.sparkSession, table.stats["n_bytes"] or 0):
         joined = packed.join(F.broadcast(values), "key", "left")
-    else:
-        hot = HotKeys.measure(packed, ["key"])
+    elif key is not None and (hot := HotKeys.measure(packed, ["key"])):
         scattered = hot.scatter(packed, ["key"], by=["doc_id"])
         joined = scattered.join(hot.replicate(values, ["key"]), ["key", "part"], "left")
+    else:
+        joined = packed.join(values, "key", "left")
     return joined.select("row.*", F.col("found").alias(name))
 
 
-def look_up(rows: DataFrame, key: Column, table: Stored) -> DataFrame:
+def look_up(rows: DataFrame, table: Stored, key: Column | None = None) -> DataFrame:
     """Like ``look_up_as``, with the values as columns in place of any of the same names."""
     name = unused_name(rows, "fields")
-    return _unpacked(look_up_as(rows, key, table, name), name)
+    return _unpacked(look_up_as(rows, table, name, key), name)
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` of distinct ``rows``, chosen by hash and so the same in every run."""
     stored = store(rows)
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(stored.rows, 1)))
-    return stored.df.where(draw < 2 * max_rows).orderBy(draw, *rows.columns).limit(max_rows)
+    sample = store(stored.df.where(draw < 2 * max_rows).orderBy(draw, *rows.columns).limit(max_rows))
+    stored.discard()
+    return sample.df

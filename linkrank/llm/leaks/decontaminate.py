@@ -80,7 +80,7 @@ def find_leaks(
     Null and empty texts leak nothing and are never leaked. Repeated items count once, and repeated documents
     each get the result. With an empty benchmark all documents are clean.
     """
-    marked = look_up(docs, row_key(), _leaks_by_row(docs, benchmark, settings, block_chars))
+    marked = look_up(docs, _leaks_by_row(docs, benchmark, settings, block_chars))
     return with_fields(marked, F.expr("struct(leaks IS NOT NULL AS contaminated, coalesce(leaks, array()) AS leaks)"))
 
 
@@ -89,5 +89,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, unchanged, in which ``find_leaks`` finds nothing."""
     found = unused_name(docs, "found")
-    marked = look_up_as(docs, row_key(), _leaks_by_row(docs, benchmark, settings, block_chars), found)
+    marked = look_up_as(docs, _leaks_by_row(docs, benchmark, settings, block_chars), found)
     return marked.where(F.col(found).isNull()).drop(found)

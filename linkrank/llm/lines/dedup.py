@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.batches import chunk_udf, text_bytes
 from linkrank.llm.expressions import let, text_or_empty
-from linkrank.llm.frames import fits_broadcast, look_up, row_key, store_lookup, with_fields
+from linkrank.llm.frames import fits_broadcast, look_up_as, row_key, store_lookup, unused_name, with_fields
 from linkrank.llm.lines.perfect_hash import BYTES_PER_LINE, SHARD_FIELDS, LineArrays, build_shard
 from linkrank.plans.scratch import store
 from linkrank.plans.skew import HotKeys
+from linkrank.plans.tuning import computed_once
 from linkrank.session import shuffle_width
 
 LINES_PER_SHARD = 250_000
@@ -99,7 +100,7 @@ def _is_surplus(arrays: LineArrays, slots: np.ndarray, holders: np.ndarray, min_
     return surplus
 
 
-def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFrame:
+def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int, name: str) -> DataFrame:
     """Send the whole index, whose size was checked, to the documents."""
     n_shards, min_chars = index.n_shards, index.min_chars
     shards = {row.shard: row.asDict() for row in index.shards.collect()}
@@ -112,10 +113,10 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFra
         return np.split(numbers[surplus], np.searchsorted(rows[surplus], np.arange(1, len(texts))))
 
     dropped = chunk_udf(probe_lines, "array<int>")(text_bytes(), _holder())
-    return with_fields(docs, F.struct(dropped.alias("dropped_lines")))
+    return computed_once(docs, **{name: F.struct(dropped.alias("dropped_lines"))})
 
 
-def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFrame:
+def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int, name: str) -> DataFrame:
     """Send the probes to the shards. A shard with many probes, as that of a very common line, is copied."""
 
     def probe_lines(probes: pa.Table, shard: pa.Table) -> pa.Table:
@@ -136,26 +137,23 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFr
         .agg(F.sort_array(F.collect_list("line_no")).alias("dropped_lines"))
     )
     probes.discard()
-    return look_up(docs, row_key(), answers)
+    return look_up_as(docs, answers, name)
 
 
-def _without_lines(lines: Column) -> Column:
-    dropped = F.coalesce("dropped_lines", F.array())
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda i: lines[i])
-    return F.struct(
-        F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
-        F.size(lines).cast("bigint").alias("n_lines"),
-        dropped.alias("dropped_lines"),
-    )
+def _without_lines(lines: Column, dropped: Column) -> Column:
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, index: LineIndex | None = None) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = 3, index: LineIndex | None = None, report: bool = False
+) -> DataFrame:
     """Remove the lines whose key is in ``min_docs`` documents or more, except from the largest ``doc_id`` with it.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A-Z
     in lower case; keys shorter than the index's ``min_chars`` always stay. ``index`` is built from ``docs``
-    unless given. Every row comes back with the remaining ``text``, the original ``n_lines`` and the numbers,
-    from 0, of its ``dropped_lines``.
+    unless given. Every row comes back with the remaining ``text``. ``report`` adds the original ``n_lines`` and
+    the numbers, from 0, of the ``dropped_lines``.
 
     A null or empty text is one line and stays as it is; a text that loses every line becomes empty. Repeated
     rows each count as a document, rows that tie for the largest id all keep the line, and a null id is the
@@ -165,4 +163,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, index: LineIndex | N
         raise ValueError(f"a repeated line is in at least two documents, got {min_docs}")
     index = index or build_line_index(docs)
     probe = _probe_in_place if fits_broadcast(docs.sparkSession, index.n_lines * BYTES_PER_LINE) else _probe_at_shards
-    return with_fields(probe(docs, index, min_docs), let(F.split(text_or_empty(), "\n"), _without_lines))
+    answer, lines = unused_name(docs, "answer"), F.split(text_or_empty(), "\n")
+    probed, dropped = probe(docs, index, min_docs, answer), F.coalesce(F.col(answer)["dropped_lines"], F.array())
+    if report:
+        n_lines = F.size(lines).cast("bigint")
+        probed = with_fields(probed, F.struct(n_lines.alias("n_lines"), dropped.alias("dropped_lines")))
+    kept = F.when(F.size(dropped) > 0, let(lines, lambda split: _without_lines(split, dropped)))
+    return probed.withColumn("text", F.coalesce(kept, "text")).drop(answer)

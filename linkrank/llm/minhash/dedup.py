@@ -128,7 +128,7 @@ class NearDuplicates:
         fates = grouped.selectExpr("row_key AS key", "row_key = keeper AS stays")
         listed = fates.distinct() if self._rows_repeat else fates.where("NOT stays")
         fate = unused_name(self._docs, "fate")
-        marked = look_up_as(self._docs, row_key(), store_lookup(listed), fate)
+        marked = look_up_as(self._docs, store_lookup(listed), fate)
         unlisted = marked.where(F.col(fate).isNull()).drop(fate)
         if not self._rows_repeat:
             return unlisted
@@ -136,7 +136,7 @@ class NearDuplicates:
         return unlisted.union(keepers.drop(fate))
 
     def _with_groups(self) -> DataFrame:
-        return look_up(self._sketches.drop("buckets", "load"), F.col("digest"), self._groups)
+        return look_up(self._sketches.drop("buckets", "load"), self._groups, F.col("digest"))
 
     def _labels(self, nodes: DataFrame) -> DataFrame:
         """A ``label`` for each ``node`` that is not the least of its component: that least node."""
@@ -166,7 +166,7 @@ class NearDuplicates:
     def _with_texts(self, chosen: DataFrame, nodes: DataFrame) -> DataFrame:
         """Add the ``text`` of one document of each chosen ``node``."""
         wanted = store_lookup(chosen.join(nodes.selectExpr("node", "row_key AS key"), "node"))
-        texts = look_up(self._docs.select("doc_id", "text"), row_key(), wanted).where("node IS NOT NULL")
+        texts = look_up(self._docs.select("doc_id", "text"), wanted).where("node IS NOT NULL")
         return texts.dropDuplicates(["node"]) if self._rows_repeat else texts
 
     def _links_by_rare_shingles(self, crowded: DataFrame, nodes: DataFrame) -> DataFrame:

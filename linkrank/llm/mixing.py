@@ -72,7 +72,7 @@ def _thresholds(sized: DataFrame, quotas: DataFrame) -> DataFrame:
         quotas = boundaries.df.where("threshold IS NULL").drop("threshold")
         still_open = store_lookup(quotas.selectExpr("struct(key, prefix) AS key", "true AS is_open").distinct())
         bucket = F.struct("key", F.shiftright("hash", shift).alias("prefix"))
-        sized = store(look_up(sized, bucket, still_open).where("is_open")).df
+        sized = store(look_up(sized, still_open, bucket).where("is_open")).df
     return reduce(DataFrame.union, found)
 
 
@@ -114,14 +114,14 @@ class SourceMix:
 
         Gives ``doc_id``, ``source``, ``size``, the source's ``source_size`` and ``target``, and ``copies``.
         """
-        planned = look_up_as(self._sized, self._key, self._plan(budget), "plan")
+        planned = look_up_as(self._sized, self._plan(budget), "plan", self._key)
         copies = self._copies(F.col("plan"), F.col("hash"))
         return planned.select("doc_id", "source", "size", "plan.source_size", "plan.target", copies.alias("copies"))
 
     def documents(self, budget: float | None = None) -> DataFrame:
         """The mix itself: each document with all its columns, once for every ``epoch``, from 0, that takes it."""
         plan = unused_name(self._docs, "plan")
-        planned = look_up_as(self._docs, self._key, self._plan(budget), plan).drop("epoch")
+        planned = look_up_as(self._docs, self._plan(budget), plan, self._key).drop("epoch")
         counted = planned.withColumn(plan, self._copies(F.col(plan), self._hash)).where(F.col(plan) > 0)
         return counted.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(plan) - 1))).drop(plan)
 

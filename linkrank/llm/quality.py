@@ -119,9 +119,10 @@ def judge_documents(
     A document with a null host is judged by itself alone. Repeated rows each count. A rate equal to the limit
     passes. An empty table gives an empty result.
     """
-    measured = measure_documents(with_fields(docs, F.struct(host.alias("host"))), rules)
-    if not keep_text:
-        measured = store(measured.drop("text")).df
+    hosted, key = with_fields(docs, F.struct(host.alias("host"))), nullable_key(F.col("host"))
+    measured = store(measure_documents(hosted, rules).drop("text")).df
+    rates = _host_rates(measured)
+    rated = measure_documents(look_up(hosted, rates, key), rules) if keep_text else look_up(measured, rates, key)
     rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     verdict = F.struct(rejected.alias("host_rejected"), (~F.col("base_failed") & ~rejected).alias("kept"))
-    return with_fields(look_up(measured, nullable_key(F.col("host")), _host_rates(measured)), verdict)
+    return with_fields(rated, verdict)

@@ -53,7 +53,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as shared by three or more, with a digest of the text that stays."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents")).select(
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"), report=True).select(
         "doc_id",
         "n_lines",
         F.size("dropped_lines").cast("bigint").alias("n_dropped"),

@@ -53,7 +53,7 @@ def test_odd_rows_and_a_line_in_most_documents_equal_brute_force(spark, either_s
     rows = [(n, "\n".join([FOOTER] * (n % 3) + chance.choices(pool, k=5))) for n in range(-20, 80)]
     rows += [*ODD_ROWS, (200, LONG_TEXT), (201, LONG_TEXT), (None, FOOTER), (300, FOOTER), (300, FOOTER)]
     rows += [(None, "only rows without an id have this")] * 3
-    result = drop_repeated_lines(with_clashing_columns(documents(spark, rows)))
+    result = drop_repeated_lines(with_clashing_columns(documents(spark, rows)), report=True)
     expected = [(*row, "mine") for row in without_shared_lines(rows)]
     assert_rows(result.select("doc_id", "text", "n_lines", "dropped_lines", "key"), expected)
 
@@ -65,6 +65,7 @@ def test_one_index_serves_other_thresholds_without_a_join(spark):
     assert_rows(drop_repeated_lines(docs, 3, index).select("doc_id", "text"), rows)
     assert_rows(pairs := drop_repeated_lines(docs, 2, index).select("doc_id", "text"), [(1, "x"), rows[1]])
     assert "Join" not in physical_plan(pairs) and "Exchange" not in physical_plan(pairs)
+    assert physical_plan(drop_repeated_lines(docs, 2, index, report=True)).count("probe_lines(") == 1
 
 
 def test_an_empty_table(spark, either_size):

@@ -10,7 +10,8 @@ from linkrank.llm import queries, queries_sql
 from linkrank.llm.tables import SCHEMAS, read_table
 from linkrank.plans.scratch import store
 from tests.llm.support import ODD_ROWS, prose, with_clashing_columns
-from tests.support import arrow_table, assert_matches_sql, data_dir
+from tests.support import arrow_table, assert_matches_sql, assert_rows, data_dir
+from tests.test_recovery import failing_once, lose_executor_state
 
 QUERIES = """
     section_token_counts source_mix license_scan line_dedup near_duplicates benchmark_leaks toxicity_scores
@@ -46,7 +47,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     texts[100] += ". You stupid idiot, I will kill you."
     texts |= {n: f"{texts[n]}\n{footer}" for n in (101, 102, 103)}
     texts |= {105: texts[104] + " more", 106: f"{texts[106]} {question}"}
-    rows = [(n, text, None, None, None) for n, text in ODD_ROWS]
+    rows = [(n, text, None, None, None if text is None else len(text)) for n, text in ODD_ROWS]
     rows += [(n, text, "en", f"source{n % 2}", len(text)) for n, text in texts.items()]
     labels = [(n, 1, int(n == 100)) for n in texts]
     folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, question)])
@@ -66,3 +67,12 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     mixed = corpus_pipeline.mix_sources(spark, docs, folder).select("doc_id", "text", "epoch").collect()
     assert {row.epoch for row in mixed if row.doc_id == 110} == {0, 1}
     assert Counter(corpus_pipeline.run(spark, folder).select("doc_id", "text", "epoch").collect()) == Counter(mixed)
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "mixing"])
+def test_stages_survive_failed_tasks_and_lost_executors(spark, name):
+    folder, stage = data_dir("sf0.001"), dict(corpus_pipeline.STAGES)[name]
+    docs = read_table(spark, folder, "documents")
+    disturbed = stage(spark, failing_once(docs), folder)
+    lose_executor_state(spark)
+    assert_rows(disturbed, stage(spark, docs, folder).collect())
