@@ -27,12 +27,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that three documents share from all but the last. Every row stays; ``n_chars`` follows cuts."""
-    trimmed = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    cut = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return trimmed.select(F.when(F.size("dropped_lines") > 0, cut).otherwise(F.col("row")).alias("row")).select("row.*")
+    """Cut the lines that three documents share from all but the last. Every row stays; ``n_chars`` is recounted."""
+    trimmed = drop_repeated_lines(docs)
+    return trimmed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else trimmed
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
