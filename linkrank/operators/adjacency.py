@@ -26,6 +26,9 @@ Step = Callable[[DataFrame], DataFrame]
 # The state is written after this many steps, which bounds the plan and the work a lost executor undoes.
 STEPS_PER_WRITE = 5
 
+# With hubs every step reads the state in two places, so the plan doubles with each.
+STEPS_PER_WRITE_WITH_HUBS = 3
+
 MIN_LINKS_PER_PARTITION = 25_000
 MAX_LINKS_PER_PARTITION = 4_000_000
 
@@ -175,20 +178,27 @@ class Adjacency:
         return current
 
     def _advance(self, state: DataFrame, step: Step, times: int, stats: dict[str, Column]) -> Stored:
+        if self.hubs and times > STEPS_PER_WRITE_WITH_HUBS:
+            partway = self._advance(state, step, STEPS_PER_WRITE_WITH_HUBS, {})
+            table = self._advance(partway.df, step, times - STEPS_PER_WRITE_WITH_HUBS, stats)
+            partway.discard()
+            return table
         for _ in range(times):
             state = step(state)
         return self.store(state, **stats)
 
     def _deliver(self, state: DataFrame, how: str, links: str, hub_links: str, receiver: str, *flags: str) -> DataFrame:
+        columns = [
+            receiver,
+            "node AS sender",
+            *(name for name in state.columns if name != "node"),
+            *(f"coalesce(hub_{name}, {name}) AS {name}" if self.hubs else name for name in self._totals),
+            *(f"if(link IS NULL, NULL, {name}[link_no]) AS {name}" for name in self._attributes),
+            *flags,
+        ]
+
         def along(joined: DataFrame, targets: str) -> DataFrame:
-            return joined.selectExpr("*", f"posexplode({targets}) AS (link_no, link)").selectExpr(
-                receiver,
-                "node AS sender",
-                *(name for name in state.columns if name != "node"),
-                *self._totals,
-                *(f"if(link IS NULL, NULL, {name}[link_no]) AS {name}" for name in self._attributes),
-                *flags,
-            )
+            return joined.selectExpr("*", f"posexplode({targets}) AS (link_no, link)").selectExpr(*columns)
 
         if not self.hubs:
             return along(state.join(self._join_side, "node", how), links)
@@ -196,13 +206,11 @@ class Adjacency:
         with self.planning():
             self._held_states.append(state.persist())
         # One row per hot key, of which there are at most MAX_HOT_KEYS.
-        totals = F.broadcast(self._hub_totals.withColumnsRenamed({name: f"hub_{name}" for name in self._totals}))
+        totals = F.broadcast(self._hub_totals.toDF("node", *(f"hub_{name}" for name in self._totals), "n_parts"))
         marked = state.join(totals, "node", "left")
-        to_lists = marked.join(self._join_side, "node", how)
-        at_parts = marked.where("n_parts > 0").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+        at_parts = marked.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
         to_parts = at_parts.join(self._hub_parts.hint("merge"), ["node", "part"])
-        whole = {name: F.coalesce(f"hub_{name}", name) for name in self._totals}
-        return along(to_lists.withColumns(whole), links).union(along(to_parts.withColumns(whole), hub_links))
+        return along(marked.join(self._join_side, "node", how), links).union(along(to_parts, hub_links))
 
     def _collect_lists(self, edges: DataFrame, key: list[str], keep_repeats: bool) -> DataFrame:
         if self._attributes:
