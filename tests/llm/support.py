@@ -28,7 +28,7 @@ def prose(seed: object, n_words: int) -> str:
 LONG_TEXT = "\n".join(prose(("long", line), 150) for line in range(700))
 
 # Null, empty and blank texts, control characters, wide characters, and one text of over 600,000 characters.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "a", "nul\x00     İ ß \U0001f332 é \\ '", LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "a", "nul\x00 \u00a0 \u2003 İ ß \U0001f332 e\u0301 \\ '", LONG_TEXT]
 
 # The same with null ids, repeated rows and one id for two texts.
 ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (None, None), (90, "twice over"), (90, "twice over"), (90, "other")]

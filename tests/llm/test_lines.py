@@ -48,7 +48,7 @@ def test_the_hash_is_minimal_perfect_and_compact_and_rejects_strangers():
 
 def test_odd_rows_and_a_line_in_most_documents_equal_brute_force(spark, either_size):
     chance = random.Random(3)
-    variants = [FOOTER, f" \t{FOOTER.upper()}\r", f" {FOOTER}", "é" * 19, "é" * 20, "É" * 20, "short", ""]
+    variants = [FOOTER, f" \t{FOOTER.upper()}\r", f"\u00a0{FOOTER}", "é" * 19, "é" * 20, "É" * 20, "short", ""]
     pool = variants + [prose(n, 6) for n in range(150)]
     rows = [(n, "\n".join([FOOTER] * (n % 3) + chance.choices(pool, k=5))) for n in range(-20, 80)]
     rows += [*ODD_ROWS, (200, LONG_TEXT), (201, LONG_TEXT), (None, FOOTER), (300, FOOTER), (300, FOOTER)]
