@@ -6,7 +6,7 @@ node takes in a cell.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.plans.scratch import Stored, store
@@ -25,6 +25,17 @@ def join_groups(members: DataFrame, groups: Stored, key: str) -> DataFrame:
     return salted_join(members, groups.df.drop("n_members"), [key], hot=hot)
 
 
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The ``entries`` (``node``, ``bucket``) less those that are alone in their bucket, which nearly all are.
+
+    It takes one shuffle, where counting and joining back would take two. Hot buckets pass it by.
+    """
+    hot = HotKeys.measure(entries, ["bucket"])
+    in_hot, others = hot.separate(entries, ["bucket"]) if hot else (entries.limit(0), entries)
+    counted = others.withColumn("n_members", F.count("*").over(Window.partitionBy("bucket")))
+    return counted.where("n_members > 1").drop("n_members").union(in_hot)
+
+
 def size_neighbourhoods(nodes: DataFrame, cell_load: int) -> Stored:
     """Add the ``n_cells`` that each node's ``neighbourhood`` fills. ``n_crowded`` nodes have more than one."""
     stored = store(nodes)

@@ -25,6 +25,7 @@ from linkrank.llm.minhash.cells import (
     join_groups,
     neighbourhood_cells,
     rare_shingle_links,
+    shared_buckets,
     size_neighbourhoods,
     store_groups,
 )
@@ -140,10 +141,10 @@ class NearDuplicates:
 
     def _labels(self, nodes: DataFrame) -> DataFrame:
         """A ``label`` for each ``node`` that is not the least of its component: that least node."""
-        entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-        members = store(join_groups(entries, store_groups(buckets.where("n_members > 1")), "bucket")).df
-        stars = members.where("node != pivot").selectExpr("pivot AS src", "node AS dst").distinct()
+        members = store(shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))).df
+        buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
+        with_pivots = join_groups(members, store_groups(buckets), "bucket")
+        stars = with_pivots.where("node != pivot").selectExpr("pivot AS src", "node AS dst").distinct()
         sized = self._neighbourhoods(stars, nodes)
         candidates = sized.df
         if sized.stats["n_crowded"]:
