@@ -28,6 +28,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def sorted_distinct(values: Column) -> Column:
+    """The distinct elements of an array without nulls, in order. ``array_distinct`` compares all pairs of structs."""
+    return let(F.sort_array(values), lambda xs: F.filter(xs, lambda value, i: ~value.eqNullSafe(F.get(xs, i - 1))))
+
+
 def running_sums(values: Column) -> Column:
     """The sums of all prefixes of a non-empty integer array, by doubling: n log n steps instead of n squared."""
 

@@ -1,4 +1,7 @@
-"""Benchmark decontamination. The benchmark goes to the documents, a bounded block at a time."""
+"""Benchmark decontamination. The benchmark goes to the documents, a bounded block at a time.
+
+The last block, for most benchmarks the only one, is searched for as the documents pass, without a join.
+"""
 
 import math
 from bisect import bisect_right
@@ -6,13 +9,16 @@ from collections import defaultdict
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.batches import chunk_udf, text_characters
-from linkrank.llm.frames import look_up, look_up_as, row_key, store_lookup, unused_name, with_fields
+from linkrank.llm.expressions import sorted_distinct
+from linkrank.llm.frames import look_up_as, row_key, store_lookup, unused_name, with_fields
 from linkrank.llm.leaks.qgrams import LeakSettings, PassageIndex, fold
 from linkrank.plans.scratch import Stored, store
+from linkrank.plans.tuning import computed_once
 
 # The index of a block takes about 20 bytes per character.
 BLOCK_CHARS = 8_000_000
@@ -38,33 +44,53 @@ def _leaks_in(texts: list[str], index: PassageIndex, item_ids: list[int], settin
     return leaks
 
 
-def _search_block(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> Stored:
+def _share_block(items: DataFrame, settings: LeakSettings) -> Broadcast:
     rows = items.collect()
     index = PassageIndex.build([row.text for row in rows], settings)
-    block = docs.sparkSession.sparkContext.broadcast((tuple(index), [row.item_id for row in rows]))
+    return items.sparkSession.sparkContext.broadcast((tuple(index), [row.item_id for row in rows]))
+
 
+def _search(block: Broadcast, settings: LeakSettings) -> Column:
     def search_passages(texts: list[str]) -> list[list[tuple]]:
         arrays, item_ids = block.value
         return _leaks_in(texts, PassageIndex(*arrays), item_ids, settings)
 
-    searched = docs.select(row_key().alias("key"), chunk_udf(search_passages, _LEAKS)(text_characters()).alias("leaks"))
+    return chunk_udf(search_passages, _LEAKS)(text_characters())
+
+
+def _store_findings(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> Stored:
+    block = _share_block(items, settings)
+    searched = docs.select(row_key().alias("key"), _search(block, settings).alias("leaks"))
     # An inner explode would bring a filter with it that runs the search a second time.
     found = store(searched.select("key", F.explode_outer("leaks").alias("leak")).where("leak IS NOT NULL"))
     block.unpersist()
     return found
 
 
-def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings, block_chars: int) -> Stored:
+def _leaks_by_row(docs: DataFrame, blocks: list[DataFrame], settings: LeakSettings) -> Stored:
+    found = [_store_findings(docs, items, settings) for items in blocks]
+    leaks = reduce(DataFrame.union, (table.df for table in found))
+    by_row = store_lookup(leaks.groupBy("key").agg(F.collect_set("leak").alias("leaks")))
+    for table in found:
+        table.discard()
+    return by_row
+
+
+def _with_leaks(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings, block_chars: int, name: str
+) -> DataFrame:
+    """Add the sorted leaks of each document as the array ``name``."""
     distinct = benchmark.select(F.col("item_id").cast("bigint"), text_characters().alias("text")).distinct()
     items = store(distinct, n_chars=F.sum(F.length("text") + 1))
     n_blocks = max(math.ceil((items.stats["n_chars"] or 0) / block_chars), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = [_search_block(docs, items.df.where(block == number), settings) for number in range(n_blocks)]
-    leaks = reduce(DataFrame.union, (table.df for table in found))
-    by_row = store_lookup(leaks.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
-    for table in (items, *found):
-        table.discard()
-    return by_row
+    *earlier_blocks, last_block = (items.df.where(block == number) for number in range(n_blocks))
+    earlier, leaks = unused_name(docs, "earlier"), _search(_share_block(last_block, settings), settings)
+    if earlier_blocks:
+        docs = look_up_as(docs, _leaks_by_row(docs, earlier_blocks, settings), earlier)
+        leaks = F.concat(leaks, F.coalesce(F.col(earlier)["leaks"], F.array()))
+    items.discard()
+    return computed_once(docs, **{name: sorted_distinct(leaks)}).drop(earlier)
 
 
 def find_leaks(
@@ -80,8 +106,9 @@ def find_leaks(
     Null and empty texts leak nothing and are never leaked. Repeated items count once, and repeated documents
     each get the result. With an empty benchmark all documents are clean.
     """
-    marked = look_up(docs, _leaks_by_row(docs, benchmark, settings, block_chars))
-    return with_fields(marked, F.expr("struct(leaks IS NOT NULL AS contaminated, coalesce(leaks, array()) AS leaks)"))
+    found = unused_name(docs, "found")
+    verdict = F.struct((F.size(found) > 0).alias("contaminated"), F.col(found).alias("leaks"))
+    return with_fields(_with_leaks(docs, benchmark, settings, block_chars, found), verdict).drop(found)
 
 
 def drop_contaminated(
@@ -89,5 +116,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, unchanged, in which ``find_leaks`` finds nothing."""
     found = unused_name(docs, "found")
-    marked = look_up_as(docs, _leaks_by_row(docs, benchmark, settings, block_chars), found)
-    return marked.where(F.col(found).isNull()).drop(found)
+    return _with_leaks(docs, benchmark, settings, block_chars, found).where(F.size(found) == 0).drop(found)

@@ -9,7 +9,7 @@ from linkrank.llm.leaks.decontaminate import drop_contaminated, find_leaks
 from linkrank.llm.leaks.qgrams import LeakSettings, PassageIndex, fold
 from linkrank.llm.queries import benchmark_leaks
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
-from tests.support import assert_rows, data_dir, frame
+from tests.support import assert_rows, data_dir, frame, physical_plan
 
 ITEMS = "item_id bigint, text string"
 QUESTION, SHORT_QUESTION = prose("question", 60), prose("short", 7)
@@ -85,6 +85,19 @@ def test_dropping_keeps_the_other_rows_as_they_are(spark, as_if_huge):
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == docs.count()
 
 
+@pytest.mark.parametrize("operator", [find_leaks, drop_contaminated])
+def test_a_benchmark_of_one_block_is_searched_for_once_and_moves_no_document(spark, as_if_huge, operator):
+    plan = physical_plan(operator(documents(spark, [(1, QUESTION)]), frame(spark, ITEMS, [(1, QUESTION)])))
+    assert plan.count("search_passages(") == 1
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_dropping_heeds_every_block_of_a_large_benchmark(spark, as_if_huge):
+    items = [(n, prose(n, 20)) for n in range(8)]
+    docs = documents(spark, [*items, (8, QUESTION), (9, None)])
+    assert_rows(drop_contaminated(docs, frame(spark, ITEMS, items), block_chars=400), [(8, QUESTION), (9, None)])
+
+
 def test_the_sample_leaks_are_the_texts_that_quote_an_item(spark):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
