@@ -117,7 +117,10 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int, name: str)
 
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int, name: str) -> DataFrame:
-    """Send the probes to the shards. A shard with many probes, as that of a very common line, is copied."""
+    """Send the probes to the shards. A shard with many probes, as that of a very common line, is copied.
+
+    Probes are dealt to the copies by a number that is stored with them, so even those of repeated rows spread out.
+    """
 
     def probe_lines(probes: pa.Table, shard: pa.Table) -> pa.Table:
         arrays = LineArrays.load(shard.to_pylist() or [None])
@@ -125,16 +128,17 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int, name: str
         surplus = _is_surplus(arrays, arrays.slots(np.zeros_like(high), high, low), holders, min_docs)
         return probes.select(["key", "line_no"]).filter(surplus)
 
-    lines = _hashed_lines(docs, index.min_chars).drop("is_new").distinct()
+    lines = _hashed_lines(docs, index.min_chars).drop("is_new").withColumn("number", F.monotonically_increasing_id())
     probes = store(lines.withColumn("shard", F.pmod("high", F.lit(index.n_shards))))
     busy = HotKeys.of(probes, ["shard"])
     answers = store_lookup(
-        busy.scatter(probes.df, ["shard"], by=["key", "line_no"])
+        busy.scatter(probes.df, ["shard"], by=["number"])
+        .drop("number")
         .groupBy("shard", "part")
         .cogroup(busy.replicate(index.shards, ["shard"]).groupBy("shard", "part"))
         .applyInArrow(probe_lines, probes.df.select("key", "line_no").schema)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("dropped_lines"))
+        .agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
     )
     probes.discard()
     return look_up_as(docs, answers, name)
