@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.sieve import Sieve
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys
 from linkrank.plans.tuning import computed_once
+from linkrank.session import shuffle_width
 
 BROADCAST_BYTES_SETTING = "spark.linkrank.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -15,9 +17,13 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 _LAST_ID = 2**63 - 1
 
 
+def _broadcast_bound(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether data of a measured size may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return n_bytes <= _broadcast_bound(spark)
 
 
 def row_key() -> Column:
@@ -57,19 +63,27 @@ def store_lookup(table: DataFrame, write: Callable[..., Stored] = store) -> Stor
 def look_up_as(rows: DataFrame, table: Stored, name: str, key: Column | None = None) -> DataFrame:
     """Add the row of ``table`` that has each document's ``key`` as the struct ``name``, or null if none has.
 
-    A table that measured small is broadcast. Otherwise the documents are shuffled, those of a hot key in parts.
-    The default key is the ``row_key``, which only exact repeats share. No salt tells those apart, so they are left
-    to Spark, which splits a skewed join by position.
+    A table that measured small is broadcast. Otherwise documents are shuffled to meet it, those of a hot key in
+    parts, and are not sorted there as long as a partition's share of the table measures small.
+
+    The default key is the ``row_key``. Such tables list a minority of the documents, so a sieve lets the others
+    stay where they are, for a second read of ``rows``. Only exact repeats share that key. No salt tells those
+    apart, so they are left to Spark, which splits a skewed join by position.
     """
+    spark, n_bytes = rows.sparkSession, table.stats["n_bytes"] or 0
     values = table.df.select("key", F.struct(*table.df.drop("key").columns).alias("found"))
     packed = rows.select(F.struct("*").alias("row"), (row_key() if key is None else key).alias("key"), "doc_id")
-    if fits_broadcast(rows.sparkSession, table.stats["n_bytes"] or 0):
+    strategy = "shuffle_hash" if fits_broadcast(spark, n_bytes // shuffle_width(spark)) else "merge"
+    if fits_broadcast(spark, n_bytes):
         joined = packed.join(F.broadcast(values), "key", "left")
+    elif key is None and (sieve := Sieve.of(table, _broadcast_bound(spark))):
+        likely, unlisted = sieve.separate(packed)
+        joined = likely.join(values.hint(strategy), "key", "left").unionByName(unlisted, allowMissingColumns=True)
     elif key is not None and (hot := HotKeys.measure(packed, ["key"])):
         scattered = hot.scatter(packed, ["key"], by=["doc_id"])
-        joined = scattered.join(hot.replicate(values, ["key"]), ["key", "part"], "left")
+        joined = scattered.join(hot.replicate(values, ["key"]).hint(strategy), ["key", "part"], "left")
     else:
-        joined = packed.join(values, "key", "left")
+        joined = packed.join(values.hint(strategy), "key", "left")
     return joined.select("row.*", F.col("found").alias(name))
 
 
