@@ -9,7 +9,7 @@
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -86,6 +86,24 @@ def _sketch(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     return sketched.select("doc_id", "row_key", "load", "sketch.*")
 
 
+@dataclass(frozen=True)
+class _NodeTexts:
+    """Documents (``doc_id``, ``text``) among which the text of each ``node`` is found by its ``key``."""
+
+    docs: DataFrame
+    keys: DataFrame
+    rows_repeat: bool
+
+    def of(self, chosen: DataFrame) -> DataFrame:
+        """Add the ``text`` of one document of each chosen ``node``."""
+        texts = look_up(self.docs, store_lookup(chosen.join(self.keys, "node"))).where("node IS NOT NULL")
+        return texts.dropDuplicates(["node"]) if self.rows_repeat else texts
+
+    def narrowed_to(self, chosen: DataFrame) -> "_NodeTexts":
+        """Store the texts of the chosen nodes, so that fetching them several times takes one pass over the corpus."""
+        return replace(self, docs=store(self.of(chosen.select("node")).drop("node")).df, rows_repeat=False)
+
+
 class NearDuplicates:
     """The connected components of documents whose shingle sets are similar. They are found on construction.
 
@@ -146,43 +164,39 @@ class NearDuplicates:
         with_pivots = join_groups(members, store_groups(buckets), "bucket")
         stars = with_pivots.where("node != pivot").selectExpr("pivot AS src", "node AS dst").distinct()
         sized = self._neighbourhoods(stars, nodes)
-        candidates = sized.df
+        candidates, keys = sized.df, nodes.selectExpr("node", "row_key AS key")
+        texts = _NodeTexts(self._docs.select("doc_id", "text"), keys, self._rows_repeat)
         if sized.stats["n_crowded"]:
-            sized = self._neighbourhoods(self._links_by_rare_shingles(candidates.where("n_cells > 1"), nodes), nodes)
+            texts = texts.narrowed_to(candidates)
+            sized = self._neighbourhoods(self._links_by_rare_shingles(candidates.where("n_cells > 1"), texts), nodes)
             candidates = candidates.where("n_cells = 1").unionByName(sized.df)
-        links = self._verify(neighbourhood_cells(candidates), nodes)
+        links = self._verify(neighbourhood_cells(candidates), texts)
         if not sized.stats["n_crowded"]:
             return links.df.selectExpr("dst AS node", "src AS label")
         crowded = sized.df.where("n_cells > 1").join(connected_labels(links), "node", "left")
         labelled = members.join(crowded, "node").selectExpr(
             "xxhash64(bucket, neighbourhood) AS bucket", "node", "coalesce(label, node) AS label", "load"
         )
-        across_cuts = self._verify(bucket_cells(store(labelled).df, self._settings.cell_bytes), nodes)
+        across_cuts = self._verify(bucket_cells(store(labelled).df, self._settings.cell_bytes), texts)
         return connected_labels(store(links.df.union(across_cuts.df)))
 
     def _neighbourhoods(self, links: DataFrame, nodes: DataFrame) -> Stored:
         linked = connected_labels(store(links)).toDF("node", "neighbourhood")
         return size_neighbourhoods(linked.join(nodes.select("node", "load"), "node"), self._settings.cell_bytes)
 
-    def _with_texts(self, chosen: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Add the ``text`` of one document of each chosen ``node``."""
-        wanted = store_lookup(chosen.join(nodes.selectExpr("node", "row_key AS key"), "node"))
-        texts = look_up(self._docs.select("doc_id", "text"), wanted).where("node IS NOT NULL")
-        return texts.dropDuplicates(["node"]) if self._rows_repeat else texts
-
-    def _links_by_rare_shingles(self, crowded: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _links_by_rare_shingles(self, crowded: DataFrame, texts: _NodeTexts) -> DataFrame:
         n_words = self._settings.n_words
 
         def shingle_texts(texts: list[bytes]) -> list[np.ndarray]:
             return [shingle_set(text, n_words).view(np.int64) for text in texts]
 
         shingles = chunk_udf(shingle_texts, "array<bigint>")(text_bytes())
-        sets = store(self._with_texts(crowded.select("node"), nodes).select("node", shingles.alias("shingles"))).df
+        sets = store(texts.of(crowded.select("node")).select("node", shingles.alias("shingles"))).df
         entries = sets.selectExpr("node", "bigint(size(shingles)) AS n_shingles", "shingles")
         exploded = entries.withColumn("shingle", F.explode("shingles")).drop("shingles")
         return rare_shingle_links(exploded, self._settings.exact_threshold)
 
-    def _verify(self, placed: DataFrame, nodes: DataFrame) -> Stored:
+    def _verify(self, placed: DataFrame, texts: _NodeTexts) -> Stored:
         """Bring the placed nodes to their cells, and link the labels that prove similar there."""
         n_words, threshold = self._settings.n_words, self._settings.exact_threshold
 
@@ -193,8 +207,7 @@ class NearDuplicates:
             merged = each_label[before[each_label] != after[each_label]]
             return pa.table({"src": after[merged], "dst": before[merged]})
 
-        texts = self._with_texts(placed, nodes)
-        cells = texts.select(F.explode("cells").alias("cell"), "label", text_bytes().alias("text"))
+        cells = texts.of(placed).select(F.explode("cells").alias("cell"), "label", text_bytes().alias("text"))
         return store(cells.groupBy("cell").applyInArrow(verify_cell, "src bigint, dst bigint"))
 
     @staticmethod
