@@ -32,6 +32,11 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)])
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a non-null ``text`` into chunks of whole rows."""
+    return (batch[start:end] for batch in batches for start, end in _chunks(batch["text"]))
+
+
 def chunk_udf(function: Callable[..., Iterable], returns: str) -> Callable[..., Column]:
     """An Arrow UDF whose first argument is a non-null text.
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import chunk_udf, text_bytes
+from linkrank.llm.batches import chunk_udf, in_chunks, text_bytes
 from linkrank.llm.expressions import let, text_or_empty
 from linkrank.llm.frames import fits_broadcast, look_up_as, row_key, store_lookup, unused_name, with_fields
 from linkrank.llm.lines.perfect_hash import BYTES_PER_LINE, SHARD_FIELDS, LineArrays, build_shard
@@ -60,7 +60,7 @@ def _hash_lines(texts: list[bytes], min_chars: int) -> tuple[np.ndarray, ...]:
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches):
             rows, *columns = _hash_lines(batch["text"].to_pylist(), min_chars)
             columns = [batch["key"].take(rows), batch["holder"].take(rows), *columns]
             yield pa.record_batch(columns, ["key", "holder", "line_no", "is_new", "high", "low"])
