@@ -16,6 +16,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from linkrank.llm.batches import chunk_udf, expand_ranges, text_characters
@@ -85,14 +86,23 @@ def _reported_token_spans(tokenizer: Tokenizer, text: str) -> Spans:
     return np.minimum(starts, ends - 1), ends
 
 
+def _piece_token_spans(tokenizer: SentencePieceProcessor, text: str) -> Spans:
+    """The space put before a text and the leading bytes of a character span the character that they begin."""
+    starts, ends = np.array(tokenizer.encode(text, out_type="offset_mapping")["offsets"], np.int64).reshape(-1, 2).T
+    starts = np.minimum(starts, len(text) - 1)
+    return starts, np.maximum(ends, starts + 1)
+
+
 def _load(path: Path) -> tuple[object, Callable[..., Spans]]:
+    if path.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(path)), _piece_token_spans
     if path.suffix == ".json":
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer, _reported_token_spans
     if path.suffix != ".tiktoken":
-        raise ValueError(f"a vocabulary is a .tiktoken or a .json file, not {path.name}")
+        raise ValueError(f"a vocabulary is a .tiktoken, .json or .model file, not {path.name}")
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
     token_bytes[list(ranks.values())] = [len(token) for token in ranks]
@@ -134,8 +144,9 @@ def count_tokens(
     ``join_fields``. Sections may leave gaps and overlap. ``n_crossing`` tokens lie in several and go by ``rule``,
     one of ``RULES``; ``n_outside`` lie in none; these and the sections' counts add up to ``n_tokens``.
 
-    ``vocabulary`` is a .tiktoken rank file or a tokenizers .json file, by default ``DEFAULT_VOCABULARY`` in the
-    folder that TOKENIZER_DIR names. It is read once and sent along. Strings of special tokens are ordinary text.
+    ``vocabulary`` is a .tiktoken rank file, a tokenizers .json file or a SentencePiece .model file, by default
+    ``DEFAULT_VOCABULARY`` in the folder that TOKENIZER_DIR names. It is read once and sent along. Strings of special
+    tokens are ordinary text.
 
     Each row is counted by itself. A null or empty text has no tokens. Null sections, and those without a start
     or an end, are left out; empty ones count 0.

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from linkrank.llm.tokens import RULES, count_tokens, join_fields
@@ -70,6 +71,15 @@ def test_odd_rows_are_counted_whole_without_a_shuffle(spark, second_opinion):
     assert {row.key for row in found} == {"mine"} and shuffles(counted) == 0
 
 
+def test_pieces_are_counted_whole_and_all_bytes_of_a_character_go_to_its_section(spark, folder):
+    path, rows = str(folder / "piece_bpe_32k.model"), [*ODD_ROWS, (100, "a\n\U0001f332")]
+    tokenizer = SentencePieceProcessor(model_file=path)
+    found = count_tokens(documents(spark, rows), vocabulary=path).collect()
+    assert [row.n_tokens for row in found] == [len(tokenizer.encode(text or "")) for _, text in rows]
+    assert all(row.n_tokens == sum(section.n_tokens for section in row.sections) for row in found)
+    assert found[-1].sections == [("paragraph", 0, 2, 2), ("paragraph", 2, 3, 4)]
+
+
 def test_missing_sections_and_an_empty_table(spark):
     rows = [(1, "a b", None), (2, "a b", [None, ("open", 0, None), (None, 0, 1)])]
     counted = count_tokens(frame(spark, SPANS, rows), F.col("spans"))
