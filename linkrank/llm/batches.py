@@ -6,16 +6,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from linkrank.llm.expressions import text_or_empty
 
 # Working arrays take some tens of bytes per character, and stay in the processor's cache at this size.
 CHUNK_BYTES = 1 << 19
 
+# A batch on its way to Python is held several times over outside the heap, and Spark's own bound is 64 MiB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 2 << 20
+
 
 def text_bytes() -> Column:
     """``text`` for tasks that work on UTF-8 bytes; null is empty."""
@@ -32,9 +36,23 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)])
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a non-null ``text`` into chunks of whole rows."""
-    return (batch[start:end] for batch in batches for start, end in _chunks(batch["text"]))
+def _bound_batches(spark: SparkSession) -> None:
+    """Give a session that names no batch size a small one. It stays, because the rows are computed later."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+
+
+def map_chunks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], returns: StructType | str
+) -> DataFrame:
+    """The rows that ``function`` makes of each chunk of whole ``rows``, which have a non-null ``text``."""
+    _bound_batches(rows.sparkSession)
+
+    def over_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(batch[start:end]) for batch in batches for start, end in _chunks(batch["text"]))
+
+    over_chunks.__name__ = function.__name__
+    return rows.mapInArrow(over_chunks, returns)
 
 
 def chunk_udf(function: Callable[..., Iterable], returns: str) -> Callable[..., Column]:
@@ -42,6 +60,7 @@ def chunk_udf(function: Callable[..., Iterable], returns: str) -> Callable[...,
 
     ``function`` gets one list per argument, for a chunk of whole rows, and gives one value per row.
     """
+    _bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -1,7 +1,6 @@
 """Line deduplication. Only hashes of lines are shuffled, and documents learn their counts by probing arrays."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import chunk_udf, in_chunks, text_bytes
+from linkrank.llm.batches import chunk_udf, map_chunks, text_bytes
 from linkrank.llm.expressions import let, text_or_empty
 from linkrank.llm.frames import fits_broadcast, look_up_as, row_key, store_lookup, unused_name, with_fields
 from linkrank.llm.lines.perfect_hash import BYTES_PER_LINE, SHARD_FIELDS, LineArrays, build_shard
@@ -59,15 +58,14 @@ def _hash_lines(texts: list[bytes], min_chars: int) -> tuple[np.ndarray, ...]:
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches):
-            rows, *columns = _hash_lines(batch["text"].to_pylist(), min_chars)
-            columns = [batch["key"].take(rows), batch["holder"].take(rows), *columns]
-            yield pa.record_batch(columns, ["key", "holder", "line_no", "is_new", "high", "low"])
+    def hash_lines(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        rows, *columns = _hash_lines(chunk["text"].to_pylist(), min_chars)
+        columns = [chunk["key"].take(rows), chunk["holder"].take(rows), *columns]
+        return pa.record_batch(columns, ["key", "holder", "line_no", "is_new", "high", "low"])
 
     texts = docs.select(row_key().alias("key"), _holder().alias("holder"), text_bytes().alias("text"))
     schema = texts.drop("text").schema.add("line_no", "integer").add("is_new", "integer")
-    return texts.mapInArrow(hash_lines, schema.add("high", "long").add("low", "long"))
+    return map_chunks(texts, hash_lines, schema.add("high", "long").add("low", "long"))
 
 
 def build_line_index(docs: DataFrame, min_chars: int = 20) -> LineIndex:
