@@ -26,14 +26,19 @@ def join_groups(members: DataFrame, groups: Stored, key: str) -> DataFrame:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The ``entries`` (``node``, ``bucket``) less those that are alone in their bucket, which nearly all are.
+    """The few ``entries`` (``node``, ``bucket``) that are not alone in their bucket, with its least node as ``pivot``.
 
-    It takes one shuffle, where counting and joining back would take two. Hot buckets pass it by.
+    It takes one shuffle, where grouping and joining back would take two. Hot buckets pass it by.
     """
-    hot = HotKeys.measure(entries, ["bucket"])
-    in_hot, others = hot.separate(entries, ["bucket"]) if hot else (entries.limit(0), entries)
-    counted = others.withColumn("n_members", F.count("*").over(Window.partitionBy("bucket")))
-    return counted.where("n_members > 1").drop("n_members").union(in_hot)
+    hot, bucket = HotKeys.measure(entries, ["bucket"]), Window.partitionBy("bucket")
+    in_hot, others = hot.separate(entries, ["bucket"]) if hot else (None, entries)
+    counted = others.withColumns({"pivot": F.min("node").over(bucket), "n_members": F.count("*").over(bucket)})
+    shared = counted.where("n_members > 1").drop("n_members")
+    if not hot:
+        return shared
+    # One row per hot bucket, of which there are at most MAX_HOT_KEYS.
+    pivots = store(in_hot.groupBy("bucket").agg(F.min("node").alias("pivot"))).df
+    return shared.unionByName(in_hot.join(F.broadcast(pivots), "bucket"))
 
 
 def size_neighbourhoods(nodes: DataFrame, cell_load: int) -> Stored:

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linkrank.llm.minhash.cells import bucket_cells, rare_shingle_links
+from linkrank.llm.minhash.cells import bucket_cells, rare_shingle_links, shared_buckets
 from linkrank.llm.minhash.dedup import MinHashSettings, NearDuplicates
 from linkrank.llm.minhash.signatures import DIMENSION_BITS, CirculantMinHash, draw_permutations, shingle_set
 from linkrank.llm.minhash.verification import merge_similar
@@ -70,6 +70,13 @@ def test_no_link_is_lost_when_groups_are_cut_into_many_cells(spark, as_if_huge):
     assert_rows(found.membership(), components_of_all_pairs(rows, Fraction(4, 5)))
 
 
+def test_members_of_a_shared_bucket_learn_its_least_node(spark, either_size):
+    buckets = {1: [7], 2: [9, 8], 3: range(5, 45)}
+    entries = [(node, bucket) for bucket, nodes in buckets.items() for node in nodes]
+    shared = shared_buckets(frame(spark, "node long, bucket long", entries))
+    assert_rows(shared, [(node, bucket, min(buckets[bucket])) for node, bucket in entries if bucket != 1])
+
+
 def test_texts_that_share_only_boilerplate_stay_apart(spark):
     texts = [f"{prose('boilerplate', 140)} {prose(n // 2, 60)} {n}" for n in range(60)]
     sets = [shingle_set(text.encode(), 5).view(np.int64).tolist() for text in texts]
