@@ -20,7 +20,7 @@ from linkrank.llm.leaks.qgrams import LeakSettings, PassageIndex, fold
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.tuning import computed_once
 
-# The index of a block takes about 20 bytes per character.
+# The index of a block takes about 32 bytes per character.
 BLOCK_CHARS = 8_000_000
 
 _LEAKS = "array<struct<item_id: bigint, start: int, end: int, share: double, edits: int>>"

@@ -2,8 +2,9 @@
 
 By the q-gram lemma (Jokinen and Ukkonen, 1991), a text that holds a passage of m characters with at most k edits
 shares at least m + 1 - q(k + 1) of its q-grams, all on k + 1 neighbouring diagonals. Diagonals are grouped into
-bands that overlap by k (Rasmussen et al., 2006), so one band sees the whole match. Only bands that reach the
-count are aligned, and only within the band. The filter loses nothing and the alignment is exact.
+bands that overlap by k (Rasmussen et al., 2006), so one band sees the whole match. A passage starts at every
+character of an item, so the count slides along each band. Only passages that reach it are aligned, and only within
+the band. The filter loses nothing and the alignment is exact.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,22 +30,20 @@ class LeakSettings:
     """What counts as a leak. Lengths are in characters of folded text.
 
     Attributes:
-        passage_chars: items are searched for in overlapping passages of this length; shorter items whole.
-        stride: the distance between the passages of an item. The last one ends with the item.
+        passage_chars: every passage of this length in an item is searched for; shorter items whole.
         error_rate: the edits allowed per character of a passage, as far as one shared q-gram stays certain.
         q: the length of a q-gram. Shorter ones admit more edits and cost more.
         min_chars: shorter items occur in texts by chance and are not evidence of anything.
     """
 
     passage_chars: int = 80
-    stride: int = 16
     error_rate: float = 0.08
     q: int = 10
     min_chars: int = 20
 
     def __post_init__(self):
-        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.stride > 0 and self.error_rate >= 0):
-            raise ValueError("need 0 < q <= min_chars <= passage_chars, stride > 0 and error_rate >= 0")
+        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
+            raise ValueError("need 0 < q <= min_chars <= passage_chars and error_rate >= 0")
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         """The most edits with which a passage of this length still counts as found."""
@@ -118,10 +117,9 @@ class PassageIndex(NamedTuple):
         folded = fold(texts, border=1)
         lengths = folded.ends - folded.starts
         spare = np.maximum(lengths - settings.passage_chars, 0)
-        n_passages = np.where(lengths >= settings.min_chars, -(-spare // settings.stride) + 1, 0)
-        items, numbers = expand_ranges(np.zeros_like(lengths), n_passages)
-        starts = folded.starts[items] + np.minimum(numbers * settings.stride, spare[items])
-        ends = np.minimum(starts + settings.passage_chars, folded.ends[items])
+        n_passages = np.where(lengths >= settings.min_chars, spare + 1, 0)
+        items, starts = (each.astype(np.int32) for each in expand_ranges(folded.starts, folded.starts + n_passages))
+        ends = np.minimum(starts + settings.passage_chars, folded.ends.astype(np.int32)[items])
         _, places = expand_ranges(folded.starts, np.where(n_passages > 0, folded.ends - settings.q + 1, 0))
         hashes = _gram_hashes(folded.codes, settings.q)[places]
         order = np.argsort(hashes, kind="stable")
@@ -157,31 +155,38 @@ class PassageIndex(NamedTuple):
         self, positions: np.ndarray, places: np.ndarray, settings: LeakSettings
     ) -> tuple[np.ndarray, np.ndarray]:
         """The passages and first diagonals of the bands that hold as many shared q-grams as the lemma demands."""
-        holding = np.searchsorted(self.ends, places + settings.q), np.searchsorted(self.starts, places, "right")
-        hits, passages = expand_ranges(*holding)
-        bands, within = np.divmod((positions - places)[hits] + self.starts[passages], settings.band_step)
-        n_passages = max(len(self.starts), 1)
-        keys = bands * n_passages + passages
-        in_band_before = keys[within < settings.band_width - settings.band_step] - n_passages
-        keys, counts = np.unique(np.concatenate([keys, in_band_before]), return_counts=True)
-        bands, passages = np.divmod(keys, n_passages)
-        lengths = self.ends[passages] - self.starts[passages]
-        enough = counts >= lengths + 1 - settings.q * (settings.edit_budget(lengths) + 1)
-        return passages[enough], bands[enough] * settings.band_step
+        bands, within = np.divmod(positions - places, settings.band_step)
+        keys = bands * len(self.codes) + places
+        in_band_before = keys[within < settings.band_width - settings.band_step] - len(self.codes)
+        bands, places = np.divmod(np.sort(np.concatenate([keys, in_band_before])), len(self.codes))
+        places = places.astype(np.int32)
+        # Each hit lies in the passages from low to before high, which are all of one length.
+        low, high = np.searchsorted(self.ends, places + settings.q), np.searchsorted(self.starts, places, "right")
+        lengths = self.ends[low] - self.starts[low]
+        needed = lengths + 1 - settings.q * (settings.edit_budget(lengths) + 1)
+        # A passage is taken at its first hit in a band, if it also holds the hit that completes the count.
+        last = np.arange(len(places)) + needed - 1
+        first = np.flatnonzero((last < len(places)) & (bands.take(last, mode="clip") == bands))
+        taken = np.where((first > 0) & (bands[first - 1] == bands[first]), high[first - 1], 0)
+        hits, passages = expand_ranges(np.maximum(low[last[first]], taken), high[first])
+        return passages, bands[first[hits]] * settings.band_step + self.starts[passages]
 
     def _align(
         self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, settings: LeakSettings
     ) -> Iterator[tuple[int, int, int]]:
         """Edit distance with a free start and end in the text: one row of all the bands' tables at a time."""
         starts, lengths = self.starts[passages], self.ends[passages] - self.starts[passages]
-        across = np.arange(settings.band_width, dtype=np.int32)
-        distances = np.zeros((len(passages), len(across)), np.int32)
-        for row in range(lengths.max()):
-            wanted = self.codes.take(starts + row, mode="clip")[:, None]
-            best = distances + (codes.take(diagonals[:, None] + across + row, mode="clip") != wanted)
-            np.minimum(best[:, :-1], distances[:, 1:] + 1, out=best[:, :-1])
-            best = np.minimum.accumulate(best - across, axis=1) + across
-            distances = np.where((row < lengths)[:, None], best, distances)
-        edits, ends = distances.min(axis=1), diagonals + lengths + distances.argmin(axis=1)
+        n_rows, width = int(lengths.max()), settings.band_width
+        # One band per column and the smallest integers that fit, so that every step runs over long, dense rows.
+        texts = codes.take(diagonals + np.arange(n_rows + width)[:, None], mode="clip")
+        distances = np.zeros((width, len(passages)), np.min_scalar_type(n_rows + width))
+        for row in range(n_rows):
+            best = distances + (texts[row : row + width] != self.codes.take(starts + row, mode="clip"))
+            np.minimum(best[:-1], distances[1:] + 1, out=best[:-1])
+            for doubling in range((width - 1).bit_length()):
+                skipped = 1 << doubling
+                np.minimum(best[skipped:], best[:-skipped] + skipped, out=best[skipped:])
+            np.copyto(distances, best, where=row < lengths)
+        edits, ends = distances.min(axis=0), diagonals + lengths + distances.argmin(axis=0)
         found = edits <= settings.edit_budget(lengths)
         return zip(passages[found].tolist(), ends[found].tolist(), edits[found].tolist())

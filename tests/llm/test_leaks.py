@@ -36,7 +36,7 @@ def corrupted(chance, text, n_edits, alphabet):
 @pytest.mark.parametrize("max_hits", [50, qgrams.MAX_HITS])
 @pytest.mark.parametrize(
     ("settings", "alphabet"),
-    [(LeakSettings(), "abcdé "), (LeakSettings(passage_chars=24, stride=5, error_rate=0.2, q=4, min_chars=9), "abc")],
+    [(LeakSettings(), "abcdé "), (LeakSettings(passage_chars=24, error_rate=0.2, q=4, min_chars=9), "abc")],
 )
 def test_the_filter_and_the_bands_lose_nothing_against_full_alignment(monkeypatch, settings, alphabet, max_hits):
     monkeypatch.setattr(qgrams, "MAX_HITS", max_hits)
@@ -56,6 +56,30 @@ def test_the_filter_and_the_bands_lose_nothing_against_full_alignment(monkeypatc
     assert n_found > 50
 
 
+def test_quotes_from_any_offset_are_judged_as_by_aligning_every_passage(spark):
+    def folded(text):
+        return fold([text], border=1).codes
+
+    chance, item = random.Random(5), prose("offsets", 30)
+    codes = np.trim_zeros(folded(item))
+    passages = [codes[at : at + 80] for at in range(len(codes) - 79)]
+    quotes = [
+        corrupted(chance, item[at : at + length], n_edits, "qx")
+        for at in range(32)
+        for length, n_edits in [(73, 0), (76, 0), (82, 7)]
+    ]
+    expected = []
+    for doc_id, quote in enumerate(map(folded, quotes)):
+        within = [int(edits) for passage in passages if (edits := least_edits(passage, quote)) <= 6]
+        if within:
+            expected.append((doc_id, len(within) / len(passages), min(within)))
+    docs, items = documents(spark, enumerate(quotes)), frame(spark, ITEMS, [(1, item)])
+    found = find_leaks(docs, items).selectExpr("doc_id", "inline(leaks)")
+    assert 32 < len(expected) < len(quotes)
+    assert drop_contaminated(docs, items).count() == len(quotes) - len(expected)
+    assert_rows(found.select("doc_id", "share", "edits"), expected)
+
+
 @pytest.mark.parametrize("block_chars", [150, 10**6])
 def test_disguised_and_partial_passages_are_found_and_clean_texts_left(spark, block_chars):
     before, half = prose(1, 30) + " \U0001f332 ", len(SHORT_QUESTION) // 2
