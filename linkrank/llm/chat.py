@@ -95,10 +95,12 @@ def locate_turns(template: Template, messages: list[Message]) -> tuple[str, int
     return previous, None, spans
 
 
-def _segmented(turns: DataFrame, max_turns: int) -> DataFrame:
+def _segmented(turns: DataFrame, max_turns: int | None) -> DataFrame:
     """Add ``segment`` and ``is_cut``. The turns of long conversations are numbered across many tasks."""
-    too_long = store_lookup(turns.groupBy("key").count().where(F.col("count") > max_turns).select("key"))
     uncut = {"segment": F.expr("0L"), "is_cut": F.lit(False)}
+    if max_turns is None:
+        return turns.withColumns(uncut)
+    too_long = store_lookup(turns.groupBy("key").count().where(F.col("count") > max_turns).select("key"))
     if not too_long.rows:
         return turns.withColumns(uncut)
     keys = F.broadcast(too_long.df) if fits_broadcast(turns.sparkSession, too_long.stats["n_bytes"]) else too_long.df
@@ -114,13 +116,18 @@ def format_conversations(
     escaping: Escaping = TAG_ESCAPING,
     loss_roles: Sequence[str] = ("assistant",),
     max_turns: int = 512,
+    independent_turns: bool = False,
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) into one row per conversation.
 
     A row has ``conv_id``, the ``formatted`` text and its ``turns``: for each the ``role``, its span ``start`` to
     ``end``, the span ``text_start`` to ``text_end`` of its escaped text, in code points from 0, and whether that
     text is ``in_loss``. ``first_rewrite`` is the first turn, from 0, whose arrival changed earlier output, or null.
-    A conversation of more than ``max_turns`` turns ``is_cut`` into consecutive ``segment`` rows of that many.
+
+    Segments add up to the whole only if the template renders each turn on its own. The default one does, and
+    ``independent_turns`` promises it of another. Then a conversation of more than ``max_turns`` turns ``is_cut``
+    into consecutive ``segment`` rows of that many. Any other template gets every conversation whole, in one task
+    and in a time that grows with the square of its turns.
 
     A null text or role is empty. Turns go by ``turn``, null last, and ties by role and text; a repeated row is a
     turn each time. All rows with a null ``conv_id`` are one conversation. Other columns are ignored, and an empty
@@ -146,6 +153,7 @@ def format_conversations(
         text_characters().alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    segments = _segmented(cleaned, max_turns).groupBy(F.col("key.value").alias("conv_id"), "segment", "is_cut")
+    segmented = _segmented(cleaned, max_turns if independent_turns or template is tagged_template else None)
+    segments = segmented.groupBy(F.col("key.value").alias("conv_id"), "segment", "is_cut")
     rendered = F.arrow_udf(render_prefixes, spark_type)("messages")
     return with_fields(segments.agg(in_order.alias("messages")), rendered).drop("messages")

@@ -89,5 +89,29 @@ def test_a_rewriting_template_is_reported_and_masked_right_after_one_shuffle(spa
     assert shuffles(format_conversations(turns)) == 1
 
 
+def forgetting_old_turns(messages):
+    return with_preamble(messages[-515:])
+
+
+@pytest.mark.parametrize(
+    ("template", "first_rewrite"), [(with_preamble, None), (with_final_marker, 1), (forgetting_old_turns, 515)]
+)
+def test_a_template_that_looks_across_turns_gets_a_long_conversation_whole(spark, template, first_rewrite):
+    messages = [("assistant" if turn % 2 else "user", f"t{turn}") for turn in range(520)]
+    turns = frame(spark, SCHEMAS["conversations"], [(1, turn, *message) for turn, message in enumerate(messages)])
+    rows = format_conversations(turns, template).collect()
+    assert [(row.formatted, row.first_rewrite) for row in rows] == [(template(messages), first_rewrite)]
+    assert [turn[1:5] for turn in rows[0].turns] == locate_turns(template, messages)[2]
+
+
+def test_the_segments_of_a_template_with_independent_turns_add_up_to_the_whole(spark):
+    def one_line_each(messages):
+        return "".join(f"{role}: {text}\n" for role, text in messages)
+
+    turns = frame(spark, SCHEMAS["conversations"], [(1, turn, *message) for turn, message in enumerate(MESSAGES)])
+    rows = format_conversations(turns, one_line_each, max_turns=2, independent_turns=True).sort("segment").collect()
+    assert len(rows) == 3 and "".join(row.formatted for row in rows) == one_line_each(MESSAGES)
+
+
 def test_an_empty_table(spark):
     assert read_back(format_conversations(frame(spark, SCHEMAS["conversations"], []))).collect() == []
