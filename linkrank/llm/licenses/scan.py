@@ -12,12 +12,29 @@ from linkrank.llm.licenses.templates import NONE, TEMPLATES, UNKNOWN
 from linkrank.llm.licenses.training import LicenseModel
 
 
-def _template_grams(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Column:
+def _template_grams(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> dict[str, list[list[str]]]:
     """A map from each family to the n-grams of each of its templates."""
     table = labelled_texts(spark, ((text, family) for family, texts in templates.items() for text in texts))
     rows = table.select("family", let(tokens(F.col("text")), ngrams).alias("grams")).collect()
-    by_family = {family: [row.grams for row in rows if row.family == family and row.grams] for family in templates}
-    return constant(by_family, "map<string, array<array<string>>>")
+    return {family: [row.grams for row in rows if row.family == family and row.grams] for family in templates}
+
+
+def _paragraphs(lines: Column, known_pairs: list[str]) -> Column:
+    """The ``first`` and ``last`` line of each paragraph, in order, given the words of each line."""
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    def starts_anew(number: Column) -> Column:
+        before, after = F.try_element_at(F.get(lines, number - 1), F.lit(-1)), F.get(F.get(lines, number), 0)
+        return ~F.coalesce(F.concat(before, F.lit(" "), after).isin(known_pairs), F.lit(False))
+
+    def wrapped(starts: Column) -> Column:
+        runs = F.transform(starts, lambda first, i: span(first, F.get(starts, i + 1) - 1))
+        return F.filter(runs, lambda run: run["last"] > run["first"])
+
+    joined = let(F.filter(F.sequence(F.lit(0), F.size(lines)), starts_anew), wrapped)
+    return F.sort_array(F.concat(F.transform(lines, lambda _, number: span(number, number)), joined))
 
 
 def class_probabilities(grams: Column, model: LicenseModel) -> Column:
@@ -45,16 +62,23 @@ def scan_licenses(
     min_probability: float = 0.5,
     min_similarity: float = 0.8,
 ) -> DataFrame:
-    """Add the ``notices`` among the paragraphs (lines) of each text, and its confirmed families as ``licenses``.
+    """Add the ``notices`` among the paragraphs of each text, and its confirmed families as ``licenses``.
 
-    A paragraph is a notice unless 'none' is its likeliest class. A notice has its ``paragraph`` number from 0,
-    the ``probability`` of that class, and the class as ``family``, or 'unknown' below ``min_probability``. Its
-    ``similarity`` is the largest share of the n-grams of one of the family's ``templates`` that it holds, and from
-    ``min_similarity`` it is ``confirmed``. Of equally likely classes the model's first wins.
+    Each line is a paragraph. So is each run of lines, however long, whose breaks all fall within a word pair of
+    the templates or the model. That puts hard-wrapped notices together and keeps unrelated neighbours apart.
+
+    A paragraph is a notice unless 'none' is its likeliest class. A notice has the number of its first line from 0
+    as ``paragraph``, its ``n_lines``, the ``probability`` of that class, and the class as ``family``, or 'unknown'
+    below ``min_probability``. Its ``similarity`` is the largest share of the n-grams of one of the family's
+    ``templates`` that it holds, and from ``min_similarity`` it is ``confirmed``. Of equally likely classes the
+    model's first wins.
 
     Each row is scanned by itself and whole. Null and empty texts have no notices.
     """
-    template_grams = _template_grams(docs.sparkSession, templates)
+    by_family = _template_grams(docs.sparkSession, templates)
+    template_grams = constant(by_family, "map<string, array<array<string>>>")
+    known = set(model.weights).union(*(grams for each in by_family.values() for grams in each))
+    known_pairs = sorted(gram for gram in known if " " in gram)
 
     def prediction(probabilities: Column) -> Column:
         best = F.array_max(probabilities)
@@ -62,13 +86,14 @@ def scan_licenses(
         family = F.when(best >= min_probability, likeliest).otherwise(UNKNOWN)
         return F.when(likeliest != NONE, F.struct(family.alias("family"), best.alias("probability")))
 
-    def compared(predicted: Column, grams: Column, number: Column) -> Column:
+    def compared(predicted: Column, grams: Column, span: Column) -> Column:
         def share_held(template: Column) -> Column:
             return F.size(F.array_intersect(template, grams)) / F.size(template)
 
         similarity = F.coalesce(F.array_max(F.transform(template_grams[predicted.family], share_held)), F.lit(0.0))
         fields = {
-            "paragraph": number,
+            "paragraph": span["first"],
+            "n_lines": span["last"] - span["first"] + 1,
             "family": predicted.family,
             "probability": predicted.probability,
             "similarity": similarity,
@@ -76,19 +101,23 @@ def scan_licenses(
         }
         return F.when(predicted.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    def notice(paragraph: Column, number: Column) -> Column:
+    def notice(lines: Column, span: Column) -> Column:
         def classify(grams: Column) -> Column:
             predicted = let(class_probabilities(grams, model), prediction)
-            return let(predicted, lambda found: compared(found, grams, number))
+            return let(predicted, lambda found: compared(found, grams, span))
 
         def if_cued(words: Column) -> Column:
             return F.when(F.exists(words, lambda word: word.isin(model.cue_words)), let(ngrams(words), classify))
 
-        return let(tokens(paragraph), if_cued)
+        return let(F.flatten(F.transform(F.sequence(span["first"], span["last"]), lambda i: lines[i])), if_cued)
+
+    def notices_in(lines: Column) -> Column:
+        found = F.transform(_paragraphs(lines, known_pairs), lambda span: notice(lines, span))
+        return F.filter(found, lambda each: each.isNotNull())
 
     def summary(notices: Column) -> Column:
         families = F.sort_array(F.array_distinct(F.filter(notices, lambda each: each.confirmed)["family"]))
         return F.struct(families.alias("licenses"), notices.alias("notices"))
 
-    found = F.filter(F.transform(F.split(text_or_empty(), "\n"), notice), lambda each: each.isNotNull())
-    return with_fields(docs, let(found, summary))
+    words_by_line = F.transform(F.split(text_or_empty(), "\n"), tokens)
+    return with_fields(docs, let(let(words_by_line, notices_in), summary))

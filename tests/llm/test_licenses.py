@@ -1,3 +1,5 @@
+import textwrap
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,22 @@ NO_NOTICES = [
     "Er kommt mit dem Rad.",
 ]
 
+LGPL_HEADER = """\
+This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.
+
+You should have received a copy of the GNU Lesser General Public
+License along with this library; if not, write to the Free Software
+Foundation, Inc.
+"""
+
 
 @pytest.fixture(scope="module")
 def model(session):
@@ -43,6 +61,23 @@ def test_new_wordings_are_recognised_and_ordinary_mentions_are_not(spark, model)
     assert found == {text: [NOTICES[text]] if text in NOTICES else [] for text in texts}
 
 
+def test_a_hard_wrapped_standard_header_is_confirmed(spark, model):
+    texts = [LGPL_HEADER, textwrap.indent(LGPL_HEADER, " * ").replace("\n", "\r\n")]
+    for row in scan_licenses(documents(spark, enumerate(texts)), model).collect():
+        assert row.licenses == ["lgpl"]
+        assert [n.paragraph + n.n_lines - 1 for n in row.notices if n.confirmed] == [2, 8, 11]
+
+
+def test_notices_are_found_at_any_line_width_and_beside_another_notice(spark, model):
+    rows = [
+        ("\n".join([*textwrap.wrap(text, width, break_long_words=False), "Dedicated to the public domain."]), family)
+        for text, family in NOTICES.items()
+        for width in (1, 12, 25, 40, 72)
+    ]
+    found = scan_licenses(frame(spark, "text string, family string", rows), model).collect()
+    assert [row.text for row in found if not {row.family, "public-domain"} <= set(row.licenses)] == []
+
+
 def test_a_licence_of_another_family_is_unknown_and_unconfirmed(spark, model):
     docs = documents(spark, [(1, "Intro.\nLicensed under the Quokka Reciprocal License, Version 2.0.")])
     (row,) = scan_licenses(docs, model).collect()
