@@ -22,11 +22,17 @@ MIN_PRIOR_DOCS, MAX_PRIOR_DOCS = 2.0, 1000.0
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits for a document, and the largest shrunk share of failing documents that a host may have."""
+    """The limits for a document, and the largest shrunk share of failing documents that a host may have.
+
+    Symbols are counted per word, and duplicate lines per line with a word. A good page, such as a listing or a
+    song, can exceed these two limits, so they count only against its host.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_host_failure_rate: float = 0.5
+    max_symbol_percent: int = 10
+    max_dup_line_percent: int = 30
 
 
 def host_of(url: Column) -> Column:
@@ -54,26 +60,27 @@ def _repeated_words(tokens: Column) -> Column:
 
 
 def _measures(text: Column) -> Column:
-    def of_words(tokens: Column) -> Column:
-        filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    def counted(tokens: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.array_join(tokens, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(filled_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            "n_filled_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(tokens),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return let(words(text), of_words)
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return let(words(text), lambda tokens: let(filled_lines, lambda lines: counted(tokens, lines)))
 
 
 def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the measures of each whole text, all 0 for a null one, and whether it fails the rules (``base_failed``).
 
     ``word_chars`` are the code points in its ``n_words`` words. ``n_symbols`` counts markup characters,
-    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside
-    three-word windows that occur more than once.
+    ``n_filled_lines`` the lines with a word, ``n_dup_lines`` those of them that equal an earlier line, and
+    ``n_repeat_words`` the words inside three-word windows that occur more than once.
     """
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -96,8 +103,11 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(max(weight, MIN_PRIOR_DOCS), MAX_PRIOR_DOCS)
 
 
-def _host_rates(measured: DataFrame) -> Stored:
-    counts = F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed")
+def _host_rates(measured: DataFrame, rules: QualityRules) -> Stored:
+    many_symbols = 100 * F.col("n_symbols") > rules.max_symbol_percent * F.col("n_words")
+    many_dup_lines = 100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_filled_lines")
+    failed = F.col("base_failed") | many_symbols | many_dup_lines
+    counts = F.count("*").alias("n_docs"), F.count_if(failed).alias("n_failed")
     hosts = store(measured.where("host IS NOT NULL").groupBy("host").agg(*counts))
     mean, weight = beta_prior(hosts.df)
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
@@ -116,12 +126,13 @@ def judge_documents(
     ``host_failure_rate``, ``host_rejected``, and ``kept`` for documents that pass and whose host does. With
     ``keep_text`` the texts stay in the result, and are measured twice so that they need not be stored.
 
+    A host's rate counts the documents that are ``base_failed`` or have too many symbols or duplicate lines.
     A document with a null host is judged by itself alone. Repeated rows each count. A rate equal to the limit
     passes. An empty table gives an empty result.
     """
     hosted, key = with_fields(docs, F.struct(host.alias("host"))), nullable_key(F.col("host"))
     measured = store(measure_documents(hosted, rules).drop("text")).df
-    rates = _host_rates(measured)
+    rates = _host_rates(measured, rules)
     rated = measure_documents(look_up(hosted, rates, key), rules) if keep_text else look_up(measured, rates, key)
     rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     verdict = F.struct(rejected.alias("host_rejected"), (~F.col("base_failed") & ~rejected).alias("kept"))

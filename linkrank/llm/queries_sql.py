@@ -62,10 +62,11 @@ WITH split AS (
 ), measured AS (
     SELECT doc_id, host, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+        base_failed OR 100 * n_symbols > 10 * n_words OR 100 * n_dup_lines > 30 * len(lines) AS against_host
     FROM split LEFT JOIN covered USING (doc_id)
 ), hosts AS (
-    SELECT host, count(*) AS n_docs, avg(base_failed::INTEGER) AS rate
+    SELECT host, count(*) AS n_docs, avg(against_host::INTEGER) AS rate
     FROM measured WHERE host IS NOT NULL GROUP BY host
 ), prior AS (
     SELECT avg(rate) AS mean, avg(1 / n_docs) AS noise,
@@ -75,7 +76,8 @@ WITH split AS (
 ), shrunk AS (
     SELECT host, (rate * n_docs + mean * weight) / (n_docs + weight) AS host_failure_rate FROM hosts, prior
 )
-SELECT measured.* EXCLUDE (host), NOT base_failed AND coalesce(host_failure_rate <= 0.5, true) AS kept, host,
+SELECT measured.* EXCLUDE (host, against_host),
+    NOT base_failed AND coalesce(host_failure_rate <= 0.5, true) AS kept, host,
     host_failure_rate, coalesce(host_failure_rate > 0.5, false) AS host_rejected
 FROM measured LEFT JOIN shrunk USING (host)
 """

@@ -62,3 +62,17 @@ def test_a_large_bad_host_loses_its_good_pages_and_a_small_unlucky_one_does_not(
     expected = {host and f"{host}.example": good for host, (good, _) in hosts.items() if host != "farm"}
     assert Counter(row.host for row in found if row.kept) == expected and len(found) == len(rows)
     assert ("text" in judged.columns) == keep_text and not runs_python(judged)
+
+
+def test_symbols_and_duplicate_lines_count_against_a_host_but_not_the_document(spark):
+    # Made-up pages of 100 words, or of 10 lines with a word, just over and right at the limits.
+    pages = {
+        "symbols": prose(1, 100) + "#" * 11,
+        "few symbols": prose(1, 100) + "#" * 10,
+        "menus": "\n\n".join([prose(n, 20) for n in range(5)] + ["Home"] * 5),
+        "few menus": "\n\n".join([prose(n, 20) for n in range(6)] + ["Home"] * 4),
+    }
+    rows = [(n, *page) for n, page in enumerate([*pages.items()] * 20)]
+    judged = judge_documents(frame(spark, "doc_id bigint, source string, text string", rows), F.col("source"))
+    expected = [(host, False, not host.startswith("few"), host.startswith("few")) for host in pages]
+    assert_rows(judged.select("host", "base_failed", "host_rejected", "kept"), expected * 20)
