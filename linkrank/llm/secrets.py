@@ -38,17 +38,30 @@ _UNITS_PER_BIT = 1 << 32
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secrets if some ``window`` of them has an entropy of ``min_bits`` per character."""
+    """Runs of ``alphabet`` are secrets if some ``window`` of them has an entropy of ``min_bits`` per character.
+
+    A shorter run of at least ``min_chars`` is one window. Below that, entropy does not tell keys from names.
+    """
 
     name: str
     alphabet: str
     window: int
     min_bits: float
+    min_chars: int = 16
 
     @property
     def pattern(self) -> str:
-        """Matches the runs that can hold a window."""
-        return f"[{re.escape(self.alphabet)}]{{{self.window},}}"
+        """Matches the runs that are long enough to be scored."""
+        return f"[{re.escape(self.alphabet)}]{{{min(self.min_chars, self.window)},}}"
+
+    def width(self, run: Column) -> Column:
+        """The length of the windows of a run."""
+        return F.least(F.length(run), F.lit(self.window))
+
+    def limit(self, run: Column) -> Column:
+        """``min_bits``, scaled for a short run by the most entropy that its length allows."""
+        scale = F.when(F.length(run) < self.window, F.log2(F.length(run)) / math.log2(self.window)).otherwise(1.0)
+        return self.min_bits * scale
 
 
 # The limits lie about two standard deviations below the entropy of a random window.
@@ -83,13 +96,15 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     coded = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(characters.alphabet)) - 1)
     empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.expr("0L"), F.lit(None).cast("bigint"))
-    return math.log2(window) - F.aggregate(let(coded, steps), empty, slide)["least"] / (window * _UNITS_PER_BIT)
+    least = F.aggregate(let(coded, steps), empty, slide, lambda end: F.coalesce(end["least"], end["total"]))
+    width = characters.width(candidate)
+    return F.log2(width) - least / (width * _UNITS_PER_BIT)
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     def is_secret(run: Column) -> Column:
         allowed = run["value"].rlike("|".join(f"(?:{rule})" for rule in allow_list)) if allow_list else F.lit(False)
-        return ~allowed & (peak_entropy(run["value"], characters) >= characters.min_bits)
+        return ~allowed & (peak_entropy(run["value"], characters) >= characters.limit(run["value"]))
 
     return F.filter(located_matches(text, characters.pattern), is_secret)
 

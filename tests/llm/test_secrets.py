@@ -64,6 +64,22 @@ def test_a_random_stretch_is_found_inside_a_dull_string(spark):
     assert entropy(padded) < 1 and row.secrets == [("entropy_base64", 2, 2 + len(padded))]
 
 
+def test_a_key_shorter_than_the_window_is_scored_whole(spark):
+    keys = [RANDOM_KEY[:length] for length in range(16, 25)]
+    dull = [RANDOM_KEY[:15], "xy1" * 7, "test_test_test_2024", "internationalization"]
+    docs = documents(spark, enumerate(f"é {run}== ok" for run in [*keys, "9f3a9f3a7c1e7c1e", *dull]))
+    expected = [[("entropy_base64", 2, 2 + len(key))] for key in keys] + [[("entropy_hex", 2, 18)]] + [[]] * len(dull)
+    assert [row.secrets for row in find_secrets(docs).collect()] == expected
+
+
+def test_the_limit_for_short_runs_follows_their_length(spark):
+    chance, base64 = random.Random(12), CHARACTER_CLASSES[1]
+    runs = ["".join(chance.choices(base64.alphabet, k=length)) for length in range(16, 24) for _ in range(100)]
+    rows = find_secrets(documents(spark, enumerate(runs)), classes=[base64], allow_list=()).collect()
+    expected = [entropy(run) >= 4 * math.log(len(run), 24) for run in runs]
+    assert [bool(row.secrets) for row in rows] == expected and 0.9 * len(runs) < sum(expected) < len(runs)
+
+
 def test_the_allow_list_silences_entropy_but_not_the_patterns(spark):
     harmless = [f"sha384-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE"]
     harmless += ["QuickBrownFxJmpsVertheLazyDg", "abcdefghijklmnopqrstuvwx12"]
