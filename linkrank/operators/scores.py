@@ -56,15 +56,18 @@ def settled_ranks(links: DataFrame, tolerance: float = 1e-3, damping: Damping =
         state = table.df.withColumns({"pending": F.col("rank"), "allowed": F.col("rank") * tolerance})
         done = ITERATIONS_PER_TEST - 1
         while table.stats["n_unsettled"]:
-            gains = state.where(moves).selectExpr("node", "pending AS gain")
-            for _ in range(ITERATIONS_PER_TEST):
-                gains = adjacency.send(gains).groupBy("node").agg(gain)
+            gains = adjacency.iterate(
+                state.where(moves).selectExpr("node", "pending AS gain"),
+                lambda moving: adjacency.send(moving).groupBy("node").agg(gain),
+                ITERATIONS_PER_TEST,
+            )
             held = state.withColumn("pending", F.when(moves, 0.0).otherwise(F.col("pending")))
-            updated = held.join(gains, "node", "left").selectExpr(
+            updated = held.join(gains.df, "node", "left").selectExpr(
                 "node", "rank + coalesce(gain, 0) AS rank", "pending + coalesce(gain, 0) AS pending", "allowed"
             )
             previous, table = table, adjacency.store(updated, n_unsettled=F.expr("count_if(pending > allowed)"))
             previous.discard()
+            gains.discard()
             state, done = table.df, done + ITERATIONS_PER_TEST
     return graph.named(state.select("node", "rank", F.lit(done).alias("n_rounds")))
 

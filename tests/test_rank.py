@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as graph_module
+from linkrank.operators.adjacency import STEPS_PER_WRITE_WITH_HUBS, Adjacency
 from linkrank.operators.graph import Graph
 from linkrank.operators.rank import initial_ranks, rank_links, rank_nodes, rank_step, rank_weighted_links
 from linkrank.operators.rank_reports import site_quantiles
@@ -98,6 +99,19 @@ def test_settled_ranks_are_within_the_tolerance(spark):
     assert settled_ranks(links_frame(spark, chain("p", 3))).first().n_rounds < rows[0].n_rounds
 
 
+def test_settling_with_hubs_keeps_its_plans_short(spark, as_if_large, monkeypatch):
+    send = Adjacency.send
+
+    def checked(adjacency, state):
+        assert adjacency.hubs and len(adjacency._held_states) < STEPS_PER_WRITE_WITH_HUBS
+        return send(adjacency, state)
+
+    monkeypatch.setattr(Adjacency, "send", checked)
+    links = [(HUB, f"page{number}") for number in range(12)] + [("page0", HUB)]
+    ranks = dict(settled_ranks(links_frame(spark, links)).select("node", "rank").collect())
+    assert ranks == pytest.approx(brute_force.PlainGraph(links).settled_ranks(), rel=1e-3)
+
+
 def test_hub_scores_stay_scaled_over_many_iterations(spark):
     links = links_frame(spark, [("list", "a"), ("list", "b"), ("other", "c")])
     lesser = 1 / (2**17 + 1)
