@@ -1,14 +1,15 @@
 """How densely a page's surroundings are interlinked: core numbers and triangles."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.adjacency import STEPS_PER_WRITE, Adjacency, Step, partitions_for
+from linkrank.operators.adjacency import MIN_LINKS_PER_PARTITION, STEPS_PER_WRITE, Adjacency, Step, partitions_for_sums
 from linkrank.operators.components import connected_labels
 from linkrank.operators.graph import Graph, attach, both_ways
-from linkrank.plans.scratch import scratch_scope, store
+from linkrank.plans.scratch import Stored, scratch_scope, store
 from linkrank.plans.skew import HotKeys, salted_join
 
 # How many values of k one peeling tries side by side.
@@ -17,6 +18,9 @@ LEVELS = 16
 # A peeling that still goes on after this many writes is probably crawling along a chain.
 WRITES_PER_TOPPLE = 8
 
+# The neighbour lists are built anew once no more than this share of their nodes is still open.
+SHRINK_AT = 0.6
+
 
 def _neighbour_counts(graph: Graph) -> DataFrame:
     ends = both_ways(graph.neighbour_pairs.df)
@@ -64,32 +68,54 @@ def _topple(state: DataFrame, open_levels: range, pairs: DataFrame, hubs: HotKey
     return _with_level(toppled, open_levels)
 
 
-def _peel(adjacency: Adjacency, pairs: DataFrame, bounds: DataFrame) -> DataFrame:
+def _neighbour_lists(pairs: Stored, hubs: HotKeys, open_levels: range) -> Adjacency:
+    partitions = partitions_for_sums(pairs.df.sparkSession, 2 * pairs.rows, len(open_levels) + 2)
+    return Adjacency(both_ways(pairs.df), hubs, partitions)
+
+
+def _peel(pairs: Stored, hubs: HotKeys, bounds: DataFrame, n_nodes: int) -> DataFrame:
     """Peel the graph for ``k = low + level * stride`` at all levels at once.
 
     A node's slack at a level is its surviving neighbours minus that k. When it turns negative the node
     leaves the level and tells its neighbours, once. Gives the last ``level`` each node survives, perhaps
-    0, and its ``slack`` there. Most levels come to rest early; only the others and their nodes go on.
+    0, and its ``slack`` there. Most levels come to rest early, but the one at which the bulk of the graph
+    gives way takes many steps. So only the open levels go on, with their nodes and the links among those.
     """
     open_levels, finished = range(1, LEVELS + 1), []
+    patience = topple_at = WRITES_PER_TOPPLE
     slacks = (f"support - low - {n} * stride AS slack_{n}" for n in range(LEVELS + 1))
     state = _with_level(bounds.selectExpr("node", f"{LEVELS} AS announced", *slacks), open_levels)
-    while open_levels:
-        table = adjacency.iterate(
-            state,
-            _peel_step(adjacency, open_levels),
-            STEPS_PER_WRITE,
-            fallen_to=F.expr("coalesce(min(if(active, level, NULL)), 0)"),
-            fallen_from=F.expr("coalesce(max(if(active, announced, NULL)), 0)"),
-        )
-        slack = _slack_at_level(range(open_levels.start - 1, open_levels.stop))
-        open_levels = range(table.stats["fallen_to"] + 1, table.stats["fallen_from"] + 1)
-        goes_on = F.col("active") | F.col("level").between(open_levels.start, open_levels.stop - 1)
-        finished.append(table.df.where(~goes_on).select("node", "level", slack.alias("slack")))
-        state = table.df.where(goes_on)
-        if open_levels and len(finished) % WRITES_PER_TOPPLE == 0:
-            state = _topple(state, open_levels, pairs, adjacency.hubs)
-    return reduce(DataFrame.unionByName, finished)
+    with ExitStack() as cache:
+        adjacency = cache.enter_context(_neighbour_lists(pairs, hubs, open_levels))
+        while True:
+            table = adjacency.iterate(
+                state,
+                _peel_step(adjacency, open_levels),
+                STEPS_PER_WRITE,
+                fallen_to=F.expr("coalesce(min(if(active, level, NULL)), 0)"),
+                fallen_from=F.expr("coalesce(max(if(active, announced, NULL)), 0)"),
+                n_active=F.count_if("active"),
+                **{f"n_resting_{n}": F.expr(f"count_if(level = {n} AND NOT active)") for n in open_levels},
+            )
+            slack = _slack_at_level(range(open_levels.start - 1, open_levels.stop))
+            open_levels = range(table.stats["fallen_to"] + 1, table.stats["fallen_from"] + 1)
+            goes_on = F.col("active") | F.col("level").between(open_levels.start, open_levels.stop - 1)
+            finished.append(table.df.where(~goes_on).select("node", "level", slack.alias("slack")))
+            if not open_levels:
+                return reduce(DataFrame.unionByName, finished)
+            state, n_active = table.df.where(goes_on), table.stats["n_active"]
+            n_open = n_active + sum(table.stats[f"n_resting_{n}"] for n in open_levels)
+            if n_open <= SHRINK_AT * n_nodes and (hubs or pairs.rows > MIN_LINKS_PER_PARTITION):
+                cache.close()
+                pairs, n_nodes = store(attach(pairs.df, state.select("node"), hubs)), n_open
+                hubs = hubs and HotKeys.measure(both_ways(pairs.df), ["src"], 2 * pairs.rows)
+                adjacency = cache.enter_context(_neighbour_lists(pairs, hubs, open_levels))
+            if len(finished) == topple_at:
+                toppled = store(_topple(state, open_levels, pairs.df, hubs), n_active=F.count_if("active"))
+                # Runs that the steps in between would have cleared as well are not worth the search.
+                in_vain = toppled.stats["n_active"] < n_active * patience * STEPS_PER_WRITE
+                patience = 2 * patience if in_vain else WRITES_PER_TOPPLE
+                state, topple_at = toppled.df, topple_at + patience
 
 
 def core_decomposition(links: DataFrame) -> DataFrame:
@@ -105,8 +131,7 @@ def core_decomposition(links: DataFrame) -> DataFrame:
     bounds = _neighbour_counts(graph).selectExpr("*", "n_neighbours AS support", "0L AS low", "1L AS stride")
     while n_open:
         with scratch_scope() as keep:
-            with Adjacency(both_ways(pairs.df), hubs, partitions_for(graph.spark, 2 * pairs.rows)) as adjacency:
-                peeled = _peel(adjacency, pairs.df, bounds.where("stride > 0"))
+            peeled = _peel(pairs, hubs, bounds.where("stride > 0"), n_open)
             narrowed = bounds.join(peeled, "node", "left").selectExpr(
                 "node",
                 "n_neighbours",

@@ -83,6 +83,19 @@ def test_core_numbers_of_long_chains_take_few_steps(spark, monkeypatch):
     assert blocks.call_count < 12
 
 
+def test_a_long_peeling_leaves_the_links_of_finished_pages_behind(spark, as_if_large, monkeypatch):
+    links = clique("farm", 12) + [("farm0", "tail0"), *chain("tail", 12)]
+    iterate, listed = Adjacency.iterate, []
+
+    def recording(adjacency, *arguments, **stats):
+        listed.append((sum(row.out_weight for row in adjacency.sources().collect()), bool(adjacency.hubs)))
+        return iterate(adjacency, *arguments, **stats)
+
+    monkeypatch.setattr(Adjacency, "iterate", recording)
+    assert_rows(core_decomposition(links_frame(spark, links)), PlainGraph(links).core_numbers())
+    assert listed[0] == (2 * len(links), True) and listed[-1] == (14, False)
+
+
 def test_long_redirect_chains_and_loops(spark):
     result = resolve_redirects(links_frame(spark, chain("hop", 300) + ring("loop", 64)))
     ended = [(f"hop{number}", "hop300", 300 - number, False) for number in range(300)]
