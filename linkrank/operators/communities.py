@@ -27,11 +27,20 @@ def _sweep(adjacency: Adjacency, members: Stored, total_volume: int, turn: int)
     grouped = members.df.select("node", "volume", "label")
     group_volumes = grouped.groupBy("label").agg(F.sum("volume").alias("group_volume"))
     sent = adjacency.send_and_keep(salted_join(grouped, group_volumes, ["label"], hot=HotKeys.of(members, ["label"])))
-    options = sent.groupBy("node", "label").agg(
-        F.expr("bool_or(own) AS stays"),
-        F.expr("sum(if(own, 0, weight)) AS ties"),
-        F.expr("max(if(own, volume, dst_volume)) AS volume"),
-        F.expr("min(group_volume - if(own, volume, 0)) AS others_volume"),
+    ties = sent.selectExpr(
+        "node",
+        "label",
+        "if(own, 0, weight) AS weight",
+        "if(own, volume, dst_volume) AS volume",
+        "group_volume - if(own, volume, 0) AS others_volume",
+    )
+    # All options of a node meet in one task, those of a hub in several, so only the best of each travels on.
+    gathered = adjacency.hubs.scatter(ties, ["node"], by=["label"]).repartition("node", "part")
+    options = gathered.groupBy("node", "part", "label").agg(
+        F.expr("bool_or(weight = 0) AS stays"),
+        F.expr("sum(weight) AS ties"),
+        F.expr("max(volume) AS volume"),
+        F.expr("min(others_volume) AS others_volume"),
     )
     gain = F.expr(f"ties - volume / {total_volume} * others_volume")
     choices = options.groupBy("node").agg(

@@ -3,8 +3,9 @@
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -111,6 +112,20 @@ def beneath(df: DataFrame, operator: str, into_caches: bool = False) -> list[str
     return ["\n".join(each.simpleString(20) for each in _nodes(node.child(), into_caches)) for node in found]
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the numbers of rows ``shuffled`` and ``written`` in it."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def snapshot(folder: Path) -> dict[Path, int]:
     """The modification time of every file under a folder."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from linkrank.operators import communities
 from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.cohesion import core_decomposition
 from linkrank.operators.communities import MIN_GAIN, find_communities
@@ -19,7 +20,7 @@ from linkrank.queries import structure
 from linkrank.sources.tables import read_table
 from tests.brute_force import PlainGraph
 from tests.odd_tables import HUB, PAGES, chain, ring, web
-from tests.support import assert_rows, data_dir, frame, links_frame
+from tests.support import assert_rows, data_dir, frame, links_frame, traffic
 
 INCOMPLETE = [(None, HUB), (HUB, None)]
 
@@ -141,6 +142,23 @@ def test_communities_grow_for_as_long_as_modularity_does(spark):
     assert modularity(min_gain=5) < 0.5 < 0.85 < modularity(MIN_GAIN)
 
 
+def test_a_sweep_shuffles_each_link_once_each_way(spark, monkeypatch):
+    rng, sweep, shuffled = random.Random(3), communities._sweep, []
+    links = rng.sample(clique("page", 200), 3000)
+
+    def recording(adjacency, *arguments):
+        adjacency.load()
+        with traffic(spark) as rows:
+            members = sweep(adjacency, *arguments)
+        shuffled.append(rows["shuffled"])
+        return members
+
+    monkeypatch.setattr(communities, "partitions_for", lambda *_: 32)
+    monkeypatch.setattr(communities, "_sweep", recording)
+    find_communities(links_frame(spark, links), min_gain=5)
+    assert len(links) < max(shuffled) < 2 * len(links) + 6 * 200
+
+
 def test_placement_goes_on_for_as_long_as_the_cut_shrinks(spark):
     links = links_frame(spark, [link for group in range(12) for link in clique(f"g{group}-", 7)])
     n_cut = [sum(row.n_cut_edges for row in place_pages(links, 2, 1, gain).collect()) for gain in (1, 0)]
