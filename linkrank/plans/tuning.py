@@ -22,8 +22,3 @@ def with_sort_hash(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def aggregate_by_names(df: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(key).agg(aggregates)`` for aggregates over structs or lists, which Spark computes by sorting."""
     return with_sort_hash(df, key).groupBy("sort_hash", *key).agg(*aggregates).drop("sort_hash")
-
-
-def join_on_names(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """``left.join(right, on, how)`` for large tables that are keyed by URLs or paths."""
-    return with_sort_hash(left, on).join(with_sort_hash(right, on), ["sort_hash", *on], how).drop("sort_hash")

@@ -6,6 +6,7 @@ writer at a time.
 
 A folder is a ``full`` copy, one ``update``, or all updates since the last full copy ``folded`` into one.
 A full copy is bucketed by key. Reads bring the merged updates to its buckets, so it is never shuffled.
+An ``added`` folder is an update that holds only new keys, in the same buckets; it needs no merging.
 """
 
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkrank.plans.tuning import with_sort_hash
-from linkrank.session import shuffle_width
+from linkrank.session import session_settings, shuffle_width
 from linkrank.sources.folders import (
     child_names,
     is_complete,
@@ -34,7 +35,7 @@ COMPACT_AFTER = 16
 # The full copy is rewritten only once the updates have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|folded|update)-[0-9a-f]+(_(?P<buckets>\d+)buckets)?")
+_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|folded|update|added)-[0-9a-f]+(_(?P<buckets>\d+)buckets)?")
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,23 @@ class KeyedTable:
         if not self.key:
             raise ValueError(f"{self.path} has no key and can only be replaced")
         self._write(rows, "full" if self.version() is None else "update")
-        if len(live := self._live_folders()) > COMPACT_AFTER:
-            self._compact(live)
+        self._compact_if_due()
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add one of ``rows`` for each key that the table lacks. They are shuffled once, into the table's buckets."""
+        if not self.key:
+            raise ValueError(f"{self.path} has no key and can only be replaced")
+        live = self._live_folders()
+        buckets = int((live and live[-1]["buckets"]) or shuffle_width(self.spark))
+        folder, versioned = self._next_write(rows, "added" if live else "full")
+        new = with_sort_hash(versioned, self.key).dropDuplicates(self._hashed_key)
+        for known in live:
+            new = new.join(self._open([known], None).hint("merge"), self._hashed_key, "left_anti")
+        # The shuffle that drops the copies then deals the rows into the buckets as well.
+        layout = {"spark.sql.shuffle.partitions": str(buckets), "spark.sql.adaptive.enabled": "false"}
+        with session_settings(rows.sparkSession, layout):
+            write_bucketed(new, f"{folder}_{buckets}buckets", self._hashed_key, buckets)
+        self._compact_if_due()
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to remove."""
@@ -94,6 +110,8 @@ class KeyedTable:
         base = self._open(folders[-1:], matching)
         if len(folders) <= 1:
             return base.select(*columns)
+        if all(folder["kind"] == "added" for folder in folders[:-1]):
+            return self._open(folders, matching).select(*columns)
         # Structs compare field by field, so the greatest of them is the winning row.
         others = [name for name in columns if name not in (*self.key, *self.newest)]
         ranked = F.struct(*self.newest, "_version", *others)
@@ -104,19 +122,25 @@ class KeyedTable:
         winners = both.select(*self.key, F.greatest("_old", "_new").alias("_row"))
         return winners.select(*self.key, "_row.*").select(*columns)
 
-    def _compact(self, live: Sequence[re.Match]) -> None:
+    def _compact_if_due(self) -> None:
+        if len(live := self._live_folders()) <= COMPACT_AFTER:
+            return
         *updates, oldest = (size_in_bytes(self.spark, f"{self.path}/{folder.string}") for folder in live)
         if live[-1]["kind"] == "full" and sum(updates) < REWRITE_SHARE * oldest:
             self._write(self._merged(live[:-1]), "folded")
         else:
             self.replace(self._merged(live))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _next_write(self, rows: DataFrame, kind: str) -> tuple[str, DataFrame]:
+        """The folder of the next version, and ``rows`` as they are stored in it."""
         current = self.version()
         version = 0 if current is None else current + 1
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        versioned = typed.withColumn("_version", F.lit(version).cast("bigint"))
+        return folder, typed.withColumn("_version", F.lit(version).cast("bigint"))
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        folder, versioned = self._next_write(rows, kind)
         if kind == "full" and self.key:
             buckets = shuffle_width(self.spark)
             write_bucketed(with_sort_hash(versioned, self.key), f"{folder}_{buckets}buckets", self._hashed_key, buckets)

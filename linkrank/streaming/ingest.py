@@ -5,8 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.plans.scratch import scratch_scope, store
-from linkrank.plans.tuning import join_on_names
 from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.link_files import extract_links, rejected_lines
 from linkrank.streaming.runtime import append_to, apply_batches, watch
@@ -29,10 +27,7 @@ def start_ingest(lines: DataFrame, folder: str, every: timedelta | None = None)
     """
 
     def append_new(batch: DataFrame) -> None:
-        edges = _edges(batch.sparkSession, folder)
-        with scratch_scope():
-            links = store(batch.distinct()).df
-            edges.upsert(join_on_names(links, edges.read(matching=links), edges.key, "left_anti"))
+        _edges(batch.sparkSession, folder).insert_new(batch)
 
     return [
         apply_batches(extract_links(lines).select("src", "dst"), append_new, folder, "edges", every),

@@ -15,7 +15,7 @@ from linkrank.streaming.feed import close_feed, read_changes
 from linkrank.streaming.runtime import DroppedRowsError, await_all
 from tests import brute_force
 from tests.odd_tables import at
-from tests.support import arrow_table, assert_rows, frame, links_frame
+from tests.support import arrow_table, assert_rows, frame, links_frame, traffic
 
 PAGE = "<http://a.example/1>"
 
@@ -177,6 +177,17 @@ def test_ingest_writes_each_link_only_the_first_time(spark, tmp_path, out):
     assert_rows(spark.read.parquet(f"{out}/quarantine"), [("cut",), ("cut",)])
 
 
+def test_ingest_shuffles_each_line_once_and_no_stored_link(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with traffic(spark) as rows:
+        for first in (0, 50, 100):
+            (inbox / f"{first}.nt").write_text("".join(f"a p b{number}\n" for number in range(first, first + 100)))
+            await_all(ingest.start_ingest(ingest.read_arriving_lines(spark, str(inbox)), out))
+        assert_rows(ingest.read_ingested_edges(spark, out), [("a", f"b{number}") for number in range(200)])
+    assert rows == {"shuffled": 300, "written": 200}
+
+
 def test_a_running_summary_replaces_and_withdraws_times(spark, tmp_path, out):
     feed = str(tmp_path / "feed")
 
