@@ -14,7 +14,7 @@ from linkrank.operators.changes import (
     link_periods,
     starting_states,
 )
-from linkrank.operators.graph import Graph, attach, complete_links, distinct_links
+from linkrank.operators.graph import Graph, attach, complete_links
 from linkrank.plans.ordering import SlicedOrder
 from linkrank.plans.scratch import store
 from linkrank.sources.folders import write_and_open
@@ -66,7 +66,7 @@ class LiveEdges:
     def start_from(self, links: DataFrame) -> None:
         """Write the starting table, unless an earlier start did."""
         if self.states.version() is None:
-            self.states.replace(starting_states(distinct_links(links)))
+            self.states.insert_new(starting_states(links))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes and set the invalid ones aside."""

@@ -50,7 +50,7 @@ def resumable_rank(
     resumed_after = saved.version()
     last = iterations if stop_after is None else min(iterations, stop_after)
     graph = Graph(links.select("src", "dst"))
-    with graph.out_links() as adjacency, adjacency.planning():
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency, adjacency.planning():
         if resumed_after is None:
             saved.replace(initial_ranks(adjacency))
         step = rank_step(adjacency, damping)

@@ -15,7 +15,7 @@ from linkrank.plans.skew import HotKeys, salted_join
 def last_contributions(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """What each link carries in the last iteration, and which share that is of all its target receives."""
     graph = Graph(links.select("src", "dst"))
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         ranks = rank_nodes(adjacency, iterations - 1).join(graph.nodes.selectExpr("node", "name AS src"), "node")
         sent = adjacency.send(ranks).select("node", "src", adjacency.share_of("rank").alias("contribution"))
         carried = adjacency.store(sent).df
@@ -49,7 +49,7 @@ def site_flows(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
 def _rank_history(graph: Graph, iterations: int) -> DataFrame:
     """``iteration``, ``node`` and ``rank`` for the start, iteration 0, and after every iteration."""
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         step = rank_step(adjacency)
         history = [adjacency.store(initial_ranks(adjacency)).df]
         for _ in range(iterations):
@@ -86,7 +86,7 @@ def iteration_trace(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame
 def dropouts(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The pages that lose their rank on the way, with their last rank and the iteration that gave it."""
     graph = Graph(links.select("src", "dst"))
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         rank = STANDARD_DAMPING.apply(F.sum(F.when(~F.col("own"), adjacency.share_of("last_rank"))))
         # A page that receives nothing keeps its row, and counts the iterations since it last had a rank.
         aggregates = [

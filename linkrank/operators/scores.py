@@ -44,7 +44,7 @@ def settled_ranks(links: DataFrame, tolerance: float = 1e-3, damping: Damping =
         raise ValueError("ranks settle only with a positive tolerance and teleport and a factor below 1")
     graph = Graph(links.select("src", "dst"))
     moves = F.expr("pending > allowed / 2")
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         rank = damping.apply(_received(adjacency, "rank")).alias("rank")
         gain = (F.sum(adjacency.share_of("gain")) * damping.factor).alias("gain")
         table = adjacency.iterate(
@@ -77,7 +77,7 @@ def normalized_ranks(links: DataFrame, iterations: int = ITERATIONS, damping: Da
     graph = Graph(links.select("src", "dst"))
     n_nodes = max(graph.n_nodes, 1)
     ranks, total, table = graph.nodes.select("node", F.lit(1 / n_nodes).alias("rank")), 1.0, None
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         received = _received(adjacency, "rank").alias("received")
         for _ in range(iterations):
             previous = table
@@ -102,7 +102,7 @@ def topic_ranks(links: DataFrame, topic_pages: DataFrame, iterations: int = ITER
     bases = entries.df.groupBy("topic").agg(F.expr("1D / count(1) AS rank_base"))
     hot_topics = HotKeys.of(entries, ["topic"])
     start = salted_join(entries.df, bases, ["topic"], hot=hot_topics).withColumn("rank", F.col("rank_base"))
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         step = _restart_step(adjacency, ["rank"], STANDARD_DAMPING, group=["topic"])
         ranks = adjacency.iterate(start, step, iterations).df
     return graph.named(ranks).select("topic", "node", "rank")
@@ -119,7 +119,7 @@ def trusted_share(links: DataFrame, trusted: DataFrame, iterations: int = ITERAT
         "coalesce(trust, 0D) AS trusted_rank_base",
         "coalesce(trust, 0D) AS trusted_rank",
     )
-    with graph.out_links() as adjacency:
+    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
         step = _restart_step(adjacency, ["total_rank", "trusted_rank"], STANDARD_DAMPING)
         scores = adjacency.iterate(start, step, iterations).df
     return graph.named(scores).selectExpr(

@@ -3,12 +3,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import adjacency as adjacency_module
 from linkrank.operators import graph as graph_module
 from linkrank.operators.adjacency import STEPS_PER_WRITE_WITH_HUBS, Adjacency
 from linkrank.operators.graph import Graph
 from linkrank.operators.rank import initial_ranks, rank_links, rank_nodes, rank_step, rank_weighted_links
 from linkrank.operators.rank_reports import site_quantiles
 from linkrank.operators.scores import hubs_and_authorities, settled_ranks
+from linkrank.plans import skew
+from linkrank.session import session_settings
 from tests import brute_force
 from tests.odd_tables import HUB, chain, ring, web
 from tests.support import assert_rows, beneath, frame, links_frame, shuffles
@@ -68,6 +71,23 @@ def test_an_iteration_is_one_shuffle_and_leaves_no_cache(spark):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_ranking_takes_one_wave_of_tasks_and_splits_no_list_that_fits_one(spark, monkeypatch):
+    cores, iterate, layouts = max(spark.sparkContext.defaultParallelism, 2), Adjacency.iterate, []
+    links = ring("page", 40 * cores) + [("page0", f"page{number}") for number in range(2, 9)]
+
+    def recording(adjacency, *arguments):
+        with adjacency.planning():
+            layouts.append((adjacency.sources().rdd.getNumPartitions(), bool(adjacency.hubs)))
+        return iterate(adjacency, *arguments)
+
+    monkeypatch.setattr(Adjacency, "iterate", recording)
+    monkeypatch.setattr(adjacency_module, "MIN_LINKS_PER_PARTITION", 1)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_PART", 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
+        assert_rows(rank_links(links_frame(spark, links), 2), brute_force.ranks(links, 2).items())
+    assert layouts == [(cores, False)]
+
+
 def test_the_links_of_a_hub_are_spread_over_tasks(spark, as_if_large):
     graph = Graph(links_frame(spark, [(HUB, f"page{number}") for number in range(400)] + MINI))
     with graph.out_links(partitions=4) as adjacency, adjacency.planning():
