@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from linkrank.operators.adjacency import Adjacency, Step
 from linkrank.operators.graph import Graph
 from linkrank.operators.rank import ITERATIONS, STANDARD_DAMPING, Damping, initial_ranks
+from linkrank.plans.ordering import SlicedOrder
 from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys, salted_join
 
 ITERATIONS_PER_TEST = 10
 
+TOPICS_PER_ROW = 16
+
 # Unscaled hub scores grow by at most the number of edges per iteration, so this many cannot overflow.
 ITERATIONS_PER_RESCALE = 15
 
@@ -22,14 +25,14 @@ def _received(adjacency: Adjacency, score: str) -> Column:
     return F.sum(F.when(F.col("own"), 0.0).otherwise(adjacency.share_of(score)))
 
 
-def _restart_step(adjacency: Adjacency, scores: Sequence[str], damping: Damping, group: Sequence[str] = ()) -> Step:
+def _restart_step(adjacency: Adjacency, scores: Sequence[str], damping: Damping) -> Step:
     """``score = teleport * base + factor * received`` for each score, whose base is in ``SCORE_base``."""
     aggregates = []
     for name in scores:
         base = F.sum(F.when(F.col("own"), F.col(f"{name}_base")).otherwise(0.0))
         score = base * damping.teleport + _received(adjacency, name) * damping.factor
         aggregates += [base.alias(f"{name}_base"), score.alias(name)]
-    return lambda state: adjacency.send_and_keep(state).groupBy("node", *group).agg(*aggregates)
+    return lambda state: adjacency.send_and_keep(state).groupBy("node").agg(*aggregates)
 
 
 def settled_ranks(links: DataFrame, tolerance: float = 1e-3, damping: Damping = STANDARD_DAMPING) -> DataFrame:
@@ -95,17 +98,37 @@ def normalized_ranks(links: DataFrame, iterations: int = ITERATIONS, damping: Da
 def topic_ranks(links: DataFrame, topic_pages: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Ranks (``topic``, ``node``, ``rank``) seen from each topic's entry pages (``topic``, ``url``).
 
-    All topics travel in the same shuffles, and a topic has rows only for the pages it has reached.
+    All topics travel in the same shuffles. Each has a column in the rows of its ``bundle`` of topics, which is
+    null until it reaches the page, and a bundle has rows only for the pages that one of its topics has reached.
     """
     graph = Graph(links.select("src", "dst"))
     entries = store(graph.numbered(topic_pages.where("topic IS NOT NULL").select("topic", "url").distinct(), "url"))
-    bases = entries.df.groupBy("topic").agg(F.expr("1D / count(1) AS rank_base"))
-    hot_topics = HotKeys.of(entries, ["topic"])
-    start = salted_join(entries.df, bases, ["topic"], hot=hot_topics).withColumn("rank", F.col("rank_base"))
-    with graph.out_links(partitions=graph.partitions_for_sums()) as adjacency:
-        step = _restart_step(adjacency, ["rank"], STANDARD_DAMPING, group=["topic"])
-        ranks = adjacency.iterate(start, step, iterations).df
-    return graph.named(ranks).select("topic", "node", "rank")
+    bases = entries.df.groupBy("topic").agg(F.expr("1D / count(1) AS base"))
+    numbered = store(SlicedOrder([], ["topic"]).number(bases, "position"))
+    width = min(max(numbered.rows, 1), TOPICS_PER_ROW)
+    columns = [f"rank_{slot}" for slot in range(width)]
+    topics = numbered.df.selectExpr(
+        "topic", "base", f"(position - 1) div {width} AS bundle", f"int((position - 1) % {width}) AS slot"
+    )
+    start = store(
+        salted_join(entries.df, topics, ["topic"], hot=HotKeys.of(entries, ["topic"]))
+        .groupBy("node", "bundle")
+        .agg(*(F.expr(f"max(if(slot = {slot}, base, NULL)) AS {name}") for slot, name in enumerate(columns)))
+    ).df
+    restart = start.withColumns({name: F.col(name) * STANDARD_DAMPING.teleport for name in columns})
+    with graph.out_links(partitions=graph.partitions_for_sums(numbered.rows)) as adjacency:
+        shares = [(adjacency.share_of(name) * STANDARD_DAMPING.factor).alias(name) for name in columns]
+        sums = [F.sum(name).alias(name) for name in columns]
+
+        def step(state: DataFrame) -> DataFrame:
+            received = adjacency.send(state).select("node", "bundle", *shares)
+            return received.unionByName(restart).groupBy("node", "bundle").agg(*sums)
+
+        ranks = adjacency.iterate(start, step, iterations)
+    names = topics.groupBy("bundle").agg(F.expr("sort_array(collect_list(struct(slot, topic))).topic AS topics"))
+    bundles = salted_join(graph.named(ranks.df), store(names).df, ["bundle"], hot=HotKeys.of(ranks, ["bundle"]))
+    slots = bundles.select("node", "topics", F.posexplode(F.array(*columns)).alias("slot", "rank"))
+    return slots.where("rank IS NOT NULL").selectExpr("topics[slot] AS topic", "node", "rank")
 
 
 def trusted_share(links: DataFrame, trusted: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

@@ -9,12 +9,12 @@ from linkrank.operators.adjacency import STEPS_PER_WRITE_WITH_HUBS, Adjacency
 from linkrank.operators.graph import Graph
 from linkrank.operators.rank import initial_ranks, rank_links, rank_nodes, rank_step, rank_weighted_links
 from linkrank.operators.rank_reports import site_quantiles
-from linkrank.operators.scores import hubs_and_authorities, settled_ranks
+from linkrank.operators.scores import TOPICS_PER_ROW, hubs_and_authorities, settled_ranks, topic_ranks
 from linkrank.plans import skew
 from linkrank.session import session_settings
 from tests import brute_force
 from tests.odd_tables import HUB, chain, ring, web
-from tests.support import assert_rows, beneath, frame, links_frame, shuffles
+from tests.support import assert_rows, beneath, frame, links_frame, shuffles, traffic
 
 # A repeated link, a page without in-links (d), a dead end (e) and a lone self-link (f).
 MINI = [tuple(link) for link in "ab ab ac bc ca ce da ff".split()]
@@ -132,6 +132,16 @@ def test_settling_with_hubs_keeps_its_plans_short(spark, as_if_large, monkeypatc
     assert ranks == pytest.approx(brute_force.PlainGraph(links).settled_ranks(), rel=1e-3)
 
 
+def test_topics_share_the_rows_that_are_shuffled(spark):
+    pages, topics = [f"page{number}" for number in range(200)], [f"topic{n}" for n in range(TOPICS_PER_ROW + 3)]
+    links = links_frame(spark, [(topic, HUB) for topic in topics] + [(HUB, page) for page in pages])
+    shared = [(HUB, 0.85 * 0.15)] + [(page, 0.85**2 * 0.15 / len(pages)) for page in pages]
+    expected = [(topic, *ranked) for topic in topics for ranked in [(topic, 0.15), *shared]]
+    with traffic(spark) as rows:
+        assert_rows(topic_ranks(links, frame(spark, "topic string, url string", zip(topics, topics)), 4), expected)
+    assert rows["shuffled"] < len(expected)
+
+
 def test_hub_scores_stay_scaled_over_many_iterations(spark):
     links = links_frame(spark, [("list", "a"), ("list", "b"), ("other", "c")])
     lesser = 1 / (2**17 + 1)
