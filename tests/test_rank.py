@@ -7,7 +7,14 @@ from linkrank.operators import adjacency as adjacency_module
 from linkrank.operators import graph as graph_module
 from linkrank.operators.adjacency import STEPS_PER_WRITE_WITH_HUBS, Adjacency
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import initial_ranks, rank_links, rank_nodes, rank_step, rank_weighted_links
+from linkrank.operators.rank import (
+    initial_ranks,
+    rank_links,
+    rank_nodes,
+    rank_step,
+    rank_weighted_links,
+    rank_without_sources,
+)
 from linkrank.operators.rank_reports import site_quantiles
 from linkrank.operators.scores import TOPICS_PER_ROW, hubs_and_authorities, settled_ranks, topic_ranks
 from linkrank.plans import skew
@@ -142,6 +149,16 @@ def test_topics_share_the_rows_that_are_shuffled(spark):
     assert rows["shuffled"] < len(expected)
 
 
+def test_muting_pages_shuffles_no_single_links(spark):
+    links = [(f"page{src}", f"page{dst}") for src in range(60) for dst in range(src // 2, 60)] + [("page7", "prize")]
+    plain, clean = brute_force.ranks(links, 2), brute_force.ranks([link for link in links if link[0] != "page7"], 2)
+    expected = [(page, rank, clean.get(page), 1 - clean.get(page, 0) / rank) for page, rank in plain.items()]
+    muted = frame(spark, "url string", zip(["page7", "page7", "unknown", None]))
+    with traffic(spark) as rows:
+        assert_rows(rank_without_sources(links_frame(spark, links), muted, 2), expected)
+    assert rows["shuffled"] < len(links)
+
+
 def test_hub_scores_stay_scaled_over_many_iterations(spark):
     links = links_frame(spark, [("list", "a"), ("list", "b"), ("other", "c")])
     lesser = 1 / (2**17 + 1)
