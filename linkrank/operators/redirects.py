@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import complete_links
-from linkrank.plans.scratch import store
+from linkrank.plans.scratch import Stored, store
 from linkrank.plans.skew import HotKeys, salted_join
 
+# Bounds the broadcast bit set of aliases, in words of 64 bits. The fuller it is, the more links are joined in vain.
+MAX_ALIAS_WORDS = 2**19
+
 
 def resolve_redirects(redirects: DataFrame) -> DataFrame:
     """Per redirecting page: its ``final_page`` and ``n_hops``, or nulls and ``in_loop`` if there is no end.
@@ -37,14 +40,38 @@ def resolve_redirects(redirects: DataFrame) -> DataFrame:
     )
 
 
+def _mark_suspects(links: DataFrame, aliases: Stored) -> DataFrame:
+    """Add ``suspect``, which holds for all links with an end among the aliases (``src``), and for few others."""
+    n_words = min(aliases.rows // 2 + 1, MAX_ALIAS_WORDS)
+
+    def word(name: str) -> str:
+        return f"pmod(xxhash64({name}) >> 6, {n_words})"
+
+    def bit(name: str) -> str:
+        return f"shiftleft(1L, int(xxhash64({name}) & 63))"
+
+    words = aliases.df.groupBy(F.expr(f"{word('src')} AS word")).agg(F.expr(f"bit_or({bit('src')}) AS bits"))
+    bit_set, marked = F.broadcast(store(words).df), links.withColumn("suspect", F.lit(False))
+    for end in ("src", "dst"):
+        marked = marked.join(bit_set, F.expr(f"word = {word(end)}"), "left").selectExpr(
+            "src", "dst", f"suspect OR (coalesce(bits, 0) & {bit(end)}) != 0 AS suspect"
+        )
+    return marked
+
+
 def merge_aliases(links: DataFrame, redirects: DataFrame) -> DataFrame:
-    """Links (``src``, ``dst``) with both ends replaced by their final pages; pages in loops stay."""
-    final_pages = resolve_redirects(redirects).where("NOT in_loop").select("src", "final_page")
-    resolved, n_rows = complete_links(links).select("src", "dst"), links.count()
-    hot_pages = {end: HotKeys.measure(resolved, [end], n_rows) for end in ("src", "dst")}
+    """Links (``src``, ``dst``) with both ends replaced by their final pages; pages in loops stay.
+
+    Only links that may touch an alias are joined with the final pages. The others are not shuffled.
+    """
+    final_pages = store(resolve_redirects(redirects).where("NOT in_loop").select("src", "final_page"))
+    marked, n_rows = _mark_suspects(complete_links(links).select("src", "dst"), final_pages), links.count()
+    resolved = marked.where("suspect").drop("suspect")
+    hot_pages = {end: HotKeys.measure(complete_links(links), [end], n_rows) for end in ("src", "dst")}
     # Salting cannot spread the copies of one link, and there can be many only if both of its ends are hot.
     if all(hot_pages.values()):
         resolved = resolved.distinct()
     for end, hot in hot_pages.items():
-        resolved = salted_join(resolved, final_pages.toDF(end, f"final_{end}"), [end], "left", hot)
-    return resolved.selectExpr("coalesce(final_src, src) AS src", "coalesce(final_dst, dst) AS dst")
+        resolved = salted_join(resolved, final_pages.df.toDF(end, f"final_{end}"), [end], "left", hot)
+    merged = resolved.selectExpr("coalesce(final_src, src) AS src", "coalesce(final_dst, dst) AS dst")
+    return merged.unionByName(marked.where("NOT suspect").drop("suspect"))

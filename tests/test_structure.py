@@ -12,11 +12,12 @@ from linkrank.operators.communities import MIN_GAIN, find_communities
 from linkrank.operators.components import strongly_connected, weakly_connected
 from linkrank.operators.paths import entry_distances
 from linkrank.operators.placement import place_pages
-from linkrank.operators.redirects import resolve_redirects
+from linkrank.operators.redirects import merge_aliases, resolve_redirects
 from linkrank.operators.related import related_pages
 from linkrank.operators.similarity import similar_by_targets
 from linkrank.operators.sketches import heavy_targets, site_referrers
 from linkrank.queries import structure
+from linkrank.session import session_settings
 from linkrank.sources.tables import read_table
 from tests.brute_force import PlainGraph
 from tests.odd_tables import HUB, PAGES, chain, ring, web
@@ -103,6 +104,14 @@ def test_long_redirect_chains_and_loops(spark):
     assert_rows(result, ended + [(f"loop{number}", None, None, True) for number in range(64)])
 
 
+def test_merging_aliases_shuffles_few_of_the_other_links(spark):
+    links, final = chain("page", 3000), {f"page{number}": f"moved{number}" for number in (0, 7, 8, 500, 3000)}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as rows:
+        merged = merge_aliases(links_frame(spark, links + INCOMPLETE), links_frame(spark, final.items()))
+        assert_rows(merged, [(final.get(src, src), final.get(dst, dst)) for src, dst in links])
+    assert rows["shuffled"] < len(links) / 4
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8])
 def test_similar_pages_equal_a_comparison_of_all_pairs(spark, as_if_large, threshold):
     rng = random.Random(5)
