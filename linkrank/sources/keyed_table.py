@@ -35,7 +35,9 @@ COMPACT_AFTER = 16
 # The full copy is rewritten only once the updates have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|folded|update|added)-[0-9a-f]+(_(?P<buckets>\d+)buckets)?")
+_FOLDER_NAME = re.compile(
+    r"(?P<version>\d{10})-(?P<kind>full|folded|update|added)-[0-9a-f]+(_(?P<buckets>\d+)buckets)?"
+)
 
 
 @dataclass(frozen=True)
