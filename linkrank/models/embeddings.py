@@ -3,17 +3,81 @@
 Every page starts with a random sign vector and is averaged with its neighbours several times. The result
 is a random projection of where short walks from the page lead (Chen et al., "Fast and accurate network
 embeddings via very sparse random projection", 2019). There is no shared model to broadcast: the vectors
-are the state of the iteration, one column per dimension, which keeps the sums in generated code.
+are the state of the iteration, and stay with their block of pages.
+
+Vectors are kept and added up as doubles. Between blocks they travel as 32-bit integers with one exponent per
+vector, which is 128 times finer than the largest number of that vector would be as a float of the result.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import Graph
+from linkrank.operators.graph import Graph, both_ways
+from linkrank.operators.link_blocks import Block, Wiring, blocks_for
+from linkrank.plans.blocks import compute, gather, pack, travels_with_tasks, unpack
+from linkrank.plans.scratch import store
+
+travels_with_tasks(__name__)
+
+# A block holds about this many links times dimensions.
+NUMBERS_PER_BLOCK = 64_000_000
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
+
+
+def _sums(wiring: Wiring, vectors: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    sums = np.empty((wiring.size, vectors.shape[1]), order="F")
+    for axis in range(vectors.shape[1]):
+        sums[:, axis] = wiring.sums(vectors[:, axis] * weights)
+    return sums
+
+
+def _influence(block: Block) -> np.ndarray:
+    """A hub says little about any one neighbour, and would otherwise pull all pages to the same point."""
+    return (1.0 + block.out_degree) ** -0.5
+
+
+def _as_lists(vectors: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
+
+
+def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _length(columns: list[str]) -> str:
-    return f"greatest(sqrt({' + '.join(f'{name} * {name}' for name in columns)}), 1e-30D)"
+def _encode(vectors: np.ndarray) -> bytes:
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1))
+    digits = np.minimum(np.rint(np.ldexp(vectors, 31 - exponent[:, None])), 2**31 - 1)
+    return pack(pa.table({"exponent": exponent.astype(np.int16), "digits": _as_lists(digits.astype(np.int32))}))
+
+
+def _decode(parcel: bytes) -> np.ndarray:
+    table = unpack(parcel)
+    return _as_matrix(table["digits"]) * np.ldexp(1.0, table["exponent"].to_numpy().astype(np.int32) - 31)[:, None]
+
+
+def _messages(block: Block, vectors: np.ndarray) -> Iterator[tuple]:
+    return block.address(_sums(block.outward, vectors, _influence(block)), _encode)
+
+
+def _average(block: Block, vectors: np.ndarray, inbox: list[tuple]) -> np.ndarray:
+    from_outside = _sums(block.inward, block.collect(inbox, _decode, vectors.shape[1]))
+    return _unit(vectors + _sums(block.inner, vectors, _influence(block)) + from_outside)
+
+
+def _start(pages: pa.Table) -> np.ndarray:
+    return _unit(np.asfortranarray(np.where(_as_matrix(pages["negative"]), -1.0, 1.0)))
+
+
+def _named(pages: pa.Table, vectors: np.ndarray) -> pa.Table:
+    embedding = _as_lists(vectors.astype(np.float32)).cast(pa.list_(pa.float32()))
+    return pa.table({"node": pages["name"], "embedding": embedding})
 
 
 def embed_pages(links: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 0) -> DataFrame:
@@ -21,22 +85,10 @@ def embed_pages(links: DataFrame, dimensions: int = 32, iterations: int = 6, see
     if dimensions < 1:
         raise ValueError(f"at least one dimension is needed, got {dimensions}")
     graph = Graph(links.select("src", "dst"))
-    axes = [f"x{index}" for index in range(dimensions)]
-
-    def unit(vectors: DataFrame) -> DataFrame:
-        measured = vectors.selectExpr("*", f"{_length(axes)} AS length")
-        return measured.selectExpr("node", *(f"{axis} / length AS {axis}" for axis in axes))
-
-    sums = [F.expr(f"sum({axis} * influence) AS {axis}") for axis in axes]
-    # A hub says little about any one neighbour, and would otherwise pull all pages to the same point.
-    influence = F.expr("pow(1 + coalesce(out_weight, 0), -0.5D) * if(own, sqrt(1 + coalesce(out_weight, 0)), 1)")
-    start = graph.nodes.selectExpr(
-        "node", *(f"if(xxhash64(node, {seed}, {index}) < 0, -1D, 1D) AS {axis}" for index, axis in enumerate(axes))
-    )
-    with graph.neighbours() as adjacency:
-
-        def step(vectors: DataFrame) -> DataFrame:
-            return unit(adjacency.send_and_keep(vectors).withColumn("influence", influence).groupBy("node").agg(*sums))
-
-        vectors = adjacency.iterate(unit(start), step, iterations).df
-    return graph.named(vectors.select("node", F.array(*axes).cast("array<float>").alias("embedding")))
+    n_blocks = blocks_for(graph.spark, 2 * graph.n_rows, max(NUMBERS_PER_BLOCK // max(dimensions, 16), 1))
+    negative = F.array(*(F.expr(f"xxhash64(node, {seed}, {index}) < 0") for index in range(dimensions)))
+    with graph.blocks(n_blocks, both_ways, self_links=False) as blocks:
+        pages = blocks.pages("name", negative.alias("negative"))
+        vectors = blocks.iterate(compute(_start, pages), _messages, _average, iterations)
+        named = compute(_named, pages, vectors).values()
+        return store(gather(graph.spark, named, "node string, embedding array<float>")).df

@@ -44,6 +44,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_blocks(spark):
+    """Cut graphs of some ten thousand links into several blocks."""
+    with session_settings(spark, {ROWS_PER_PART_SETTING: "6000"}):
+        yield
+
+
 def _write_tables(folder, tables) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")

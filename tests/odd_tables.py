@@ -52,6 +52,17 @@ def web(seed: int) -> list[tuple[str, str]]:
     return links + [("alone", "alone"), (HUB, HUB)] + links[:9] + [links[0]] * 12
 
 
+def sites(n_sites: int = 100, n_pages: int = 30, n_links: int = 8) -> list[tuple[str, str]]:
+    """A web made up for tests, in which nine links in ten stay within their site."""
+    rng, url = random.Random(0), "<http://site{}.example/{}>".format
+    return [
+        (url(site, page), url(site if rng.random() < 0.9 else rng.randrange(n_sites), rng.randrange(n_pages)))
+        for site in range(n_sites)
+        for page in range(n_pages)
+        for _ in range(n_links)
+    ]
+
+
 def _link_edges() -> list[tuple]:
     rng = random.Random(1)
     weights = [1.0, 1.0, 0.25, 3.5, 2.0, 0.1, 40.0, None, 0.0, -1.0, float("nan"), float("inf")]
