@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from linkrank.operators import communities
+from linkrank.operators import communities, related
 from linkrank.operators.adjacency import Adjacency
 from linkrank.operators.cohesion import core_decomposition
 from linkrank.operators.communities import MIN_GAIN, find_communities
@@ -20,7 +20,7 @@ from linkrank.queries import structure
 from linkrank.session import session_settings
 from linkrank.sources.tables import read_table
 from tests.brute_force import PlainGraph
-from tests.odd_tables import HUB, PAGES, chain, ring, web
+from tests.odd_tables import HUB, PAGES, chain, ring, sites, web
 from tests.support import assert_rows, data_dir, frame, links_frame, traffic
 
 INCOMPLETE = [(None, HUB), (HUB, None)]
@@ -201,6 +201,25 @@ def test_related_pages_keep_their_error_bound(spark, as_if_large):
     assert {pair for pair, score in true.items() if score >= 0.09} <= found.keys()
 
 
+def test_related_pages_do_not_shuffle_mass_that_never_moves(spark, small_blocks):
+    links = sites(60, n_links=5) + sites(80, n_links=2)
+    with traffic(spark) as moved:
+        found = related_pages(links_frame(spark, links)).collect()
+    graph = PlainGraph(links)
+    endings, index = graph.walk_endings(), {node: number for number, node in enumerate(graph.nodes)}
+    assert found and all(-1e-12 < endings[index[src], index[other]] - score < 0.04 for src, other, score in found)
+    certain = {(graph.nodes[a], graph.nodes[b]) for a, b in zip(*(endings >= 0.09).nonzero()) if a != b}
+    assert certain <= {(row.src, row.related) for row in found}
+    assert moved["bytes"] < 150 * len(links)
+
+
+def test_related_pages_are_the_same_when_targets_take_turns(spark, monkeypatch):
+    links = links_frame(spark, web(7))
+    at_once = related_pages(links).collect()
+    monkeypatch.setattr(related, "MAX_LINKS_PER_TURN", len(set(web(7))) - 1)
+    assert_rows(related_pages(links), at_once)
+
+
 def test_supporter_estimates(spark, sample):
     estimates = dict(structure.approx_reach(spark, data_dir("sf0.001")).collect())
     true = {node: len(sample.distances(node, sample.referrers, limit=3)) for node in sample.nodes}
