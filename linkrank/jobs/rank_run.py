@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import MAX_LINKS_PER_PARTITION
 from linkrank.operators.graph import Graph
-from linkrank.operators.rank import ITERATIONS, rank_nodes
+from linkrank.operators.rank import ITERATIONS, named_ranks, rank_blocks
 from linkrank.sources.folders import exists
 from linkrank.sources.link_files import LinkDump, read_dump
 from linkrank.sources.rank_files import read_ranks, write_csv, write_tuples
@@ -60,29 +60,31 @@ def _partitions(graph: Graph, workers: int) -> int:
 def _rank_and_save(
     dump: LinkDump, graph: Graph, location: RunLocation, iterations: int, workers: int, single_file: bool = False
 ) -> float:
-    counts_repeats = location.job == MULTI_JOB
-    out_links = graph.repeated_out_links if counts_repeats else graph.out_links
+    out_links = graph.repeated_out_links if location.job == MULTI_JOB else graph.out_links
     by_url = location.partitioning.lower() == BY_URL
-    with out_links(partitions=_partitions(graph, workers), by_node=by_url) as adjacency:
-        adjacency.load()
+    with out_links(partitions=_partitions(graph, workers), by_node=by_url, in_blocks=True) as blocks:
         started = time.perf_counter()
-        ranks = graph.named(rank_nodes(adjacency, iterations), "src")
+        ranks = rank_blocks(blocks, iterations)
         elapsed = time.perf_counter() - started
+        _save(dump, named_ranks(blocks, ranks), elapsed, location, single_file)
+    log.info("%s: %d iterations took %.3f s; %d lines set aside", location.output, iterations, elapsed, dump.n_rejected)
+    return elapsed
+
+
+def _save(dump: LinkDump, ranks: DataFrame, elapsed: float, location: RunLocation, single_file: bool) -> None:
     if single_file:
-        # Unlike coalesce, this leaves the join that restores the names parallel.
+        # Unlike coalesce, this leaves the step that restores the names parallel.
         ranks = ranks.repartition(1)
-    timer = graph.spark.range(1, numPartitions=1).select(F.lit(repr(elapsed)))
+    timer = ranks.sparkSession.range(1, numPartitions=1).select(F.lit(repr(elapsed)))
     if dump.n_rejected:
         dump.rejected.write.text(f"{location.quarantine}/{time.time_ns()}")
     # The timer comes last, so a run that has a time has all of its output.
-    if counts_repeats:
+    if location.job == MULTI_JOB:
         write_csv(ranks, location.output, "overwrite")
         timer.write.csv(location.timer, mode="overwrite")
     else:
         write_tuples(ranks, location.output, "errorifexists")
         timer.write.text(location.timer)
-    log.info("%s: %d iterations took %.3f s; %d lines set aside", location.output, iterations, elapsed, dump.n_rejected)
-    return elapsed
 
 
 def run_rank_job(

@@ -20,8 +20,8 @@ from linkrank.sources.rank_files import read_ranks
 from linkrank.sources.run_store import RunLocation, read_timer
 from linkrank.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.odd_tables import at, ring, web
-from tests.support import assert_matches_sql, assert_rows, data_dir, frame, links_frame, snapshot
+from tests.odd_tables import at, ring, sites, web
+from tests.support import assert_matches_sql, assert_rows, data_dir, frame, links_frame, snapshot, traffic
 
 LINKS = [(src or "x", dst or "x") for src, dst in web(8)]
 BAD_LINES = ["", "cut short", "cut short"]
@@ -88,6 +88,19 @@ def test_the_summary_finds_what_a_sweep_leaves(spark, link_file, tmp_path):
     assert_rows(summarize_folder(spark, root).means.where("n_samples > 0"), means)
 
 
+@pytest.mark.parametrize("job", ["rank_multi", "rank_distinct"])
+def test_an_iteration_of_a_run_shuffles_only_values_that_leave_their_block(spark, tmp_path, job):
+    links, dump, moved = sites(), tmp_path / "sites.nt", {}
+    dump.write_text("".join(f"{src} <p> {dst} .\n" for src, dst in links))
+    for iterations in (1, 5):
+        location = RunLocation.standard(str(tmp_path / "store"), job, iterations, "url-partionner", 4)
+        with traffic(spark) as moved[iterations]:
+            run_rank_job(spark, str(dump), location, 4, iterations)
+    expected = brute_force.ranks(links if job == "rank_multi" else set(links), 5)
+    assert_rows(read_ranks(spark, location.output), expected.items())
+    assert (moved[5]["bytes"] - moved[1]["bytes"]) / 4 < 3 * len(links)
+
+
 def test_workers_set_the_parallelism_of_large_runs(spark, link_file, tmp_path, monkeypatch):
     monkeypatch.setattr(rank_run, "MAX_LINKS_PER_PARTITION", len(LINKS) // 5 + 1)
     out_links, widths = Graph.out_links, []
