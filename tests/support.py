@@ -113,8 +113,8 @@ def beneath(df: DataFrame, operator: str, into_caches: bool = False) -> list[str
 
 
 @contextmanager
-def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: the rows ``shuffled`` and ``written`` in it, and the ``bytes`` of both."""
+def traffic(spark: SparkSession, with_bytes: bool = False) -> Iterator[Counter]:
+    """Once the block has ended: the rows ``shuffled`` and ``written`` in it, and optionally their ``bytes``."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextJobId()
     yield totals
@@ -124,7 +124,8 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-            totals.update(bytes=stage.shuffleWriteBytes() + stage.outputBytes())
+            if with_bytes:
+                totals.update(bytes=stage.shuffleWriteBytes() + stage.outputBytes())
 
 
 def snapshot(folder: Path) -> dict[Path, int]:

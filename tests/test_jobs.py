@@ -94,7 +94,7 @@ def test_an_iteration_of_a_run_shuffles_only_values_that_leave_their_block(spark
     dump.write_text("".join(f"{src} <p> {dst} .\n" for src, dst in links))
     for iterations in (1, 5):
         location = RunLocation.standard(str(tmp_path / "store"), job, iterations, "url-partionner", 4)
-        with traffic(spark) as moved[iterations]:
+        with traffic(spark, with_bytes=True) as moved[iterations]:
             run_rank_job(spark, str(dump), location, 4, iterations)
     expected = brute_force.ranks(links if job == "rank_multi" else set(links), 5)
     assert_rows(read_ranks(spark, location.output), expected.items())

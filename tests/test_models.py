@@ -111,7 +111,7 @@ def plain_embeddings(spark, links: list[tuple], dimensions: int, iterations: int
 
 def test_embeddings_shuffle_no_vectors_along_links_within_a_block(spark, small_blocks):
     links = sites()
-    with traffic(spark) as moved:
+    with traffic(spark, with_bytes=True) as moved:
         found = np.array([vector for _, vector in sorted(embed_pages(links_frame(spark, links)).collect())])
     assert np.abs(found - plain_embeddings(spark, links, 32, 6)).max() < 6e-8
     assert moved["bytes"] < 350 * len(links)

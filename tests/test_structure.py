@@ -203,7 +203,7 @@ def test_related_pages_keep_their_error_bound(spark, as_if_large):
 
 def test_related_pages_do_not_shuffle_mass_that_never_moves(spark, small_blocks):
     links = sites(60, n_links=5) + sites(80, n_links=2)
-    with traffic(spark) as moved:
+    with traffic(spark, with_bytes=True) as moved:
         found = related_pages(links_frame(spark, links)).collect()
     graph = PlainGraph(links)
     endings, index = graph.walk_endings(), {node: number for number, node in enumerate(graph.nodes)}
